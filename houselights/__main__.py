@@ -22,7 +22,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            for name, function in inspect.getmembers(
+                importlib.import_module(module.name), inspect.isfunction
+            ):
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     del found[run_task.__name__]
@@ -41,12 +43,27 @@ def _parser(known: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPars
     add = parser.add_argument
     add("name", choices=[*TASKS, *known], metavar="NAME", help="events, seats or one of the jobs")
     add("--data", dest="data_dir", required=True, help="the folder of landed tables")
-    add("--store", dest="store_dir", help="the folder of stored tables (default: a new scratch folder)")
-    add("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO time (default: now)")
+    add(
+        "--store",
+        dest="store_dir",
+        help="the folder of stored tables (default: a new scratch folder)",
+    )
+    add(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC),
+        help="ISO time (default: now)",
+    )
     add("--no-save", dest="save", action="store_false", help="leave the store as it is")
     add("--performance", dest="performance_ref", help="seats: a performance id, or 'soonest'")
     add("--venue", dest="venue_id", type=int, help="seats: the venue that 'soonest' refers to")
-    add("--available", dest="available_statuses", type=int, nargs="+", help="seats: the available statuses")
+    add(
+        "--available",
+        dest="available_statuses",
+        type=int,
+        nargs="+",
+        help="seats: the available statuses",
+    )
     add("--refresh", action="store_true", help="backfill: parse pages and payloads again")
     add("--strict", action="store_true", help="schema check: fail on values that fit no form")
     add("--cores", type=int, default=None, help="run on so many cores of this machine")
@@ -63,7 +80,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("houselights").setLevel(logging.INFO)
     spark = build_session(options.pop("cores"))
     try:
-        result = run_task(spark, task_name=name, **options) if name in TASKS else known[name](spark, **options)
+        result = (
+            run_task(spark, task_name=name, **options)
+            if name in TASKS
+            else known[name](spark, **options)
+        )
     except TaskRefused as refusal:
         parser.error(str(refusal))
     result.show(truncate=40)

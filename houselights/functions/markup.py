@@ -114,7 +114,9 @@ class _ElementLister(HTMLParser):
         return self.found
 
 
-def elements(html: ColumnOrName, wanted: Collection[str], landmarks: Collection[str] = ()) -> Column:
+def elements(
+    html: ColumnOrName, wanted: Collection[str], landmarks: Collection[str] = ()
+) -> Column:
     """The elements of a page that match one of the `wanted` selectors, in document order.
 
     A selector is ``tag``, ``#id``, ``.class`` or ``tag.class``. Each element comes with its

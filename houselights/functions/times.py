@@ -143,7 +143,9 @@ def twelve_hour_text(clock: ColumnOrName) -> Column:
     """A time of day as in ``7:30PM``."""
     hour = F.hour(clock)
     half = F.when(hour < 12, "AM").otherwise("PM")
-    return F.concat(((hour + 11) % 12 + 1).cast("string"), F.substring(time_text(clock), 3, 3), half)
+    return F.concat(
+        ((hour + 11) % 12 + 1).cast("string"), F.substring(time_text(clock), 3, 3), half
+    )
 
 
 def date_label(day: ColumnOrName, pattern: str) -> Column:

@@ -5,6 +5,7 @@ what follows a value, turns any member into text, and loses a whole array over o
 Here a document is valid or null, and a member of another type than declared is null on its own.
 """
 
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -13,67 +14,85 @@ from pyspark.sql import functions as F
 
 from houselights.functions.text import ColumnOrName
 
-# Member types, each as the SQL that reads the variant ``{0}``.
-TEXT = "IF(schema_of_variant({0}) = 'STRING', try_cast({0} AS STRING), NULL)"
-INTEGER = "IF(schema_of_variant({0}) = 'BIGINT', try_cast({0} AS BIGINT), NULL)"
-BOOLEAN = "IF(schema_of_variant({0}) = 'BOOLEAN', try_cast({0} AS BOOLEAN), NULL)"
-NUMBER = "IF(schema_of_variant({0}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({0} AS DOUBLE))"
-TEXT_OR_INTEGER = "IF(schema_of_variant({0}) IN ('STRING', 'BIGINT'), try_cast({0} AS STRING), NULL)"
-ARRAY = "try_cast({0} AS ARRAY<VARIANT>)"
-OBJECT = "try_cast({0} AS MAP<STRING, VARIANT>)"
 
+class JsonType(NamedTuple):
+    """The Spark type that a member is fetched as, and the SQL that finishes the value ``{0}``."""
 
-class Member(NamedTuple):
-    """Where a value lies in a document (keys joined by dots, or nothing), and its type."""
+    fetched_as: str
+    finish: str = "{0}"
 
-    path: str
-    type: str
 
-    def sql(self, source: str) -> str:
-        """The SQL that reads this member of the variant `source`."""
-        value = f"try_variant_get({source}, '$.{self.path}')" if self.path else source
-        return self.type.format(value)
+def of_texts(ddl: str) -> JsonType:
+    """A type built of arrays, structs and maps whose values are all ``string``.
 
+    They are fetched as binary: any JSON value casts to a string, but only text casts to that.
+    """
+    as_binary = re.sub(r"(?<!map<)\bstring\b", "binary", " ".join(ddl.split()))
+    return JsonType(as_binary, f"CAST({{0}} AS {ddl})")
 
-def array_of(element_type: str) -> str:
-    """The type of an array whose elements have the given type."""
-    return f"transform({ARRAY}, element -> {element_type.format('element')})"
 
+def records(**fields: JsonType) -> JsonType:
+    """An array of objects whose members have the given types."""
+    fetched = ", ".join(f"{name} {field.fetched_as}" for name, field in fields.items())
+    values = [f"{field.finish.format(f'item.{name}')} AS {name}" for name, field in fields.items()]
+    finish = f"transform({{0}}, item -> struct({', '.join(values)}))"
+    return JsonType(f"array<struct<{fetched}>>", finish)
 
-def object_of(value_type: str) -> str:
-    """The type of an object with any keys, whose values have the given type."""
-    return f"transform_values({OBJECT}, (key, element) -> {value_type.format('element')})"
 
+def _scalar(data_type: str, kind_test: str) -> JsonType:
+    is_fit = f"schema_of_variant({{0}}) {kind_test}"
+    return JsonType("variant", f"IF({is_fit}, try_cast({{0}} AS {data_type}), NULL)")
 
-def record(**members: Member) -> str:
-    """The type of an object with known members, read as a struct."""
-    fields = ", ".join(f"'{name}', {declared.sql('{0}')}" for name, declared in members.items())
-    return f"IF(try_cast({{0}} AS STRUCT<>) IS NULL, NULL, named_struct({fields}))"
 
+TEXT = of_texts("string")
+TEXT_ARRAY = of_texts("array<string>")
+TEXT_OBJECT = of_texts("map<string, string>")
+INTEGER = _scalar("bigint", "= 'BIGINT'")
+BOOLEAN = _scalar("boolean", "= 'BOOLEAN'")
+NUMBER = _scalar("double", "NOT IN ('STRING', 'BOOLEAN')")
+TEXT_OR_INTEGER = _scalar("string", "IN ('STRING', 'BIGINT')")
+ARRAY = JsonType("array<variant>")
+OBJECT = JsonType("map<string, variant>")
+ARRAY_LENGTH = JsonType("array<struct<>>", "array_size({0})")
 
-def member(source: str, path: str, member_type: str) -> Column:
-    """One member of the variant column `source`."""
-    return F.expr(Member(path, member_type).sql(source))
+# Result columns, each with the path of its member (keys joined by dots) and the member's type.
+Members = Mapping[str, tuple[str, JsonType]]
 
 
-def members(source: str, schema: Mapping[str, Member]) -> list[Column]:
-    """One column for each member of a schema. Spark only reads those that the plan uses."""
-    return [F.expr(f"{declared.sql(source)} AS `{name}`") for name, declared in schema.items()]
+def _fetch(source: str, root: str, path: str, json_type: JsonType) -> str:
+    full_path = f"{root}.{path}" if path else root
+    fetched = f"try_variant_get({source}, '{full_path}', '{json_type.fetched_as}')"
+    return json_type.finish.format(fetched)
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add the variant ``document``: null unless column `text` is exactly one valid JSON value.
+    """Add ``document``, for :func:`from_document`; null unless `text` is exactly one JSON value.
 
     Of a repeated key the last value counts, for which the session needs a setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. Inside an array it has to go on, and it only finds the
     # text's hash as the second element if nothing else followed the first.
-    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    pair = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
     is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-    document = f"IF({is_whole}, try_variant_get(pair, '$[0]'), NULL)"
     # Behind a generator, later filters cannot be pushed down with a copy of the parsing.
-    return rows.selectExpr("*", f"explode(transform(array({wrapped}), pair -> {document})) AS document")
+    document = f"explode_outer(filter(array({pair}), pair -> {is_whole})) AS document"
+    return rows.selectExpr("*", document)
+
+
+def from_document(path: str, json_type: JsonType) -> Column:
+    """A member of what :func:`with_document` parsed, or all of it for the empty path."""
+    return F.expr(_fetch("document", "$[0]", path, json_type))
+
+
+def typed(variant: str, json_type: JsonType) -> Column:
+    """The value of a variant column, such as an element of an ARRAY or OBJECT."""
+    return F.expr(_fetch(variant, "$", "", json_type))
+
+
+def members(variant: str, schema: Members) -> list[Column]:
+    """One column for each member of a variant column. Spark only reads those that a plan uses."""
+    return [F.expr(f"{_fetch(variant, '$', *member)} AS {name}") for name, member in schema.items()]
 
 
 def quoted(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.text import ColumnOrName
+from houselights.functions.text import ColumnOrName, as_column
 
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -24,7 +24,8 @@ _FORM_DECODE = rf"""
 def percent_decode(text: ColumnOrName) -> Column:
     """Resolve percent escapes once. ``+`` and broken escapes stay; invalid bytes become U+FFFD."""
     escaped = F.regexp_replace(text, _BROKEN_ESCAPE, "%25")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains(text, F.lit("%")), decoded).otherwise(as_column(text))
 
 
 def register_form_decode(spark: SparkSession) -> None:

@@ -40,7 +40,9 @@ def _apply(rows: DataFrame, column: str, comparison: str, value: object) -> Data
     if comparison not in known:
         raise ValueError(f"Cannot filter {column} with {comparison!r}; use one of {list(known)}.")
     if isinstance(value, DataFrame):
-        kept = rows.dropna(subset=column).join(value.toDF(column).distinct(), column, known[comparison])
+        kept = rows.dropna(subset=column).join(
+            value.toDF(column).distinct(), column, known[comparison]
+        )
         return kept.select(*rows.columns)
     return rows.where(known[comparison](F.col(column), value))
 

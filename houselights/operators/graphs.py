@@ -4,8 +4,6 @@ Two members are linked when they share a group. The links are never listed, sinc
 members has n² of them: all work is proportional to the number of memberships.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,9 @@ from houselights.session import materialise
 # Iterations between two cuts of the lineage. Longer plans take longer to optimise than to run.
 _ITERATIONS_PER_CUT = 4
 
+# Walks of four steps take nearly all nodes to their goal; the others merge a step later.
+_WALK_DOUBLINGS = 2
+
 
 def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each link between two different nodes once, as ``low`` and ``high``."""
@@ -22,40 +23,47 @@ def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
-    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in links.columns])
-    ends = links.select(F.explode(F.array("low", "high")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("parent"))
-
+    """A label for each node that it shares with some of the nodes around it.
 
-def _follow(pointers: DataFrame, parents: DataFrame) -> DataFrame:
-    """Move each node's parent one level up, where there is one."""
-    joined = pointers.join(parents.toDF("parent", "ancestor"), "parent", "left")
-    return joined.select("node", F.coalesce("ancestor", "parent").alias("parent"))
+    From every node a walk goes to the neighbour with the least hash, again and again. It soon
+    swings between two nodes, so the lesser of its last two stops names where it has arrived.
+    """
+    walks = (
+        links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS stop"))
+        .selectExpr("node", "node AS stop_before", "stop")
+    )
+    for _ in range(_WALK_DOUBLINGS):
+        walks = (
+            walks.selectExpr("node", "stop AS via")
+            .join(walks.withColumnRenamed("node", "via"), "via")
+            .drop("via")
+        )
+    return walks.select("node", F.least("stop_before", "stop").alias("parent"))
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with a ``component`` label that it shares with exactly those it can reach.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a neighbour
-    chosen by hash. The graph shrinks by a constant factor each time, so even a long chain takes a
-    logarithmic number of steps.
+    As in Borůvka's algorithm, nodes merge with neighbours until no link is left. The graph shrinks
+    by a constant factor each time, so even a long chain takes a logarithmic number of steps.
     """
     hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
     links = materialise(_links(memberships.join(hubs, "group"), "member", "hub"))
     levels = [memberships.selectExpr("member AS node", "member AS parent").distinct()]
-    for seed in count():
-        if links.isEmpty():
-            break
-        parents = materialise(_choose_parents(links, seed))
+    while not links.isEmpty():
+        parents = materialise(_choose_parents(links, seed=len(levels)))
         levels.append(parents)
-        merged = links.join(parents.toDF("low", "one"), "low").join(parents.toDF("high", "other"), "high")
-        links = materialise(_links(merged, "one", "other"))
+        lows, highs = parents.toDF("low", "one"), parents.toDF("high", "other")
+        links = materialise(_links(links.join(lows, "low").join(highs, "high"), "one", "other"))
 
-    roots = levels.pop()
+    # The final labels are handed down from the smallest graph to the members.
+    labels = levels.pop()
     while levels:
-        roots = _follow(levels.pop(), roots)
-    return roots.toDF("member", "component")
+        joined = levels.pop().join(labels.toDF("parent", "label"), "parent", "left")
+        labels = joined.select("node", F.coalesce("label", "parent"))
+    return labels.toDF("member", "component")
 
 
 def _pools(memberships: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class Partners:
         only_small = self._met_with_large().where("shared_large IS NULL")
         return (
             only_small.selectExpr("member", "1L AS partners")
-            .unionByName(in_large.select("member", "partners"))
+            .unionByName(in_large.select("member", "partners").where("partners > 0"))
             .groupBy("member")
             .agg(F.sum("partners").alias("partner_count"))
         )

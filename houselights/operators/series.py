@@ -119,7 +119,9 @@ def with_next(
     if hot is None:
         return linked
     crowded, following = observations.where(hot).distinct(), {"next": (F.min, observed)}
-    return linked.unionByName(with_running(crowded, keys, [time], hour_start(time), later=following))
+    return linked.unionByName(
+        with_running(crowded, keys, [time], hour_start(time), later=following)
+    )
 
 
 def _merge_runs(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Finding the keys that are too large for one task, and using every core on small inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ def hot_rows(rows: DataFrame, key: str, limit: int = ROWS_PER_TASK) -> Column |
     return F.col(key).isin(keys).eqNullSafe(True) if keys else None
 
 
+def cluster_if_even(
+    rows: DataFrame, keys: Sequence[str], coarser: Sequence[str], limit: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Partition rows by `keys`, so that a following distinct and join share a single shuffle.
+
+    That gives up combining before the shuffle and splitting skewed joins. So it is only done if no
+    group of the `coarser` keys, which are cheaper to count, has over `limit` rows.
+    """
+    heavy = rows.groupBy(*coarser).count().where(F.col("count") > limit)
+    return rows.repartition(*keys) if heavy.isEmpty() else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of work that costs far more than their bytes suggest."""
     spark = rows.sparkSession

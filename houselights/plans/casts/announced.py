@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from houselights.domain import CAST_API_URL
 from houselights.functions.text import trim
-from houselights.functions.typed_json import with_document
-from houselights.plans.landing.screening import newest_readable, screened
-from houselights.sources.payloads import with_included
+from houselights.functions.typed_json import ARRAY_LENGTH, from_document, with_document
+from houselights.plans.landing.screening import newest_readable, readable_headers
+from houselights.sources.payloads import included, of_type
 from houselights.sources.workspace import Workspace
 
 ROLE = ["role_name", "artist_name", "is_replacing", "replaced_name"]
@@ -20,28 +20,30 @@ def cast_rows(parsed: DataFrame) -> DataFrame:
     A replaced entry gives a row for each stand-in whose role is the same but for its ``R `` marks,
     or one without an artist. Both are in the same payload, so matching them needs no shuffle.
     """
-    stand_ins = "filter(members, member -> contains(member.id, '-replacement'))"
-    covers = "filter(stand_ins, stand_in -> replace(stand_in.role, 'R ', '') <=> entry.role).name"
+    is_stand_in = "item.type = 'accountCast' AND contains(item.id, '-replacement')"
+    is_replaced = "contains(item.id, 'replaced') IS TRUE"
+    has_row = f"item.type = 'accountCast' AND ({is_replaced} OR ({is_stand_in}) IS NOT TRUE)"
+    covers = "filter(stand_ins, cover -> replace(cover.role, 'R ', '') <=> item.attributes.role)"
+    names = f"IF({is_replaced}, {covers}.name, array(item.attributes.name))"
+    performance_id = F.col("performance_id").cast("string")
     return (
-        with_included(parsed.where("try_variant_get(document, '$.data[0]') IS NOT NULL"), "cast")
+        parsed.where(from_document("data", ARRAY_LENGTH) > 0)
+        .withColumn("included", included("cast"))
         .selectExpr(
             "*",
-            "filter(included, item -> item.type = 'accountCast') AS members",
-            "get(filter(included, item -> item.type = 'accountEvent'), 0).slug AS slug",
+            f"filter(included, item -> {is_stand_in}).attributes AS stand_ins",
+            "get(filter(included, item -> item.type = 'accountEvent'), 0).attributes.slug AS slug",
         )
-        .withColumn("stand_ins", F.expr(stand_ins))
-        .withColumn("entry", F.explode_outer("members"))
-        .withColumn("is_replacing", F.expr("contains(entry.id, 'replaced') IS TRUE"))
-        .where("entry IS NOT NULL AND (is_replacing OR contains(entry.id, '-replacement') IS NOT TRUE)")
-        .withColumn("name", F.explode_outer(F.expr(f"IF(is_replacing, {covers}, array(entry.name))")))
+        .selectExpr("*", f"explode(filter(included, item -> {has_row})) AS item")
+        .selectExpr("*", f"{is_replaced} AS is_replacing", f"explode_outer({names}) AS name")
         .select(
-            F.col("performance_id").cast("string"),
+            performance_id,
             "venue_id",
-            F.col("entry.role").alias("role_name"),
+            F.col("item.attributes.role").alias("role_name"),
             trim("name").alias("artist_name"),
             "is_replacing",
-            F.when(F.col("is_replacing"), trim("entry.name")).alias("replaced_name"),
-            F.concat(F.lit(CAST_API_URL), F.col("performance_id").cast("string")).alias("source_url"),
+            F.when(F.col("is_replacing"), trim("item.attributes.name")).alias("replaced_name"),
+            F.concat(F.lit(CAST_API_URL), performance_id).alias("source_url"),
             "slug",
             F.lit(None).cast("string").alias("season_id"),
             "payload_id",
@@ -62,29 +64,36 @@ def announced_casts(work: Workspace, performances: DataFrame | None = None) -> D
     return cast_rows(newest_readable(work, "cast", "performance_id", payloads))
 
 
-def first_to_last_changes(payloads: DataFrame) -> DataFrame:
+def first_to_last_changes(payloads: DataFrame, headers: DataFrame) -> DataFrame:
     """The roles and artists that only a performance's first or last readable payload has.
 
-    Payloads in between are not parsed. If either end names nobody, nothing is compared.
+    `headers` are those of the readable payloads; the ones in between are not parsed again. If
+    either end names nobody, nothing is compared.
     """
     version = F.struct("fetched_at", "payload_id")
     ends = (
-        payloads.dropna(subset="performance_id")
+        headers.dropna(subset="performance_id")
         .groupBy("performance_id")
-        .agg(F.min(version)["payload_id"].alias("first_id"), F.max(version)["payload_id"].alias("last_id"))
-        .where("first_id != last_id")
-        .selectExpr("stack(2, first_id, false, last_id, true) AS (payload_id, is_last)")
+        .agg(F.min(version).alias("oldest"), F.max(version).alias("newest"))
+        .where("oldest != newest")
+        .selectExpr("explode(array(oldest.payload_id, newest.payload_id)) AS payload_id")
     )
     rows = cast_rows(with_document(payloads.join(ends, "payload_id", "left_semi"), "body"))
-    two_payloads = Window.partitionBy("performance_id")
+    both_ends = Window.partitionBy("performance_id")
     return (
         rows.dropna(subset="artist_name")
-        .join(ends, "payload_id")
-        .groupBy(F.col("performance_id").cast("bigint"), "role_name", "artist_name")
-        .agg(F.expr("bool_or(NOT is_last) AS in_first"), F.expr("bool_or(is_last) AS in_last"))
-        .withColumn("is_comparable", F.max("in_first").over(two_payloads) & F.max("in_last").over(two_payloads))
-        .where("is_comparable AND in_first != in_last")
-        .selectExpr("performance_id", "role_name", "artist_name", "IF(in_last, 'joined', 'left') AS change_kind")
+        .repartition("performance_id")
+        .groupBy("performance_id", "role_name", "artist_name")
+        .agg(F.min(version).alias("since"), F.max(version).alias("until"))
+        .withColumn("has_joined", F.col("since") > F.min("since").over(both_ends))
+        .withColumn("has_left", F.col("until") < F.max("until").over(both_ends))
+        .where("has_joined OR has_left")
+        .selectExpr(
+            "CAST(performance_id AS BIGINT)",
+            "role_name",
+            "artist_name",
+            "IF(has_joined, 'joined', 'left') AS change_kind",
+        )
     )
 
 
@@ -95,4 +104,6 @@ def cast_payload_normalise(spark: SparkSession, data_dir: str, **settings) -> Da
 
 def cast_changes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Show who has joined or left each performance since its cast was first announced."""
-    return first_to_last_changes(screened(Workspace(spark, data_dir, **settings), "cast"))
+    work = Workspace(spark, data_dir, **settings)
+    payloads = of_type(work.landed("api_payloads"), "cast")
+    return first_to_last_changes(payloads, readable_headers(work, "cast"))

@@ -29,7 +29,9 @@ def appearances(casts: DataFrame) -> DataFrame:
 
 def memberships(casts: DataFrame) -> DataFrame:
     """Artists as members of performances, in the form that the graph operators take."""
-    return materialise(appearances(casts).selectExpr("artist_name AS member", "performance_id AS group").distinct())
+    return materialise(
+        appearances(casts).selectExpr("artist_name AS member", "performance_id AS group").distinct()
+    )
 
 
 def careers(casts: DataFrame, events: DataFrame) -> DataFrame:
@@ -72,7 +74,11 @@ def stand_in_pairs(casts: DataFrame) -> DataFrame:
     """How often each stand-in covered for each artist, as a count, a share and a place."""
     pairs = materialise(
         casts.where("is_replacing")
-        .select(trim("replaced_name").alias("replaced_name"), trim("artist_name").alias("stand_in_name"), "performance_id")
+        .select(
+            trim("replaced_name").alias("replaced_name"),
+            trim("artist_name").alias("stand_in_name"),
+            "performance_id",
+        )
         .where("replaced_name != '' AND stand_in_name != ''")
         .groupBy("replaced_name", "stand_in_name")
         .agg(F.count_distinct("performance_id").alias("performance_count"))
@@ -86,7 +92,9 @@ def stand_in_pairs(casts: DataFrame) -> DataFrame:
     )
 
 
-def closest_partners(members: DataFrame, shown: int = PARTNERS_SHOWN, small_cast: int = SMALL_GROUP) -> DataFrame:
+def closest_partners(
+    members: DataFrame, shown: int = PARTNERS_SHOWN, small_cast: int = SMALL_GROUP
+) -> DataFrame:
     """Each artist's most frequent partners, with the Jaccard overlap of their performances."""
     sizes = members.groupBy("member").count()
     return (
@@ -110,7 +118,9 @@ def circles(members: DataFrame) -> DataFrame:
     named = components.groupBy("component").agg(
         F.min("member").alias("circle_name"), F.count("*").alias("circle_size")
     )
-    return components.join(named, "component").selectExpr("member AS artist_name", "circle_name", "circle_size")
+    return components.join(named, "component").selectExpr(
+        "member AS artist_name", "circle_name", "circle_size"
+    )
 
 
 def influence(members: DataFrame, small_cast: int = SMALL_GROUP) -> DataFrame:
@@ -128,7 +138,9 @@ def influence(members: DataFrame, small_cast: int = SMALL_GROUP) -> DataFrame:
 def artists_per_month(casts: DataFrame, events: DataFrame) -> DataFrame:
     """Estimated distinct artists per venue and month; the wider totals merge those sketches."""
     months = events.where("timestamp_ns IS NOT NULL").select(
-        "performance_id", "venue_id", local_month(from_epoch_nanos("timestamp_ns")).alias("month_start")
+        "performance_id",
+        "venue_id",
+        local_month(from_epoch_nanos("timestamp_ns")).alias("month_start"),
     )
     grain = "CASE grouping_id() WHEN 0 THEN 'venue_month' WHEN 1 THEN 'month' ELSE 'all' END"
     return (
@@ -138,7 +150,10 @@ def artists_per_month(casts: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("month_start", "venue_id")
         .agg(F.hll_sketch_agg("artist_name", SKETCH_BITS).alias("sketch"))
         .rollup("month_start", "venue_id")
-        .agg(F.expr(grain).alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("artist_count"))
+        .agg(
+            F.expr(grain).alias("grain"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("artist_count"),
+        )
         .select("grain", "venue_id", "month_start", "artist_count")
     )
 

@@ -21,7 +21,9 @@ def index_links(indexes: DataFrame) -> DataFrame:
     ``/tickets-and-events/<season>/<slug>/cast-list/<performance>``.
     """
     href = F.col("href")
-    listed = F.expr("transform(filter(links, link -> size(link.inside) > 0), link -> link.attributes.href)")
+    listed = F.expr(
+        "transform(filter(links, link -> size(link.inside) > 0), link -> link.attributes.href)"
+    )
     season_and_rest = F.split(F.get(F.split(href, EVENTS_PATH, 2), 1), "/", 2)
     slug_and_id = F.split(F.get(season_and_rest, 1), CAST_LIST_PATH)
     parts = {
@@ -54,8 +56,12 @@ def listed_casts(cast_lists: DataFrame) -> DataFrame:
     """
     cells = elements("html", ["div.cast-role", "div.cast-name"], ["div.cast-section"])
     sections = F.expr("array_distinct(flatten(transform(cells, cell -> cell.inside.element_no)))")
-    lines = F.arrays_zip(_section_texts("cast-role").alias("role_name"), _section_texts("cast-name").alias("names"))
-    artists = "flatten(transform(split(IF(is_replacing, sides[0], names), ' and '), part -> split(part, ', ')))"
+    lines = F.arrays_zip(
+        _section_texts("cast-role").alias("role_name"), _section_texts("cast-name").alias("names")
+    )
+    artists = (
+        "flatten(transform(split(IF(is_replacing, sides[0], names), ' and '), part -> split(part, ', ')))"
+    )
     return (
         cast_lists.withColumn("cells", cells)
         .withColumn("section", F.explode(sections))
@@ -79,7 +85,9 @@ def page_casts(pages: DataFrame) -> DataFrame:
     links = index_links(newest_pages(pages, "cast_index")).dropna(subset="performance_id")
     targets = links.selectExpr("href AS page_url", "season_id", "slug", "performance_id").distinct()
     linked = newest_pages(pages, "cast_list").join(targets, "page_url")
-    return listed_casts(spread(linked)).selectExpr(*CAST_ROW, "page_url AS source_url", "slug", "season_id")
+    return listed_casts(spread(linked)).selectExpr(
+        *CAST_ROW, "page_url AS source_url", "slug", "season_id"
+    )
 
 
 def scrape_page_casts(work: Workspace) -> DataFrame:

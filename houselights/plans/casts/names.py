@@ -8,8 +8,9 @@ Two common names are never merged, however alike: they are probably two people.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.text import fold, squeeze
+from houselights.functions.text import fold, squeeze, trim
 from houselights.operators.keyed import first_per_key
+from houselights.operators.skew import spread
 from houselights.plans.casts.announced import announced_casts
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
@@ -22,14 +23,14 @@ SHORTEST_NAME, LONGEST_NAME = 7, 200
 
 
 def name_uses(casts: DataFrame) -> DataFrame:
-    """The distinct performances and venues in which each form of a name is cast or replaced."""
+    """In how many performances of each venue each form of a name is cast or replaced."""
     forms = F.explode(F.array("artist_name", "replaced_name")).alias("written_name")
     return (
         casts.select("performance_id", "venue_id", forms)
-        .dropna(subset="written_name")
-        .distinct()
+        .where(trim("written_name") != "")
+        .groupBy("written_name", "venue_id")
+        .agg(F.count_distinct("performance_id").alias("times"))
         .withColumn("tidy_name", squeeze("written_name"))
-        .where("tidy_name != ''")
         .withColumn("key", fold("tidy_name"))
     )
 
@@ -47,7 +48,9 @@ def _slip_patterns() -> Column:
         f"concat({before}, '\\t', {after.format(1)})",
         f"concat({before}, '\\t', least({pair}), greatest({pair}), '\\t', {after.format(3)})",
     )
-    return F.expr(f"flatten(transform(sequence(0, length(key)), i -> array({', '.join(patterns)})))")
+    return F.expr(
+        f"flatten(transform(sequence(0, length(key)), i -> array({', '.join(patterns)})))"
+    )
 
 
 def misspellings(uses: DataFrame) -> DataFrame:
@@ -55,20 +58,24 @@ def misspellings(uses: DataFrame) -> DataFrame:
 
     Keys are not compared in pairs: each only meets the most common key of each of its patterns.
     """
-    counts = uses.groupBy("key").agg(F.count_distinct("performance_id").alias("times"))
-    patterns = (
-        uses.where(F.length("key").between(SHORTEST_NAME, LONGEST_NAME))
-        .select("venue_id", "key")
-        .distinct()
-        .join(counts, "key")
+    counts = uses.groupBy("key").agg(F.sum("times").alias("times"))
+    named = uses.where(F.length("key").between(SHORTEST_NAME, LONGEST_NAME))
+    patterns = materialise(
+        spread(named.select("venue_id", "key").distinct().join(counts, "key"))
         .withColumn("pattern", F.explode(_slip_patterns()))
+        .select(F.xxhash64("venue_id", "pattern").alias("block"), "key", "times")
     )
-    block, most_common = ["venue_id", "pattern"], [F.desc("right_times"), "right_key"]
-    common = patterns.where(F.col("times") >= DOMINANCE).withColumnsRenamed({"key": "right_key", "times": "right_times"})
-    outnumbered = patterns.join(first_per_key(common, block, most_common), block).where(
-        F.col("right_times") >= F.col("times") * DOMINANCE
+    # Nearly all blocks hold a single key, which a cheap aggregation shows before any sorting.
+    is_uneven = F.max("times") >= F.min("times") * DOMINANCE
+    uneven = patterns.groupBy("block").agg(is_uneven.alias("is_uneven")).where("is_uneven")
+    alike = materialise(patterns.join(uneven, "block", "left_semi"))
+    most_common = [F.desc("right_times"), "right_key"]
+    leaders = first_per_key(alike.toDF("block", "right_key", "right_times"), ["block"], most_common)
+    # The distance rules out blocks whose hashes merely collide; a transposition counts as two.
+    outnumbered = alike.join(leaders, "block").where(
+        f"right_times >= times * {DOMINANCE} AND levenshtein(key, right_key) <= 2"
     )
-    slips = materialise(first_per_key(outnumbered, ["key"], most_common).select("key", "right_key"))
+    slips = first_per_key(outnumbered, ["key"], most_common).select("key", "right_key")
     return slips.join(slips.selectExpr("key AS right_key"), "right_key", "left_anti")
 
 
@@ -78,10 +85,12 @@ def resolve_names(casts: DataFrame) -> DataFrame:
     The artist's name is the most common tidy form of the right key, in mixed case if there is one.
     """
     uses = materialise(name_uses(casts))
-    times = F.count_distinct("performance_id").alias("performance_count")
+    times = F.sum("times").alias("performance_count")
     is_one_case = F.expr("tidy_name IN (upper(tidy_name), lower(tidy_name))")
     best_forms = first_per_key(
-        uses.groupBy("key", "tidy_name").agg(times), ["key"], [is_one_case, F.desc("performance_count"), "tidy_name"]
+        uses.groupBy("key", "tidy_name").agg(times),
+        ["key"],
+        [is_one_case, F.desc("performance_count"), "tidy_name"],
     ).selectExpr("key AS right_key", "tidy_name AS artist_name")
     match_kind = """CASE WHEN written_name = artist_name THEN 'same'
         WHEN key = right_key THEN 'reformatted' ELSE 'misspelt' END AS match_kind"""
@@ -107,7 +116,9 @@ def with_resolved_names(casts: DataFrame, names: DataFrame) -> DataFrame:
 
 def publish_names(work: Workspace) -> DataFrame:
     """Replace the table of written names, from the stored and the announced casts."""
-    return work.publish("artist_names", resolve_names(work.casts.read().unionByName(announced_casts(work))))
+    return work.publish(
+        "artist_names", resolve_names(work.casts.read().unionByName(announced_casts(work)))
+    )
 
 
 def artist_name_resolution(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

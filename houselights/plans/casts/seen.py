@@ -25,7 +25,9 @@ def seen_events(visits: DataFrame, events: DataFrame) -> DataFrame:
     Of several performances in one minute the greatest id wins, even if that is a rehearsal, which
     then gives nothing. Minutes are resolved on the events' side, before any visit is joined.
     """
-    bookable = with_start(events.where(on_main_stage())).dropna(subset=["performance_id", "timestamp_ns"])
+    bookable = with_start(events.where(on_main_stage())).dropna(
+        subset=["performance_id", "timestamp_ns"]
+    )
     winners = bookable.groupBy("venue_id", minute_text(to_local("starts_utc")).alias("seen_minute")).agg(
         F.max("performance_id").alias("performance_id")
     )
@@ -36,7 +38,9 @@ def seen_events(visits: DataFrame, events: DataFrame) -> DataFrame:
 
 def seen_casts(seen: DataFrame, casts: DataFrame) -> DataFrame:
     """Each seen event with each row of its performance's cast."""
-    return seen.join(casts.select("performance_id", *ROLE), "performance_id").select(*SEEN_EVENT, *ROLE)
+    return seen.join(casts.select("performance_id", *ROLE), "performance_id").select(
+        *SEEN_EVENT, *ROLE
+    )
 
 
 def resolve_visits(work: Workspace) -> DataFrame:

@@ -25,7 +25,9 @@ def _of_artists(casts: DataFrame) -> DataFrame:
 
 def sightings(seen: DataFrame, casts: DataFrame) -> DataFrame:
     """One row per seen event and distinct artist and shortened role in it, with its local month."""
-    roles = _of_artists(casts).select("performance_id", "artist_name", shorten("role_name", ROLE_WIDTH).alias("role"))
+    roles = _of_artists(casts).select(
+        "performance_id", "artist_name", shorten("role_name", ROLE_WIDTH).alias("role")
+    )
     day = local_date("starts_utc")
     dated = seen.select(
         "viewer_id",
@@ -35,7 +37,7 @@ def sightings(seen: DataFrame, casts: DataFrame) -> DataFrame:
         (F.year(day) * 12 + F.month(day)).alias("month_no"),
         date_label(day, "yyyy/MM").alias("month"),
     )
-    return dated.join(roles.distinct(), "performance_id").drop("performance_id")
+    return dated.distinct().join(roles.distinct(), "performance_id").drop("performance_id")
 
 
 def history_notes(sighted: DataFrame) -> DataFrame:
@@ -52,12 +54,18 @@ def history_notes(sighted: DataFrame) -> DataFrame:
         .agg(F.max("start").alias("start"))
     )
     line = "concat(title, ' (', role, ') (', month, ')')"
-    newest_first = f"sort_array(collect_list(struct(-start, {line} AS line)) FILTER (WHERE role IS NOT NULL))"
+    newest_first = (
+        f"sort_array(collect_list(struct(-start, {line} AS line)) FILTER (WHERE role IS NOT NULL))"
+    )
     return (
         thin_consecutive(months, part, "month_no")
         .groupBy(*_ACQUAINTANCE)
         .agg(F.expr(f"array_distinct({newest_first}.line) AS lines"))
-        .select(*_ACQUAINTANCE, F.array_join("lines", "\n").alias("seen_note"), F.size("lines").alias("line_count"))
+        .select(
+            *_ACQUAINTANCE,
+            F.array_join("lines", "\n").alias("seen_note"),
+            F.size("lines").alias("line_count"),
+        )
     )
 
 
@@ -73,7 +81,11 @@ def earlier_sightings(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> D
         "is_replacing AS seen_replacing",
     )
     billed = opened.select("viewer_id", "performance_id", "artist_name").distinct()
-    return billed.join(before, _ACQUAINTANCE).select("viewer_id", "performance_id", *before.columns[1:]).distinct()
+    return (
+        billed.join(before, _ACQUAINTANCE)
+        .select("viewer_id", "performance_id", *before.columns[1:])
+        .distinct()
+    )
 
 
 def cast_sheets(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> DataFrame:
@@ -86,9 +98,15 @@ def cast_sheets(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> DataFra
 
 def _opened_casts(work: Workspace) -> DataFrame:
     """The distinct roles and artists now announced for each performance that a viewer opened."""
-    opened = seats_requests(work).selectExpr("viewer_id", "performance_ref AS performance_id").dropna()
+    opened = (
+        seats_requests(work).selectExpr("viewer_id", "performance_ref AS performance_id").dropna()
+    )
     roles = announced_casts(work, opened).select("performance_id", "role_name", "artist_name")
-    return opened.distinct().join(roles.distinct(), "performance_id").select("viewer_id", *roles.columns)
+    return (
+        opened.distinct()
+        .join(roles.distinct(), "performance_id")
+        .select("viewer_id", *roles.columns)
+    )
 
 
 def previously_seen_artists(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

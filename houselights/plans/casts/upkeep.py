@@ -20,14 +20,23 @@ PAYLOAD_CASTS = "payload_casts"
 CASTS_TABLE = "houselights_casts"
 
 STAND_IN_FILTERS = (("is_replacing", "=", True), ("role_name", "!=", "Conductor"))
-STAND_IN_COLUMNS = ("performance_id", "venue_id", "role_name", "artist_name", "replaced_name", "season_id")
+STAND_IN_COLUMNS = (
+    "performance_id",
+    "venue_id",
+    "role_name",
+    "artist_name",
+    "replaced_name",
+    "season_id",
+)
 
 _VENUE_PERFORMANCE = ["venue_id", "performance_id"]
 
 
 def without_cast(performances: DataFrame, casts: DataFrame) -> DataFrame:
     """The performances that have no row in the casts, at any venue."""
-    uncast = performances.join(casts.select("performance_id").distinct(), "performance_id", "left_anti")
+    uncast = performances.join(
+        casts.select("performance_id").distinct(), "performance_id", "left_anti"
+    )
     return uncast.select(*performances.columns)
 
 
@@ -63,7 +72,9 @@ def backfilled_casts(work: Workspace, refresh: bool) -> DataFrame:
         return work.publish(PAYLOAD_CASTS, announced_casts(work, materialise(left_out)))
 
     from_pages = source(PAGE_CASTS, scrape_page_casts)
-    return from_pages.unionByName(source(PAYLOAD_CASTS, read_payload_casts), allowMissingColumns=True)
+    return from_pages.unionByName(
+        source(PAYLOAD_CASTS, read_payload_casts), allowMissingColumns=True
+    )
 
 
 def coverage_by_month(performances: DataFrame, casts: DataFrame, missing: DataFrame) -> DataFrame:
@@ -89,7 +100,9 @@ def past_casts_append(spark: SparkSession, data_dir: str, **settings) -> DataFra
     return flagged.select(*CAST_ROW, "slug", "is_new")
 
 
-def casts_backfill(spark: SparkSession, data_dir: str, refresh: bool = False, **settings) -> DataFrame:
+def casts_backfill(
+    spark: SparkSession, data_dir: str, refresh: bool = False, **settings
+) -> DataFrame:
     """Replace the casts table with the casts from pages and, where there is no page, from payloads.
 
     Pages and payloads that an earlier backfill parsed are only read again with `refresh`.
@@ -100,7 +113,9 @@ def casts_backfill(spark: SparkSession, data_dir: str, refresh: bool = False, **
     return work.casts.read().selectExpr(*CAST_ROW, "slug", "season_id", origin)
 
 
-def missing_casts_register(spark: SparkSession, data_dir: str, refresh: bool = False, **settings) -> DataFrame:
+def missing_casts_register(
+    spark: SparkSession, data_dir: str, refresh: bool = False, **settings
+) -> DataFrame:
     """Store the past performances for which the backfill finds no cast, so that runs skip them."""
     work = Workspace(spark, data_dir, **settings)
     past = past_performances(work.events.read(), work.as_of)

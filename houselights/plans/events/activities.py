@@ -8,10 +8,8 @@ from houselights.functions.times import parse_instant, to_local
 from houselights.functions.typed_json import (
     TEXT,
     TEXT_OR_INTEGER,
-    Member,
-    array_of,
-    member,
-    record,
+    from_document,
+    records,
     with_document,
 )
 from houselights.functions.urls import percent_decode
@@ -20,20 +18,22 @@ from houselights.sources.pages import newest_pages
 from houselights.sources.workspace import Workspace
 
 _STATE = "__INITIAL_STATE__"
-_ACTIVITIES = array_of(record(id=Member("id", TEXT_OR_INTEGER), date=Member("date", TEXT)))
+_ACTIVITIES = records(id=TEXT_OR_INTEGER, date=TEXT)
 
 
 def page_states(pages: DataFrame) -> DataFrame:
     """Each page's distinct ``activities`` in order of start; null if its state is unreadable."""
     encoded = F.regexp_extract(first_script_with("html", _STATE), rf'{_STATE}\s*=\s*"([^"]*)"', 1)
     dated = F.transform(
-        member("document", "activities", _ACTIVITIES),
+        from_document("activities", _ACTIVITIES),
         lambda activity: F.struct(
             parse_instant(activity["date"]).alias("starts_utc"),
             activity["id"].alias("performance_id"),
         ),
     )
-    usable = F.filter(dated, lambda item: item["starts_utc"].isNotNull() & item["performance_id"].isNotNull())
+    usable = F.filter(
+        dated, lambda item: item["starts_utc"].isNotNull() & item["performance_id"].isNotNull()
+    )
     states = pages.select("page_id", "page_url", percent_decode(encoded).alias("state"))
     return with_document(states, "state").select(
         "page_id", "page_url", F.sort_array(F.array_distinct(usable)).alias("activities")

@@ -12,12 +12,10 @@ from houselights.functions.times import (
     parse_instant,
     to_epoch_nanos,
 )
-from houselights.functions.typed_json import with_document
 from houselights.operators.keyed import first_per_key
 from houselights.operators.series import with_running
-from houselights.plans.landing.screening import newest_readable, screened
-from houselights.session import materialise
-from houselights.sources.payloads import entries, with_included
+from houselights.plans.landing.screening import newest_readable, readable_headers
+from houselights.sources.payloads import entries, included, of_type, readable, with_verdict
 from houselights.sources.workspace import Workspace
 
 EVENT_KEY = ["venue_id", "event_type", "production_id", "location_name", "starts_utc"]
@@ -32,10 +30,11 @@ def listed_events(parsed: DataFrame) -> DataFrame:
     Cancelled entries, ids that are no numbers and dates that don't exist give nothing. An entry
     without locations has one null location.
     """
-    named = with_included(parsed, "events").withColumn(
-        "places", F.expr("filter(included, item -> item.type = 'locations')")
+    places = F.filter(included("events"), lambda item: item["type"] == "locations")
+    named = parsed.withColumn("places", places)
+    location_name = F.expr(
+        "get(places, int(array_position(places.id, location_id)) - 1).attributes.title"
     )
-    location_name = F.expr("get(places, int(array_position(places.id, location_id)) - 1).title")
     return (
         entries(named, "events", ["payload_id", "venue_id", "fetched_at", "places"])
         .withColumn("production_id", whole_number("production_id"))
@@ -45,7 +44,7 @@ def listed_events(parsed: DataFrame) -> DataFrame:
         .select("*", F.posexplode("performances").alias("performance_no", "performance"))
         .withColumns(
             {
-                "performance_type": F.col("performance.type"),
+                "performance_type": F.col("performance.performanceType"),
                 "starts_utc": parse_instant("performance.date"),
             }
         )
@@ -72,15 +71,18 @@ def fresh_calendar(work: Workspace, payloads: DataFrame | None = None) -> DataFr
     return calendar_events(newest_readable(work, "events", "venue_id", payloads))
 
 
-def _successions(payloads: DataFrame) -> DataFrame:
+def _successions(headers: DataFrame) -> DataFrame:
     """The comparisons that each payload takes part in, named by their later payload.
 
     A payload is the ``is_later`` side against the one before it, and the earlier side of the next.
     """
-    headers = payloads.select("venue_id", "fetched_at", "payload_id")
     previous = {"previous": (F.max, F.struct("fetched_at", "payload_id"))}
     linked = with_running(
-        headers, ["venue_id"], ["fetched_at", "payload_id"], F.to_date("fetched_at"), earlier=previous
+        headers,
+        ["venue_id"],
+        ["fetched_at", "payload_id"],
+        F.to_date("fetched_at"),
+        earlier=previous,
     )
     return linked.where("previous IS NOT NULL").selectExpr(
         "payload_id AS later_id",
@@ -88,13 +90,15 @@ def _successions(payloads: DataFrame) -> DataFrame:
     )
 
 
-def calendar_changes(payloads: DataFrame) -> DataFrame:
-    """The performances that each readable calendar payload added, removed or retitled."""
+def calendar_changes(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """The performances that each parsed calendar added, removed or retitled.
+
+    The `headers` of the same payloads put them in order, which spares parsing them for that.
+    """
     performance = ["venue_id", "production_id", "starts_utc"]
-    listed = listed_events(with_document(payloads, "body"))
-    events = first_per_key(listed, ["payload_id", *EVENT_KEY], LISTING_ORDER)
+    events = first_per_key(listed_events(parsed), ["payload_id", *EVENT_KEY], LISTING_ORDER)
     compared = (
-        events.join(materialise(_successions(payloads)), "payload_id")
+        events.join(_successions(headers), "payload_id")
         .groupBy("later_id", *performance)
         .agg(
             F.expr("bool_or(NOT is_later) AS was_listed"),
@@ -119,7 +123,14 @@ def calendar_changes(payloads: DataFrame) -> DataFrame:
 def events_normalise(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Turn each venue's newest readable calendar into one row per performance and location."""
     return fresh_calendar(Workspace(spark, data_dir, **settings)).select(
-        *EVENT_KEY, "title", "slug", "performance_type", "local_date", "local_time", "day_name", "event_url"
+        *EVENT_KEY,
+        "title",
+        "slug",
+        "performance_type",
+        "local_date",
+        "local_time",
+        "day_name",
+        "event_url",
     )
 
 
@@ -128,4 +139,6 @@ def listing_changes(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 
     A cancellation shows as removed, and a moved performance as removed and added.
     """
-    return calendar_changes(screened(Workspace(spark, data_dir, **settings), "events"))
+    work = Workspace(spark, data_dir, **settings)
+    parsed = readable(with_verdict(of_type(work.landed("api_payloads"), "events")))
+    return calendar_changes(parsed, readable_headers(work, "events"))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from houselights.domain import BOOKING_URL, SEAT_MAP_URL, SETTLING_PERIOD
 from houselights.functions.text import DIGITS, matches, whole_number
-from houselights.functions.times import date_label, local_date, local_time, to_local, twelve_hour_text
+from houselights.functions.times import (
+    date_label,
+    local_date,
+    local_time,
+    to_local,
+    twelve_hour_text,
+)
 from houselights.operators.keyed import first_per_key, ordering
 from houselights.operators.series import with_neighbours
 from houselights.plans.events.selection import starts_from, with_start
@@ -26,7 +32,10 @@ def linked_performances(events: DataFrame, as_of: datetime) -> DataFrame:
         .agg(F.min(to_local("starts_utc")).alias("starts_local"))
     )
     linked = with_neighbours(
-        performances, ["venue_id", "title"], ["starts_local", "performance_id"], F.to_date("starts_local")
+        performances,
+        ["venue_id", "title"],
+        ["starts_local", "performance_id"],
+        F.to_date("starts_local"),
     )
     label = F.concat(date_label("starts_local", "EEE MMMM d, "), twelve_hour_text("starts_local"))
     return linked.select(

@@ -60,5 +60,12 @@ def events_store_merge(spark: SparkSession, data_dir: str, **settings) -> DataFr
     with work.journal("events") as record:
         ingest_calendar(work, record)
     return with_start(work.events.read()).select(
-        "venue_id", "production_id", "performance_id", "event_type", "title", "location_name", "starts_utc", "origin"
+        "venue_id",
+        "production_id",
+        "performance_id",
+        "event_type",
+        "title",
+        "location_name",
+        "starts_utc",
+        "origin",
     )

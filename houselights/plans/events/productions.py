@@ -11,12 +11,19 @@ from houselights.functions.times import local_date, local_time, to_epoch_nanos
 from houselights.operators.keyed import first_per_key, join_nulls_equal, with_presence
 from houselights.plans.events.activities import read_activities
 from houselights.plans.events.calendar import EVENT_KEY, fresh_calendar
-from houselights.session import materialise
+from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Journal, Workspace
 
 PRODUCTION = ["venue_id", "production_id"]
 PRODUCTION_DATE = [*PRODUCTION, "local_date", "local_time"]
-PRODUCTION_KEY = ["venue_id", "title", "production_id", "local_date", "local_time", "performance_id"]
+PRODUCTION_KEY = [
+    "venue_id",
+    "title",
+    "production_id",
+    "local_date",
+    "local_time",
+    "performance_id",
+]
 
 
 def with_novelty(calendar: DataFrame, productions: DataFrame) -> DataFrame:
@@ -64,13 +71,23 @@ def title_classes(calendar: DataFrame) -> DataFrame:
         calendar.where("is_new_date")
         .groupBy("venue_id", "title")
         .agg(
-            F.expr("IF(bool_or(is_new_production), 'new_production', 'new_performances') AS title_class"),
+            F.expr(
+                "IF(bool_or(is_new_production), 'new_production', 'new_performances') AS title_class"
+            ),
             F.count_distinct("production_id", "local_date", "local_time").alias("new_slots"),
             F.min("starts_utc").alias("first_starts_utc"),
         )
     )
 
 
+def _calendar_and_keys(work: Workspace, payloads: DataFrame | None = None) -> list[DataFrame]:
+    """The fresh calendar, and the distinct keys that the productions table has before the run."""
+    keys = work.productions.read(columns=PRODUCTION_KEY).distinct()
+    return in_parallel(
+        work.spark, lambda: fresh_calendar(work, payloads), lambda: materialise(keys)
+    )
+
+
 def _read_new_dates(work: Workspace, calendar: DataFrame) -> DataFrame:
     urls = calendar.where("is_new_date").select("event_url").distinct()
     return new_production_dates(calendar, read_activities(work, urls))
@@ -78,9 +95,9 @@ def _read_new_dates(work: Workspace, calendar: DataFrame) -> DataFrame:
 
 def refresh_productions(work: Workspace, record: Journal) -> tuple[DataFrame, DataFrame]:
     """Upsert the new dates. Returns the flagged calendar, and the rows with their ``change_kind``."""
-    stored = work.productions.read()
-    calendar = record("calendar", with_novelty(fresh_calendar(work), stored))
-    replaced = stored.select(*PRODUCTION_KEY, F.lit("replaced").alias("change_kind")).distinct()
+    calendar, stored = _calendar_and_keys(work)
+    calendar = record("calendar", with_novelty(calendar, stored))
+    replaced = stored.withColumn("change_kind", F.lit("replaced"))
     found = join_nulls_equal(_read_new_dates(work, calendar), replaced, PRODUCTION_KEY, "left")
     changes = record("production_dates", found.fillna({"change_kind": "inserted"}))
     work.productions.upsert(changes, PRODUCTION_KEY)
@@ -89,9 +106,11 @@ def refresh_productions(work: Workspace, record: Journal) -> tuple[DataFrame, Da
 
 def preview_events(work: Workspace, payloads: DataFrame | None = None) -> DataFrame:
     """The fresh events with the ids that a refresh would give them, leaving the table as it is."""
-    stored = work.productions.read()
-    calendar = materialise(with_novelty(fresh_calendar(work, payloads), stored))
-    return with_performance_ids(calendar, stored.unionByName(_read_new_dates(work, calendar)))
+    calendar, stored = _calendar_and_keys(work, payloads)
+    calendar = calendar.select(*EVENT_KEY, "title", "slug", "event_url", "local_date", "local_time")
+    calendar = materialise(with_novelty(calendar, stored))
+    found = _read_new_dates(work, calendar).select(*PRODUCTION_KEY)
+    return with_performance_ids(calendar, stored.union(found))
 
 
 def productions_refresh(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

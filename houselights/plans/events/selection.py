@@ -40,5 +40,7 @@ def is_public_performance() -> Column:
 def past_performances(events: DataFrame, as_of: datetime) -> DataFrame:
     """Each venue's public performances whose cast is final, with their earliest start."""
     past = events.where(is_public_performance() & ~starts_from(as_of - SETTLING_PERIOD))
-    earliest = past.groupBy("venue_id", "performance_id").agg(F.min("timestamp_ns").alias("timestamp_ns"))
+    earliest = past.groupBy("venue_id", "performance_id").agg(
+        F.min("timestamp_ns").alias("timestamp_ns")
+    )
     return with_start(earliest).drop("timestamp_ns")

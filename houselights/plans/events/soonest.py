@@ -49,10 +49,16 @@ def upcoming_events(events: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def soonest_performances(events: DataFrame, as_of: datetime, length: int = LIST_LENGTH) -> DataFrame:
+def soonest_performances(
+    events: DataFrame, as_of: datetime, length: int = LIST_LENGTH
+) -> DataFrame:
     """Each venue's next public performances, each at its earliest coming start."""
     coming = events.where(is_public_performance() & starts_after(as_of - LATECOMER_GRACE))
-    earliest = with_start(coming).groupBy("venue_id", "performance_id").agg(F.min("starts_utc").alias("starts_utc"))
+    earliest = (
+        with_start(coming)
+        .groupBy("venue_id", "performance_id")
+        .agg(F.min("starts_utc").alias("starts_utc"))
+    )
     return _first_of_venue(earliest, ["starts_utc", "performance_id"], length).select(
         "venue_id", "position_no", "performance_id", "starts_utc"
     )
@@ -60,7 +66,9 @@ def soonest_performances(events: DataFrame, as_of: datetime, length: int = LIST_
 
 def soonest_pages(calendar: DataFrame, as_of: datetime, length: int = LIST_LENGTH) -> DataFrame:
     """The page addresses of each venue's next events on the main stage, rehearsals included."""
-    coming = calendar.where(on_main_stage() & (F.col("starts_utc") >= instant(as_of - LATECOMER_GRACE)))
+    coming = calendar.where(
+        on_main_stage() & (F.col("starts_utc") >= instant(as_of - LATECOMER_GRACE))
+    )
     first = _first_of_venue(coming, ["starts_utc", "event_url"], length)
     return first.select("venue_id", "position_no", "event_url")
 
@@ -88,7 +96,9 @@ def resolve_soonest(work: Workspace, requests: DataFrame) -> DataFrame:
     asking = requests.select("request_id", "venue_id", wanted.alias("wanted")).where("wanted > 0")
 
     lists = work.soonest.read().withColumn("origin", F.lit("stored"))
-    unlisted = materialise(asking.select("venue_id").distinct().join(lists, "venue_id", "left_anti"))
+    unlisted = materialise(
+        asking.select("venue_id").distinct().join(lists, "venue_id", "left_anti")
+    )
     if not unlisted.isEmpty():
         payloads = work.landed("api_payloads").join(unlisted, "venue_id", "left_semi")
         found = _lists_from_pages(work, payloads).dropna(subset="performance_id")

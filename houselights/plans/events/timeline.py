@@ -83,13 +83,19 @@ def assign_colours(titles: DataFrame, stored: DataFrame, palette: DataFrame) ->
     New titles, by name, take the free colours in the order of the palette until those run out.
     """
     kept = materialise(
-        titles.join(stored.withColumnRenamed("colour", "kept_colour"), ["venue_id", "title"], "left")
+        titles.join(
+            stored.withColumnRenamed("colour", "kept_colour"), ["venue_id", "title"], "left"
+        )
     )
     in_use = kept.selectExpr("venue_id", "kept_colour AS colour").distinct()
     turn = F.row_number().over(Window.partitionBy("venue_id").orderBy("palette_no"))
     free = palette.join(in_use, ["venue_id", "colour"], "left_anti").withColumn("turn", turn)
     new = number_rows(
-        kept.where("kept_colour IS NULL"), ["venue_id"], ["title"], F.substring("title", 1, 2), "turn"
+        kept.where("kept_colour IS NULL"),
+        ["venue_id"],
+        ["title"],
+        F.substring("title", 1, 2),
+        "turn",
     )
     columns = ["venue_id", "title", "kept_colour IS NULL AS is_new", "kept_colour"]
     return (

@@ -40,7 +40,9 @@ def reconcile(events: DataFrame, productions: DataFrame) -> DataFrame:
         .union(production_keys.selectExpr(*PRODUCTION_KEY, "false"))
         .where("performance_id IS NOT NULL")
         .groupBy(*PRODUCTION_KEY)
-        .agg(F.expr("count_if(is_event) AS events"), F.expr("count_if(NOT is_event) AS productions"))
+        .agg(
+            F.expr("count_if(is_event) AS events"), F.expr("count_if(NOT is_event) AS productions")
+        )
         .groupBy("venue_id", "performance_id")
         .agg(
             F.sum("events").alias("event_rows"),
@@ -90,10 +92,15 @@ def events_partition_writes(spark: SparkSession, data_dir: str, **settings) -> D
     is_current = starts_from(datetime(work.as_of.year, work.as_of.month, 1))
     archive.overwrite(encoded(events.where(~is_current | F.isnull("timestamp_ns"))))
     archive.append(encoded(events.where(is_current)))
-    archive.overwrite_partitions(encoded(events.where(on_main_stage()).dropna(subset="performance_id")))
+    archive.overwrite_partitions(
+        encoded(events.where(on_main_stage()).dropna(subset="performance_id"))
+    )
     return (
         archive.read()
         .groupBy("venue_id", "location_name")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("performance_id").alias("performance_count"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("performance_id").alias("performance_count"),
+        )
         .withColumn("location_name", F.url_decode("location_name"))
     )

@@ -27,7 +27,15 @@ EVENTS_TABLE = "houselights_event_folders"
 EVENTS_VIEW = "houselights_events"
 PRODUCTIONS_VIEW = "houselights_productions"
 
-SCAN_COLUMNS = ("venue_id", "production_id", "performance_id", "title", "location_name", "day_name", "event_type")
+SCAN_COLUMNS = (
+    "venue_id",
+    "production_id",
+    "performance_id",
+    "title",
+    "location_name",
+    "day_name",
+    "event_type",
+)
 
 
 def _epoch_text(text: Column) -> Column:
@@ -67,7 +75,8 @@ def events_filtered_scan(
 ) -> DataFrame:
     """Read the events table through named filters, by default the :func:`standard_scans`.
 
-    Each filter is pushed into a scan of its own. A missing table reads as empty, if that is allowed.
+    Each filter is pushed into a scan of its own. A missing table reads as empty, if that is
+    allowed.
     """
     work = Workspace(spark, data_dir, **settings)
     scanned = [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.times import from_epoch_millis
-from houselights.functions.typed_json import BOOLEAN, INTEGER, TEXT, TEXT_OR_INTEGER, object_of
+from houselights.functions.typed_json import BOOLEAN, INTEGER, TEXT, TEXT_OBJECT, TEXT_OR_INTEGER
 from houselights.sources.documents import named, snapshot_rows
 from houselights.sources.json_files import read_objects, write_objects
 from houselights.sources.workspace import Workspace
@@ -42,5 +42,7 @@ def colour_documents_export(spark: SparkSession, data_dir: str, **settings) -> D
     """Export each venue's landed title colours as a JSON file for people, and load the files again."""
     work = Workspace(spark, data_dir, **settings)
     path = work.path("title_colour_files")
-    write_objects(named(work.landed("store_documents"), "title_colours", object_of(TEXT)), path)
-    return read_objects(spark, path).select("venue_id", F.explode("content").alias("title", "colour"))
+    write_objects(named(work.landed("store_documents"), "title_colours", TEXT_OBJECT), path)
+    return read_objects(spark, path).select(
+        "venue_id", F.explode("content").alias("title", "colour")
+    )

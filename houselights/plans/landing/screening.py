@@ -3,33 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.typed_json import with_document
-from houselights.operators.keyed import join_nulls_equal
-from houselights.sources.payloads import newest, of_type, unreadable, with_verdict
+from houselights.operators.keyed import join_nulls_equal, newest_per_key
+from houselights.session import materialise
+from houselights.sources.payloads import HEADER, of_type, readable, unreadable, with_verdict
 from houselights.sources.workspace import Workspace
 
 
-def screened(work: Workspace, payload_type: str, payloads: DataFrame | None = None) -> DataFrame:
-    """Report the unreadable payloads of a type, and return the others, not parsed yet.
-
-    It looks at all landed payloads unless it is given some.
-    """
-    payloads = of_type(work.landed("api_payloads") if payloads is None else payloads, payload_type)
-    failed = work.report(f"unreadable_{payload_type}_payloads", unreadable(payloads))
-    return payloads.join(failed, "payload_id", "left_anti")
+def readable_headers(work: Workspace, payload_type: str) -> DataFrame:
+    """Report the unreadable payloads of a type, and return the headers of all others."""
+    checked = with_verdict(of_type(work.landed("api_payloads"), payload_type))
+    verdicts = materialise(checked.drop("body", "document"))
+    work.report(f"unreadable_{payload_type}_payloads", unreadable(verdicts))
+    return verdicts.where("entry_count IS NOT NULL").select(*HEADER)
 
 
 def newest_readable(
     work: Workspace, payload_type: str, key: str, payloads: DataFrame | None = None
 ) -> DataFrame:
-    """The newest payload of each key that passes :func:`screened`, parsed into ``document``."""
-    sound = screened(work, payload_type, payloads).dropna(subset=key)
-    return with_document(newest(sound, key), "body")
+    """The parsed, newest readable payload of each key, among the given or all landed payloads.
+
+    Unreadable payloads are reported. Each forms a group of its own, so that one pass over the
+    bodies finds both them and the newest readable ones.
+    """
+    payloads = work.landed("api_payloads") if payloads is None else payloads
+    checked = with_verdict(of_type(payloads, payload_type).where(F.isnotnull(key))).drop("body")
+    grouped = checked.withColumn("failed_id", F.expr("IF(entry_count IS NULL, payload_id, NULL)"))
+    kept = materialise(newest_per_key(grouped, [key, "failed_id"], "fetched_at", "payload_id"))
+    work.report(f"unreadable_{payload_type}_payloads", unreadable(kept))
+    return readable(kept)
 
 
 def with_route(payloads: DataFrame) -> DataFrame:
     """Add the verdict, and the ``route``: the type if sound, else ``unknown`` or ``failed``."""
-    route = "CASE verdict WHEN 'ok' THEN payload_type WHEN 'unknown_type' THEN 'unknown' ELSE 'failed' END"
+    route = (
+        "CASE verdict WHEN 'ok' THEN payload_type WHEN 'unknown_type' THEN 'unknown' ELSE 'failed' END"
+    )
     checked = with_verdict(payloads).drop("document")
     return checked.selectExpr("*", "sha2(body, 256) AS body_digest", f"{route} AS route")
 

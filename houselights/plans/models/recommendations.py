@@ -47,7 +47,11 @@ def audiences(training: DataFrame) -> DataFrame:
     """Per advised viewer and venue of theirs, their ``known_items`` there and their ``last_month``."""
     advised = training.where("is_advised")
     last_months = advised.groupBy("viewer_id").agg(F.max("month").alias("last_month"))
-    return advised.groupBy("viewer_id", "venue_id").agg(F.count("*").alias("known_items")).join(last_months, "viewer_id")
+    return (
+        advised.groupBy("viewer_id", "venue_id")
+        .agg(F.count("*").alias("known_items"))
+        .join(last_months, "viewer_id")
+    )
 
 
 def fit_rankings(training: DataFrame, months: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def fit_rankings(training: DataFrame, months: DataFrame) -> DataFrame:
         .groupBy(*ITEM, "last_month")
         .agg(F.expr(f"{since} + {EARLIER_VISIT_WEIGHT}D * (sum(count) - {since}) AS score"))
     )
-    return number_rows(materialise(scores), ["venue_id", "last_month"], ["title"], -F.col("score"), "place")
+    return number_rows(
+        materialise(scores), ["venue_id", "last_month"], ["title"], -F.col("score"), "place"
+    )
 
 
 def suggest(rankings: DataFrame, viewers: DataFrame, training: DataFrame) -> DataFrame:
@@ -77,7 +83,9 @@ def suggest(rankings: DataFrame, viewers: DataFrame, training: DataFrame) -> Dat
         .join(rankings, ["venue_id", "last_month", "place"])
         .join(training, ["viewer_id", *ITEM], "left_anti")
     )
-    best = top_per_key(candidates, ["viewer_id"], [F.desc("score"), *ITEM], SUGGESTIONS, "suggestion_no")
+    best = top_per_key(
+        candidates, ["viewer_id"], [F.desc("score"), *ITEM], SUGGESTIONS, "suggestion_no"
+    )
     return best.select("viewer_id", "suggestion_no", *ITEM, "score")
 
 
@@ -92,9 +100,13 @@ def viewer_recommendations(spark: SparkSession, data_dir: str, **settings) -> Da
     viewers = audiences(training)
     rankings = work.publish("models/title_rankings", fit_rankings(training, viewers))
     suggestions = work.publish("suggestions", suggest(rankings, viewers, training))
-    held_out = with_presence(items.where("is_held_out"), suggestions, ["viewer_id", *ITEM], "is_hit")
+    held_out = with_presence(
+        items.where("is_held_out"), suggestions, ["viewer_id", *ITEM], "is_hit"
+    )
     work.report(
         "suggestion_quality",
-        held_out.selectExpr("count(*) AS viewers", "count_if(is_hit) AS hits", "avg(double(is_hit)) AS hit_rate"),
+        held_out.selectExpr(
+            "count(*) AS viewers", "count_if(is_hit) AS hits", "avg(double(is_hit)) AS hit_rate"
+        ),
     )
     return suggestions

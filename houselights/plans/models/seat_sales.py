@@ -20,7 +20,8 @@ from houselights.plans.seats.polls import (
     POLLED_SEAT,
     POLLED_ZONE,
     is_free,
-    lowest_offers,
+    with_offer,
+    with_zone,
 )
 from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
@@ -38,10 +39,14 @@ def sale_examples(seat_polls: DataFrame, prices: DataFrame, hot: Column | None =
 
     Apart from the wait until then, the features all come from the example's own poll.
     """
-    known = seat_polls.where("seat_status_id IS NOT NULL").select(*POLLED_SEAT, "zone_id", "seat_status_id")
+    known = seat_polls.where("seat_status_id IS NOT NULL").select(
+        *POLLED_SEAT, "zone_id", "seat_status_id"
+    )
     observed = materialise(
         with_next(known, PERFORMANCE_SEAT, "polled_at", hot).selectExpr(
-            *known.columns, "next.polled_at AS next_polled_at", f"next.seat_status_id != {FREE} AS was_taken"
+            *known.columns,
+            "next.polled_at AS next_polled_at",
+            f"next.seat_status_id != {FREE} AS was_taken",
         )
     )
     free_share = F.avg(is_free().cast("double"))
@@ -50,9 +55,9 @@ def sale_examples(seat_polls: DataFrame, prices: DataFrame, hot: Column | None =
     wait_seconds = (to_epoch_micros("next_polled_at") - to_epoch_micros("polled_at")) / 1e6
     return (
         observed.where(is_free() & F.isnotnull("next_polled_at"))
-        .join(zones, POLLED_ZONE, "left")
-        .join(lowest_offers(prices), POLLED_ZONE, "left")
-        .join(halls, POLL)
+        .transform(with_zone, zones, "left")
+        .transform(with_offer, prices, "left")
+        .join(halls, POLL, "left")
         .select(
             *_EXAMPLE,
             F.log1p(wait_seconds).alias("log_wait"),
@@ -66,9 +71,14 @@ def sale_examples(seat_polls: DataFrame, prices: DataFrame, hot: Column | None =
 
 def fit_sale_model(examples: DataFrame) -> PipelineModel:
     """Fit the regression. One blank example of each outcome keeps it defined on any input."""
-    blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D" for _ in FEATURES])
+    blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id)", *["0D" for _ in FEATURES]
+    )
     labelled = examples.selectExpr("double(was_taken) AS label", *FEATURES).union(blanks)
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-4, tol=1e-4)]
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(regParam=1e-4, tol=1e-4),
+    ]
     return Pipeline(stages=stages).fit(labelled)
 
 
@@ -83,7 +93,9 @@ def sale_quality(scored: DataFrame) -> DataFrame:
     labelled = scored.selectExpr("double(was_taken) AS label", "probability")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
     return labelled.selectExpr(
-        "count(*) AS examples", "count_if(label = 1) AS taken", "avg(pow(probability - label, 2)) AS brier_score"
+        "count(*) AS examples",
+        "count_if(label = 1) AS taken",
+        "avg(pow(probability - label, 2)) AS brier_score",
     ).withColumn("area_under_roc", F.when(F.expr("taken BETWEEN 1 AND examples - 1"), area))
 
 

@@ -33,32 +33,43 @@ def price_examples(prices: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(F.min(offer()).alias("actual_price"))
         .dropna(subset="actual_price")
         .join(described, _EXAMPLE, "left")
-        .selectExpr("*", "string(zone_id) AS zone", "'' AS overall", f"pmod(hash(performance_id), {FOLDS}) AS fold")
+        .selectExpr(
+            "*",
+            "string(zone_id) AS zone",
+            "'' AS overall",
+            f"pmod(hash(performance_id), {FOLDS}) AS fold",
+        )
     )
 
 
 def fit_medians(examples: DataFrame) -> DataFrame:
     """The model: per ``fold``, ``level`` and ``group``, the ``median`` outside that fold.
 
-    Fold -1 leaves nothing out, and serves for new performances. The medians come from mergeable
-    sketches, so not even the overall group is gathered in one task.
+    Fold -1 leaves nothing out, and serves for new performances. The medians come from counts by
+    whole pounds, so even the overall group is no more than a short histogram.
     """
     return (
         examples.unpivot(["fold", "actual_price"], list(LEVELS), "level", "group")
         .dropna(subset="group")
+        .groupBy("fold", "level", "group", F.rint("actual_price").alias("pounds"))
+        .count()
         .withColumn("fold", F.explode(F.expr(f"array_remove(sequence(-1, {FOLDS - 1}), fold)")))
         .groupBy("fold", "level", "group")
-        .agg(F.percentile_approx("actual_price", 0.5, 1000).alias("median"))
+        .agg(F.percentile("pounds", 0.5, F.col("count")).alias("median"))
     )
 
 
 def predict_prices(medians: DataFrame, examples: DataFrame) -> DataFrame:
     """The examples with their ``expected_price``, which is 0 if no other fold has any price."""
     for level in LEVELS:
-        of_level = medians.where(F.col("level") == level).drop("level").toDF("fold", level, f"by_{level}")
+        of_level = (
+            medians.where(F.col("level") == level).drop("level").toDF("fold", level, f"by_{level}")
+        )
         examples = examples.join(of_level, ["fold", level], "left")
     best_known = ", ".join(f"by_{level}" for level in LEVELS)
-    return examples.selectExpr(*_EXAMPLE, "actual_price", f"coalesce({best_known}, 0D) AS expected_price", "by_overall")
+    return examples.selectExpr(
+        *_EXAMPLE, "actual_price", f"coalesce({best_known}, 0D) AS expected_price", "by_overall"
+    )
 
 
 def zone_price_model(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -14,7 +14,7 @@ from houselights.operators.keyed import first_per_key, top_per_key
 from houselights.operators.series import with_streak_end
 from houselights.plans.events.selection import starts_after, with_start
 from houselights.plans.seats.hall import stored_positions
-from houselights.plans.seats.polls import POLLED_ZONE, SEAT, is_free, latest_polls, lowest_offers
+from houselights.plans.seats.polls import SEAT, is_free, latest_polls, with_offer
 from houselights.plans.seats.priced import Responses, priced_seats
 from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
@@ -26,7 +26,9 @@ def latest_responses(work: Workspace) -> tuple[Responses, DataFrame]:
     """The responses of each performance's latest poll, and the seat positions to go with them."""
     responses = Responses.landed(work)
     latest, positions = in_parallel(
-        work.spark, lambda: materialise(latest_polls(responses.seats)), lambda: stored_positions(work)
+        work.spark,
+        lambda: materialise(latest_polls(responses.seats)),
+        lambda: stored_positions(work),
     )
     return responses.of_polls(latest), positions
 
@@ -34,7 +36,9 @@ def latest_responses(work: Workspace) -> tuple[Responses, DataFrame]:
 def coming_performances(events: DataFrame, as_of: datetime) -> DataFrame:
     """The title and next start of each coming performance, under the number that polls use."""
     number = F.col("performance_id").try_cast("bigint")
-    coming = events.where(starts_after(as_of - LATECOMER_GRACE) & (number.cast("string") == F.col("performance_id")))
+    coming = events.where(
+        starts_after(as_of - LATECOMER_GRACE) & (number.cast("string") == F.col("performance_id"))
+    )
     earliest = first_per_key(with_start(coming), ["performance_id"], ["starts_utc", "title"])
     return earliest.select(number.alias("performance_id"), "title", "starts_utc")
 
@@ -44,7 +48,14 @@ def cheapest_seats(seats: DataFrame, performances: DataFrame, choices: int = CHO
     on_offer = seats.where(is_free() & F.isnotnull("price"))
     cheapest = top_per_key(on_offer, ["performance_id"], ["price", *SEAT], choices, "choice_no")
     return cheapest.join(performances, "performance_id").select(
-        "performance_id", "choice_no", "title", "starts_utc", *SEAT, "seat_name", "zone_name", "price"
+        "performance_id",
+        "choice_no",
+        "title",
+        "starts_utc",
+        *SEAT,
+        "seat_name",
+        "zone_name",
+        "price",
     )
 
 
@@ -54,7 +65,7 @@ def free_blocks(seats: DataFrame, prices: DataFrame) -> DataFrame:
     numbers = (
         seats.withColumn("number", whole_number("seat_number"))
         .where(is_free() & F.expr("seat_row IS NOT NULL AND number > 0"))
-        .join(lowest_offers(prices).dropna(subset="price"), POLLED_ZONE)
+        .transform(with_offer, prices)
         .groupBy(*row, "number")
         .agg(F.min("price").alias("price"))
     )

@@ -23,7 +23,9 @@ def drawn_marks(pages: DataFrame) -> DataFrame:
     transform = attributes["transform"]
 
     def mark(mark_id, zone_name, cx, cy):
-        return F.struct(mark_id.alias("mark_id"), zone_name.alias("zone_name"), cx.alias("cx"), cy.alias("cy"))
+        return F.struct(
+            mark_id.alias("mark_id"), zone_name.alias("zone_name"), cx.alias("cx"), cy.alias("cy")
+        )
 
     def captured(pattern):
         return [F.regexp_extract(transform, pattern, group) for group in (1, 2)]
@@ -33,7 +35,9 @@ def drawn_marks(pages: DataFrame) -> DataFrame:
         F.array_join("inside.selector", ""), f"{MAP_SELECTOR}.*({'|'.join(ZONE_SELECTORS)})", 1
     )
     seat = attributes["id"], F.translate(zone, "-#", " ")
-    is_live = has_class(attributes, "seat") & ~attributes["class"].contains("seat--killed") & (zone != "")
+    is_live = (
+        has_class(attributes, "seat") & ~attributes["class"].contains("seat--killed") & (zone != "")
+    )
     is_label = (
         (tag == "text")
         & has_class(attributes, "st3")
@@ -42,8 +46,13 @@ def drawn_marks(pages: DataFrame) -> DataFrame:
         & F.col("text").rlike("[A-Za-z]")
     )
     marks = (
-        F.when(tag.isin("circle", "ellipse") & is_live, mark(*seat, attributes["cx"], attributes["cy"]))
-        .when((tag == "g") & is_live & transform.rlike(_TRANSLATION), mark(*seat, *captured(_TRANSLATION)))
+        F.when(
+            tag.isin("circle", "ellipse") & is_live, mark(*seat, attributes["cx"], attributes["cy"])
+        )
+        .when(
+            (tag == "g") & is_live & transform.rlike(_TRANSLATION),
+            mark(*seat, *captured(_TRANSLATION)),
+        )
         .when(
             is_label & transform.rlike(_UPRIGHT_MATRIX),
             mark(F.lit(LABEL_MARK), F.col("text"), *captured(_UPRIGHT_MATRIX)),

@@ -20,10 +20,11 @@ ICON_CENTRE_X, ICON_CENTRE_Y = 4.9, 5.35
 # A label is drawn this much before its captured position.
 LABEL_LIFT = 1.5
 
-# CSV that gives back what was written, with white space, quotes and line breaks.
+# CSV that gives back what was written: white space, quotes, line breaks, and null or empty text.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "nullValue": r"\N",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -42,9 +43,18 @@ def last_known_seats(seat_polls: DataFrame) -> DataFrame:
 
     A hash aggregation first folds each performance's polls together, leaving little to sort.
     """
-    described = [*_VENUE_SEAT, "performance_id", "section_id", "seat_row", "seat_number", "screen_id"]
+    described = [
+        *_VENUE_SEAT,
+        "performance_id",
+        "section_id",
+        "seat_row",
+        "seat_number",
+        "screen_id",
+    ]
     sightings = seat_polls.groupBy(*described).agg(F.max("polled_at").alias("polled_at"))
-    return first_per_key(sightings, _VENUE_SEAT, [F.desc("polled_at"), "performance_id", "section_id"])
+    return first_per_key(
+        sightings, _VENUE_SEAT, [F.desc("polled_at"), "performance_id", "section_id"]
+    )
 
 
 def seat_positions(marks: DataFrame, seat_polls: DataFrame) -> DataFrame:
@@ -58,7 +68,11 @@ def seat_positions(marks: DataFrame, seat_polls: DataFrame) -> DataFrame:
         "venue_id", "zone_name", seat_name(), F.col("x") + ICON_CENTRE_X, F.col("y") + ICON_CENTRE_Y
     )
     row_and_number = "concat(split_part(mark_id, '-', 3), split_part(mark_id, '-', 2)) AS seat_name"
-    return seats.where(~is_icon).selectExpr("venue_id", "zone_name", row_and_number, "x", "y").union(centred)
+    return (
+        seats.where(~is_icon)
+        .selectExpr("venue_id", "zone_name", row_and_number, "x", "y")
+        .union(centred)
+    )
 
 
 def label_positions(marks: DataFrame) -> DataFrame:
@@ -130,6 +144,8 @@ def seat_statuses_load(spark: SparkSession, data_dir: str, **settings) -> DataFr
 def seat_view_urls(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Catalogue each venue's seats, with the address of the picture taken from each."""
     seats = last_known_seats(Workspace(spark, data_dir, **settings).landed("seat_polls"))
-    picture = F.expr("replace(concat(seat_number, '-', seat_row, '-', string(screen_id)), ' ', '_')")
+    picture = F.expr(
+        "replace(concat(seat_number, '-', seat_row, '-', string(screen_id)), ' ', '_')"
+    )
     view_url = F.concat(F.lit(SEAT_VIEW_URL), picture, F.lit(".jpg"))
     return seats.select(*_VENUE_SEAT, seat_name(), view_url.alias("view_url"))

@@ -58,7 +58,9 @@ def mapped_seats(seats: DataFrame, bands: DataFrame) -> DataFrame:
 
 def stage_boxes(seats: DataFrame) -> DataFrame:
     """The outline of the stage in each poll that has a priced seat at an end of the front row."""
-    ends = seats.where((F.col("zone_name") == FRONT_ZONE) & F.col("seat_name").isin(*FRONT_ROW_ENDS))
+    ends = seats.where(
+        (F.col("zone_name") == FRONT_ZONE) & F.col("seat_name").isin(*FRONT_ROW_ENDS)
+    )
     return ends.groupBy(*POLL).agg(
         F.count("*").alias("edge_seats"),
         F.min("x").alias("left_x"),

@@ -8,7 +8,13 @@ from houselights.functions.text import whole_number
 from houselights.functions.times import hour_start
 from houselights.operators.series import as_of_join, collapse_runs, with_running
 from houselights.operators.skew import hot_rows
-from houselights.plans.seats.polls import PERFORMANCE_SEAT, POLL, POLLED_SEAT, is_free, lowest_offers
+from houselights.plans.seats.polls import (
+    PERFORMANCE_SEAT,
+    POLL,
+    POLLED_SEAT,
+    is_free,
+    lowest_offers,
+)
 from houselights.plans.tasks.requests import seats_requests, with_status_ids
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
@@ -29,7 +35,10 @@ def poll_availability(seat_polls: DataFrame) -> DataFrame:
             F.count_if(F.col("seat_status_id") == IN_BASKET).alias("basket_count"),
         )
     )
-    earlier = {"previous": (F.max, F.struct("polled_at", "free_count")), "lowest": (F.min, "free_count")}
+    earlier = {
+        "previous": (F.max, F.struct("polled_at", "free_count")),
+        "lowest": (F.min, "free_count"),
+    }
     return with_running(counts, ["performance_id"], ["polled_at"], hour_start("polled_at"), earlier).selectExpr(
         *counts.columns,
         "free_count - previous.free_count AS free_change",
@@ -104,4 +113,6 @@ def zone_price_history(spark: SparkSession, data_dir: str, **settings) -> DataFr
     """Condense the repeated price polls into a table of each zone's prices, with validity periods."""
     work = Workspace(spark, data_dir, **settings)
     prices = work.landed("zone_prices")
-    return work.publish("zone_price_history", price_periods(prices, hot_rows(prices, "performance_id")))
+    return work.publish(
+        "zone_price_history", price_periods(prices, hot_rows(prices, "performance_id"))
+    )

@@ -36,6 +36,20 @@ def lowest_offers(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*POLLED_ZONE).agg(F.min(offer()).alias("price"))
 
 
+def with_zone(seats: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
+    """Join seats to a DataFrame that has one row per poll and zone.
+
+    Both sides grow with the polls, so neither is broadcast, however small its files look. Distinct
+    keys spread evenly, which makes them safe to hash and spares sorting the seats.
+    """
+    return seats.join(zones.hint("shuffle_hash"), POLLED_ZONE, how)
+
+
+def with_offer(seats: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:
+    """Join seats to the lowest offer that their own poll has for their zone, as ``price``."""
+    return with_zone(seats, lowest_offers(prices.where(offer().isNotNull())), how)
+
+
 def latest_polls(seat_polls: DataFrame) -> DataFrame:
     """The last poll of each performance."""
     return seat_polls.groupBy("performance_id").agg(F.max("polled_at").alias("polled_at"))

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.domain import FREE
 from houselights.functions.text import lookup, substitute
+from houselights.operators.skew import cluster_if_even
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import (
     POLL,
@@ -25,14 +25,19 @@ from houselights.plans.seats.polls import (
     is_free,
     offer,
     seat_name,
+    with_zone,
 )
 from houselights.plans.seats.zones import GENERAL_ZONES, ZONE_NAME, ZONE_RANKS
 from houselights.sources.workspace import Workspace
 
-_BIT_OF_NAME = {name: 1 << index for index, name in enumerate(sorted({*ZONE_RANKS, *GENERAL_ZONES}))}
+_BIT_OF_NAME = {
+    name: 1 << index for index, name in enumerate(sorted({*ZONE_RANKS, *GENERAL_ZONES}))
+}
 _NAME_OF_BIT = {bit: name for name, bit in _BIT_OF_NAME.items()}
 _NAMES_IN_GENERAL_ZONE = {
-    general: sum(bit for name, bit in _BIT_OF_NAME.items() if GENERAL_ZONES.get(name, name) == general)
+    general: sum(
+        bit for name, bit in _BIT_OF_NAME.items() if GENERAL_ZONES.get(name, name) == general
+    )
     for general in ZONE_RANKS
 }
 
@@ -57,6 +62,10 @@ class Responses(NamedTuple):
         """All that have landed."""
         return cls(*map(work.landed, ("seat_polls", "zone_prices", "zone_listings")))
 
+    def clustered(self) -> "Responses":
+        """The same, arranged so that the seats are shuffled only once unless a poll is huge."""
+        return self._replace(seats=cluster_if_even(self.seats, POLLED_ZONE, coarser=POLL))
+
     def of_polls(self, polls: DataFrame) -> "Responses":
         """Those of the given polls."""
         return Responses(*[in_polls(rows, polls) for rows in self])
@@ -68,7 +77,9 @@ class Responses(NamedTuple):
 
 def _polled_zones(responses: Responses) -> DataFrame:
     """Per zone of a poll, its lowest offer and the known names it is listed under."""
-    priced = responses.prices.select(*POLLED_ZONE, offer().alias("price"), F.lit(True).alias("is_priced"))
+    priced = responses.prices.select(
+        *POLLED_ZONE, offer().alias("price"), F.lit(True).alias("is_priced")
+    )
     name = F.coalesce(lookup(ZONE_NAME, _BIT_OF_NAME), F.lit(0))
     listed = responses.listings.select(*POLLED_ZONE, name.alias("name"))
     return (
@@ -98,10 +109,12 @@ def _places(positions: DataFrame) -> DataFrame:
 
 def _matched_seats(responses: Responses, positions: DataFrame) -> DataFrame:
     """Every distinct polled seat, with whatever is known of its zone and its places."""
-    seats = responses.seats.select(*POLLED_SEAT, "venue_id", seat_name(), "zone_id", "seat_status_id")
+    seats = responses.seats.select(
+        *POLLED_SEAT, "venue_id", seat_name(), "zone_id", "seat_status_id"
+    )
     return (
         seats.distinct()
-        .join(_polled_zones(responses), POLLED_ZONE, "left")
+        .transform(with_zone, _polled_zones(responses), "left")
         .join(_places(positions), ["venue_id", "seat_name"], "left")
     )
 
@@ -153,4 +166,4 @@ def dropped_seats(responses: Responses, positions: DataFrame) -> DataFrame:
 def seat_poll_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Account for every seat that the seats task drops, by poll and reason."""
     work = Workspace(spark, data_dir, **settings)
-    return dropped_seats(Responses.landed(work), stored_positions(work))
+    return dropped_seats(Responses.landed(work).clustered(), stored_positions(work))

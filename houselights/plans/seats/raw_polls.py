@@ -17,14 +17,18 @@ RESPONSE_TYPES = ("seats", "prices", "zone_ids", "price_types")
 def raw_polls(payloads: DataFrame) -> DataFrame:
     """One row per raw poll: the id of its newest readable payload of each type, and any ``refusal``."""
     readable = "FILTER (WHERE payload_type = '{}' AND entry_count IS NOT NULL)"
-    chosen = [F.expr(f"max(payload_id) {readable.format(name)} AS {name}") for name in RESPONSE_TYPES]
+    chosen = [
+        F.expr(f"max(payload_id) {readable.format(name)} AS {name}") for name in RESPONSE_TYPES
+    ]
     last_empty = F.expr("max(payload_id) FILTER (WHERE verdict = 'no_prices') AS last_empty")
     lacking = " ".join(f"WHEN {name} IS NULL THEN 'no readable {name}'" for name in RESPONSE_TYPES)
     return (
         with_verdict(of_type(payloads, *RESPONSE_TYPES).dropna(subset="performance_id"))
         .groupBy(*RAW_POLL)
         .agg(*chosen, last_empty)
-        .withColumn("refusal", F.expr(f"CASE {lacking} WHEN prices = last_empty THEN 'no prices' END"))
+        .withColumn(
+            "refusal", F.expr(f"CASE {lacking} WHEN prices = last_empty THEN 'no prices' END")
+        )
         .drop("last_empty")
     )
 
@@ -38,11 +42,24 @@ def raw_seats(payloads: DataFrame, accepted: DataFrame) -> DataFrame:
         return entries(with_document(chosen, "body"), name, RAW_POLL)
 
     zone = [*RAW_POLL, "zone_id"]
-    prices = response("prices").groupBy(*zone).agg(F.expr("min(price) FILTER (WHERE is_enabled) AS price"))
-    names = response("zone_ids").groupBy(*zone).agg(F.min_by("zone_name", "entry_no").alias("zone_name"))
+    prices = (
+        response("prices")
+        .groupBy(*zone)
+        .agg(F.expr("min(price) FILTER (WHERE is_enabled) AS price"))
+    )
+    names = (
+        response("zone_ids")
+        .groupBy(*zone)
+        .agg(F.min_by("zone_name", "entry_no").alias("zone_name"))
+    )
     seats = response("seats").join(prices.join(names, zone), zone)
     return first_per_key(seats, [*RAW_POLL, *SEAT], ["price", "entry_no"]).select(
-        *RAW_POLL, *SEAT, seat_name(), "zone_name", "price", is_free().eqNullSafe(True).alias("is_available")
+        *RAW_POLL,
+        *SEAT,
+        seat_name(),
+        "zone_name",
+        "price",
+        is_free().eqNullSafe(True).alias("is_available"),
     )
 
 

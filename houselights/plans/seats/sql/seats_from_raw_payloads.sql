@@ -6,18 +6,24 @@ WITH polls AS (
         max(payload_id) FILTER (payload_type = 'zone_ids') AS zones_id
     FROM readable_payloads WHERE performance_id IS NOT NULL
     GROUP BY ALL HAVING bool_or(payload_type = 'price_types')
+), seats AS MATERIALIZED (
+    SELECT polls.*, entry_no AS seat_no, (entry ->> 'Id')::BIGINT AS seat_id,
+        (entry ->> 'SectionId')::BIGINT AS section_id, entry ->> 'ZoneId' AS zone_id,
+        (entry ->> 'SeatRow') || (entry ->> 'SeatNumber') AS seat_name,
+        coalesce((entry ->> 'SeatStatusId') = '0', false) AS is_available
+    FROM polls JOIN payload_entries ON payload_id = seats_id
+), prices AS MATERIALIZED (
+    SELECT payload_id AS prices_id, entry ->> 'ZoneId' AS zone_id,
+        CASE WHEN (entry ->> 'Enabled') = 'true' THEN (entry ->> 'Price')::DOUBLE END AS price
+    FROM payload_entries WHERE payload_type = 'prices'
+), zones AS MATERIALIZED (
+    SELECT payload_id AS zones_id, entry_no AS zone_no, entry ->> '$.Zone.Id' AS zone_id,
+        entry ->> '$.Zone.ZoneGroup.AliasDescription' AS zone_name
+    FROM payload_entries WHERE payload_type = 'zone_ids'
 )
-SELECT venue_id, performance_id, fetched_at, (s.entry ->> 'Id')::BIGINT AS seat_id,
-    (s.entry ->> 'SectionId')::BIGINT AS section_id,
-    (s.entry ->> 'SeatRow') || (s.entry ->> 'SeatNumber') AS seat_name,
-    z.entry ->> '$.Zone.ZoneGroup.AliasDescription' AS zone_name,
-    CASE WHEN (p.entry ->> 'Enabled') = 'true' THEN (p.entry ->> 'Price')::DOUBLE END AS price,
-    coalesce((s.entry ->> 'SeatStatusId') = '0', false) AS is_available
-FROM polls
-JOIN payload_entries s ON s.payload_id = seats_id
-JOIN payload_entries p ON p.payload_id = prices_id AND (p.entry ->> 'ZoneId') = (s.entry ->> 'ZoneId')
-JOIN payload_entries z
-    ON z.payload_id = zones_id AND (z.entry ->> '$.Zone.Id') = (s.entry ->> 'ZoneId')
+SELECT venue_id, performance_id, fetched_at, seat_id, section_id, seat_name, zone_name, price,
+    is_available
+FROM seats JOIN prices USING (prices_id, zone_id) JOIN zones USING (zones_id, zone_id)
 QUALIFY row_number() OVER (
-    PARTITION BY seats_id, seat_id, section_id ORDER BY price, s.entry_no, z.entry_no
+    PARTITION BY seats_id, seat_id, section_id ORDER BY price, seat_no, zone_no
 ) = 1

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.plans.seats.polls import POLLED_ZONE, SEAT, is_free, lowest_offers
+from houselights.plans.seats.polls import POLLED_ZONE, SEAT, is_free, with_offer
 from houselights.sources.workspace import Workspace
 
 PERCENT_POINTS = (10, 25, 50, 75, 90, 99)
@@ -19,7 +19,7 @@ def price_quantiles(seat_polls: DataFrame, prices: DataFrame) -> DataFrame:
     free = seat_polls.where(is_free()).select(*POLLED_ZONE, *SEAT, "venue_id").distinct()
     fractions = [point / 100 for point in PERCENT_POINTS]
     return (
-        free.join(lowest_offers(prices).dropna(subset="price"), POLLED_ZONE)
+        with_offer(free, prices)
         .groupBy("venue_id")
         .agg(
             F.count("*").alias("value_count"),

@@ -13,7 +13,7 @@ from houselights.plans.events.snapshots import publish_snapshot
 from houselights.plans.events.soonest import soonest_performances
 from houselights.plans.events.timeline import current_colours
 from houselights.session import in_parallel, materialise
-from houselights.sources.payloads import of_type, readable
+from houselights.sources.payloads import of_type, readable, with_verdict
 from houselights.sources.tables import Table
 from houselights.sources.workspace import Workspace
 
@@ -25,8 +25,12 @@ def _replace_venues(table: Table, rows: DataFrame, venues: DataFrame) -> None:
 
 
 def _count_by_venue(venues: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
-    tagged = [rows.select("venue_id", F.lit(name).alias("output")) for name, rows in outputs.items()]
-    counts = reduce(DataFrame.union, tagged).groupBy("venue_id").pivot("output", list(outputs)).count()
+    tagged = [
+        rows.select("venue_id", F.lit(name).alias("output")) for name, rows in outputs.items()
+    ]
+    counts = (
+        reduce(DataFrame.union, tagged).groupBy("venue_id").pivot("output", list(outputs)).count()
+    )
     return venues.join(counts, "venue_id", "left").fillna(0)
 
 
@@ -38,7 +42,7 @@ def events_task_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     the seen casts. A run that follows a stopped one leaves what an unbroken run would have left.
     """
     work = Workspace(spark, data_dir, **settings)
-    calendars = readable(of_type(work.landed("api_payloads"), "events"))
+    calendars = readable(with_verdict(of_type(work.landed("api_payloads"), "events")))
     with work.journal("events") as record:
         fresh, venues = in_parallel(
             spark,

@@ -34,14 +34,18 @@ def seats_task_run(
     work = Workspace(spark, data_dir, **settings)
     responses, scope = Responses.landed(work), ""
     if performance_id is not None:
-        responses, scope = responses.of_performance(performance_id), f"performances/{performance_id:d}/"
-    positions, statuses, _ = in_parallel(
+        responses, scope = (
+            responses.of_performance(performance_id),
+            f"performances/{performance_id:d}/",
+        )
+    clustered, positions, statuses, _ = in_parallel(
         spark,
+        responses.clustered,
         lambda: stored_positions(work),
         lambda: stored_statuses(work),
         lambda: work.report(f"{scope}polls_without_prices", polls_without_prices(responses)),
     )
-    labelled = with_status(priced_seats(responses, positions), statuses, available_statuses)
+    labelled = with_status(priced_seats(clustered, positions), statuses, available_statuses)
     seats = work.publish(f"{scope}seats", labelled)
     available = seats.groupBy(*POLL).agg(F.count_if("is_available").alias("available_count"))
     work.report(f"{scope}available_seats", available)

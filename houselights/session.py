@@ -20,14 +20,19 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # These tables are many times larger in memory than on disk. Unless it is told so, the
+        # planner broadcasts millions of rows because their files are small.
+        .config("spark.sql.sources.fileCompressionFactor", "20")
+        .config("spark.sql.autoBroadcastJoinThreshold", "32m")
     )
     if cores:
         builder = (
             builder.master(f"local[{cores}]")
             .config("spark.driver.memory", memory)
             .config("spark.sql.shuffle.partitions", cores)
-            # Polls compress to about three bytes a row, so even small files are worth splitting.
+            # Polls compress to about three bytes a row, so even a megabyte is worth sharing out.
             .config("spark.sql.files.openCostInBytes", "256k")
+            .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         )
     return builder.getOrCreate()
 

@@ -22,7 +22,7 @@ def declare_external(name: str, table: Table) -> None:
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     _forget(spark, name)
     spark.sql(
-        f"""CREATE TABLE IDENTIFIER(:name) ({table.schema.toNullable().toDDL()})
+        f"""CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()})
             USING {table.format} {partitioning} LOCATION '{location}'""",
         {"name": name},
     )

@@ -3,18 +3,18 @@
 Only the newest version of a document counts. If that is unreadable, it gives no rows.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions.text import whole_number
 from houselights.functions.typed_json import (
     OBJECT,
-    TEXT,
-    array_of,
-    member,
-    object_of,
+    TEXT_ARRAY,
+    TEXT_OBJECT,
+    JsonType,
+    Members,
+    from_document,
+    typed,
     with_document,
 )
 from houselights.operators.keyed import newest_per_key
@@ -27,15 +27,15 @@ def newest_documents(documents: DataFrame) -> DataFrame:
     return with_document(newest_per_key(documents, _DOCUMENT, "written_at", "doc_id"), "body")
 
 
-def named(documents: DataFrame, name: str, content_type: str) -> DataFrame:
+def named(documents: DataFrame, name: str, content_type: JsonType) -> DataFrame:
     """Each venue's document of that name as ``content``, which is null if it is unreadable."""
     newest = newest_documents(documents.where(F.col("doc_name") == name))
-    return newest.select("venue_id", member("document", "", content_type).alias("content"))
+    return newest.select("venue_id", from_document("", content_type).alias("content"))
 
 
 def _distinct_texts(documents: DataFrame, name: str) -> DataFrame:
     texts = F.posexplode(F.array_distinct(F.array_compact("content")))
-    return named(documents, name, array_of(TEXT)).select("venue_id", texts)
+    return named(documents, name, TEXT_ARRAY).select("venue_id", texts)
 
 
 def palettes(documents: DataFrame) -> DataFrame:
@@ -45,12 +45,14 @@ def palettes(documents: DataFrame) -> DataFrame:
 
 def missing_casts(documents: DataFrame) -> DataFrame:
     """The distinct performances that each venue knows to have no cast."""
-    return _distinct_texts(documents, "missing_casts").selectExpr("venue_id", "col AS performance_id")
+    return _distinct_texts(documents, "missing_casts").selectExpr(
+        "venue_id", "col AS performance_id"
+    )
 
 
 def title_colours(documents: DataFrame) -> DataFrame:
     """The colour that each venue has given to each title."""
-    colours = named(documents, "title_colours", object_of(TEXT))
+    colours = named(documents, "title_colours", TEXT_OBJECT)
     return colours.select("venue_id", F.explode("content").alias("title", "colour"))
 
 
@@ -62,14 +64,14 @@ def soonest_lists(documents: DataFrame) -> DataFrame:
     )
     usable = "filter(entries, item -> item.place IS NOT NULL AND item.entry.value IS NOT NULL)"
     return (
-        named(documents, "soonest", object_of(TEXT))
+        named(documents, "soonest", TEXT_OBJECT)
         .withColumn("entries", entries)
         .selectExpr("venue_id", f"posexplode(sort_array({usable}).entry.value)")
         .toDF("venue_id", "position_no", "performance_id")
     )
 
 
-def snapshot_rows(documents: DataFrame, schema: Mapping[str, tuple[str, str]]) -> DataFrame:
+def snapshot_rows(documents: DataFrame, schema: Members) -> DataFrame:
     """Turn column-wise snapshots, ``{"data": {column: {row key: value}}}``, into typed rows.
 
     The schema maps each result column to a snapshot column and its member type. There is one row
@@ -78,12 +80,12 @@ def snapshot_rows(documents: DataFrame, schema: Mapping[str, tuple[str, str]]) -
     """
     cells = (
         newest_documents(documents)
-        .select(*_DOCUMENT, F.explode(member("document", "data", OBJECT)).alias("column", "cells"))
-        .select(*_DOCUMENT, "column", F.explode(member("cells", "", OBJECT)).alias("row_key", "cell"))
+        .select(*_DOCUMENT, F.explode(from_document("data", OBJECT)).alias("column", "cells"))
+        .select(*_DOCUMENT, "column", F.explode(typed("cells", OBJECT)).alias("row_key", "cell"))
     )
-    typed = {
-        name: F.when(F.col("column") == column, member("cell", "", cell_type))
+    values = {
+        name: F.when(F.col("column") == column, typed("cell", cell_type))
         for name, (column, cell_type) in schema.items()
     }
-    grouped = cells.withColumns(typed).groupBy(*_DOCUMENT, "row_key")
+    grouped = cells.withColumns(values).groupBy(*_DOCUMENT, "row_key")
     return grouped.agg(*[F.max(name).alias(name) for name in schema])

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.typed_json import TEXT, member, object_of, quoted, with_document
+from houselights.functions.typed_json import TEXT_OBJECT, from_document, quoted, with_document
 from houselights.sources.tables import Table
 
 _INDENT = " " * 3
 
 
 def _table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "venue_id bigint, value string", ["venue_id"], "text", {"wholetext": "true"})
+    return Table(
+        spark, path, "venue_id bigint, value string", ["venue_id"], "text", {"wholetext": "true"}
+    )
 
 
 def write_objects(objects: DataFrame, path: str) -> None:
     """Write each venue's map ``content`` with sorted keys, indented. Null is an empty object."""
     lines = F.transform(
         F.sort_array(F.map_entries("content")),
-        lambda entry: F.concat(F.lit(_INDENT), quoted(entry["key"]), F.lit(": "), quoted(entry["value"])),
+        lambda entry: F.concat(
+            F.lit(_INDENT), quoted(entry["key"]), F.lit(": "), quoted(entry["value"])
+        ),
     )
     text = F.concat(F.lit("{\n"), F.array_join(lines, ",\n"), F.lit("\n}"))
     rendered = objects.withColumn("value", F.when(F.size("content") > 0, text).otherwise("{}"))
@@ -27,4 +31,4 @@ def write_objects(objects: DataFrame, path: str) -> None:
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
     """Each venue's object as the map ``content``. A missing file or folder holds no entries."""
     parsed = with_document(_table(spark, path).read(), "value")
-    return parsed.select("venue_id", member("document", "", object_of(TEXT)).alias("content"))
+    return parsed.select("venue_id", from_document("", TEXT_OBJECT).alias("content"))

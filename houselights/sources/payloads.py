@@ -2,116 +2,98 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions.text import trim
 from houselights.functions.typed_json import (
     ARRAY,
+    ARRAY_LENGTH,
     BOOLEAN,
     INTEGER,
     NUMBER,
     TEXT,
-    Member,
-    array_of,
-    member,
+    Members,
+    from_document,
     members,
-    record,
+    of_texts,
     with_document,
 )
-from houselights.operators.keyed import newest_per_key
+from houselights.sources.schemas import LINKS
 
-_LINKS = record(data=Member("data", array_of(record(id=Member("id", TEXT), type=Member("type", TEXT)))))
-_PERFORMANCE = record(date=Member("date", TEXT), type=Member("performanceType", TEXT))
+_LINKS = of_texts(LINKS)
+_PERFORMANCES = of_texts("array<struct<date string, performanceType string>>")
 
 # The entries of each payload type: the columns they become, and where the values lie.
-ENTRY_SCHEMAS = {
+ENTRY_SCHEMAS: dict[str, Members] = {
     "events": {
-        "event_type": Member("type", TEXT),
-        "production_id": Member("id", TEXT),
-        "title": Member("attributes.title", TEXT),
-        "slug": Member("attributes.slug", TEXT),
-        "is_cancelled": Member("attributes.isCancelled", BOOLEAN),
-        "performances": Member("attributes.performances", array_of(_PERFORMANCE)),
-        "source_type": Member("attributes.sourceType", TEXT),
-        "carousel_description": Member("attributes.carouselDescription", TEXT),
-        "run_start": Member("attributes.startTime", TEXT),
-        "run_end": Member("attributes.endTime", TEXT),
-        "is_hidden": Member("attributes.isHiddenFromTicketsAndEvents", BOOLEAN),
-        "locations": Member("relationships.locations", _LINKS),
-        "tag_links": Member("relationships.tags", _LINKS),
-        "booking_seasons": Member("relationships.bookingSeasons", _LINKS),
-        "performance_times": Member("relationships.performanceTimes", _LINKS),
-        "on_sale_dates": Member("relationships.onSaleDates", _LINKS),
-        "run_links": Member("relationships.runs", _LINKS),
+        "event_type": ("type", TEXT),
+        "production_id": ("id", TEXT),
+        "title": ("attributes.title", TEXT),
+        "slug": ("attributes.slug", TEXT),
+        "is_cancelled": ("attributes.isCancelled", BOOLEAN),
+        "performances": ("attributes.performances", _PERFORMANCES),
+        "source_type": ("attributes.sourceType", TEXT),
+        "carousel_description": ("attributes.carouselDescription", TEXT),
+        "run_start": ("attributes.startTime", TEXT),
+        "run_end": ("attributes.endTime", TEXT),
+        "is_hidden": ("attributes.isHiddenFromTicketsAndEvents", BOOLEAN),
+        "locations": ("relationships.locations", _LINKS),
+        "tag_links": ("relationships.tags", _LINKS),
+        "booking_seasons": ("relationships.bookingSeasons", _LINKS),
+        "performance_times": ("relationships.performanceTimes", _LINKS),
+        "on_sale_dates": ("relationships.onSaleDates", _LINKS),
+        "run_links": ("relationships.runs", _LINKS),
     },
-    "cast": {"activity_id": Member("id", TEXT)},
+    "cast": {"activity_id": ("id", TEXT)},
     "seats": {
-        "seat_id": Member("Id", INTEGER),
-        "seat_row": Member("SeatRow", TEXT),
-        "seat_number": Member("SeatNumber", TEXT),
-        "screen_id": Member("ScreenId", INTEGER),
-        "zone_id": Member("ZoneId", INTEGER),
-        "section_id": Member("SectionId", INTEGER),
-        "seat_status_id": Member("SeatStatusId", INTEGER),
+        "seat_id": ("Id", INTEGER),
+        "seat_row": ("SeatRow", TEXT),
+        "seat_number": ("SeatNumber", TEXT),
+        "screen_id": ("ScreenId", INTEGER),
+        "zone_id": ("ZoneId", INTEGER),
+        "section_id": ("SectionId", INTEGER),
+        "seat_status_id": ("SeatStatusId", INTEGER),
     },
     "prices": {
-        "zone_id": Member("ZoneId", INTEGER),
-        "price_type_id": Member("PriceTypeId", INTEGER),
-        "price": Member("Price", NUMBER),
-        "is_enabled": Member("Enabled", BOOLEAN),
+        "zone_id": ("ZoneId", INTEGER),
+        "price_type_id": ("PriceTypeId", INTEGER),
+        "price": ("Price", NUMBER),
+        "is_enabled": ("Enabled", BOOLEAN),
     },
     "zone_ids": {
-        "zone_id": Member("Zone.Id", INTEGER),
-        "zone_description": Member("Zone.Description", TEXT),
-        "zone_group_id": Member("Zone.ZoneGroup.Id", INTEGER),
-        "zone_name": Member("Zone.ZoneGroup.AliasDescription", TEXT),
-    },
-    "price_types": {
-        "price_type_id": Member("Id", INTEGER),
-        "price_type_name": Member("Description", TEXT),
-    },
-    "seat_statuses": {
-        "seat_status_id": Member("Id", INTEGER),
-        "status_code": Member("StatusCode", TEXT),
+        "zone_id": ("Zone.Id", INTEGER),
+        "zone_description": ("Zone.Description", TEXT),
+        "zone_group_id": ("Zone.ZoneGroup.Id", INTEGER),
+        "zone_name": ("Zone.ZoneGroup.AliasDescription", TEXT),
     },
+    "price_types": {"price_type_id": ("Id", INTEGER), "price_type_name": ("Description", TEXT)},
+    "seat_statuses": {"seat_status_id": ("Id", INTEGER), "status_code": ("StatusCode", TEXT)},
 }
 
-# These types are objects with their entries in ``data`` and related things in ``included``.
+# These types are objects, with their entries in ``data`` and related things in ``included``.
 # All others are bare arrays of entries.
-INCLUDED_SCHEMAS = {
-    "events": {
-        "type": Member("type", TEXT),
-        "id": Member("id", TEXT),
-        "title": Member("attributes.title", TEXT),
-    },
-    "cast": {
-        "type": Member("type", TEXT),
-        "id": Member("id", TEXT),
-        "name": Member("attributes.name", TEXT),
-        "role": Member("attributes.role", TEXT),
-        "slug": Member("attributes.slug", TEXT),
-    },
-}
+INCLUDED_ATTRIBUTES = {"events": "title string", "cast": "name string, role string, slug string"}
 
 HEADER = ["payload_id", "venue_id", "payload_type", "performance_id", "fetched_at"]
 
 
+def of_type(payloads: DataFrame, *payload_types: str) -> DataFrame:
+    """The payloads of the given types."""
+    return payloads.where(F.col("payload_type").isin(*payload_types))
+
+
 def with_verdict(payloads: DataFrame) -> DataFrame:
-    """Add each payload's parsed ``document``, its ``entry_count`` and its ``verdict``.
+    """Check payloads: add each one's parsed ``document``, ``entry_count`` and ``verdict``.
 
     The verdict is ``unknown_type``, ``empty``, ``not_json``, ``wrong_shape``, ``no_prices`` or
     ``ok``. Only the last two are readable and have a count.
     """
-
-    def length(path: str):
-        return F.expr(f"array_size(try_variant_get(document, '{path}', 'ARRAY<STRUCT<>>'))")
-
     payload_type, count = F.col("payload_type"), F.col("entry_count")
-    is_known = payload_type.isin(*ENTRY_SCHEMAS)
-    entry_count = F.when(
-        payload_type.isin(*INCLUDED_SCHEMAS), F.when(length("$.included") >= 0, length("$.data"))
-    ).when(is_known, length("$"))
+    is_known, is_object = payload_type.isin(*ENTRY_SCHEMAS), payload_type.isin(*INCLUDED_ATTRIBUTES)
+    has_included = from_document("included", ARRAY_LENGTH).isNotNull()
+    in_data = F.when(has_included, from_document("data", ARRAY_LENGTH))
+    entry_count = F.when(is_object, in_data).when(is_known, from_document("", ARRAY_LENGTH))
     verdict = (
         F.when(~is_known, "unknown_type")
         .when((payload_type == "prices") & (count == 0), "no_prices")
@@ -124,34 +106,25 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     return counted.withColumn("verdict", verdict)
 
 
-def of_type(payloads: DataFrame, *payload_types: str) -> DataFrame:
-    """The payloads of the given types."""
-    return payloads.where(F.col("payload_type").isin(*payload_types))
-
-
-def readable(payloads: DataFrame) -> DataFrame:
-    """The header and parsed ``document`` of the payloads that have the shape of their type."""
-    return with_verdict(payloads).where("entry_count IS NOT NULL").select(*HEADER, "document")
-
-
-def unreadable(payloads: DataFrame) -> DataFrame:
-    """The header and ``verdict`` of all other payloads."""
-    return with_verdict(payloads).where("entry_count IS NULL").select(*HEADER, "verdict")
+def readable(checked: DataFrame) -> DataFrame:
+    """The header and parsed ``document`` of the checked payloads that have their type's shape."""
+    return checked.where("entry_count IS NOT NULL").select(*HEADER, "document")
 
 
-def newest(payloads: DataFrame, *keys: str) -> DataFrame:
-    """The payload of each key that was fetched last."""
-    return newest_per_key(payloads, keys, "fetched_at", "payload_id")
+def unreadable(checked: DataFrame) -> DataFrame:
+    """The header and ``verdict`` of all other checked payloads."""
+    return checked.where("entry_count IS NULL").select(*HEADER, "verdict")
 
 
-def with_included(parsed: DataFrame, payload_type: str) -> DataFrame:
-    """Add ``included`` to parsed payloads, as an array of structs."""
-    included = array_of(record(**INCLUDED_SCHEMAS[payload_type]))
-    return parsed.withColumn("included", member("document", "included", included))
+def included(payload_type: str) -> Column:
+    """The ``included`` array of a parsed payload: structs of type, id and attributes."""
+    attributes = INCLUDED_ATTRIBUTES[payload_type]
+    shape = f"array<struct<type string, id string, attributes struct<{attributes}>>>"
+    return from_document("included", of_texts(shape))
 
 
 def entries(parsed: DataFrame, payload_type: str, keep: Sequence[str]) -> DataFrame:
     """One typed row per entry of parsed payloads, with its ``entry_no`` and the kept columns."""
-    listed = member("document", "data" if payload_type in INCLUDED_SCHEMAS else "", ARRAY)
+    listed = from_document("data" if payload_type in INCLUDED_ATTRIBUTES else "", ARRAY)
     rows = parsed.select(*keep, F.posexplode(listed).alias("entry_no", "entry"))
     return rows.select(*keep, "entry_no", *members("entry", ENTRY_SCHEMAS[payload_type]))

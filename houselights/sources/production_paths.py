@@ -22,10 +22,13 @@ _FOLDERS = {
 def with_folder_values(productions: DataFrame) -> DataFrame:
     """The rows that have a sound path, with the value of each folder as it is written there."""
     values = [
-        f"substring(split_part(file_path, '/', {depth}), {len(folder) + 2}) AS {column}"
-        for depth, (folder, column) in enumerate(_FOLDERS.items(), start=1)
+        f"substring(get(folders, {depth}), {len(folder) + 2}) AS {column}"
+        for depth, (folder, column) in enumerate(_FOLDERS.items())
     ]
-    return productions.where(matches("file_path", _SOUND_PATH)).selectExpr("*", *values)
+    sound = productions.where(matches("file_path", _SOUND_PATH))
+    return sound.withColumn("folders", F.split("file_path", "/")).selectExpr(
+        *sound.columns, *values
+    )
 
 
 def with_keys(productions: DataFrame) -> DataFrame:

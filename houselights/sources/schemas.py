@@ -1,6 +1,7 @@
 """The declared schemas of the landed tables. Timestamps have no zone and hold UTC."""
 
-_LINKS = "struct<data array<struct<id string, type string>>>"
+# The links of an event to tags, seasons and the like.
+LINKS = "struct<data array<struct<id string, type string>>>"
 
 LANDED = {
     "seat_polls": """
@@ -27,9 +28,9 @@ LANDED = {
         title string, location_name string, date_text string, time_text string,
         timestamp_ns bigint, day_name string, location_id string, performance_type string,
         slug string, event_url string, source_type string, carousel_description string,
-        run_start string, run_end string, is_hidden boolean, tag_links {_LINKS},
-        booking_seasons {_LINKS}, performance_times {_LINKS}, on_sale_dates {_LINKS},
-        run_links {_LINKS}""",
+        run_start string, run_end string, is_hidden boolean, tag_links {LINKS},
+        booking_seasons {LINKS}, performance_times {LINKS}, on_sale_dates {LINKS},
+        run_links {LINKS}""",
     "stored_productions": """
         venue_id bigint, file_path string, timestamp_ns bigint, location_name string, slug string""",
     "stored_casts": """

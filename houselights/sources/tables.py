@@ -48,7 +48,7 @@ def day_of(time: str) -> DerivedKey:
 class Table:
     """A folder with a declared schema.
 
-    Until its first write the table holds the rows that `initial` gives, so that what an earlier
+    Until its first write the table holds any rows that `initial` gives, so that what an earlier
     system left is taken over in the same pass as the first change. `gather` brings the rows of a
     partition together before writing; without it every task writes a file to every partition.
     """
@@ -59,12 +59,13 @@ class Table:
     partition_by: Sequence[str | DerivedKey] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    initial: Callable[[], DataFrame] | None = None
+    initial: Callable[[], DataFrame | None] | None = None
     gather: bool = True
 
     def __post_init__(self):
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
+        self.schema = self.schema.toNullable()
         self._derived = [key for key in self.partition_by if isinstance(key, DerivedKey)]
         self._keys = [key if isinstance(key, str) else key.name for key in self.partition_by]
         self._staging = f"{self.path}.staged"
@@ -82,6 +83,12 @@ class Table:
                 self._files.write_text(f"{staged}/{_APPLIED}")
         return self._files.is_complete(self.path)
 
+    def content(self) -> DataFrame | None:
+        """The stored rows, or else the initial ones, or else None."""
+        if self.exists():
+            return self._scan().select(*self.schema.names)
+        return self.initial() if self.initial else None
+
     def read(
         self,
         filters: Filters = None,
@@ -93,14 +100,11 @@ class Table:
 
         A table that was never written and has no initial rows is empty, or else an error.
         """
-        if self.exists():
-            rows = self._scan().select(*self.schema.names)
-        elif self.initial:
-            rows = self.initial()
-        elif allow_missing:
+        rows = self.content()
+        if rows is None:
+            if not allow_missing:
+                raise FileNotFoundError(f"There is no table at {self.path}.")
             rows = no_rows(self.spark, self.schema)
-        else:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
         return select_where(rows, filters, columns, spaced)
 
     def read_partitions(self, touching: DataFrame) -> DataFrame:
@@ -187,11 +191,15 @@ class Table:
             self._copy_from(staged, overwrite_mode)
 
     def _copy_from(self, staged: str, overwrite_mode: str) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(staged), "overwrite", overwrite_mode)
+        self._write(
+            self.spark.read.schema(self.schema).parquet(staged), "overwrite", overwrite_mode
+        )
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, and so drops from joins."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.range(1).where("false").select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    return (
+        spark.range(1).where("false").select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    )

@@ -20,6 +20,7 @@ from houselights.sources.tables import PERFORMANCE_BUCKET, Table, no_rows
 
 log = logging.getLogger("houselights")
 
+Conversion = Callable[[DataFrame], DataFrame]
 Journal = Callable[[str, DataFrame], DataFrame]
 
 
@@ -48,10 +49,16 @@ class Workspace:
 
     def landed(self, name: str) -> DataFrame:
         """A landed table, read with its declared schema."""
-        path = f"{self.data_dir}/{name}.parquet"
-        if name in OPTIONAL and not Files(self.spark).exists(path):
+        if name in OPTIONAL and not self._has_landed(name):
             return no_rows(self.spark, LANDED[name])
-        return self.spark.read.schema(LANDED[name]).parquet(path)
+        return self.spark.read.schema(LANDED[name]).parquet(f"{self.data_dir}/{name}.parquet")
+
+    def _has_landed(self, name: str) -> bool:
+        return Files(self.spark).exists(f"{self.data_dir}/{name}.parquet")
+
+    def _inherit(self, name: str, convert: Conversion) -> Callable[[], DataFrame | None]:
+        """The initial rows of a stored table: a landed table, if there is one, converted."""
+        return lambda: convert(self.landed(name)) if self._has_landed(name) else None
 
     def stream(self, name: str) -> DataFrame:
         """A landed table as a stream of its files, read with its declared schema."""
@@ -72,7 +79,7 @@ class Workspace:
         """A table of the store; `layout` holds further arguments of :class:`Table`."""
         table = Table(self.spark, self.path(name), schema, **layout)
         if self.store_dir and not self.save:
-            table.initial = replace(table, path=f"{self.store_dir}/{name}").read
+            table.initial = replace(table, path=f"{self.store_dir}/{name}").content
         return table
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
@@ -120,7 +127,9 @@ class Workspace:
             "events",
             f"{LANDED['stored_events']}, origin string",
             partition_by=["venue_id"],
-            initial=lambda: self.landed("stored_events").withColumn("origin", F.lit("stored")),
+            initial=self._inherit(
+                "stored_events", lambda rows: rows.withColumn("origin", F.lit("stored"))
+            ),
         )
 
     @cached_property
@@ -131,7 +140,7 @@ class Workspace:
             f"""{LANDED['stored_productions']}, title string, production_id bigint,
                 performance_id string, local_date date, local_time string""",
             partition_by=["venue_id"],
-            initial=lambda: production_paths.with_keys(self.landed("stored_productions")),
+            initial=self._inherit("stored_productions", production_paths.with_keys),
         )
 
     @cached_property
@@ -142,24 +151,30 @@ class Workspace:
             "casts",
             f"{LANDED['stored_casts']}, payload_id bigint, fetched_at timestamp_ntz",
             partition_by=[PERFORMANCE_BUCKET],
-            initial=lambda: self.landed("stored_casts").selectExpr("*", *unknown),
+            initial=self._inherit("stored_casts", lambda rows: rows.selectExpr("*", *unknown)),
         )
 
     @cached_property
     def title_colours(self) -> Table:
         """The colour of each title on each venue's timeline."""
-        return self._from_documents("title_colours", "title string, colour string", documents.title_colours)
+        return self._from_documents(
+            "title_colours", "title string, colour string", documents.title_colours
+        )
 
     @cached_property
     def soonest(self) -> Table:
         """Each venue's soonest performances, by position."""
-        return self._from_documents("soonest", "position_no int, performance_id string", documents.soonest_lists)
+        return self._from_documents(
+            "soonest", "position_no int, performance_id string", documents.soonest_lists
+        )
 
     @cached_property
     def missing_casts(self) -> Table:
         """The performances that each venue knows to have no cast."""
-        return self._from_documents("missing_casts", "performance_id string", documents.missing_casts)
+        return self._from_documents(
+            "missing_casts", "performance_id string", documents.missing_casts
+        )
 
-    def _from_documents(self, name: str, columns: str, parse: Callable[[DataFrame], DataFrame]) -> Table:
+    def _from_documents(self, name: str, columns: str, parse: Conversion) -> Table:
         schema = f"venue_id bigint, {columns}"
-        return self.table(name, schema, initial=lambda: parse(self.landed("store_documents")))
+        return self.table(name, schema, initial=self._inherit("store_documents", parse))

@@ -12,7 +12,9 @@ from houselights.streaming.runner import drain, parse_batch
 
 def newest_casts(parsed: DataFrame) -> DataFrame:
     """For each performance, the rows of the newest parsed payload that gives any."""
-    newest_first = Window.partitionBy("performance_id").orderBy(F.desc("fetched_at"), F.desc("payload_id"))
+    newest_first = Window.partitionBy("performance_id").orderBy(
+        F.desc("fetched_at"), F.desc("payload_id")
+    )
     rows = cast_rows(parsed.where("performance_id IS NOT NULL"))
     return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
@@ -22,9 +24,13 @@ def replace_casts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     versions = stored.where("payload_id IS NOT NULL").selectExpr(
         "performance_id AS stored_id", "struct(fetched_at, payload_id) AS stored_version"
     )
-    is_stale = F.expr("performance_id = stored_id AND struct(fetched_at, payload_id) <= stored_version")
+    is_stale = F.expr(
+        "performance_id = stored_id AND struct(fetched_at, payload_id) <= stored_version"
+    )
     newer = incoming.join(versions.distinct(), is_stale, "left_anti")
-    return stored.join(newer.select("performance_id").distinct(), "performance_id", "left_anti").unionByName(newer)
+    return stored.join(
+        newer.select("performance_id").distinct(), "performance_id", "left_anti"
+    ).unionByName(newer)
 
 
 def stream_cast_upsert(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -26,12 +26,18 @@ def merge_first_listings(table: Table, parsed: DataFrame) -> None:
     listed = listed_events(parsed).withColumnsRenamed(
         {"payload_id": "first_payload_id", "fetched_at": "first_fetched_at"}
     )
-    oldest = first_per_key(listed, EVENT_KEY, _OLDEST_FIRST + LISTING_ORDER).select(*table.schema.names)
+    oldest = first_per_key(listed, EVENT_KEY, _OLDEST_FIRST + LISTING_ORDER).select(
+        *table.schema.names
+    )
     if not table.exists():
         table.overwrite(oldest)
         return
     oldest = materialise(oldest)
-    candidates = table.read_partitions(oldest).selectExpr("*", "false AS is_fresh").union(oldest.selectExpr("*", "true"))
+    candidates = (
+        table.read_partitions(oldest)
+        .selectExpr("*", "false AS is_fresh")
+        .union(oldest.selectExpr("*", "true"))
+    )
     news = first_per_key(candidates, EVENT_KEY, [*_OLDEST_FIRST, "is_fresh"]).where("is_fresh")
     table.upsert(materialise(news), EVENT_KEY)
 
@@ -45,7 +51,9 @@ def stream_new_events(spark: SparkSession, data_dir: str, **settings) -> DataFra
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_first_listings(table, parse_batch(work, name, batch, batch_id))
 
-    drain(work, name, of_type(work.stream("api_payloads"), "events").writeStream.foreachBatch(merge))
+    drain(
+        work, name, of_type(work.stream("api_payloads"), "events").writeStream.foreachBatch(merge)
+    )
     return table.read()
 
 

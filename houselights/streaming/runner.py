@@ -11,9 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from houselights.functions.typed_json import with_document
 from houselights.session import materialise
-from houselights.sources.payloads import unreadable
+from houselights.sources.payloads import readable, unreadable, with_verdict
 from houselights.sources.tables import DerivedKey, no_rows
 from houselights.sources.workspace import Workspace
 
@@ -26,8 +25,9 @@ def drain(work: Workspace, name: str, writer: DataStreamWriter) -> None:
 
 def parse_batch(work: Workspace, name: str, payloads: DataFrame, batch_id: int) -> DataFrame:
     """Set the unreadable payloads of a batch aside, and parse the others into ``document``."""
-    failed = work.report(f"{name}_unreadable/batch={batch_id}", unreadable(payloads))
-    return with_document(payloads.join(failed, "payload_id", "left_anti"), "body")
+    checked = with_verdict(payloads)
+    work.report(f"{name}_unreadable/batch={batch_id}", unreadable(checked))
+    return readable(checked)
 
 
 def maintain(

@@ -120,8 +120,12 @@ def stream_availability_windows(spark: SparkSession, data_dir: str, **settings)
     """Keep hourly figures of each performance's free seats. Late rows count in their own hour."""
     work = Workspace(spark, data_dir, **settings)
     if_free = [F.when(is_free(), F.col(name)).alias(name) for name in SEAT]
-    facts = work.stream("seat_polls").select(*POLL, hour_start("polled_at").alias("hour_start"), *if_free)
-    return maintain(work, "hourly_availability", facts, _HOUR, day_of("hour_start"), hourly_availability)
+    facts = work.stream("seat_polls").select(
+        *POLL, hour_start("polled_at").alias("hour_start"), *if_free
+    )
+    return maintain(
+        work, "hourly_availability", facts, _HOUR, day_of("hour_start"), hourly_availability
+    )
 
 
 def stream_poll_price_join(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
