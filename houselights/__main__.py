@@ -66,6 +66,7 @@ def _parser(known: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPars
     )
     add("--refresh", action="store_true", help="backfill: parse pages and payloads again")
     add("--strict", action="store_true", help="schema check: fail on values that fit no form")
+    add("--follow", dest="follow_seconds", type=int, help="streams: look again every N seconds")
     add("--cores", type=int, default=None, help="run on so many cores of this machine")
     return parser
 

@@ -8,14 +8,17 @@ from houselights.functions.text import ColumnOrName, as_column
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
+# File systems allow 255 bytes, and Spark lengthens a name by escaping each ``%`` once more.
+_LONGEST_FOLDER_NAME = 120
+
 # Spark decodes invalid bytes to U+FFFD. To tell those from a U+FFFD that was really sent, the
 # trial decoding runs on a copy without the latter.
 _FORM_DECODE = rf"""
     CREATE OR REPLACE TEMPORARY FUNCTION form_decode(encoded STRING) RETURNS STRING
     RETURN CASE
         WHEN encoded RLIKE '{_BROKEN_ESCAPE}' THEN encoded
-        WHEN contains(try_url_decode(regexp_replace(encoded, '(?i)%EF%BF%BD|{_REPLACEMENT}', '_')), '{_REPLACEMENT}')
-            THEN encoded
+        WHEN try_url_decode(regexp_replace(encoded, '(?i)%EF%BF%BD|{_REPLACEMENT}', '_'))
+            LIKE '%{_REPLACEMENT}%' THEN encoded
         ELSE try_url_decode(encoded)
     END
 """
@@ -37,9 +40,12 @@ def register_form_decode(spark: SparkSession) -> None:
     spark.sql(_FORM_DECODE)
 
 
-def folder_encode(text: ColumnOrName) -> Column:
-    """Text as ASCII that any file system keeps in a folder name; ``url_decode`` undoes it.
+def folder_name(text: ColumnOrName) -> Column:
+    """A name that any file system keeps, and that only this text has.
 
-    Underscores are escaped too, so that no value can spell the folder name that stands for null.
+    Underscores are escaped too, so that no value can spell the name that stands for null. Text
+    that would be too long is named by its digest.
     """
-    return F.replace(F.url_encode(text), F.lit("_"), F.lit("%5F"))
+    encoded = F.replace(F.url_encode(text), F.lit("_"), F.lit("%5F"))
+    digest = F.concat(F.lit("sha_"), F.sha2(text, 256))
+    return F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(digest)

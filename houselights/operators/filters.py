@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.operators.joins import absent_from, present_in
+
 Condition = tuple[str, str, object]
 Filters = Sequence[Condition] | Mapping[str, object] | None
 
@@ -25,7 +27,7 @@ _COMPARISONS = {
     "in": lambda column, values: column.isin(_as_list(values)),
     "not in": lambda column, values: column.isNotNull() & ~column.isin(_as_list(values)),
 }
-_JOINS = {"in": "left_semi", "not in": "left_anti"}
+_JOINS = {"in": present_in, "not in": absent_from}
 
 
 def as_conditions(filters: Filters) -> list[Condition]:
@@ -40,10 +42,7 @@ def _apply(rows: DataFrame, column: str, comparison: str, value: object) -> Data
     if comparison not in known:
         raise ValueError(f"Cannot filter {column} with {comparison!r}; use one of {list(known)}.")
     if isinstance(value, DataFrame):
-        kept = rows.dropna(subset=column).join(
-            value.toDF(column).distinct(), column, known[comparison]
-        )
-        return kept.select(*rows.columns)
+        return known[comparison](rows.dropna(subset=column), value.toDF(column), [column])
     return rows.where(known[comparison](F.col(column), value))
 
 

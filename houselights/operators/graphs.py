@@ -7,6 +7,7 @@ members has n² of them: all work is proportional to the number of memberships.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.operators.joins import join_lookup
 from houselights.session import materialise
 
 # Iterations between two cuts of the lineage. Longer plans take longer to optimise than to run.
@@ -35,11 +36,8 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
         .selectExpr("node", "node AS stop_before", "stop")
     )
     for _ in range(_WALK_DOUBLINGS):
-        walks = (
-            walks.selectExpr("node", "stop AS via")
-            .join(walks.withColumnRenamed("node", "via"), "via")
-            .drop("via")
-        )
+        onwards = walks.withColumnRenamed("node", "via")
+        walks = join_lookup(walks.selectExpr("node", "stop AS via"), onwards, ["via"]).drop("via")
     return walks.select("node", F.least("stop_before", "stop").alias("parent"))
 
 
@@ -50,18 +48,19 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     by a constant factor each time, so even a long chain takes a logarithmic number of steps.
     """
     hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
-    links = materialise(_links(memberships.join(hubs, "group"), "member", "hub"))
+    links = materialise(_links(join_lookup(memberships, hubs, ["group"]), "member", "hub"))
     levels = [memberships.selectExpr("member AS node", "member AS parent").distinct()]
     while not links.isEmpty():
         parents = materialise(_choose_parents(links, seed=len(levels)))
         levels.append(parents)
-        lows, highs = parents.toDF("low", "one"), parents.toDF("high", "other")
-        links = materialise(_links(links.join(lows, "low").join(highs, "high"), "one", "other"))
+        links = join_lookup(links, parents.toDF("low", "one"), ["low"])
+        links = join_lookup(links, parents.toDF("high", "other"), ["high"])
+        links = materialise(_links(links, "one", "other"))
 
     # The final labels are handed down from the smallest graph to the members.
     labels = levels.pop()
     while levels:
-        joined = levels.pop().join(labels.toDF("parent", "label"), "parent", "left")
+        joined = join_lookup(levels.pop(), labels.toDF("parent", "label"), ["parent"], "left")
         labels = joined.select("node", F.coalesce("label", "parent"))
     return labels.toDF("member", "component")
 
@@ -74,15 +73,15 @@ def _pools(memberships: DataFrame) -> DataFrame:
     private pool simply returns the score.
     """
     sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    sized = memberships.join(sizes, "group")
+    sized = join_lookup(memberships, sizes, ["group"])
     totals = sized.groupBy("member").agg(
         F.expr("1 / greatest(sum(others), 1) AS gives"),
         F.expr("IF(sum(others) = 0, 1, -count_if(others > 0)) AS takes"),
     )
-    shared = sized.where("others > 0").join(totals, "member")
-    return shared.selectExpr("member", "concat('g', group) AS pool", "gives", "1L AS takes").unionByName(
-        totals.withColumn("pool", F.concat(F.lit("m"), "member"))
+    shared = join_lookup(sized.where("others > 0"), totals, ["member"]).selectExpr(
+        "member", "concat('group ', group) AS pool", "gives", "1L AS takes"
     )
+    return shared.unionByName(totals.withColumn("pool", F.concat(F.lit("own "), "member")))
 
 
 def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -96,8 +95,8 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     score = (1 - damping + damping * F.expr("sum(paid * takes)")).alias("score")
     scores = pools.select("member").distinct().withColumn("score", F.lit(1.0))
     for done in range(1, iterations + 1):
-        filled = scores.join(payments, "member").groupBy("pool").agg(paid)
-        scores = filled.join(takings, "pool").groupBy("member").agg(score)
+        filled = join_lookup(payments, scores, ["member"]).groupBy("pool").agg(paid)
+        scores = join_lookup(takings, filled, ["pool"]).groupBy("member").agg(score)
         if done % _ITERATIONS_PER_CUT == 0:
             scores = materialise(scores)
     return scores

@@ -1,4 +1,4 @@
-"""Choosing rows by key, and joins in which null equals null."""
+"""Choosing the first rows of each key."""
 
 from collections.abc import Sequence
 
@@ -32,18 +32,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
     """The row of each key that has the greatest version."""
     return first_per_key(rows, keys, [F.desc(version) for version in versions])
-
-
-def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def with_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a flag that says whether `others` has a row with the same keys. No row is multiplied."""
-    present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return rows.join(present, list(keys), "left").fillna({flag: False})

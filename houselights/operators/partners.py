@@ -11,6 +11,7 @@ compare profiles: one group of a million members is one profile and one comparis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import top_per_key
 from houselights.session import materialise
 
@@ -23,7 +24,7 @@ class Partners:
     def __init__(self, memberships: DataFrame, small_group: int = SMALL_GROUP):
         sizes = memberships.groupBy("group").count()
         large_groups = materialise(sizes.where(F.col("count") > small_group).select("group"))
-        small = memberships.join(large_groups, "group", "left_anti")
+        small = join_lookup(memberships, large_groups, ["group"], "left_anti")
         self._met = (
             small.join(small.withColumnRenamed("member", "partner"), "group")
             .where("member != partner")
@@ -32,7 +33,7 @@ class Partners:
         )
         self._profiles = self._overlaps = None
         if not large_groups.isEmpty():
-            self._compare_profiles(memberships.join(large_groups, "group", "left_semi"))
+            self._compare_profiles(join_lookup(memberships, large_groups, ["group"], "left_semi"))
 
     def _compare_profiles(self, large: DataFrame) -> None:
         # A 128-bit fingerprint of the set of groups, which needs no member's groups in one place.
@@ -59,8 +60,12 @@ class Partners:
         if self._profiles is None:
             return self._met.groupBy("member").agg(F.count("*").alias("partner_count"))
         sizes = self._profiles.groupBy(F.col("profile").alias("partner_profile")).count()
-        reach = self._overlaps.join(sizes, "partner_profile").groupBy("profile")
-        in_large = self._profiles.join(reach.agg(F.expr("sum(count) - 1 AS partners")), "profile")
+        reach = (
+            join_lookup(self._overlaps, sizes, ["partner_profile"])
+            .groupBy("profile")
+            .agg(F.expr("sum(count) - 1 AS partners"))
+        )
+        in_large = join_lookup(self._profiles, reach, ["profile"])
         only_small = self._met_with_large().where("shared_large IS NULL")
         return (
             only_small.selectExpr("member", "1L AS partners")
@@ -74,15 +79,14 @@ class Partners:
         best_first = [F.desc("shared"), "partner"]
         pairs = self._met
         if self._profiles is not None:
-            # Someone met in large groups alone can only be among the best if they lead the list of
+            # Someone met in large groups alone is only among the best if they lead the list of
             # the member's profile. The lists keep one place more, which may be the member's own.
             named = self._profiles.toDF("partner", "partner_profile")
             firsts = top_per_key(named, ["partner_profile"], ["partner"], count + 1, "place")
-            offered = self._overlaps.withColumnRenamed("shared_large", "shared").join(
-                firsts, "partner_profile"
-            )
+            overlaps = self._overlaps.withColumnRenamed("shared_large", "shared")
+            offered = join_lookup(overlaps, firsts, ["partner_profile"])
             leaders = top_per_key(offered, ["profile"], best_first, count + 1, "place")
-            in_large = self._profiles.join(leaders, "profile").where("member != partner")
+            in_large = join_lookup(self._profiles, leaders, ["profile"]).where("member != partner")
             pairs = (
                 self._met_with_large()
                 .selectExpr("member", "partner", "shared + coalesce(shared_large, 0) AS shared")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.text import ColumnOrName
 from houselights.functions.times import hour_start
-from houselights.operators.keyed import join_nulls_equal
+from houselights.operators.joins import join_lookup, join_nulls_equal
 
 Aggregate = Callable[[ColumnOrName], Column]
 Aggregates = Mapping[str, tuple[Aggregate, ColumnOrName]]
@@ -32,7 +32,7 @@ def with_running(
     earlier: Aggregates | None = None,
     later: Aggregates | None = None,
 ) -> DataFrame:
-    """Add the ``F.min``, ``F.max`` or ``F.sum`` of values over all earlier, or later, rows of a key.
+    """Add the ``F.min``, ``F.max`` or ``F.sum`` of values over a key's earlier, or later, rows.
 
     Rows are ordered by `slice_by`, then by `order`. Where there are no such rows, values are null.
     """
@@ -100,7 +100,7 @@ def as_of_join(
         .where(F.isnull(history_time))
         .select(*keys, probe_time, F.col("_latest").alias(history_time))
     )
-    return probes.join(answers, [*keys, probe_time], "left")
+    return join_lookup(probes, answers, [*keys, probe_time], "left")
 
 
 def with_next(

@@ -8,30 +8,21 @@ from pyspark.sql import functions as F
 # About as many narrow rows as one task sorts in memory.
 ROWS_PER_TASK = 2_000_000
 
-# Any key outside the heaviest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# Keys are counted in this many hash buckets, which bounds what is shuffled and collected.
+_BUCKETS = 4096
 
 
-def hot_rows(rows: DataFrame, key: str, limit: int = ROWS_PER_TASK) -> Column | None:
-    """A condition that holds for the keys with over `limit` rows, or None if there are none.
+def hot_rows(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> Column | None:
+    """A condition that holds for the rows of hot keys, or None if there are none.
 
-    It only decides which plan a row takes, never whether the row is in the result.
+    A key is hot if its bucket has `limit` rows more than twice the average. The condition only
+    decides which plan a row takes, never whether the row is in the result.
     """
-    heavy = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > limit)
-    keys = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return F.col(key).isin(keys).eqNullSafe(True) if keys else None
-
-
-def cluster_if_even(
-    rows: DataFrame, keys: Sequence[str], coarser: Sequence[str], limit: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Partition rows by `keys`, so that a following distinct and join share a single shuffle.
-
-    That gives up combining before the shuffle and splitting skewed joins. So it is only done if no
-    group of the `coarser` keys, which are cheaper to count, has over `limit` rows.
-    """
-    heavy = rows.groupBy(*coarser).count().where(F.col("count") > limit)
-    return rows.repartition(*keys) if heavy.isEmpty() else rows
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    ceiling = 2 * sum(sizes.values()) / _BUCKETS + limit
+    hot = sorted(number for number, size in sizes.items() if size > ceiling)
+    return bucket.isin(hot) if hot else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

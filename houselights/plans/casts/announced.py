@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from houselights.domain import CAST_API_URL
 from houselights.functions.text import trim
 from houselights.functions.typed_json import ARRAY_LENGTH, from_document, with_document
+from houselights.operators.joins import present_in
 from houselights.plans.landing.screening import newest_readable, readable_headers
 from houselights.sources.payloads import included, of_type
 from houselights.sources.workspace import Workspace
@@ -59,8 +60,9 @@ def announced_casts(work: Workspace, performances: DataFrame | None = None) -> D
     """
     payloads = work.landed("api_payloads")
     if performances is not None:
-        wanted = performances.selectExpr("performance_id AS wanted_id").distinct()
-        payloads = payloads.join(wanted, F.expr("string(performance_id) = wanted_id"), "left_semi")
+        keyed = payloads.withColumn("id_text", F.col("performance_id").cast("string"))
+        wanted = performances.selectExpr("performance_id AS id_text")
+        payloads = present_in(keyed, wanted, ["id_text"]).drop("id_text")
     return cast_rows(newest_readable(work, "cast", "performance_id", payloads))
 
 

@@ -7,6 +7,7 @@ from houselights.domain import ENSEMBLES
 from houselights.functions.text import trim
 from houselights.functions.times import from_epoch_nanos, local_month
 from houselights.operators.graphs import connected_components, page_rank
+from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import first_per_key
 from houselights.operators.partners import SMALL_GROUP, Partners
 from houselights.operators.series import number_rows
@@ -43,7 +44,7 @@ def careers(casts: DataFrame, events: DataFrame) -> DataFrame:
     performances = (
         rows.groupBy("artist_name", "performance_id")
         .agg(F.bool_or("is_replacing").alias("stood_in"))
-        .join(spans, "performance_id", "left")
+        .transform(join_lookup, spans, ["performance_id"], "left")
         .groupBy("artist_name")
         .agg(
             F.count("*").alias("performance_count"),
@@ -59,7 +60,8 @@ def careers(casts: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count_distinct("performance_id").alias("times"))
     )
     top_roles = first_per_key(roles, ["artist_name"], [F.desc("times"), "top_role"])
-    return performances.join(venues, "artist_name").join(top_roles, "artist_name", "left").select(
+    artists = performances.join(venues, "artist_name").join(top_roles, "artist_name", "left")
+    return artists.select(
         "artist_name",
         "performance_count",
         "venue_count",
@@ -87,7 +89,7 @@ def stand_in_pairs(casts: DataFrame) -> DataFrame:
     most_first = F.expr("struct(-performance_count AS rarity, left(stand_in_name, 1) AS initial)")
     return (
         number_rows(pairs, ["replaced_name"], ["stand_in_name"], most_first, "cover_no")
-        .join(totals, "replaced_name")
+        .transform(join_lookup, totals, ["replaced_name"])
         .selectExpr(*pairs.columns, "performance_count / total AS cover_share", "cover_no")
     )
 
@@ -100,8 +102,8 @@ def closest_partners(
     return (
         Partners(members, small_cast)
         .top(shown)
-        .join(sizes.toDF("member", "own"), "member")
-        .join(sizes.toDF("partner", "theirs"), "partner")
+        .transform(join_lookup, sizes.toDF("member", "own"), ["member"])
+        .transform(join_lookup, sizes.toDF("partner", "theirs"), ["partner"])
         .selectExpr(
             "member AS artist_name",
             "partner_no",
@@ -118,7 +120,7 @@ def circles(members: DataFrame) -> DataFrame:
     named = components.groupBy("component").agg(
         F.min("member").alias("circle_name"), F.count("*").alias("circle_size")
     )
-    return components.join(named, "component").selectExpr(
+    return join_lookup(components, named, ["component"]).selectExpr(
         "member AS artist_name", "circle_name", "circle_size"
     )
 

@@ -59,9 +59,8 @@ def listed_casts(cast_lists: DataFrame) -> DataFrame:
     lines = F.arrays_zip(
         _section_texts("cast-role").alias("role_name"), _section_texts("cast-name").alias("names")
     )
-    artists = (
-        "flatten(transform(split(IF(is_replacing, sides[0], names), ' and '), part -> split(part, ', ')))"
-    )
+    name_list = "IF(is_replacing, sides[0], names)"
+    artists = f"flatten(transform(split({name_list}, ' and '), part -> split(part, ', ')))"
     return (
         cast_lists.withColumn("cells", cells)
         .withColumn("section", F.explode(sections))
@@ -96,7 +95,7 @@ def scrape_page_casts(work: Workspace) -> DataFrame:
 
 
 def cast_list_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Find the links to cast lists in the newest season indexes, and split them into their parts."""
+    """Find the links to cast lists in the newest season indexes, and split them into parts."""
     pages = Workspace(spark, data_dir, **settings).landed("site_pages")
     return index_links(newest_pages(pages, "cast_index"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.text import fold, squeeze, trim
+from houselights.operators.joins import absent_from, join_lookup
 from houselights.operators.keyed import first_per_key
 from houselights.operators.skew import spread
 from houselights.plans.casts.announced import announced_casts
@@ -61,22 +62,22 @@ def misspellings(uses: DataFrame) -> DataFrame:
     counts = uses.groupBy("key").agg(F.sum("times").alias("times"))
     named = uses.where(F.length("key").between(SHORTEST_NAME, LONGEST_NAME))
     patterns = materialise(
-        spread(named.select("venue_id", "key").distinct().join(counts, "key"))
+        spread(join_lookup(named.select("venue_id", "key").distinct(), counts, ["key"]))
         .withColumn("pattern", F.explode(_slip_patterns()))
         .select(F.xxhash64("venue_id", "pattern").alias("block"), "key", "times")
     )
     # Nearly all blocks hold a single key, which a cheap aggregation shows before any sorting.
     is_uneven = F.max("times") >= F.min("times") * DOMINANCE
     uneven = patterns.groupBy("block").agg(is_uneven.alias("is_uneven")).where("is_uneven")
-    alike = materialise(patterns.join(uneven, "block", "left_semi"))
+    alike = materialise(join_lookup(patterns, materialise(uneven), ["block"], "left_semi"))
     most_common = [F.desc("right_times"), "right_key"]
     leaders = first_per_key(alike.toDF("block", "right_key", "right_times"), ["block"], most_common)
     # The distance rules out blocks whose hashes merely collide; a transposition counts as two.
-    outnumbered = alike.join(leaders, "block").where(
+    outnumbered = join_lookup(alike, leaders, ["block"]).where(
         f"right_times >= times * {DOMINANCE} AND levenshtein(key, right_key) <= 2"
     )
     slips = first_per_key(outnumbered, ["key"], most_common).select("key", "right_key")
-    return slips.join(slips.selectExpr("key AS right_key"), "right_key", "left_anti")
+    return absent_from(slips, slips.selectExpr("key AS right_key"), ["right_key"])
 
 
 def resolve_names(casts: DataFrame) -> DataFrame:
@@ -97,9 +98,9 @@ def resolve_names(casts: DataFrame) -> DataFrame:
     return (
         uses.groupBy("written_name", "key")
         .agg(times)
-        .join(misspellings(uses), "key", "left")
+        .transform(join_lookup, misspellings(uses), ["key"], "left")
         .withColumn("right_key", F.coalesce("right_key", "key"))
-        .join(best_forms, "right_key")
+        .transform(join_lookup, best_forms, ["right_key"])
         .selectExpr("written_name", "artist_name", match_kind, "performance_count")
     )
 
@@ -108,7 +109,7 @@ def with_resolved_names(casts: DataFrame, names: DataFrame) -> DataFrame:
     """The casts with each ``artist_name`` replaced by the one that :func:`resolve_names` found."""
     resolved = names.selectExpr("written_name AS artist_name", "artist_name AS resolved_name")
     return (
-        casts.join(resolved, "artist_name", "left")
+        join_lookup(casts, resolved, ["artist_name"], "left")
         .withColumn("artist_name", F.coalesce("resolved_name", "artist_name"))
         .select(*casts.columns)
     )

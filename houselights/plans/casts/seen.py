@@ -28,7 +28,8 @@ def seen_events(visits: DataFrame, events: DataFrame) -> DataFrame:
     bookable = with_start(events.where(on_main_stage())).dropna(
         subset=["performance_id", "timestamp_ns"]
     )
-    winners = bookable.groupBy("venue_id", minute_text(to_local("starts_utc")).alias("seen_minute")).agg(
+    minute = minute_text(to_local("starts_utc")).alias("seen_minute")
+    winners = bookable.groupBy("venue_id", minute).agg(
         F.max("performance_id").alias("performance_id")
     )
     showings = bookable.where(F.col("title") != REHEARSAL_TITLE).select(*SEEN_EVENT[1:]).distinct()

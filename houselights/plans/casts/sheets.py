@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from houselights.domain import ENSEMBLES
 from houselights.functions.text import shorten
 from houselights.functions.times import date_label, local_date, to_epoch_micros
+from houselights.operators.joins import join_lookup, present_in
 from houselights.operators.series import thin_consecutive
 from houselights.plans.casts.announced import announced_casts
 from houselights.plans.casts.seen import resolve_visits
@@ -70,7 +71,7 @@ def history_notes(sighted: DataFrame) -> DataFrame:
 
 
 def earlier_sightings(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> DataFrame:
-    """For each artist in the casts that viewers opened, every part they have seen that artist in."""
+    """For each artist in the casts that a viewer opened, every part they were seen in."""
     parts = _of_artists(casts).select("performance_id", "artist_name", "role_name", "is_replacing")
     before = seen.join(parts.distinct(), "performance_id").selectExpr(
         *_ACQUAINTANCE,
@@ -90,8 +91,8 @@ def earlier_sightings(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> D
 
 def cast_sheets(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> DataFrame:
     """The opened casts with ``is_seen`` and ``seen_note``. Only the notes shown are written."""
-    shown = sightings(seen, casts).join(opened, _ACQUAINTANCE, "left_semi")
-    return opened.join(history_notes(shown), _ACQUAINTANCE, "left").selectExpr(
+    shown = present_in(sightings(seen, casts), opened, _ACQUAINTANCE)
+    return join_lookup(opened, history_notes(shown), _ACQUAINTANCE, "left").selectExpr(
         *opened.columns, "seen_note IS NOT NULL AS is_seen", "nullif(seen_note, '') AS seen_note"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from houselights.functions.text import trim
 from houselights.functions.times import local_month
 from houselights.operators.filters import Filters
-from houselights.operators.keyed import with_presence
+from houselights.operators.joins import absent_from, with_presence
 from houselights.plans.casts.announced import CAST_ROW, announced_casts
 from houselights.plans.casts.historic import PAGE_CASTS, scrape_page_casts
 from houselights.plans.events.selection import past_performances
@@ -34,14 +34,11 @@ _VENUE_PERFORMANCE = ["venue_id", "performance_id"]
 
 def without_cast(performances: DataFrame, casts: DataFrame) -> DataFrame:
     """The performances that have no row in the casts, at any venue."""
-    uncast = performances.join(
-        casts.select("performance_id").distinct(), "performance_id", "left_anti"
-    )
-    return uncast.select(*performances.columns)
+    return absent_from(performances, casts, ["performance_id"])
 
 
 def extend_casts(work: Workspace, events: DataFrame) -> DataFrame:
-    """Add the casts of past events that are neither stored nor known to be missing, and return them.
+    """Add and return the casts of past events that are neither stored nor known to be missing.
 
     Stored names are trimmed on the way. Only partitions that change are rewritten.
     """
@@ -103,7 +100,7 @@ def past_casts_append(spark: SparkSession, data_dir: str, **settings) -> DataFra
 def casts_backfill(
     spark: SparkSession, data_dir: str, refresh: bool = False, **settings
 ) -> DataFrame:
-    """Replace the casts table with the casts from pages and, where there is no page, from payloads.
+    """Replace the casts table with the casts from pages and, failing those, from payloads.
 
     Pages and payloads that an earlier backfill parsed are only read again with `refresh`.
     """
@@ -139,9 +136,10 @@ def casts_table_replace_append(
     table_name: str = CASTS_TABLE,
     **settings,
 ) -> DataFrame:
-    """Load the casts into a catalog table and query it, by default for stand-ins other than conductors.
+    """Load the casts into a catalog table and query it by name.
 
-    The casts of closed seasons replace what the table held, and the others are appended.
+    The casts of closed seasons replace what the table held, and the others are appended. By
+    default the query asks for stand-ins other than conductors.
     """
     work = Workspace(spark, data_dir, **settings)
     casts = work.casts.read()

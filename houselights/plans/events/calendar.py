@@ -55,7 +55,8 @@ def listed_events(parsed: DataFrame) -> DataFrame:
 
 def calendar_events(parsed: DataFrame) -> DataFrame:
     """The events of one parsed payload per venue, each once, with local times and page address."""
-    return first_per_key(listed_events(parsed), EVENT_KEY, LISTING_ORDER).drop(*LISTING_ORDER).withColumns(
+    events = first_per_key(listed_events(parsed), EVENT_KEY, LISTING_ORDER).drop(*LISTING_ORDER)
+    return events.withColumns(
         {
             "local_date": local_date("starts_utc"),
             "local_time": local_time("starts_utc"),
@@ -66,9 +67,14 @@ def calendar_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+def newest_calendars(work: Workspace, payloads: DataFrame | None = None) -> DataFrame:
+    """Each venue's newest readable calendar, parsed. Unreadable ones are reported."""
+    return newest_readable(work, "events", "venue_id", payloads)
+
+
 def fresh_calendar(work: Workspace, payloads: DataFrame | None = None) -> DataFrame:
-    """The events of each venue's newest readable calendar. Unreadable ones are reported."""
-    return calendar_events(newest_readable(work, "events", "venue_id", payloads))
+    """The events of the :func:`newest_calendars`."""
+    return calendar_events(newest_calendars(work, payloads))
 
 
 def _successions(headers: DataFrame) -> DataFrame:

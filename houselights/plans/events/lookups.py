@@ -14,6 +14,7 @@ from houselights.functions.times import (
     to_local,
     twelve_hour_text,
 )
+from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import first_per_key, ordering
 from houselights.operators.series import with_neighbours
 from houselights.plans.events.selection import starts_from, with_start
@@ -66,6 +67,7 @@ def performance_lines(requests: DataFrame, productions: DataFrame) -> DataFrame:
 def performance_cards(requests: DataFrame, events: DataFrame) -> DataFrame:
     """A heading with booking links for each request that names one performance by its id."""
     earliest = first_per_key(with_start(events), ["performance_id"], ["starts_utc", "title"])
+    by_reference = earliest.withColumn("performance_ref", F.col("performance_id"))
     card = {
         "date_label": date_label(local_date("starts_utc"), "EEEE, MMMM d, yyyy"),
         "time_label": F.substring(local_time("starts_utc"), 1, 5),
@@ -74,7 +76,7 @@ def performance_cards(requests: DataFrame, events: DataFrame) -> DataFrame:
     }
     return (
         requests.where(matches("performance_ref", DIGITS))
-        .join(earliest, F.expr("performance_ref = performance_id"), "left")
+        .transform(join_lookup, by_reference, ["performance_ref"], "left")
         .withColumns(card)
         .select("request_id", F.isnotnull("performance_id").alias("is_found"), "title", *card)
     )

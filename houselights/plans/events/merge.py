@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.times import from_epoch_nanos, to_local
-from houselights.operators.keyed import join_nulls_equal
-from houselights.plans.events.productions import refresh_productions, with_performance_ids
+from houselights.operators.joins import absent_from, join_nulls_equal
+from houselights.plans.events.productions import plan_refresh
 from houselights.plans.events.selection import with_start
+from houselights.session import in_parallel
 from houselights.sources.workspace import Journal, Workspace
 
 _SLOT = ["venue_id", "location_name", "title", "local_second"]
@@ -19,9 +20,8 @@ def events_to_save(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """
     of_new_productions = fresh.where("is_new_production")
     known = stored.select("performance_id").union(of_new_productions.select("performance_id"))
-    unseen = fresh.where("NOT is_new_production AND performance_id IS NOT NULL").join(
-        known.distinct(), "performance_id", "left_anti"
-    )
+    others = fresh.where("NOT is_new_production AND performance_id IS NOT NULL")
+    unseen = absent_from(others, known, ["performance_id"])
     return of_new_productions.unionByName(unseen).selectExpr(
         "*",
         "IF(is_new_production, 'new_production', 'unseen') AS origin",
@@ -36,29 +36,28 @@ def _with_slot(events: DataFrame) -> DataFrame:
 
 
 def replace_slots(stored: DataFrame, saved: DataFrame) -> DataFrame:
-    """The stored events, with saved ones in place of all of the same place, title and local start."""
+    """The stored events, with saved ones replacing all of the same place, title and local start."""
     slots = _with_slot(saved).select(*_SLOT).distinct()
     kept = join_nulls_equal(_with_slot(stored), slots, _SLOT, "left_anti")
     return kept.select(*stored.columns).union(saved.select(*stored.columns))
 
 
-def ingest_calendar(work: Workspace, record: Journal) -> DataFrame:
-    """Bring the productions and events tables up to the fresh calendar, and return its events."""
-    calendar, _ = refresh_productions(work, record)
-    fresh = record("fresh_events", with_performance_ids(calendar, work.productions.read()))
+def save_events(work: Workspace, record: Journal, fresh: DataFrame) -> None:
+    """Record which of the fresh events the events table lacks, and save them."""
     saved = record("saved_events", events_to_save(fresh, work.events.read()))
     work.events.update(saved, lambda stored: replace_slots(stored, saved))
-    return fresh
 
 
 def events_store_merge(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Save new productions and unseen performances, and return the events table afterwards.
 
-    Only the venues that have something to save are rewritten.
+    The productions table is refreshed too. Only the quarters with something to save are rewritten.
     """
     work = Workspace(spark, data_dir, **settings)
     with work.journal("events") as record:
-        ingest_calendar(work, record)
+        refresh = plan_refresh(work, record)
+        fresh = record("fresh_events", refresh.events())
+        in_parallel(spark, lambda: refresh.apply(work), lambda: save_events(work, record, fresh))
     return with_start(work.events.read()).select(
         "venue_id",
         "production_id",

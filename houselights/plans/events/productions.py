@@ -4,13 +4,21 @@ The calendar doesn't say under which id a performance is sold; only the producti
 a page is read when the calendar lists a date that the table lacks, and all its dates are stored.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.times import local_date, local_time, to_epoch_nanos
-from houselights.operators.keyed import first_per_key, join_nulls_equal, with_presence
+from houselights.operators.joins import join_nulls_equal, with_presence
+from houselights.operators.keyed import first_per_key
 from houselights.plans.events.activities import read_activities
-from houselights.plans.events.calendar import EVENT_KEY, fresh_calendar
+from houselights.plans.events.calendar import (
+    EVENT_KEY,
+    calendar_events,
+    fresh_calendar,
+    newest_calendars,
+)
 from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Journal, Workspace
 
@@ -25,6 +33,9 @@ PRODUCTION_KEY = [
     "performance_id",
 ]
 
+# The columns of an event that finding its performance id takes.
+_ESSENTIALS = [*EVENT_KEY, "title", "slug", "event_url", "local_date", "local_time"]
+
 
 def with_novelty(calendar: DataFrame, productions: DataFrame) -> DataFrame:
     """Add ``is_new_date`` and ``is_new_production``: what the productions table lacks."""
@@ -67,48 +78,75 @@ def with_performance_ids(calendar: DataFrame, productions: DataFrame) -> DataFra
 
 def title_classes(calendar: DataFrame) -> DataFrame:
     """For each title with new dates, whether the production itself is new."""
+    title_class = "IF(bool_or(is_new_production), 'new_production', 'new_performances')"
     return (
         calendar.where("is_new_date")
         .groupBy("venue_id", "title")
         .agg(
-            F.expr(
-                "IF(bool_or(is_new_production), 'new_production', 'new_performances') AS title_class"
-            ),
+            F.expr(title_class).alias("title_class"),
             F.count_distinct("production_id", "local_date", "local_time").alias("new_slots"),
             F.min("starts_utc").alias("first_starts_utc"),
         )
     )
 
 
-def _calendar_and_keys(work: Workspace, payloads: DataFrame | None = None) -> list[DataFrame]:
-    """The fresh calendar, and the distinct keys that the productions table has before the run."""
+class Refresh(NamedTuple):
+    """What the fresh calendar means for the productions table.
+
+    Attributes:
+        venues: The venues that have a readable calendar, even an empty one.
+        calendar: Their events, flagged by :func:`with_novelty`.
+        stored: The distinct keys that the table has.
+        changes: The rows to upsert, each with its ``change_kind``.
+    """
+
+    venues: DataFrame
+    calendar: DataFrame
+    stored: DataFrame
+    changes: DataFrame
+
+    def events(self) -> DataFrame:
+        """The calendar with the ids that the table has once the changes are made."""
+        refreshed = self.stored.union(self.changes.select(*PRODUCTION_KEY))
+        return with_performance_ids(self.calendar, refreshed)
+
+    def apply(self, work: Workspace) -> None:
+        """Make the changes. Doing so again does no harm."""
+        work.productions.upsert(self.changes, PRODUCTION_KEY)
+
+
+def _calendars_and_keys(work: Workspace, payloads: DataFrame | None = None) -> list[DataFrame]:
+    """The parsed newest calendars, and the distinct keys that the productions table has now."""
     keys = work.productions.read(columns=PRODUCTION_KEY).distinct()
     return in_parallel(
-        work.spark, lambda: fresh_calendar(work, payloads), lambda: materialise(keys)
+        work.spark, lambda: newest_calendars(work, payloads), lambda: materialise(keys)
     )
 
 
 def _read_new_dates(work: Workspace, calendar: DataFrame) -> DataFrame:
-    urls = calendar.where("is_new_date").select("event_url").distinct()
+    urls = calendar.where("is_new_date").select("event_url")
     return new_production_dates(calendar, read_activities(work, urls))
 
 
-def refresh_productions(work: Workspace, record: Journal) -> tuple[DataFrame, DataFrame]:
-    """Upsert the new dates. Returns the flagged calendar, and the rows with their ``change_kind``."""
-    calendar, stored = _calendar_and_keys(work)
-    calendar = record("calendar", with_novelty(calendar, stored))
+def plan_refresh(work: Workspace, record: Journal, whole_events: bool = True) -> Refresh:
+    """Work out and record the changes. Events keep all their columns if they are to be stored."""
+    parsed, stored = _calendars_and_keys(work)
+    events = calendar_events(parsed).select("*" if whole_events else _ESSENTIALS)
+    venues, calendar = in_parallel(
+        work.spark,
+        lambda: record("venues", parsed.select("venue_id")),
+        lambda: record("calendar", with_novelty(events, stored)),
+    )
     replaced = stored.withColumn("change_kind", F.lit("replaced"))
     found = join_nulls_equal(_read_new_dates(work, calendar), replaced, PRODUCTION_KEY, "left")
     changes = record("production_dates", found.fillna({"change_kind": "inserted"}))
-    work.productions.upsert(changes, PRODUCTION_KEY)
-    return calendar, changes
+    return Refresh(venues, calendar, stored, changes)
 
 
 def preview_events(work: Workspace, payloads: DataFrame | None = None) -> DataFrame:
     """The fresh events with the ids that a refresh would give them, leaving the table as it is."""
-    calendar, stored = _calendar_and_keys(work, payloads)
-    calendar = calendar.select(*EVENT_KEY, "title", "slug", "event_url", "local_date", "local_time")
-    calendar = materialise(with_novelty(calendar, stored))
+    parsed, stored = _calendars_and_keys(work, payloads)
+    calendar = materialise(with_novelty(calendar_events(parsed).select(_ESSENTIALS), stored))
     found = _read_new_dates(work, calendar).select(*PRODUCTION_KEY)
     return with_performance_ids(calendar, stored.union(found))
 
@@ -120,9 +158,10 @@ def productions_refresh(spark: SparkSession, data_dir: str, **settings) -> DataF
     """
     work = Workspace(spark, data_dir, **settings)
     with work.journal("productions") as record:
-        _, changes = refresh_productions(work, record)
+        refresh = plan_refresh(work, record, whole_events=False)
+        refresh.apply(work)
     keys = work.productions.read(columns=PRODUCTION_KEY).distinct()
-    changed = changes.select(*PRODUCTION_KEY, "change_kind")
+    changed = refresh.changes.select(*PRODUCTION_KEY, "change_kind")
     return join_nulls_equal(keys, changed, PRODUCTION_KEY, "left").fillna({"change_kind": "kept"})
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.times import from_epoch_millis, local_date, local_time
 from houselights.functions.typed_json import INTEGER, TEXT, TEXT_OR_INTEGER
+from houselights.operators.joins import absent_from
 from houselights.plans.events.productions import preview_events
 from houselights.plans.events.selection import with_start
 from houselights.session import materialise
@@ -39,7 +40,7 @@ def publish_snapshot(work: Workspace, events: DataFrame) -> DataFrame:
         "starts_utc",
         "event_url",
     )
-    write_snapshot(rows, work.path(SNAPSHOT), keep_other_venues=True)
+    write_snapshot(rows, work.path(SNAPSHOT), by=["venue_id"])
     return read_snapshot(work.spark, work.path(SNAPSHOT))
 
 
@@ -50,7 +51,7 @@ def document_events(documents: DataFrame) -> DataFrame:
 
 
 def _other_venues(rows: DataFrame, served: DataFrame) -> DataFrame:
-    return rows.join(served.select("venue_id").distinct(), "venue_id", "left_anti")
+    return absent_from(rows, served, ["venue_id"])
 
 
 def _stored_snapshots(work: Workspace) -> DataFrame:

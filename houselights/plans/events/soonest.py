@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from houselights.domain import LATECOMER_GRACE
 from houselights.functions.text import DIGITS
 from houselights.functions.times import instant, to_local
+from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import first_per_key, top_per_key
 from houselights.plans.events.activities import read_activities
 from houselights.plans.events.calendar import fresh_calendar
@@ -78,7 +79,7 @@ def with_next_bookable(pages: DataFrame, activities: DataFrame, as_of: datetime)
     bookable = activities.where(F.col("starts_utc") >= instant(as_of + BOOKING_LEAD))
     first = first_per_key(bookable, ["page_url"], ["position_no"])
     ids = first.selectExpr("page_url AS event_url", "performance_id")
-    return pages.join(ids, "event_url", "left").select(*pages.columns, "performance_id")
+    return join_lookup(pages, ids, ["event_url"], "left")
 
 
 def _lists_from_pages(work: Workspace, payloads: DataFrame | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def resolve_soonest(work: Workspace, requests: DataFrame) -> DataFrame:
         asking.select("venue_id").distinct().join(lists, "venue_id", "left_anti")
     )
     if not unlisted.isEmpty():
-        payloads = work.landed("api_payloads").join(unlisted, "venue_id", "left_semi")
+        payloads = join_lookup(work.landed("api_payloads"), unlisted, ["venue_id"], "left_semi")
         found = _lists_from_pages(work, payloads).dropna(subset="performance_id")
         renumbered = _first_of_venue(found, ["position_no"], LIST_LENGTH).drop("event_url")
         lists = lists.unionByName(renumbered.withColumn("origin", F.lit("pages")))
@@ -132,6 +133,6 @@ def soonest_ids_from_pages(spark: SparkSession, data_dir: str, **settings) -> Da
 
 
 def soonest_ids_resolve(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Resolve the landed requests for the soonest performances, from the stored lists if possible."""
+    """Resolve the landed requests for the soonest performances, from stored lists if possible."""
     work = Workspace(spark, data_dir, **settings)
     return resolve_soonest(work, work.landed("task_requests"))

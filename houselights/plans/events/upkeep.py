@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.times import local_date, local_time
-from houselights.functions.urls import folder_encode
-from houselights.operators.keyed import first_per_key, join_nulls_equal
+from houselights.operators.joins import join_nulls_equal
+from houselights.operators.keyed import first_per_key
 from houselights.plans.events.calendar import EVENT_KEY
 from houselights.plans.events.productions import PRODUCTION_KEY
 from houselights.plans.events.selection import on_main_stage, starts_from, with_start
+from houselights.sources.layouts import LOCATION
 from houselights.sources.workspace import Workspace
 
 
@@ -82,19 +83,13 @@ def events_partition_writes(spark: SparkSession, data_dir: str, **settings) -> D
     archive = work.table(
         "events_archive",
         work.events.schema,
-        partition_by=["venue_id", "location_name"],
+        partition_by=["venue_id", LOCATION],
         options={"compression": "gzip"},
     )
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("location_name", folder_encode("location_name"))
-
     is_current = starts_from(datetime(work.as_of.year, work.as_of.month, 1))
-    archive.overwrite(encoded(events.where(~is_current | F.isnull("timestamp_ns"))))
-    archive.append(encoded(events.where(is_current)))
-    archive.overwrite_partitions(
-        encoded(events.where(on_main_stage()).dropna(subset="performance_id"))
-    )
+    archive.overwrite(events.where(~is_current | F.isnull("timestamp_ns")))
+    archive.append(events.where(is_current))
+    archive.overwrite_partitions(events.where(on_main_stage() & F.isnotnull("performance_id")))
     return (
         archive.read()
         .groupBy("venue_id", "location_name")
@@ -102,5 +97,4 @@ def events_partition_writes(spark: SparkSession, data_dir: str, **settings) -> D
             F.count("*").alias("row_count"),
             F.count_distinct("performance_id").alias("performance_count"),
         )
-        .withColumn("location_name", F.url_decode("location_name"))
     )

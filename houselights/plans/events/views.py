@@ -16,7 +16,7 @@ from houselights.functions.times import (
     parse_time,
     time_text,
 )
-from houselights.functions.urls import folder_encode, register_form_decode
+from houselights.functions.urls import register_form_decode
 from houselights.operators.filters import Filters
 from houselights.operators.schema import Rules, enforce_schema, failure_counts, raise_on_failures
 from houselights.sources.catalog import declare_external
@@ -114,21 +114,20 @@ def events_schema_enforce(
 
 
 def events_external_view(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Export the events to folders by venue and location, and expose them to SQL users.
+    """Expose the events table to SQL users, without copying it.
 
-    The folders become an external table, and a view over it decodes and types the columns.
+    Its folders, which are written first if the store has none, become an external table, and a
+    view over that types the columns. Run it again to make new quarters known to the catalog.
     """
     work = Workspace(spark, data_dir, **settings)
-    events = work.events.read().withColumn("location_name", folder_encode("location_name"))
-    folders = work.table("event_folders", events.schema, partition_by=["venue_id", "location_name"])
-    folders.overwrite(events)
-    declare_external(EVENTS_TABLE, folders)
+    work.events.create()
+    declare_external(EVENTS_TABLE, work.events)
     spark.table(EVENTS_TABLE).select(
         "venue_id",
         "production_id",
         "performance_id",
         F.expr("nullif(title, '') AS title"),
-        F.url_decode("location_name").alias("location_name"),
+        F.expr("nullif(location_name, '') AS location_name"),
         parse_date("date_text").alias("local_date"),
         parse_folder_time("time_text").alias("local_time"),
         from_epoch_nanos("timestamp_ns").alias("starts_utc"),
@@ -137,18 +136,23 @@ def events_external_view(spark: SparkSession, data_dir: str, **settings) -> Data
 
 
 def productions_view(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Expose the landed productions to SQL users, decoded as web forms are and rounded to seconds."""
+    """Expose the landed productions to SQL users, decoded as web forms are."""
     register_form_decode(spark)
-    with_folder_values(Workspace(spark, data_dir, **settings).landed("stored_productions")).select(
+    productions = Workspace(spark, data_dir, **settings).landed("stored_productions")
+    encoded = ("title", "time_text", "location_name")
+    decoded = with_folder_values(productions).withColumns(
+        {name: F.expr(f"form_decode({name})") for name in encoded}
+    )
+    decoded.select(
         "venue_id",
-        F.expr("form_decode(title) AS title"),
+        "title",
         F.col("production_id").try_cast("bigint"),
         parse_date("date_text").alias("local_date"),
-        F.expr("form_decode(time_text) AS local_time"),
+        parse_folder_time("time_text").alias("local_time"),
         "performance_id",
-        F.expr("form_decode(location_name) AS location_name"),
+        "location_name",
         from_epoch_nanos("timestamp_ns", round_to_micros=1_000_000).alias("starts_utc"),
-    ).withColumn("local_time", parse_folder_time("local_time")).createOrReplaceTempView(PRODUCTIONS_VIEW)
+    ).createOrReplaceTempView(PRODUCTIONS_VIEW)
     return spark.table(PRODUCTIONS_VIEW)
 
 

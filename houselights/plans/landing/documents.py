@@ -39,7 +39,7 @@ def snapshot_collection_read(spark: SparkSession, data_dir: str, **settings) ->
 
 
 def colour_documents_export(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Export each venue's landed title colours as a JSON file for people, and load the files again."""
+    """Export each venue's landed title colours as a JSON file, and load the files again."""
     work = Workspace(spark, data_dir, **settings)
     path = work.path("title_colour_files")
     write_objects(named(work.landed("store_documents"), "title_colours", TEXT_OBJECT), path)

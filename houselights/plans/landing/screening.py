@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.operators.keyed import join_nulls_equal, newest_per_key
+from houselights.functions.typed_json import with_document
+from houselights.operators.joins import join_nulls_equal
+from houselights.operators.keyed import newest_per_key
 from houselights.session import materialise
 from houselights.sources.payloads import HEADER, of_type, readable, unreadable, with_verdict
 from houselights.sources.workspace import Workspace
@@ -23,21 +25,21 @@ def newest_readable(
     """The parsed, newest readable payload of each key, among the given or all landed payloads.
 
     Unreadable payloads are reported. Each forms a group of its own, so that one pass over the
-    bodies finds both them and the newest readable ones.
+    bodies finds both them and the newest readable ones. Those are kept as text, which is cheaper
+    to parse again than to store in parsed form.
     """
     payloads = work.landed("api_payloads") if payloads is None else payloads
-    checked = with_verdict(of_type(payloads, payload_type).where(F.isnotnull(key))).drop("body")
+    checked = with_verdict(of_type(payloads, payload_type).where(F.isnotnull(key))).drop("document")
     grouped = checked.withColumn("failed_id", F.expr("IF(entry_count IS NULL, payload_id, NULL)"))
     kept = materialise(newest_per_key(grouped, [key, "failed_id"], "fetched_at", "payload_id"))
     work.report(f"unreadable_{payload_type}_payloads", unreadable(kept))
-    return readable(kept)
+    return readable(with_document(kept, "body"))
 
 
 def with_route(payloads: DataFrame) -> DataFrame:
     """Add the verdict, and the ``route``: the type if sound, else ``unknown`` or ``failed``."""
-    route = (
-        "CASE verdict WHEN 'ok' THEN payload_type WHEN 'unknown_type' THEN 'unknown' ELSE 'failed' END"
-    )
+    route = """CASE verdict
+        WHEN 'ok' THEN payload_type WHEN 'unknown_type' THEN 'unknown' ELSE 'failed' END"""
     checked = with_verdict(payloads).drop("document")
     return checked.selectExpr("*", "sha2(body, 256) AS body_digest", f"{route} AS route")
 

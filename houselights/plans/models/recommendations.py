@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.times import local_month
-from houselights.operators.keyed import top_per_key, with_presence
+from houselights.operators.joins import join_lookup, with_presence
+from houselights.operators.keyed import top_per_key
 from houselights.operators.series import number_rows
 from houselights.plans.casts.seen import resolve_visits
 from houselights.session import materialise
@@ -28,13 +29,13 @@ ITEM = ["venue_id", "title"]
 
 
 def split_items(seen: DataFrame) -> DataFrame:
-    """Each viewer's distinct items, with the ``month`` first seen and whether it ``is_held_out``."""
+    """Each viewer's distinct items, with the ``month`` first seen and ``is_held_out``."""
     items = seen.groupBy("viewer_id", *ITEM).agg(F.min("starts_utc").alias("first_seen"))
     place = F.struct("first_seen", *ITEM)
     viewers = items.groupBy("viewer_id").agg(
         (F.count("*") >= LEAST_ITEMS).alias("is_advised"), F.max(place).alias("latest")
     )
-    return items.join(viewers, "viewer_id").select(
+    return join_lookup(items, viewers, ["viewer_id"]).select(
         "viewer_id",
         *ITEM,
         local_month("first_seen").alias("month"),
@@ -44,18 +45,18 @@ def split_items(seen: DataFrame) -> DataFrame:
 
 
 def audiences(training: DataFrame) -> DataFrame:
-    """Per advised viewer and venue of theirs, their ``known_items`` there and their ``last_month``."""
+    """Per advised viewer and venue, their ``known_items`` there and their ``last_month``."""
     advised = training.where("is_advised")
     last_months = advised.groupBy("viewer_id").agg(F.max("month").alias("last_month"))
     return (
         advised.groupBy("viewer_id", "venue_id")
         .agg(F.count("*").alias("known_items"))
-        .join(last_months, "viewer_id")
+        .transform(join_lookup, last_months, ["viewer_id"])
     )
 
 
 def fit_rankings(training: DataFrame, months: DataFrame) -> DataFrame:
-    """The model: each item's ``score`` and ``place`` for the given venues and ``last_month`` values.
+    """The model: each item's ``score`` and ``place`` for each given venue and ``last_month``.
 
     Its size is the number of items times that of calendar months.
     """
@@ -63,13 +64,13 @@ def fit_rankings(training: DataFrame, months: DataFrame) -> DataFrame:
     scores = (
         training.groupBy(*ITEM, "month")
         .count()
-        .join(months.select("venue_id", "last_month").distinct(), "venue_id")
+        .transform(join_lookup, months.select("venue_id", "last_month").distinct(), ["venue_id"])
         .groupBy(*ITEM, "last_month")
         .agg(F.expr(f"{since} + {EARLIER_VISIT_WEIGHT}D * (sum(count) - {since}) AS score"))
     )
-    return number_rows(
-        materialise(scores), ["venue_id", "last_month"], ["title"], -F.col("score"), "place"
-    )
+    ranking = ["venue_id", "last_month"]
+    best_first = F.expr("struct(-score AS rarity, left(title, 1) AS initial)")
+    return number_rows(materialise(scores), ranking, ["title"], best_first, "place")
 
 
 def suggest(rankings: DataFrame, viewers: DataFrame, training: DataFrame) -> DataFrame:

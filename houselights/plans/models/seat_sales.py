@@ -6,12 +6,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import FREE
 from houselights.functions.times import instant, to_epoch_micros
+from houselights.operators.joins import join_lookup, join_nulls_equal
 from houselights.operators.series import with_next
 from houselights.operators.skew import hot_rows
 from houselights.plans.seats.polls import (
@@ -19,9 +19,9 @@ from houselights.plans.seats.polls import (
     POLL,
     POLLED_SEAT,
     POLLED_ZONE,
+    count_seats,
     is_free,
     with_offer,
-    with_zone,
 )
 from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
@@ -34,69 +34,88 @@ FEATURES = ["log_wait", "hall_free_share", "zone_free_share", "log_price", "has_
 _EXAMPLE = [*PERFORMANCE_SEAT, "polled_at", "next_polled_at", "was_taken"]
 
 
+def _zone_features(observations: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each zone of a poll, its price and how much of it, and of the hall, is free."""
+    zones = materialise(count_seats(observations, POLLED_ZONE, seats=F.lit(True), free=is_free()))
+    halls = zones.groupBy(*POLL).agg(F.expr("sum(free) / sum(seats) AS hall_free_share"))
+    return join_lookup(with_offer(zones, prices, "left"), halls, POLL).selectExpr(
+        *POLLED_ZONE,
+        "hall_free_share",
+        "free / seats AS zone_free_share",
+        "log1p(greatest(price, 0D)) AS log_price",
+        "double(price IS NOT NULL) AS has_offer",
+    )
+
+
 def sale_examples(seat_polls: DataFrame, prices: DataFrame, hot: Column | None = None) -> DataFrame:
     """One example per free seat that was observed again.
 
     Apart from the wait until then, the features all come from the example's own poll.
     """
-    known = seat_polls.where("seat_status_id IS NOT NULL").select(
+    observations = seat_polls.where("seat_status_id IS NOT NULL").select(
         *POLLED_SEAT, "zone_id", "seat_status_id"
     )
-    observed = materialise(
-        with_next(known, PERFORMANCE_SEAT, "polled_at", hot).selectExpr(
-            *known.columns,
+    outcomes = (
+        with_next(observations, PERFORMANCE_SEAT, "polled_at", hot)
+        .where(is_free() & F.isnotnull("next"))
+        .selectExpr(
+            *POLLED_SEAT,
+            "zone_id",
             "next.polled_at AS next_polled_at",
             f"next.seat_status_id != {FREE} AS was_taken",
         )
     )
-    free_share = F.avg(is_free().cast("double"))
-    halls = observed.groupBy(*POLL).agg(free_share.alias("hall_free_share"))
-    zones = observed.groupBy(*POLLED_ZONE).agg(free_share.alias("zone_free_share"))
+    zones = _zone_features(observations, prices).hint("shuffle_hash")
     wait_seconds = (to_epoch_micros("next_polled_at") - to_epoch_micros("polled_at")) / 1e6
     return (
-        observed.where(is_free() & F.isnotnull("next_polled_at"))
-        .transform(with_zone, zones, "left")
-        .transform(with_offer, prices, "left")
-        .join(halls, POLL, "left")
-        .select(
-            *_EXAMPLE,
-            F.log1p(wait_seconds).alias("log_wait"),
-            "hall_free_share",
-            F.expr("coalesce(zone_free_share, hall_free_share) AS zone_free_share"),
-            F.expr("log1p(greatest(price, 0D)) AS log_price"),
-            F.expr("double(price IS NOT NULL) AS has_offer"),
-        )
+        join_nulls_equal(outcomes, zones, POLLED_ZONE)
+        .withColumn("log_wait", F.log1p(wait_seconds))
+        .select(*_EXAMPLE, *FEATURES)
     )
 
 
+def _weighted(examples: DataFrame, *columns: str) -> DataFrame:
+    """Equal examples as one with a ``weight``. The seats of a zone share all their features."""
+    label = F.col("was_taken").cast("double").alias("label")
+    return examples.groupBy(label, *columns).agg(F.count("*").cast("double").alias("weight"))
+
+
 def fit_sale_model(examples: DataFrame) -> PipelineModel:
     """Fit the regression. One blank example of each outcome keeps it defined on any input."""
     blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id)", *["0D" for _ in FEATURES]
+        "id = 1 AS was_taken", *[f"0D AS {feature}" for feature in FEATURES]
     )
-    labelled = examples.selectExpr("double(was_taken) AS label", *FEATURES).union(blanks)
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(regParam=1e-4, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    training = _weighted(examples.select(*blanks.columns).union(blanks), *FEATURES)
+    return Pipeline(stages=stages).fit(materialise(training))
 
 
 def score_examples(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """The examples with the ``probability`` that their seat is taken."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*_EXAMPLE, probability.alias("probability"))
+    """The examples with the ``probability`` that their seat is taken.
+
+    Written out as a column expression, the regression builds no vector for each seat.
+    """
+    regression = model.stages[-1]
+    log_odds = F.lit(regression.intercept)
+    for feature, coefficient in zip(FEATURES, regression.coefficients.toArray(), strict=True):
+        log_odds += F.col(feature) * float(coefficient)
+    return examples.select(*_EXAMPLE, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def sale_quality(scored: DataFrame) -> DataFrame:
-    """One row: the number of examples and of taken seats, the Brier score and the area under ROC."""
-    labelled = scored.selectExpr("double(was_taken) AS label", "probability")
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
-    return labelled.selectExpr(
-        "count(*) AS examples",
-        "count_if(label = 1) AS taken",
-        "avg(pow(probability - label, 2)) AS brier_score",
-    ).withColumn("area_under_roc", F.when(F.expr("taken BETWEEN 1 AND examples - 1"), area))
+    """One row with the numbers of examples and taken seats, the Brier score and the ROC area."""
+    outcomes = materialise(_weighted(scored, "probability"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight")
+    totals = outcomes.selectExpr(
+        "bigint(coalesce(sum(weight), 0)) AS examples",
+        "bigint(coalesce(sum(weight * label), 0)) AS taken",
+        "sum(weight * pow(probability - label, 2)) / sum(weight) AS brier_score",
+    )
+    has_both = F.expr("taken BETWEEN 1 AND examples - 1")
+    return totals.withColumn("area_under_roc", F.when(has_both, evaluator.evaluate(outcomes)))
 
 
 def seat_sale_model(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -106,7 +125,7 @@ def seat_sale_model(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     """
     work = Workspace(spark, data_dir, **settings)
     seat_polls = work.landed("seat_polls")
-    hot = hot_rows(seat_polls, "performance_id")
+    hot = hot_rows(seat_polls, PERFORMANCE_SEAT)
     examples = materialise(sale_examples(seat_polls, work.landed("zone_prices"), hot))
     cutoff = instant(datetime.combine(work.as_of.date(), time()) - HELD_OUT)
     model = fit_sale_model(examples.where(F.col("next_polled_at") < cutoff))

@@ -7,7 +7,8 @@ those have never priced falls back to zones of its description, of its name, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.plans.seats.polls import offer
+from houselights.operators.joins import join_lookup
+from houselights.plans.seats.polls import PERFORMANCE_ZONE, offer
 from houselights.plans.seats.zones import ZONE_NAME
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
@@ -17,22 +18,20 @@ FOLDS = 5
 # The groups whose median may predict an example, most telling first.
 LEVELS = ("zone", "description", "name", "overall")
 
-_EXAMPLE = ["performance_id", "zone_id"]
-
 
 def price_examples(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """The lowest offer ever made for each zone of a performance, with its fold and its groups."""
     described = (
-        listings.selectExpr(*_EXAMPLE, "zone_info.description", f"{ZONE_NAME} AS name")
+        listings.selectExpr(*PERFORMANCE_ZONE, "zone_info.description", f"{ZONE_NAME} AS name")
         .distinct()
-        .groupBy(*_EXAMPLE)
+        .groupBy(*PERFORMANCE_ZONE)
         .agg(F.min("description").alias("description"), F.min(F.lower("name")).alias("name"))
     )
     return (
-        prices.groupBy(*_EXAMPLE)
+        prices.groupBy(*PERFORMANCE_ZONE)
         .agg(F.min(offer()).alias("actual_price"))
         .dropna(subset="actual_price")
-        .join(described, _EXAMPLE, "left")
+        .join(described, PERFORMANCE_ZONE, "left")
         .selectExpr(
             "*",
             "string(zone_id) AS zone",
@@ -62,13 +61,13 @@ def fit_medians(examples: DataFrame) -> DataFrame:
 def predict_prices(medians: DataFrame, examples: DataFrame) -> DataFrame:
     """The examples with their ``expected_price``, which is 0 if no other fold has any price."""
     for level in LEVELS:
-        of_level = (
-            medians.where(F.col("level") == level).drop("level").toDF("fold", level, f"by_{level}")
+        of_level = medians.where(F.col("level") == level).selectExpr(
+            "fold", f"group AS {level}", f"median AS by_{level}"
         )
-        examples = examples.join(of_level, ["fold", level], "left")
-    best_known = ", ".join(f"by_{level}" for level in LEVELS)
-    return examples.selectExpr(
-        *_EXAMPLE, "actual_price", f"coalesce({best_known}, 0D) AS expected_price", "by_overall"
+        examples = join_lookup(examples, of_level, ["fold", level], "left")
+    best_known = F.coalesce(*[f"by_{level}" for level in LEVELS], F.lit(0.0))
+    return examples.select(
+        *PERFORMANCE_ZONE, "actual_price", best_known.alias("expected_price"), "by_overall"
     )
 
 

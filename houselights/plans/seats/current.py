@@ -60,7 +60,7 @@ def cheapest_seats(seats: DataFrame, performances: DataFrame, choices: int = CHO
 
 
 def free_blocks(seats: DataFrame, prices: DataFrame) -> DataFrame:
-    """Runs of two or more free, priced seats with consecutive numbers, given one poll a performance."""
+    """Runs of two or more free, priced seats side by side, given one poll per performance."""
     row = ["performance_id", "section_id", "seat_row"]
     numbers = (
         seats.withColumn("number", whole_number("seat_number"))
@@ -110,7 +110,7 @@ def cheapest_upcoming_seats(spark: SparkSession, data_dir: str, **settings) -> D
 
 
 def adjacent_free_seats(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Find blocks of free seats side by side, with their total price, for people who come together."""
+    """Find blocks of free seats with their total price, for people who want to sit together."""
     responses = Responses.landed(Workspace(spark, data_dir, **settings))
     latest = responses.of_polls(latest_polls(responses.seats))
     return free_blocks(latest.seats, latest.prices)

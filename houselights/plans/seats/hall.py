@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from houselights.domain import SEAT_VIEW_URL
 from houselights.functions.text import DIGITS, plain_decimal
+from houselights.operators.joins import join_lookup, present_in
 from houselights.operators.keyed import first_per_key
 from houselights.plans.landing.screening import newest_readable
-from houselights.plans.seats.polls import seat_name
+from houselights.plans.seats.polls import PERFORMANCE_SEAT, seat_name
 from houselights.session import in_parallel
 from houselights.sources.payloads import entries
 from houselights.sources.workspace import Workspace
@@ -43,14 +44,7 @@ def last_known_seats(seat_polls: DataFrame) -> DataFrame:
 
     A hash aggregation first folds each performance's polls together, leaving little to sort.
     """
-    described = [
-        *_VENUE_SEAT,
-        "performance_id",
-        "section_id",
-        "seat_row",
-        "seat_number",
-        "screen_id",
-    ]
+    described = ["venue_id", *PERFORMANCE_SEAT, "seat_row", "seat_number", "screen_id"]
     sightings = seat_polls.groupBy(*described).agg(F.max("polled_at").alias("polled_at"))
     return first_per_key(
         sightings, _VENUE_SEAT, [F.desc("polled_at"), "performance_id", "section_id"]
@@ -63,8 +57,8 @@ def seat_positions(marks: DataFrame, seat_polls: DataFrame) -> DataFrame:
     is_icon = F.col("mark_id").contains("syos-")
     seat_id = F.regexp_extract("mark_id", rf"\Asyos-custom-icon-({DIGITS})\z", 1).try_cast("bigint")
     icons = seats.where(is_icon).withColumn("seat_id", seat_id)
-    known = last_known_seats(seat_polls.join(icons, _VENUE_SEAT, "left_semi"))
-    centred = icons.join(known, _VENUE_SEAT, "left").select(
+    known = last_known_seats(present_in(seat_polls, icons, _VENUE_SEAT))
+    centred = join_lookup(icons, known, _VENUE_SEAT, "left").select(
         "venue_id", "zone_name", seat_name(), F.col("x") + ICON_CENTRE_X, F.col("y") + ICON_CENTRE_Y
     )
     row_and_number = "concat(split_part(mark_id, '-', 3), split_part(mark_id, '-', 2)) AS seat_name"

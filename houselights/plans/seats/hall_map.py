@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from houselights.domain import DASHBOARD_STATUSES
 from houselights.functions.text import pounds_label
+from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import top_per_key
 from houselights.plans.seats.current import latest_responses
 from houselights.plans.seats.hall import stored_positions
@@ -42,7 +43,7 @@ def mapped_seats(seats: DataFrame, bands: DataFrame) -> DataFrame:
     is_shown = F.col("seat_status_id").isin(*DASHBOARD_STATUSES)
     return (
         seats.withColumn("price_label", F.when(is_shown, pounds_label("price")))
-        .join(bands, [*POLL, "price_label"], "left")
+        .transform(join_lookup, bands, [*POLL, "price_label"], "left")
         .selectExpr(
             *PERFORMANCE_SEAT,
             "polled_at",
@@ -86,4 +87,5 @@ def hall_map_price_bands(spark: SparkSession, data_dir: str, **settings) -> Data
 def stage_box(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Place the stage on each poll's hall map, from the two ends of the front row."""
     work = Workspace(spark, data_dir, **settings)
-    return stage_boxes(priced_seats(Responses.landed(work), stored_positions(work)))
+    ends = stored_positions(work).where(F.col("seat_name").isin(*FRONT_ROW_ENDS))
+    return stage_boxes(priced_seats(Responses.landed(work), ends))

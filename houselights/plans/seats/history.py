@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from houselights.domain import FREE, IN_BASKET
 from houselights.functions.text import whole_number
 from houselights.functions.times import hour_start
+from houselights.operators.joins import join_lookup
 from houselights.operators.series import as_of_join, collapse_runs, with_running
 from houselights.operators.skew import hot_rows
 from houselights.plans.seats.polls import (
     PERFORMANCE_SEAT,
+    PERFORMANCE_ZONE,
     POLL,
-    POLLED_SEAT,
+    count_seats,
     is_free,
     lowest_offers,
 )
@@ -20,26 +22,22 @@ from houselights.session import materialise
 from houselights.sources.workspace import Workspace
 
 
-def _distinct_statuses(seat_polls: DataFrame) -> DataFrame:
-    return seat_polls.select(*POLLED_SEAT, "seat_status_id").distinct()
-
-
 def poll_availability(seat_polls: DataFrame) -> DataFrame:
     """Each poll's seats, free seats and seats in baskets, set against the polls before it."""
-    counts = materialise(
-        _distinct_statuses(seat_polls)
-        .groupBy(*POLL)
-        .agg(
-            F.count("*").alias("seat_count"),
-            F.count_if(is_free()).alias("free_count"),
-            F.count_if(F.col("seat_status_id") == IN_BASKET).alias("basket_count"),
-        )
-    )
+    counted = {
+        "seat_count": F.lit(True),
+        "free_count": is_free(),
+        "basket_count": F.col("seat_status_id") == IN_BASKET,
+    }
+    counts = materialise(count_seats(seat_polls, POLL, **counted))
     earlier = {
         "previous": (F.max, F.struct("polled_at", "free_count")),
         "lowest": (F.min, "free_count"),
     }
-    return with_running(counts, ["performance_id"], ["polled_at"], hour_start("polled_at"), earlier).selectExpr(
+    polls = with_running(
+        counts, ["performance_id"], ["polled_at"], hour_start("polled_at"), earlier
+    )
+    return polls.selectExpr(
         *counts.columns,
         "free_count - previous.free_count AS free_change",
         "least(free_count, lowest) AS lowest_free_so_far",
@@ -47,19 +45,19 @@ def poll_availability(seat_polls: DataFrame) -> DataFrame:
 
 
 def availability_at_requests(requests: DataFrame, seat_polls: DataFrame) -> DataFrame:
-    """For each request for one performance, the seats its filter found in the last poll before it."""
-    counts = materialise(_distinct_statuses(seat_polls).groupBy(*POLL, "seat_status_id").count())
+    """For each request for one performance, the seats that its filter found in the poll before."""
+    counts = materialise(count_seats(seat_polls, [*POLL, "seat_status_id"], seats=F.lit(True)))
     statuses = f"IF(size(status_ids) = 0, array({FREE}L), array_distinct(status_ids))"
     asked = (
         with_status_ids(requests)
         .withColumn("performance_id", whole_number("performance_ref"))
         .dropna(subset="performance_id")
     )
-    available = "IF(polled_at IS NULL, NULL, coalesce(sum(count), 0)) AS available_count"
+    available = "IF(polled_at IS NULL, NULL, coalesce(sum(seats), 0)) AS available_count"
     return (
         as_of_join(asked, counts, ["performance_id"], "requested_at", "polled_at")
         .selectExpr("request_id", *POLL, f"explode({statuses}) AS seat_status_id")
-        .join(counts, [*POLL, "seat_status_id"], "left")
+        .transform(join_lookup, counts, [*POLL, "seat_status_id"], "left")
         .groupBy("request_id", *POLL)
         .agg(F.expr(available))
     )
@@ -73,7 +71,8 @@ def status_runs(seat_polls: DataFrame, hot: Column | None = None) -> DataFrame:
 
 def free_spells(seat_polls: DataFrame, hot: Column | None = None) -> DataFrame:
     """Each stretch of polls in which a seat stayed free, and the status that ended it."""
-    return status_runs(seat_polls, hot).where(is_free()).selectExpr(
+    spells = status_runs(seat_polls, hot).where(is_free())
+    return spells.selectExpr(
         *PERFORMANCE_SEAT,
         "first_at AS first_free_at",
         "last_at AS last_free_at",
@@ -86,9 +85,13 @@ def free_spells(seat_polls: DataFrame, hot: Column | None = None) -> DataFrame:
 
 def price_periods(prices: DataFrame, hot: Column | None = None) -> DataFrame:
     """The periods in which each zone's lowest offer stayed the same; they leave no gaps."""
-    zone = ["performance_id", "zone_id"]
-    return collapse_runs(lowest_offers(prices), zone, "polled_at", "price", hot).selectExpr(
-        *zone, "first_at AS valid_from", "next_at AS valid_to", "price", "length AS poll_count"
+    runs = collapse_runs(lowest_offers(prices), PERFORMANCE_ZONE, "polled_at", "price", hot)
+    return runs.selectExpr(
+        *PERFORMANCE_ZONE,
+        "first_at AS valid_from",
+        "next_at AS valid_to",
+        "price",
+        "length AS poll_count",
     )
 
 
@@ -106,13 +109,12 @@ def request_time_availability(spark: SparkSession, data_dir: str, **settings) ->
 def seat_free_spells(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Measure how long each seat stayed free, and whether it had been taken before."""
     seat_polls = Workspace(spark, data_dir, **settings).landed("seat_polls")
-    return free_spells(seat_polls, hot_rows(seat_polls, "performance_id"))
+    return free_spells(seat_polls, hot_rows(seat_polls, PERFORMANCE_SEAT))
 
 
 def zone_price_history(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Condense the repeated price polls into a table of each zone's prices, with validity periods."""
+    """Condense the price polls into a table of each zone's prices, with validity periods."""
     work = Workspace(spark, data_dir, **settings)
     prices = work.landed("zone_prices")
-    return work.publish(
-        "zone_price_history", price_periods(prices, hot_rows(prices, "performance_id"))
-    )
+    periods = price_periods(prices, hot_rows(prices, PERFORMANCE_ZONE))
+    return work.publish("zone_price_history", periods)

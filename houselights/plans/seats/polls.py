@@ -4,16 +4,21 @@ A *poll* is one look at a performance's seats, prices and zones. Responses may l
 with the same poll and seat are copies. An *offer* is a price that is enabled and finite.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.domain import FREE
+from houselights.operators.bitsets import pack, set_size
+from houselights.operators.joins import join_lookup
 
 POLL = ["performance_id", "polled_at"]
 SEAT = ["seat_id", "section_id"]
 POLLED_SEAT = [*POLL, *SEAT]
 POLLED_ZONE = [*POLL, "zone_id"]
 PERFORMANCE_SEAT = ["performance_id", *SEAT]
+PERFORMANCE_ZONE = ["performance_id", "zone_id"]
 
 
 def offer() -> Column:
@@ -31,18 +36,29 @@ def seat_name() -> Column:
     return F.concat("seat_row", "seat_number").alias("seat_name")
 
 
+def pack_seats(seat_polls: DataFrame, keys: Sequence[str], **sets: Column) -> DataFrame:
+    """Per key, the distinct seats that meet each named condition, as words of a bit set."""
+    return pack(seat_polls, [*keys, "section_id"], "seat_id", sets)
+
+
+def count_seats(seat_polls: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
+    """Per key, the exact number of distinct seats that meet each named condition."""
+    packed = pack_seats(seat_polls, keys, **counts)
+    return packed.groupBy(*keys).agg(*[set_size(name).alias(name) for name in counts])
+
+
 def lowest_offers(prices: DataFrame) -> DataFrame:
-    """The lowest offer of each zone in each poll as ``price``; null if it has rows but no offer."""
+    """The lowest offer of each zone in each poll as ``price``; null if its rows hold no offer."""
     return prices.groupBy(*POLLED_ZONE).agg(F.min(offer()).alias("price"))
 
 
 def with_zone(seats: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
     """Join seats to a DataFrame that has one row per poll and zone.
 
-    Both sides grow with the polls, so neither is broadcast, however small its files look. Distinct
-    keys spread evenly, which makes them safe to hash and spares sorting the seats.
+    Both sides grow with the polls, so neither is broadcast, however small its files look. The
+    zones have distinct keys, which makes them safe to hash and spares sorting the seats.
     """
-    return seats.join(zones.hint("shuffle_hash"), POLLED_ZONE, how)
+    return join_lookup(seats, zones.hint("shuffle_hash"), POLLED_ZONE, how)
 
 
 def with_offer(seats: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,5 +72,5 @@ def latest_polls(seat_polls: DataFrame) -> DataFrame:
 
 
 def in_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
-    """The rows that belong to the given polls."""
-    return rows.join(polls, POLL, "left_semi")
+    """The rows that belong to the given, distinct polls."""
+    return join_lookup(rows, polls, POLL, "left_semi")

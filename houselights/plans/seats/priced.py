@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.text import lookup, substitute
-from houselights.operators.skew import cluster_if_even
+from houselights.operators.bitsets import set_size
+from houselights.operators.joins import join_lookup
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import (
     POLL,
@@ -24,6 +25,7 @@ from houselights.plans.seats.polls import (
     in_polls,
     is_free,
     offer,
+    pack_seats,
     seat_name,
     with_zone,
 )
@@ -49,6 +51,8 @@ DROP_REASONS = {
     "no_position": "coalesce(listed_names & placed_names, 0) = 0",
 }
 
+_NAMED_SEAT = ["venue_id", "seat_name"]
+
 
 class Responses(NamedTuple):
     """The three responses that make up polls."""
@@ -62,10 +66,6 @@ class Responses(NamedTuple):
         """All that have landed."""
         return cls(*map(work.landed, ("seat_polls", "zone_prices", "zone_listings")))
 
-    def clustered(self) -> "Responses":
-        """The same, arranged so that the seats are shuffled only once unless a poll is huge."""
-        return self._replace(seats=cluster_if_even(self.seats, POLLED_ZONE, coarser=POLL))
-
     def of_polls(self, polls: DataFrame) -> "Responses":
         """Those of the given polls."""
         return Responses(*[in_polls(rows, polls) for rows in self])
@@ -107,22 +107,23 @@ def _places(positions: DataFrame) -> DataFrame:
     )
 
 
-def _matched_seats(responses: Responses, positions: DataFrame) -> DataFrame:
-    """Every distinct polled seat, with whatever is known of its zone and its places."""
+def priced_seats(responses: Responses, positions: DataFrame, is_even: bool = False) -> DataFrame:
+    """One row per polled seat that has price rows, a known zone and a position in that zone.
+
+    `is_even` says that no poll is too large for one task. Then dropping the copies and joining the
+    zones share one shuffle, which neither combines rows beforehand nor splits a hot poll.
+    """
+    zones = _polled_zones(responses)
     seats = responses.seats.select(
         *POLLED_SEAT, "venue_id", seat_name(), "zone_id", "seat_status_id"
     )
+    if is_even:
+        distinct = seats.repartition(*POLLED_ZONE).distinct()
+        zoned = distinct.join(zones.hint("shuffle_hash"), POLLED_ZONE)
+    else:
+        zoned = with_zone(seats.distinct(), zones)
     return (
-        seats.distinct()
-        .transform(with_zone, _polled_zones(responses), "left")
-        .join(_places(positions), ["venue_id", "seat_name"], "left")
-    )
-
-
-def priced_seats(responses: Responses, positions: DataFrame) -> DataFrame:
-    """One row per polled seat that has price rows, a known zone and a position in that zone."""
-    return (
-        _matched_seats(responses, positions)
+        join_lookup(zoned, _places(positions), _NAMED_SEAT)
         .withColumn("names", F.expr("listed_names & placed_names"))
         .where("is_priced AND names > 0")
         .withColumn("zone_name", lookup(F.expr("names & -names"), _NAME_OF_BIT))
@@ -144,7 +145,7 @@ def priced_seats(responses: Responses, positions: DataFrame) -> DataFrame:
 def with_status(seats: DataFrame, statuses: DataFrame, available: Collection[int]) -> DataFrame:
     """Add ``status_label`` and ``is_available``. A free seat without an offer is "Not enabled"."""
     label = F.when(is_free() & F.isnull("price"), "Not enabled").otherwise(F.col("status_label"))
-    return seats.join(statuses, ["venue_id", "seat_status_id"], "left").select(
+    return join_lookup(seats, statuses, ["venue_id", "seat_status_id"], "left").select(
         *seats.columns,
         label.alias("status_label"),
         F.col("seat_status_id").isin(*available).eqNullSafe(True).alias("is_available"),
@@ -152,18 +153,27 @@ def with_status(seats: DataFrame, statuses: DataFrame, available: Collection[int
 
 
 def dropped_seats(responses: Responses, positions: DataFrame) -> DataFrame:
-    """Per poll, how many seats :func:`priced_seats` drops for each reason, and how many it keeps."""
+    """Per poll, how many seats :func:`priced_seats` drops for each reason, and how many it keeps.
+
+    Seats of one zone that have places in the same zones fare alike, and so travel as one set.
+    """
+    named = responses.seats.withColumn("seat_name", seat_name())
+    placed = join_lookup(named, _places(positions), _NAMED_SEAT, "left")
+    alike = pack_seats(placed, [*POLLED_ZONE, "placed_names"], seats=F.lit(True))
     reasons = " ".join(f"WHEN {holds} THEN '{reason}'" for reason, holds in DROP_REASONS.items())
-    counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in (*DROP_REASONS, "kept")]
+    counts = [
+        set_size(F.expr(f"IF(fate = '{fate}', seats, 0)")).alias(fate)
+        for fate in (*DROP_REASONS, "kept")
+    ]
     return (
-        _matched_seats(responses, positions)
+        with_zone(alike, _polled_zones(responses), "left")
         .withColumn("fate", F.expr(f"CASE {reasons} ELSE 'kept' END"))
         .groupBy(*POLL)
-        .agg(F.count("*").alias("seat_count"), *counts)
+        .agg(set_size("seats").alias("seat_count"), *counts)
     )
 
 
 def seat_poll_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Account for every seat that the seats task drops, by poll and reason."""
     work = Workspace(spark, data_dir, **settings)
-    return dropped_seats(Responses.landed(work).clustered(), stored_positions(work))
+    return dropped_seats(Responses.landed(work), stored_positions(work))

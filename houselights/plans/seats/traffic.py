@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.plans.seats.polls import POLLED_ZONE, SEAT, is_free, with_offer
+from houselights.plans.seats.polls import POLLED_ZONE, is_free, pack_seats, with_offer
 from houselights.sources.workspace import Workspace
 
 PERCENT_POINTS = (10, 25, 50, 75, 90, 99)
@@ -15,11 +15,15 @@ BUSY_PERCENT = 1
 
 
 def price_quantiles(seat_polls: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per venue, quantiles of the lowest offers of all seats that were found free."""
-    free = seat_polls.where(is_free()).select(*POLLED_ZONE, *SEAT, "venue_id").distinct()
+    """Per venue, quantiles of the lowest offers of all seats that were found free.
+
+    Seats are shuffled as sets, and only become single values again on their way into the sketch.
+    """
+    free = pack_seats(seat_polls.where(is_free()), [*POLLED_ZONE, "venue_id"], seats=F.lit(True))
     fractions = [point / 100 for point in PERCENT_POINTS]
     return (
         with_offer(free, prices)
+        .select("venue_id", F.explode(F.array_repeat("price", F.bit_count("seats"))).alias("price"))
         .groupBy("venue_id")
         .agg(
             F.count("*").alias("value_count"),

@@ -1,4 +1,4 @@
-"""The events task: from the landed calendars to everything that is stored about events and casts."""
+"""The events task: from the landed calendars to all that is stored about events and casts."""
 
 from functools import reduce
 
@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from houselights.plans.casts.seen import publish_seen_casts, publish_seen_events
 from houselights.plans.casts.upkeep import extend_casts
-from houselights.plans.events.merge import ingest_calendar
-from houselights.plans.events.productions import PRODUCTION_KEY
+from houselights.plans.events.merge import save_events
+from houselights.plans.events.productions import PRODUCTION_KEY, plan_refresh
 from houselights.plans.events.snapshots import publish_snapshot
 from houselights.plans.events.soonest import soonest_performances
 from houselights.plans.events.timeline import current_colours
-from houselights.session import in_parallel, materialise
-from houselights.sources.payloads import of_type, readable, with_verdict
+from houselights.session import in_parallel
 from houselights.sources.tables import Table
 from houselights.sources.workspace import Workspace
 
@@ -35,23 +34,25 @@ def _count_by_venue(venues: DataFrame, outputs: dict[str, DataFrame]) -> DataFra
 
 
 def events_task_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Run the events task, and count for each venue with a readable calendar its rows in each output.
+    """Run the events task, and count the rows of each refreshed venue in each of its outputs.
 
-    First the productions and events tables take in the fresh calendar. Then the snapshot, the
-    soonest lists, the title colours, the casts and the seen events follow side by side, and last
-    the seen casts. A run that follows a stopped one leaves what an unbroken run would have left.
+    Once the fresh calendar has its performance ids, all tables take it in side by side. Only the
+    seen events wait for the events table, and the seen casts for those and the casts. A run that
+    follows a stopped one leaves what an unbroken run would have left.
     """
     work = Workspace(spark, data_dir, **settings)
-    calendars = readable(with_verdict(of_type(work.landed("api_payloads"), "events")))
     with work.journal("events") as record:
-        fresh, venues = in_parallel(
-            spark,
-            lambda: ingest_calendar(work, record),
-            lambda: materialise(calendars.select("venue_id").distinct()),
-        )
+        refresh = plan_refresh(work, record)
+        venues, fresh = refresh.venues, record("fresh_events", refresh.events())
+
+        def save_and_resolve_visits() -> DataFrame:
+            save_events(work, record, fresh)
+            return publish_seen_events(work)
+
         seen, *_ = in_parallel(
             spark,
-            lambda: publish_seen_events(work),
+            save_and_resolve_visits,
+            lambda: refresh.apply(work),
             lambda: extend_casts(work, fresh),
             lambda: publish_snapshot(work, fresh),
             lambda: _replace_venues(work.soonest, soonest_performances(fresh, work.as_of), venues),

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import FREE
+from houselights.operators.joins import absent_from
+from houselights.operators.skew import ROWS_PER_TASK
 from houselights.plans.seats.hall import stored_positions, stored_statuses
 from houselights.plans.seats.polls import POLL
 from houselights.plans.seats.priced import Responses, priced_seats, with_status
-from houselights.session import in_parallel
+from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
 
 
-def polls_without_prices(responses: Responses) -> DataFrame:
-    """The polls whose seats have landed but whose prices have not."""
-    polled, priced = (rows.select(*POLL).distinct() for rows in (responses.seats, responses.prices))
-    return polled.join(priced, POLL, "left_anti")
+def _check_polls(work: Workspace, responses: Responses, scope: str) -> bool:
+    """Report the polls whose prices have not landed, and tell whether every poll fits one task."""
+    polls = materialise(responses.seats.groupBy(*POLL).count())
+    unpriced = absent_from(polls.select(*POLL), responses.prices, POLL)
+    work.report(f"{scope}polls_without_prices", unpriced)
+    return polls.where(F.col("count") > ROWS_PER_TASK).isEmpty()
 
 
 def seats_task_run(
@@ -34,19 +38,16 @@ def seats_task_run(
     work = Workspace(spark, data_dir, **settings)
     responses, scope = Responses.landed(work), ""
     if performance_id is not None:
-        responses, scope = (
-            responses.of_performance(performance_id),
-            f"performances/{performance_id:d}/",
-        )
-    clustered, positions, statuses, _ = in_parallel(
+        responses = responses.of_performance(performance_id)
+        scope = f"performances/{performance_id:d}/"
+    is_even, positions, statuses = in_parallel(
         spark,
-        responses.clustered,
+        lambda: _check_polls(work, responses, scope),
         lambda: stored_positions(work),
         lambda: stored_statuses(work),
-        lambda: work.report(f"{scope}polls_without_prices", polls_without_prices(responses)),
     )
-    labelled = with_status(priced_seats(clustered, positions), statuses, available_statuses)
-    seats = work.publish(f"{scope}seats", labelled)
+    priced = priced_seats(responses, positions, is_even)
+    seats = work.publish(f"{scope}seats", with_status(priced, statuses, available_statuses))
     available = seats.groupBy(*POLL).agg(F.count_if("is_available").alias("available_count"))
     work.report(f"{scope}available_seats", available)
     return seats

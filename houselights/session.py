@@ -2,15 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from houselights.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """Start a session: on this machine if `cores` is given, else as spark-submit configured it."""
@@ -53,25 +60,44 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/houselights/{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The path of that name in the library's part of the shared folder."""
+    return f"{shared_folder(spark)}/houselights/{name}"
+
+
+def _intermediate_folder(spark: SparkSession) -> str:
+    prefix = scratch_folder(spark, spark.sparkContext.applicationId)
+    if prefix not in _application_folders:
+        _application_folders[prefix] = Files(spark).temporary_folder(prefix)
+    return _block_folder.get() or _application_folders[prefix]
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materialises as soon as it ends, as a long-running stream has to."""
+    with Files(spark).staging_folder(f"{_intermediate_folder(spark)}/block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a Parquet table in the shared folder.
+    """Compute rows once, as a Parquet table in the shared folder, kept until the application ends.
 
     The copy outlives lost executors and cuts the lineage. Unlike a cache it also tells the
     planner its real size, and lets each reader skip the columns it does not need.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that one's last tasks don't leave the cluster idle."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

@@ -19,14 +19,14 @@ def _forget(spark: SparkSession, name: str) -> None:
 def declare_external(name: str, table: Table) -> None:
     """Declare a written table under a name, with its columns and its partition columns."""
     spark, location = table.spark, table.path.replace("\\", "\\\\").replace("'", "\\'")
-    partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    partitioning = f"PARTITIONED BY ({', '.join(table.folders)})" if table.folders else ""
     _forget(spark, name)
     spark.sql(
-        f"""CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()})
+        f"""CREATE TABLE IDENTIFIER(:name) ({table.stored_schema.toDDL()})
             USING {table.format} {partitioning} LOCATION '{location}'""",
         {"name": name},
     )
-    if table.partition_by:
+    if table.folders:
         spark.catalog.recoverPartitions(name)
 
 

@@ -55,15 +55,27 @@ class Files:
         finally:
             stream.close()
 
+    def _make_folder(self, prefix: str) -> str:
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+        return folder
+
+    def temporary_folder(self, prefix: str) -> str:
+        """Make a folder with a new name, which is removed when the application ends."""
+        folder = self._make_folder(prefix)
+        system, located = self._locate(folder)
+        system.deleteOnExit(located)
+        return folder
+
     @contextmanager
     def staging_folder(self, prefix: str) -> Iterator[str]:
         """Make a folder with a new name, and remove it if the block ends without an error.
 
         Its success marker goes first, so that a half-removed folder never looks complete.
         """
-        folder = f"{prefix}-{uuid.uuid4().hex}"
-        system, located = self._locate(folder)
-        system.mkdirs(located)
+        folder = self._make_folder(prefix)
         yield folder
+        system, located = self._locate(folder)
         system.delete(self._path(located, SUCCESS), False)
         system.delete(located, True)

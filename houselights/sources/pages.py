@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.operators.joins import present_in
 from houselights.operators.keyed import newest_per_key
 
 
@@ -10,5 +11,5 @@ def newest_pages(pages: DataFrame, kind: str, urls: DataFrame | None = None) ->
     """The newest page of a kind at each URL, or only at those in the one column of `urls`."""
     pages = pages.where(F.col("page_kind") == kind)
     if urls is not None:
-        pages = pages.join(urls.toDF("page_url"), "page_url", "left_semi")
+        pages = present_in(pages, urls.toDF("page_url"), ["page_url"])
     return newest_per_key(pages, ["page_url"], "fetched_at", "page_id")

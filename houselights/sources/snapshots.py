@@ -1,10 +1,11 @@
-"""JSON snapshots for readers without Parquet: a folder per venue, with the column types beside it.
+"""JSON snapshots for readers without Parquet, with the column types beside the data.
 
-Rows are JSON lines, so a large venue is written and read by many tasks. Instants are stored as
+Rows are JSON lines, so a large snapshot is written and read by many tasks. Instants are stored as
 epoch milliseconds.
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
@@ -20,21 +21,21 @@ def _instants(schema: StructType) -> list[str]:
     return [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
 
 
-def _table(spark: SparkSession, path: str, schema: StructType) -> Table:
+def _table(spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()) -> Table:
     instants = _instants(schema)
     encoded = [
         StructField(column.name, LongType() if column.name in instants else column.dataType)
         for column in schema
     ]
-    return Table(spark, path, StructType(encoded), partition_by=["venue_id"], format="json")
+    return Table(spark, path, StructType(encoded), partition_by=by, format="json")
 
 
-def write_snapshot(rows: DataFrame, path: str, keep_other_venues: bool = False) -> None:
-    """Replace the snapshot: all of it, or only that of the venues that have rows."""
+def write_snapshot(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Replace the snapshot. If it has a folder per value of `by`, only those with rows change."""
     spark = rows.sparkSession
-    table = _table(spark, path, rows.schema)
+    table = _table(spark, path, rows.schema, by)
     encoded = rows.withColumns({name: to_epoch_millis(name) for name in _instants(rows.schema)})
-    if keep_other_venues and table.exists():
+    if by and table.exists():
         table.overwrite_partitions(encoded)
     else:
         table.overwrite(encoded)

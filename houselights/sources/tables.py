@@ -8,15 +8,15 @@ the copying stops, whoever opens the table next finishes it. A table takes one j
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from houselights.operators.filters import Filters, select_where
-from houselights.operators.keyed import join_nulls_equal
+from houselights.operators.joins import join_nulls_equal
 from houselights.sources.files import Files
+from houselights.sources.layouts import DerivedKey
 
 # A change to more partitions than this finds them with a join instead of a list of their keys.
 MAX_LISTED_PARTITIONS = 2000
@@ -24,26 +24,6 @@ MAX_LISTED_PARTITIONS = 2000
 _APPLIED = "_APPLIED"
 
 
-class DerivedKey(NamedTuple):
-    """A partition column that is computed from the rows, and hidden from readers."""
-
-    name: str
-    type: str
-    sql: str
-
-
-# Performances that are on sale together have neighbouring ids. Keeping neighbours in one bucket
-# lets a change leave the buckets of past seasons alone, and hashing bounds the number of folders.
-PERFORMANCE_BUCKET = DerivedKey(
-    "performance_bucket", "int", "pmod(hash(try_cast(performance_id AS BIGINT) div 4096), 1024)"
-)
-
-
-def day_of(time: str) -> DerivedKey:
-    """Partition by the date of a timestamp column."""
-    return DerivedKey("day", "date", f"CAST({time} AS DATE)")
-
-
 @dataclass
 class Table:
     """A folder with a declared schema.
@@ -67,9 +47,17 @@ class Table:
             self.schema = StructType.fromDDL(self.schema)
         self.schema = self.schema.toNullable()
         self._derived = [key for key in self.partition_by if isinstance(key, DerivedKey)]
-        self._keys = [key if isinstance(key, str) else key.name for key in self.partition_by]
+        self.folders = [key if isinstance(key, str) else key.name for key in self.partition_by]
         self._staging = f"{self.path}.staged"
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns, followed by the derived partition columns."""
+        schema = StructType(list(self.schema))
+        for key in self._derived:
+            schema.add(key.name, StructType.fromDDL(key.type))
+        return schema
+
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark)
@@ -110,26 +98,30 @@ class Table:
     def read_partitions(self, touching: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which the given rows fall."""
         rows = self._scan()
-        if self._keys:
-            touched = self._with_keys(touching).select(*self._keys).distinct()
+        if self.folders:
+            touched = self._with_keys(touching).select(*self.folders).distinct()
             listed = touched.take(MAX_LISTED_PARTITIONS + 1)
             is_listed = len(listed) <= MAX_LISTED_PARTITIONS
             if is_listed:
-                for key in self._keys:
+                for key in self.folders:
                     values = {row[key] for row in listed}
                     rows = rows.where(F.col(key).isin(values) | (F.isnull(key) & (None in values)))
-            if not is_listed or len(self._keys) > 1:
-                rows = join_nulls_equal(rows, touched, self._keys, "left_semi")
+            if not is_listed or len(self.folders) > 1:
+                rows = join_nulls_equal(rows, touched, self.folders, "left_semi")
         return rows.select(*self.schema.names)
 
+    def create(self) -> None:
+        """Write the table with its initial rows, unless it has been written."""
+        if not self.exists():
+            self.overwrite(self.read())
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table with rows that can be computed again without it."""
         self._write(rows, "overwrite", "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions in which the rows fall, with rows from elsewhere."""
-        if not self.exists():
-            self.overwrite(self.read())
+        self.create()
         self._write(rows, "overwrite", "dynamic")
 
     def append(self, rows: DataFrame) -> None:
@@ -152,7 +144,7 @@ class Table:
         Other partitions are neither read nor written, and a stop loses nothing. The change must
         leave rows in each partition, and keep any rows of other partitions that it is given.
         """
-        if self._keys and self.exists():
+        if self.folders and self.exists():
             self._write_through_stage(change(self.read_partitions(touching)), "dynamic")
         else:
             self.rewrite(change(self.read()))
@@ -169,21 +161,18 @@ class Table:
         )
 
     def _scan(self) -> DataFrame:
-        schema = StructType(list(self.schema))
-        for key in self._derived:
-            schema.add(key.name, StructType.fromDDL(key.type))
-        return self.spark.read.load(self.path, self.format, schema, **self.options)
+        return self.spark.read.load(self.path, self.format, self.stored_schema, **self.options)
 
     def _with_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", *[f"{key.sql} AS {key.name}" for key in self._derived])
+        return rows.select("*", *[key.value().alias(key.name) for key in self._derived])
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         rows = self._with_keys(rows.select(*self.schema.names))
-        if self._keys and self.gather:
+        if self.folders and self.gather:
             # Unlike a repartition, a rebalance splits a hot partition over many tasks.
-            rows = rows.hint("rebalance", *self._keys)
+            rows = rows.hint("rebalance", *self.folders)
         writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
-        writer.save(self.path, self.format, mode, self._keys)
+        writer.save(self.path, self.format, mode, self.folders)
 
     def _write_through_stage(self, rows: DataFrame, overwrite_mode: str) -> None:
         with self._files.staging_folder(f"{self._staging}/{overwrite_mode}") as staged:

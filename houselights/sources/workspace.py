@@ -1,6 +1,7 @@
 """Where a job reads, where it writes, and what time it is."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -15,8 +16,9 @@ from houselights.domain import DEFAULT_AS_OF
 from houselights.session import scratch_folder
 from houselights.sources import documents, production_paths
 from houselights.sources.files import Files
+from houselights.sources.layouts import PERFORMANCE_BUCKET, START_QUARTER, quarter_of
 from houselights.sources.schemas import LANDED, OPTIONAL
-from houselights.sources.tables import PERFORMANCE_BUCKET, Table, no_rows
+from houselights.sources.tables import Table, no_rows
 
 log = logging.getLogger("houselights")
 
@@ -34,6 +36,8 @@ class Workspace:
         as_of: The time at which the job runs; a naive value is UTC.
         save: If false, the job reads the store but writes to a scratch folder instead.
         files_per_batch: The most landed files that a stream takes at once.
+        follow_seconds: If given, a stream keeps running and looks for new files this often.
+            Otherwise it takes all that has landed, and stops.
     """
 
     spark: SparkSession
@@ -42,8 +46,10 @@ class Workspace:
     as_of: datetime = DEFAULT_AS_OF
     save: bool = True
     files_per_batch: int = 10_000
+    follow_seconds: int | None = None
 
     def __post_init__(self):
+        self._scratch_name = f"store-{uuid.uuid4().hex}"
         if self.as_of.tzinfo:
             self.as_of = self.as_of.astimezone(UTC).replace(tzinfo=None)
 
@@ -67,13 +73,11 @@ class Workspace:
         pattern = f"{self.data_dir}/{name}[.]parquet"
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
 
-    @cached_property
-    def _output_dir(self) -> str:
-        return self.store_dir if self.store_dir and self.save else scratch_folder(self.spark)
-
     def path(self, name: str) -> str:
         """Where this job writes the output of that name."""
-        return f"{self._output_dir}/{name}"
+        if self.store_dir and self.save:
+            return f"{self.store_dir}/{name}"
+        return scratch_folder(self.spark, f"{self._scratch_name}/{name}")
 
     def table(self, name: str, schema: StructType | str, **layout) -> Table:
         """A table of the store; `layout` holds further arguments of :class:`Table`."""
@@ -126,7 +130,7 @@ class Workspace:
         return self.table(
             "events",
             f"{LANDED['stored_events']}, origin string",
-            partition_by=["venue_id"],
+            partition_by=[START_QUARTER],
             initial=self._inherit(
                 "stored_events", lambda rows: rows.withColumn("origin", F.lit("stored"))
             ),
@@ -139,7 +143,7 @@ class Workspace:
             "productions",
             f"""{LANDED['stored_productions']}, title string, production_id bigint,
                 performance_id string, local_date date, local_time string""",
-            partition_by=["venue_id"],
+            partition_by=[quarter_of("local_date")],
             initial=self._inherit("stored_productions", production_paths.with_keys),
         )
 

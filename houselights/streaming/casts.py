@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from houselights.operators.joins import absent_from, join_lookup
 from houselights.plans.casts.announced import CAST_ROW, cast_rows
 from houselights.session import materialise
 from houselights.sources.payloads import of_type
 from houselights.sources.workspace import Workspace
-from houselights.streaming.runner import drain, parse_batch
+from houselights.streaming.runner import for_each_batch, parse_batch
 
 
 def newest_casts(parsed: DataFrame) -> DataFrame:
@@ -21,16 +22,18 @@ def newest_casts(parsed: DataFrame) -> DataFrame:
 
 def replace_casts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored casts, each replaced as a whole by an incoming one unless it is as new itself."""
-    versions = stored.where("payload_id IS NOT NULL").selectExpr(
-        "performance_id AS stored_id", "struct(fetched_at, payload_id) AS stored_version"
+    version = F.struct("fetched_at", "payload_id")
+    versions = (
+        stored.where("payload_id IS NOT NULL")
+        .groupBy("performance_id")
+        .agg(F.max(version).alias("stored_version"))
     )
-    is_stale = F.expr(
-        "performance_id = stored_id AND struct(fetched_at, payload_id) <= stored_version"
+    newer = (
+        join_lookup(incoming, versions, ["performance_id"], "left")
+        .where(F.isnull("stored_version") | (version > F.col("stored_version")))
+        .drop("stored_version")
     )
-    newer = incoming.join(versions.distinct(), is_stale, "left_anti")
-    return stored.join(
-        newer.select("performance_id").distinct(), "performance_id", "left_anti"
-    ).unionByName(newer)
+    return absent_from(stored, newer, ["performance_id"]).unionByName(newer)
 
 
 def stream_cast_upsert(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -42,5 +45,5 @@ def stream_cast_upsert(spark: SparkSession, data_dir: str, **settings) -> DataFr
         incoming = materialise(newest_casts(parse_batch(work, name, batch, batch_id)))
         table.update(incoming, lambda stored: replace_casts(stored, incoming))
 
-    drain(work, name, of_type(work.stream("api_payloads"), "cast").writeStream.foreachBatch(merge))
+    for_each_batch(work, name, of_type(work.stream("api_payloads"), "cast"), merge)
     return table.read(columns=[*CAST_ROW, "payload_id"])

@@ -6,14 +6,16 @@ from houselights.operators.keyed import first_per_key
 from houselights.plans.events.calendar import EVENT_KEY, LISTING_ORDER, listed_events
 from houselights.plans.events.selection import with_start
 from houselights.session import materialise
+from houselights.sources.layouts import quarter_of
 from houselights.sources.payloads import of_type
 from houselights.sources.tables import Table
 from houselights.sources.workspace import Workspace
-from houselights.streaming.runner import drain, parse_batch
+from houselights.streaming.runner import for_each_batch, parse_batch, run_stream
 
 _FIRST_LISTINGS = """
     venue_id bigint, event_type string, production_id bigint, location_name string,
-    starts_utc timestamp_ntz, title string, first_payload_id bigint, first_fetched_at timestamp_ntz"""
+    starts_utc timestamp_ntz, title string, first_payload_id bigint,
+    first_fetched_at timestamp_ntz"""
 
 _OLDEST_FIRST = ["first_fetched_at", "first_payload_id"]
 
@@ -21,7 +23,7 @@ _OLDEST_FIRST = ["first_fetched_at", "first_payload_id"]
 def merge_first_listings(table: Table, parsed: DataFrame) -> None:
     """Store the events of parsed calendars, unless an older payload has listed them already.
 
-    Most calendars repeat the one before, and then their venue's partition is not rewritten.
+    Most calendars repeat the one before, and a batch of those rewrites nothing.
     """
     listed = listed_events(parsed).withColumnsRenamed(
         {"payload_id": "first_payload_id", "fetched_at": "first_fetched_at"}
@@ -46,14 +48,12 @@ def stream_new_events(spark: SparkSession, data_dir: str, **settings) -> DataFra
     """Ingest calendars as they land, keeping each event once, as its oldest payload listed it."""
     work = Workspace(spark, data_dir, **settings)
     name = "first_listings"
-    table = work.table(name, _FIRST_LISTINGS, partition_by=["venue_id"])
+    table = work.table(name, _FIRST_LISTINGS, partition_by=[quarter_of("starts_utc")])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_first_listings(table, parse_batch(work, name, batch, batch_id))
 
-    drain(
-        work, name, of_type(work.stream("api_payloads"), "events").writeStream.foreachBatch(merge)
-    )
+    for_each_batch(work, name, of_type(work.stream("api_payloads"), "events"), merge)
     return table.read()
 
 
@@ -69,5 +69,6 @@ def stream_performance_dedupe(spark: SparkSession, data_dir: str, **settings) ->
         .select("performance_id", "venue_id", "title", "location_name", "starts_utc")
         .dropDuplicates(["performance_id"])
     )
-    drain(work, name, performances.writeStream.format("parquet").option("path", work.path(name)))
-    return spark.read.schema(performances.schema).parquet(work.path(name))
+    path = work.path(name)
+    run_stream(work, name, performances.writeStream.format("parquet").option("path", path))
+    return spark.read.schema(performances.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Running a stream over all that has landed, and keeping tables up to date from its batches.
+"""Running a stream over what lands, and keeping tables up to date from its batches.
 
 Responses land days late and more than once, and none may be dropped, so these streams have no
 watermark. What they must remember is in partitioned tables, of which a batch only touches the
@@ -11,16 +11,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from houselights.session import materialise
+from houselights.operators.joins import join_lookup
+from houselights.session import materialise, short_lived_results
+from houselights.sources.layouts import DerivedKey
 from houselights.sources.payloads import readable, unreadable, with_verdict
-from houselights.sources.tables import DerivedKey, no_rows
-from houselights.sources.workspace import Workspace
+from houselights.sources.tables import no_rows
+from houselights.sources.workspace import Conversion, Workspace
 
 
-def drain(work: Workspace, name: str, writer: DataStreamWriter) -> None:
-    """Process the files that have landed since the stream of that name last ran, then stop."""
+def run_stream(work: Workspace, name: str, writer: DataStreamWriter) -> None:
+    """Process the files that have landed since the stream of that name last ran.
+
+    Then stop, unless the workspace says to follow the landing folder.
+    """
     writer = writer.option("checkpointLocation", work.path(f"checkpoints/{name}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    if work.follow_seconds:
+        writer = writer.trigger(processingTime=f"{work.follow_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
+
+
+def for_each_batch(
+    work: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Run a stream through a function. What that materialises only lasts for its batch."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_results(work.spark):
+            handle(batch, batch_id)
+
+    run_stream(work, name, stream.writeStream.foreachBatch(handle_and_tidy))
 
 
 def parse_batch(work: Workspace, name: str, payloads: DataFrame, batch_id: int) -> DataFrame:
@@ -33,29 +54,31 @@ def parse_batch(work: Workspace, name: str, payloads: DataFrame, batch_id: int)
 def maintain(
     work: Workspace,
     name: str,
-    facts: DataFrame,
+    stream: DataFrame,
+    *,
     keys: Sequence[str],
     partition: DerivedKey,
-    compute: Callable[[DataFrame], DataFrame],
+    condense: Conversion,
+    compute: Conversion,
 ) -> DataFrame:
     """Keep a table equal to `compute` of all facts that a stream has brought, and return it.
 
-    Each batch is appended to a log of facts, and only the keys that it touches are computed again.
-    The keys must decide the partition. `compute` must work key by key and ignore repeated facts,
-    and more facts must never leave a key without results.
+    `condense` turns each batch into facts, which are appended to a log. Only the keys that the
+    batch touches are then computed again. The keys must decide the partition. `compute` must work
+    key by key and ignore repeated facts, and more facts must never leave a key without results.
     """
-    log = work.table(f"{name}_facts", facts.schema, partition_by=[partition])
-    schema = compute(no_rows(work.spark, facts.schema)).schema
-    results = work.table(name, schema, partition_by=[partition])
+    no_facts = condense(no_rows(work.spark, stream.schema))
+    log = work.table(f"{name}_facts", no_facts.schema, partition_by=[partition])
+    results = work.table(name, compute(no_facts).schema, partition_by=[partition])
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        log.append(batch)
+        log.append(condense(batch))
         if results.exists():
             touched = materialise(batch.select(*keys).distinct())
-            relevant = log.read_partitions(touched).join(touched, list(keys), "left_semi")
-            results.upsert(materialise(compute(relevant)), keys)
+            facts = join_lookup(log.read_partitions(touched), touched, keys, "left_semi")
+            results.upsert(materialise(compute(facts)), keys)
         else:
             results.overwrite(compute(log.read()))
 
-    drain(work, name, facts.writeStream.foreachBatch(refresh))
+    for_each_batch(work, name, stream, refresh)
     return results.read()

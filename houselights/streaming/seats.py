@@ -1,12 +1,10 @@
-"""Streams of polls: the state of each seat, alerts, hourly figures and bookable prices."""
+"""Streams of polls: the state of each seat, hourly figures and bookable prices."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.domain import DASHBOARD_STATUSES
 from houselights.functions.times import hour_start
-from houselights.operators.skew import hot_rows
-from houselights.plans.seats.history import status_runs
+from houselights.operators.bitsets import merge, set_size
 from houselights.plans.seats.polls import (
     PERFORMANCE_SEAT,
     POLL,
@@ -15,10 +13,11 @@ from houselights.plans.seats.polls import (
     SEAT,
     is_free,
     offer,
+    pack_seats,
 )
-from houselights.sources.tables import PERFORMANCE_BUCKET, day_of
+from houselights.sources.layouts import PERFORMANCE_BUCKET, day_of
 from houselights.sources.workspace import Workspace
-from houselights.streaming.runner import drain, maintain
+from houselights.streaming.runner import for_each_batch, maintain
 
 _HOUR = ["performance_id", "hour_start"]
 
@@ -34,27 +33,15 @@ def fold_states(states: DataFrame) -> DataFrame:
     )
 
 
-def release_alerts(observations: DataFrame, hot: Column | None = None) -> DataFrame:
-    """One alert each time a seat that the dashboard showed as taken becomes available again."""
-    is_available, was_available = (
-        F.col(status).isin(*DASHBOARD_STATUSES) for status in ("seat_status_id", "previous_value")
-    )
-    return status_runs(observations, hot).where(is_available & ~was_available).selectExpr(
-        *PERFORMANCE_SEAT,
-        "first_at AS released_at",
-        "previous_at AS previous_polled_at",
-        "previous_value AS previous_status_id",
-    )
-
-
-def hourly_availability(free_seats: DataFrame) -> DataFrame:
+def hourly_availability(packed: DataFrame) -> DataFrame:
     """Per performance and hour, the polls and the spread of their numbers of free seats.
 
-    In the input, a row with a null seat only says that the poll took place.
+    The input has the ``free`` seats of each poll as a bit set, in any number of pieces.
     """
     return (
-        free_seats.groupBy(*_HOUR, "polled_at")
-        .agg(F.count_distinct(*SEAT).alias("free"))
+        merge(packed, "free")
+        .groupBy(*_HOUR, "polled_at")
+        .agg(set_size("free").alias("free"))
         .groupBy(*_HOUR)
         .agg(
             F.count("*").alias("poll_count"),
@@ -68,12 +55,13 @@ def hourly_availability(free_seats: DataFrame) -> DataFrame:
 def bookable_polls(seats_and_offers: DataFrame) -> DataFrame:
     """Per poll, the free seats whose zone has an offer, and the range of their lowest prices.
 
-    Each input row is either a free seat or an offer. Grouping by zone brings the two together
-    without pairing each seat with each offer.
+    Each input row is either a piece of the bit set of ``free`` seats, or an offer. Grouping by
+    zone brings the two together without pairing each seat with each offer.
     """
     return (
-        seats_and_offers.groupBy(*POLLED_ZONE)
-        .agg(F.count_distinct(*SEAT).alias("seats"), F.min("price").alias("price"))
+        merge(seats_and_offers, "free")
+        .groupBy(*POLLED_ZONE)
+        .agg(set_size("free").alias("seats"), F.min("price").alias("price"))
         .where("seats > 0 AND price IS NOT NULL")
         .groupBy(*POLL)
         .agg(
@@ -85,7 +73,7 @@ def bookable_polls(seats_and_offers: DataFrame) -> DataFrame:
 
 
 def stream_latest_seat_state(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Keep a table of every seat's current status. A late, older poll never overwrites a newer one."""
+    """Keep a table of every seat's current status. A late poll never overwrites a newer one."""
     work = Workspace(spark, data_dir, **settings)
     states = work.stream("seat_polls").select(
         *PERFORMANCE_SEAT,
@@ -97,41 +85,42 @@ def stream_latest_seat_state(spark: SparkSession, data_dir: str, **settings) ->
     )
     table = work.table("seat_states", states.schema, partition_by=[PERFORMANCE_BUCKET])
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
         table.update(batch, lambda stored: fold_states(stored.unionByName(batch)))
 
-    drain(work, "seat_states", states.writeStream.foreachBatch(merge))
+    for_each_batch(work, "seat_states", states, upsert)
     return table.read()
 
 
-def stream_seat_release_alerts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Keep a table of the moments at which taken seats came back. Late polls may move an alert."""
-    work = Workspace(spark, data_dir, **settings)
-    observations = work.stream("seat_polls").select(*POLLED_SEAT, "seat_status_id")
-
-    def alerts(known: DataFrame) -> DataFrame:
-        return release_alerts(known, hot_rows(known, "performance_id"))
-
-    facts = observations.where("seat_status_id IS NOT NULL")
-    return maintain(work, "release_alerts", facts, PERFORMANCE_SEAT, PERFORMANCE_BUCKET, alerts)
-
-
 def stream_availability_windows(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Keep hourly figures of each performance's free seats. Late rows count in their own hour."""
     work = Workspace(spark, data_dir, **settings)
-    if_free = [F.when(is_free(), F.col(name)).alias(name) for name in SEAT]
-    facts = work.stream("seat_polls").select(
-        *POLL, hour_start("polled_at").alias("hour_start"), *if_free
+    seats = work.stream("seat_polls").select(
+        *POLLED_SEAT, "seat_status_id", hour_start("polled_at").alias("hour_start")
     )
     return maintain(
-        work, "hourly_availability", facts, _HOUR, day_of("hour_start"), hourly_availability
+        work,
+        "hourly_availability",
+        seats,
+        keys=_HOUR,
+        partition=day_of("hour_start"),
+        condense=lambda batch: pack_seats(batch, [*_HOUR, "polled_at"], free=is_free()),
+        compute=hourly_availability,
     )
 
 
 def stream_poll_price_join(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Match seat and price responses, whichever lands first, to keep each poll's bookable prices."""
+    """Match seat and price responses, whichever lands first, to keep each poll's price range."""
     work = Workspace(spark, data_dir, **settings)
     seats = work.stream("seat_polls").where(is_free()).select(*POLLED_ZONE, *SEAT)
     offers = work.stream("zone_prices").select(*POLLED_ZONE, offer().alias("price"))
-    facts = seats.dropna().unionByName(offers.dropna(), allowMissingColumns=True)
-    return maintain(work, "bookable_polls", facts, POLL, day_of("polled_at"), bookable_polls)
+    is_seat = F.isnotnull("seat_id")
+    return maintain(
+        work,
+        "bookable_polls",
+        seats.dropna().unionByName(offers.dropna(), allowMissingColumns=True),
+        keys=POLL,
+        partition=day_of("polled_at"),
+        condense=lambda batch: pack_seats(batch, [*POLLED_ZONE, "price"], free=is_seat),
+        compute=bookable_polls,
+    )

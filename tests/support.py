@@ -2,8 +2,10 @@
 
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from urllib.parse import quote
@@ -72,6 +74,13 @@ def bag(*items):
     return Counter(items)
 
 
+def plan_of(frame):
+    """The physical plan as text; once the rows have been collected, the one that ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def at(text):
     return datetime.fromisoformat(text)
 

@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from houselights.operators.partners import Partners
 from houselights.plans.casts.artists import (
     approx_artists_per_month,
     artist_circles,
@@ -15,7 +16,6 @@ from houselights.plans.casts.artists import (
     memberships,
 )
 from houselights.plans.casts.names import artist_name_resolution
-from houselights.operators.partners import Partners
 from tests.support import announcement, bag, cast, event, rows
 
 
@@ -150,7 +150,8 @@ def test_slips_are_merged_but_namesakes_are_not(site):
         + [cast("99", "Zoë Barlowe", venue_id=2)],
         api_payloads=[announcement(50, ("1", misspelt[0], "Lead"))],
     )
-    assert rows(site.run(artist_name_resolution), "written_name", "artist_name", "match_kind") == bag(
+    names = site.run(artist_name_resolution)
+    assert rows(names, "written_name", "artist_name", "match_kind") == bag(
         *[(name, right, "reformatted") for name in reformatted],
         *[(name, right, "misspelt") for name in misspelt],
         *[(name, name, "same") for name in [right, *apart, "Zoë Barlowe"]],

@@ -40,9 +40,8 @@ def index(*performance_ids):
 
 
 def section(role, name):
-    return (
-        f'<div class="cast-section"><div class="cast-role">{role}</div><div class="cast-name">{name}</div></div>'
-    )
+    cells = f'<div class="cast-role">{role}</div><div class="cast-name">{name}</div>'
+    return f'<div class="cast-section">{cells}</div>'
 
 
 def test_stand_ins_take_the_places_of_the_replaced(site):
@@ -230,7 +229,8 @@ def test_a_sheet_marks_seen_artists_and_thins_their_months(regular):
         ],
     )
     note = "Tides (Second Keeper of the...) (2024/02)\nTides (Second Keeper of the...) (2023/12)"
-    assert rows(regular.run(cast_sheet_with_seen_notes), "artist_name", "is_seen", "seen_note") == bag(
+    sheet = regular.run(cast_sheet_with_seen_notes)
+    assert rows(sheet, "artist_name", "is_seen", "seen_note") == bag(
         ("Ada", True, note), ("Bo", True, None), *[(name, False, None) for name in names[2:]]
     )
 

@@ -160,16 +160,27 @@ def test_merge_replaces_only_the_slots_of_saved_events(site):
         ("8", "Tides", "stored"),
     )
     assert rows(site.run(events_store_merge), "performance_id", "title", "origin") == expected
-    other_venue = site.files("events/venue_id=2")
+    undated = site.files("events") - site.files("events/quarter=2024-10-01")
 
     assert rows(site.run(events_store_merge), "performance_id", "title", "origin") == expected
-    assert site.files("events/venue_id=2") == other_venue
+    assert undated and undated < site.files("events")
     saved = site.stored("events").where("origin = 'unseen'")
     assert rows(saved, "tag_links.data[0].id", "date_text", "time_text") == bag(
         ("opera", "2024-11-02", "19:30:00.000000")
     )
 
 
+def test_a_merge_leaves_past_quarters_alone(site):
+    site.land(stored_events=[event("1", "2024-09-30 22:30"), event("2", "2024-09-30 23:30")])
+    site.work.events.create()
+    written = site.files("events")
+
+    site.land(api_payloads=[calendar(listing("11", "Embers", FIRST))])
+    assert rows(site.run(events_store_merge), "performance_id") == bag("1", "2", None)
+    kept = written & site.files("events")
+    assert [file.parent.name for file in kept] == ["quarter=2024-07-01"]
+
+
 def test_a_published_snapshot_keeps_its_text_and_is_served_first(site):
     titles = [*AWKWARD_NAMES, "", None]
     site.land(
@@ -200,11 +211,11 @@ def test_a_published_snapshot_keeps_its_text_and_is_served_first(site):
 
 
 def test_locations_survive_folder_names(site):
-    site.land(
-        stored_events=[event("1", None, location_name=name) for name in [*AWKWARD_NAMES, "", None]]
-    )
-    assert rows(site.run(events_external_view), "location_name") == bag(*AWKWARD_NAMES, None, None)
-    assert rows(site.run(events_partition_writes), "location_name") == bag(*AWKWARD_NAMES)
+    names = [*AWKWARD_NAMES, "é" * 20, "é" * 300, "é" * 301]
+    site.land(stored_events=[event("1", None, location_name=name) for name in [*names, "", None]])
+    assert rows(site.run(events_external_view), "location_name") == bag(*names, None, None)
+    assert rows(site.run(events_partition_writes), "location_name") == bag(*names)
+    assert len({file.parent for file in site.files("events_archive")}) == len(names)
 
 
 def test_a_missing_events_table_is_empty_or_an_error(site):

@@ -1,14 +1,14 @@
 """The generic operators, mostly against plain Python on random rows with nulls and copies."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from houselights.functions.times import parse_date
-from houselights.operators import keyed, series
+from houselights.operators import bitsets, keyed, series
 from houselights.operators.filters import select_where
 from houselights.operators.schema import (
     SchemaError,
@@ -16,7 +16,7 @@ from houselights.operators.schema import (
     failure_counts,
     raise_on_failures,
 )
-from houselights.operators.skew import cluster_if_even, hot_rows
+from houselights.operators.skew import hot_rows
 from tests.support import at, bag, hour, rows
 
 
@@ -41,17 +41,27 @@ def observations(spark, histories):
 
 @pytest.fixture(params=[1000, 100, 0], ids=["no key hot", "one key hot", "all keys hot"])
 def hot(request, observations):
-    return hot_rows(observations, "key", limit=request.param)
+    return hot_rows(observations, ["key"], limit=request.param)
 
 
 def test_hot_rows_names_only_the_heavy_keys(observations):
-    assert hot_rows(observations, "key") is None
-    assert set(rows(observations.where(hot_rows(observations, "key", 100)), "key")) == {1}
-
-
-def test_a_heavy_group_is_not_clustered(observations):
-    assert cluster_if_even(observations, ["key", "value"], ["key"], limit=100) is observations
-    assert rows(cluster_if_even(observations, ["key", "value"], ["key"])) == rows(observations)
+    assert hot_rows(observations, ["key"]) is None
+    assert set(rows(observations.where(hot_rows(observations, ["key"], 100)), "key")) == {1}
+
+
+def test_bit_sets_hold_any_ids_exactly(spark):
+    ids = [*range(-70, 130), 10**12, 2**63 - 1, -(2**63)]
+    listed = [(key, number) for key in (1, None) for number in ids] + [(2, 1)]
+    frame = spark.createDataFrame(listed * 2, "key int, id bigint")
+    is_even = F.expr("IF(id % 2 = 0, true, NULL)")
+    packed = bitsets.pack(frame, ["key"], "id", {"every": F.lit(True), "even": is_even})
+    twice = packed.drop("even").union(packed.drop("even"))
+
+    assert rows(bitsets.unpack(bitsets.merge(twice, "every"), "every", "id")) == bag(*listed)
+    evens = sum(number % 2 == 0 for number in ids)
+    assert rows(packed.groupBy("key").agg(bitsets.set_size("even"))) == bag(
+        (1, evens), (None, evens), (2, 0)
+    )
 
 
 def test_collapse_runs(observations, histories, hot):
@@ -91,9 +101,8 @@ def test_number_rows_continues_across_slices(observations, histories):
 
 
 def test_as_of_join(spark, observations, histories):
-    asked = (
-        [(key, hour(minute / 60)) for key in (1, 2, 3, 4, None) for minute in range(-5, 600, 7)] * 2
-    )
+    moments = [hour(minute / 60) for minute in range(-5, 600, 7)]
+    asked = [(key, moment) for key in (1, 2, 3, 4, None) for moment in moments] * 2
     probes = spark.createDataFrame([*asked, (1, None)], "key int, asked timestamp_ntz")
 
     def answer(key, moment):
@@ -129,17 +138,6 @@ def test_first_per_key_puts_nulls_last_and_groups_null_keys(spark):
     assert rows(keyed.first_per_key(frame, ["key"], ["n"])) == bag((1, 3), (None, 1), (2, None))
 
 
-def test_null_keys_match_only_where_asked(spark):
-    left = spark.createDataFrame([(1,), (2,), (None,)], "key int")
-    right = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "key int, tag string")
-    assert rows(keyed.join_nulls_equal(left, right, ["key"], "left")) == bag(
-        (1, "a"), (1, "b"), (2, None), (None, "c")
-    )
-    assert rows(keyed.with_presence(left, right, ["key"], "found")) == bag(
-        (1, True), (2, False), (None, False)
-    )
-
-
 @pytest.mark.parametrize(
     ("filters", "expected"),
     [
@@ -168,7 +166,8 @@ def test_filters_by_a_table_and_spaces_only_filtered_columns(spark):
 
 def test_enforce_schema_with_every_kind_of_rule(spark):
     frame = spark.sql(
-        "VALUES ('1', 'Slips', '2024-01-02'), ('x', 'Pit', '03/01/2024'), (NULL, NULL, '?') AS (n, zone, day)"
+        """VALUES ('1', 'Slips', '2024-01-02'), ('x', 'Pit', '03/01/2024'), (NULL, NULL, '?')
+        AS (n, zone, day)"""
     )
     rules = {
         "n": "int",

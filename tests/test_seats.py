@@ -58,9 +58,11 @@ def hall(site):
     )
 
 
-def test_seats_take_the_lowest_offer_and_the_first_name_that_has_a_position(hall):
-    seats = hall.run(seats_task_run)
-    assert rows(seats, "seat_name", "zone_name", "x", "y", "price", "status_label", "is_available") == bag(
+@pytest.mark.parametrize("task_size", [100, 1], ids=["even polls", "a hot poll"])
+def test_seats_take_the_lowest_offer_and_the_first_placed_name(hall, monkeypatch, task_size):
+    monkeypatch.setattr("houselights.plans.tasks.seats_task.ROWS_PER_TASK", task_size)
+    columns = "seat_name", "zone_name", "x", "y", "price", "status_label", "is_available"
+    assert rows(hall.run(seats_task_run), *columns) == bag(
         ("A1", "Slips", 9.0, 8.0, 20.5, "0 (FREE)", True),
         ("A2", "Balcony", 3.0, 4.0, 20.5, "4 (None)", False),
         ("A3", "Balcony Boxes", 3.0, 4.0, None, "Not enabled", True),
@@ -83,7 +85,8 @@ def test_the_audit_accounts_for_every_seat(hall):
 
 
 def test_the_hall_map_shows_only_the_latest_poll(hall):
-    assert rows(hall.run(hall_map_price_bands), "seat_name", "price_label", "colour_no", "symbol") == bag(
+    drawn = hall.run(hall_map_price_bands)
+    assert rows(drawn, "seat_name", "price_label", "colour_no", "symbol") == bag(
         ("A1", "£20", 2, "circle-open"),
         ("A2", "£20", 2, "circle-open"),
         ("A3", "Not available", 0, "circle"),
@@ -97,7 +100,8 @@ def test_bands_beyond_the_palette_have_no_colour(site):
     site.land(
         zone_prices=[price(float(pounds)) for pounds in (*range(100, 116), 10.9, 10.5, 10.5, 10, 5)]
     )
-    assert rows(site.run(price_band_legend).where("max_price < 100"), "price_label", "min_price", "max_price", "colour_no") == bag(
+    cheap = site.run(price_band_legend).where("max_price < 100")
+    assert rows(cheap, "price_label", "min_price", "max_price", "colour_no") == bag(
         ("£10", 10.0, 10.9, 18), ("£5", 5.0, 5.0, None)
     )
 
@@ -201,7 +205,8 @@ def test_requests_see_the_last_poll_at_or_before_their_time(site):
             request(4, "1", requested_at=hour(900)),
         ],
     )
-    assert rows(site.run(request_time_availability), "request_id", "polled_at", "available_count") == bag(
+    answers = site.run(request_time_availability)
+    assert rows(answers, "request_id", "polled_at", "available_count") == bag(
         (1, None, None), (2, hour(1), 2), (3, hour(1), 1), (4, hour(50), 0)
     )
 

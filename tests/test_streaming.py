@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from houselights.sources.tables import Table
 from houselights.statements import statement
+from houselights.streaming import alerts
+from houselights.streaming.alerts import stream_seat_release_alerts
 from houselights.streaming.casts import stream_cast_upsert
 from houselights.streaming.events import stream_new_events, stream_performance_dedupe
 from houselights.streaming.seats import (
     stream_availability_windows,
     stream_latest_seat_state,
     stream_poll_price_join,
-    stream_seat_release_alerts,
 )
 from tests.support import (
     announcement,
@@ -104,6 +105,38 @@ def test_a_late_poll_moves_an_alert_and_leaves_other_buckets_alone(site):
     assert len(written & site.files("release_alerts")) == 1
 
 
+def test_polls_in_order_need_only_the_last_observation(site, monkeypatch):
+    site.land(seat_polls=[seat(1, status, polled) for polled, status in enumerate([5, 0] * 9 + [7])])
+    site.run(stream_seat_release_alerts)
+    looked_at, release_alerts = [], alerts.release_alerts
+
+    def watched(observations):
+        looked_at.append(rows(observations, "polled_at"))
+        return release_alerts(observations)
+
+    monkeypatch.setattr(alerts, "release_alerts", watched)
+    site.land(seat_polls=[seat(1, 4, 30)])
+
+    assert rows(site.run(stream_seat_release_alerts), "previous_status_id") == {5: 9, 7: 1}
+    assert looked_at == [bag(hour(18), hour(30))]
+
+
+def test_a_following_stream_takes_files_that_land_while_it_runs(site, monkeypatch):
+    update, waiting = Table.update, [seat(1, 5, 1)]
+
+    def update_then_land(*arguments):
+        update(*arguments)
+        if not waiting:
+            raise RuntimeError("enough")
+        site.land(seat_polls=[waiting.pop()])
+
+    site.land(seat_polls=[seat(1)])
+    monkeypatch.setattr(Table, "update", update_then_land)
+    with pytest.raises(StreamingQueryException, match="enough"):
+        site.run(stream_latest_seat_state, follow_seconds=1)
+    assert rows(site.stored("seat_states"), "seat_status_id") == bag(5)
+
+
 def test_an_event_keeps_its_oldest_listing_even_if_that_lands_late(site, monkeypatch):
     first, second = "2024-11-01T19:30:00Z", "2024-11-02T19:30:00Z"
     site.land(

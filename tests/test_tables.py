@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from houselights.session import shared_folder
+from houselights.session import in_parallel, materialise, shared_folder, short_lived_results
 from houselights.sources import tables
 from houselights.sources.catalog import append_named, read_named, replace_named
 from houselights.sources.json_files import read_objects
-from houselights.sources.tables import PERFORMANCE_BUCKET, Table
+from houselights.sources.layouts import PERFORMANCE_BUCKET
+from houselights.sources.tables import Table
 from tests.support import bag, rows
 
 SCHEMA = "venue_id int, key string, value int"
@@ -118,6 +119,17 @@ def test_a_named_table_forgets_what_it_held(spark, tmp_path, frame):
     assert rows(read_named(spark, "values_by_venue", [("value", ">", 0)], ["value"])) == bag(2, 20)
 
 
+def test_a_block_removes_only_what_it_materialised(spark, frame):
+    lasting = materialise(frame((1, "a", 1)))
+    with short_lived_results(spark):
+        (brief,) = in_parallel(spark, lambda: materialise(lasting))
+        paths = [Path(name.removeprefix("file://")) for name in brief.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+
+    assert not any(path.exists() for path in paths)
+    assert rows(lasting) == bag((1, "a", 1))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
