@@ -7,12 +7,14 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from houselights import plans, streaming
 from houselights.plans.tasks.dispatch import TaskRefused, run_task
 from houselights.session import build_session
+from houselights.sources.workspace import Workspace
 
 TASKS = ("events", "seats")
 
@@ -76,16 +78,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     known = jobs()
     parser = _parser(known)
     options = vars(parser.parse_args(arguments))
-    name = options.pop("name")
+    name, cores = options.pop("name"), options.pop("cores")
+    job = partial(run_task, task_name=name) if name in TASKS else known[name]
+    accepted = {*inspect.signature(job).parameters, *inspect.signature(Workspace).parameters}
+    if surplus := sorted(options.keys() - accepted):
+        parser.error(f"{name} takes no {', '.join(surplus)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("houselights").setLevel(logging.INFO)
-    spark = build_session(options.pop("cores"))
     try:
-        result = (
-            run_task(spark, task_name=name, **options)
-            if name in TASKS
-            else known[name](spark, **options)
-        )
+        result = job(build_session(cores), **options)
     except TaskRefused as refusal:
         parser.error(str(refusal))
     result.show(truncate=40)

@@ -23,6 +23,10 @@ DOMINANCE = 2
 SHORTEST_NAME, LONGEST_NAME = 7, 200
 
 
+def _key(name: str) -> Column:
+    return fold(squeeze(name)).alias("key")
+
+
 def name_uses(casts: DataFrame) -> DataFrame:
     """In how many performances of each venue each form of a name is cast or replaced."""
     forms = F.explode(F.array("artist_name", "replaced_name")).alias("written_name")
@@ -31,8 +35,7 @@ def name_uses(casts: DataFrame) -> DataFrame:
         .where(trim("written_name") != "")
         .groupBy("written_name", "venue_id")
         .agg(F.count_distinct("performance_id").alias("times"))
-        .withColumn("tidy_name", squeeze("written_name"))
-        .withColumn("key", fold("tidy_name"))
+        .select("*", squeeze("written_name").alias("tidy_name"), _key("written_name"))
     )
 
 
@@ -106,10 +109,13 @@ def resolve_names(casts: DataFrame) -> DataFrame:
 
 
 def with_resolved_names(casts: DataFrame, names: DataFrame) -> DataFrame:
-    """The casts with each ``artist_name`` replaced by the one that :func:`resolve_names` found."""
-    resolved = names.selectExpr("written_name AS artist_name", "artist_name AS resolved_name")
+    """The casts with each ``artist_name`` replaced by the one that :func:`resolve_names` found.
+
+    Names are looked up by their key, so new ways of casing or spacing a known name resolve too.
+    """
+    resolved = names.select(_key("written_name"), F.col("artist_name").alias("resolved_name"))
     return (
-        join_lookup(casts, resolved, ["artist_name"], "left")
+        join_lookup(casts.select("*", _key("artist_name")), resolved.distinct(), ["key"], "left")
         .withColumn("artist_name", F.coalesce("resolved_name", "artist_name"))
         .select(*casts.columns)
     )
@@ -122,6 +128,11 @@ def publish_names(work: Workspace) -> DataFrame:
     )
 
 
+def stored_names(work: Workspace) -> DataFrame:
+    """The stored table of written names, which is built first if there is none."""
+    return work.published("artist_names", otherwise=publish_names)
+
+
 def artist_name_resolution(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Map padded, recased and misspelt names to one name per artist, and store the mapping."""
     return publish_names(Workspace(spark, data_dir, **settings))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from houselights.domain import REHEARSAL_TITLE
 from houselights.functions.times import minute_text, to_local
+from houselights.operators.joins import absent_from, with_presence
 from houselights.plans.casts.announced import ROLE
 from houselights.plans.events.selection import on_main_stage, with_start
 from houselights.sources.snapshots import write_snapshot
@@ -44,6 +45,20 @@ def seen_casts(seen: DataFrame, casts: DataFrame) -> DataFrame:
     )
 
 
+def uncast_performances(seen: DataFrame, casts: DataFrame, missing: DataFrame) -> DataFrame:
+    """The seen performances that have no cast, with their viewers and ``is_known_missing``."""
+    performance = ["venue_id", "performance_id"]
+    return (
+        absent_from(seen, casts, ["performance_id"])
+        .groupBy(*performance)
+        .agg(
+            F.min("starts_utc").alias("starts_utc"),
+            F.count_distinct("viewer_id").alias("viewer_count"),
+        )
+        .transform(with_presence, missing, performance, "is_known_missing")
+    )
+
+
 def resolve_visits(work: Workspace) -> DataFrame:
     """The :func:`seen_events` of all landed visits, by the events table as it is now."""
     return seen_events(work.landed("seen_times"), work.events.read())
@@ -73,3 +88,9 @@ def seen_casts_refresh(spark: SparkSession, data_dir: str, **settings) -> DataFr
     """Rebuild the table of all cast members that each viewer has seen, with title and time."""
     work = Workspace(spark, data_dir, **settings)
     return publish_seen_casts(work, resolve_visits(work))
+
+
+def seen_without_cast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """List the performances that viewers saw but whose cast is not stored, to fetch those first."""
+    work = Workspace(spark, data_dir, **settings)
+    return uncast_performances(resolve_visits(work), work.casts.read(), work.missing_casts.read())

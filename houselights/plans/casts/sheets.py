@@ -1,15 +1,17 @@
 """The dashboard's cast sheets, which remind viewers where they have seen an artist before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import ENSEMBLES
-from houselights.functions.text import shorten
+from houselights.functions.text import shorten, whole_number
 from houselights.functions.times import date_label, local_date, to_epoch_micros
 from houselights.operators.joins import join_lookup, present_in
 from houselights.operators.series import thin_consecutive
 from houselights.plans.casts.announced import announced_casts
+from houselights.plans.casts.names import stored_names, with_resolved_names
 from houselights.plans.casts.seen import resolve_visits
+from houselights.plans.landing.documents import collected_seen_casts
 from houselights.plans.tasks.requests import seats_requests
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
@@ -24,21 +26,35 @@ def _of_artists(casts: DataFrame) -> DataFrame:
     return casts.where(~F.col("artist_name").isin(*ENSEMBLES))
 
 
-def sightings(seen: DataFrame, casts: DataFrame) -> DataFrame:
-    """One row per seen event and distinct artist and shortened role in it, with its local month."""
-    roles = _of_artists(casts).select(
-        "performance_id", "artist_name", shorten("role_name", ROLE_WIDTH).alias("role")
-    )
+def _part() -> list[Column]:
+    """Whom a viewer saw, and in what shortened role."""
+    return [F.col("artist_name"), shorten("role_name", ROLE_WIDTH).alias("role")]
+
+
+def _occasion() -> list[Column]:
+    """Who saw what title, with its start and its local month."""
     day = local_date("starts_utc")
-    dated = seen.select(
-        "viewer_id",
-        "performance_id",
-        "title",
+    return [
+        F.col("viewer_id"),
+        F.col("title"),
         to_epoch_micros("starts_utc").alias("start"),
         (F.year(day) * 12 + F.month(day)).alias("month_no"),
         date_label(day, "yyyy/MM").alias("month"),
-    )
-    return dated.distinct().join(roles.distinct(), "performance_id").drop("performance_id")
+    ]
+
+
+def sightings(seen: DataFrame, casts: DataFrame) -> DataFrame:
+    """One row per seen event and distinct artist and shortened role in it."""
+    parts = _of_artists(casts).select("performance_id", *_part()).distinct()
+    occasions = seen.select("performance_id", *_occasion())
+    return occasions.join(parts, "performance_id").drop("performance_id")
+
+
+def archived_sightings(archive: DataFrame) -> DataFrame:
+    """The :func:`sightings` in snapshots of seen casts, each of which is named after its viewer."""
+    visits = archive.withColumn("viewer_id", whole_number("doc_key"))
+    complete = visits.dropna(subset=["viewer_id", "title", "starts_utc"])
+    return _of_artists(complete).select(*_occasion(), *_part())
 
 
 def history_notes(sighted: DataFrame) -> DataFrame:
@@ -89,9 +105,9 @@ def earlier_sightings(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> D
     )
 
 
-def cast_sheets(opened: DataFrame, seen: DataFrame, casts: DataFrame) -> DataFrame:
+def cast_sheets(opened: DataFrame, sighted: DataFrame) -> DataFrame:
     """The opened casts with ``is_seen`` and ``seen_note``. Only the notes shown are written."""
-    shown = present_in(sightings(seen, casts), opened, _ACQUAINTANCE)
+    shown = present_in(sighted, opened, _ACQUAINTANCE)
     return join_lookup(opened, history_notes(shown), _ACQUAINTANCE, "left").selectExpr(
         *opened.columns, "seen_note IS NOT NULL AS is_seen", "nullif(seen_note, '') AS seen_note"
     )
@@ -126,4 +142,20 @@ def seen_history_notes(spark: SparkSession, data_dir: str, **settings) -> DataFr
 def cast_sheet_with_seen_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the cast sheet of every opened performance, marking whom the viewer has seen."""
     work = Workspace(spark, data_dir, **settings)
-    return cast_sheets(materialise(_opened_casts(work)), resolve_visits(work), work.casts.read())
+    sighted = sightings(resolve_visits(work), work.casts.read())
+    return cast_sheets(materialise(_opened_casts(work)), sighted)
+
+
+def cast_sheet_with_full_history(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Build the cast sheets from all that is known: every spelling, and archived visits too.
+
+    Artists are matched and shown under their resolved names. Visits from before the events table
+    began come from the viewers' landed snapshots of seen casts.
+    """
+    work = Workspace(spark, data_dir, **settings)
+    names = stored_names(work)
+    casts = with_resolved_names(work.casts.read(), names)
+    archive = with_resolved_names(collected_seen_casts(work.landed("store_documents")), names)
+    opened = with_resolved_names(_opened_casts(work), names).distinct()
+    sighted = sightings(resolve_visits(work), casts).unionByName(archived_sightings(archive))
+    return cast_sheets(materialise(opened), sighted)

@@ -1,11 +1,14 @@
 """Capturing seat and label marks from the SVG drawings in seat-map pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.markup import elements, has_class
+from houselights.operators.joins import absent_from
+from houselights.operators.keyed import newest_per_key
 from houselights.operators.skew import spread
-from houselights.plans.seats.hall import LABEL_MARK
+from houselights.plans.seats.hall import LABEL_MARK, load_labels, load_positions
+from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
 
 # The element that holds the drawing, and those within it that hold the seats of each zone.
@@ -17,59 +20,90 @@ _TRANSLATION = r"translate\(([^,)]+),\s*([^)]+)\)"
 _UPRIGHT_MATRIX = r"matrix\((?:[0-9]\s+){4}([-0-9.]+)\s+([-0-9.]+)\)"
 
 
-def drawn_marks(pages: DataFrame) -> DataFrame:
-    """One mark per live seat and per label with a letter in it. Coordinates stay as written."""
-    attributes, tag = F.col("attributes"), F.col("tag")
-    transform = attributes["transform"]
+def _mark(mark_id: Column, zone_name: Column, cx: Column, cy: Column) -> Column:
+    return F.struct(
+        mark_id.alias("mark_id"), zone_name.alias("zone_name"), cx.alias("cx"), cy.alias("cy")
+    )
 
-    def mark(mark_id, zone_name, cx, cy):
-        return F.struct(
-            mark_id.alias("mark_id"), zone_name.alias("zone_name"), cx.alias("cx"), cy.alias("cy")
-        )
 
-    def captured(pattern):
-        return [F.regexp_extract(transform, pattern, group) for group in (1, 2)]
+def _transformed_mark(mark_id: Column, zone_name: Column, pattern: str) -> Column:
+    """A mark where the element's transform puts it; null unless that has the given form."""
+    transform = F.col("attributes")["transform"]
+    cx, cy = (F.regexp_extract(transform, pattern, group) for group in (1, 2))
+    return F.when(transform.rlike(pattern), _mark(mark_id, zone_name, cx, cy))
 
-    # The innermost zone that lies within the map.
-    zone = F.regexp_extract(
-        F.array_join("inside.selector", ""), f"{MAP_SELECTOR}.*({'|'.join(ZONE_SELECTORS)})", 1
-    )
+
+def _seat_mark() -> Column:
+    """The mark of an element that is a live seat, in the innermost zone within the map."""
+    attributes, tag = F.col("attributes"), F.col("tag")
+    path = F.array_join("inside.selector", "")
+    zone = F.regexp_extract(path, f"{MAP_SELECTOR}.*({'|'.join(ZONE_SELECTORS)})", 1)
     seat = attributes["id"], F.translate(zone, "-#", " ")
-    is_live = (
-        has_class(attributes, "seat") & ~attributes["class"].contains("seat--killed") & (zone != "")
-    )
+    is_live = has_class(attributes, "seat") & ~attributes["class"].contains("seat--killed")
+    centred = _mark(*seat, attributes["cx"], attributes["cy"])
+    grouped = _transformed_mark(*seat, _TRANSLATION)
+    by_shape = F.when(tag.isin("circle", "ellipse"), centred).when(tag == "g", grouped)
+    return F.when(is_live & (zone != ""), by_shape)
+
+
+def _label_mark() -> Column:
+    """The mark of an element that is an upright row label with a letter in it."""
+    attributes = F.col("attributes")
     is_label = (
-        (tag == "text")
+        (F.col("tag") == "text")
         & has_class(attributes, "st3")
         & has_class(attributes, "st4")
         & (has_class(attributes, "st5") | has_class(attributes, "st6"))
         & F.col("text").rlike("[A-Za-z]")
     )
-    marks = (
-        F.when(
-            tag.isin("circle", "ellipse") & is_live, mark(*seat, attributes["cx"], attributes["cy"])
-        )
-        .when(
-            (tag == "g") & is_live & transform.rlike(_TRANSLATION),
-            mark(*seat, *captured(_TRANSLATION)),
-        )
-        .when(
-            is_label & transform.rlike(_UPRIGHT_MATRIX),
-            mark(F.lit(LABEL_MARK), F.col("text"), *captured(_UPRIGHT_MATRIX)),
-        )
-    )
+    return F.when(is_label, _transformed_mark(F.lit(LABEL_MARK), F.col("text"), _UPRIGHT_MATRIX))
+
+
+def drawn_marks(pages: DataFrame) -> DataFrame:
+    """One mark per live seat and per label in seat-map pages. Coordinates stay as written."""
     shapes = elements("html", [".seat", "text.st3"], [MAP_SELECTOR, *ZONE_SELECTORS])
+    # Behind a generator a mark is worked out once, rather than once for each of its fields.
+    mark = F.explode(F.array(F.coalesce(_seat_mark(), _label_mark())))
     return (
-        pages.withColumn("shapes", shapes)
+        spread(pages)
+        .withColumn("shapes", shapes)
         .select("page_id", "venue_id", F.inline("shapes"))
-        .select("page_id", "venue_id", F.explode(F.array(marks)).alias("mark"))
+        .select("page_id", "venue_id", mark.alias("mark"))
         .where("mark IS NOT NULL")
         .select("page_id", "venue_id", "mark.*")
     )
 
 
+def replace_marks(captured: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The captured marks, with drawn ones in place of each zone that they show.
+
+    A venue's labels count as one more zone.
+    """
+    is_label = F.col("mark_id") == LABEL_MARK
+    area = F.when(is_label, LABEL_MARK).otherwise(F.col("zone_name")).alias("area")
+    kept = absent_from(captured.select("*", area), drawn.select("*", area), ["venue_id", "area"])
+    return kept.drop("area").union(drawn.select(*captured.columns))
+
+
+def _seat_maps(work: Workspace) -> DataFrame:
+    return work.landed("site_pages").where("page_kind = 'seat_map' AND html IS NOT NULL")
+
+
 def seat_map_extract(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Extract the coordinates of seats and labels from every seat-map page, and write them as JSON."""
+    """Extract the coordinates of seats and labels from every seat-map page, as JSON."""
     work = Workspace(spark, data_dir, **settings)
-    pages = work.landed("site_pages").where("page_kind = 'seat_map' AND html IS NOT NULL")
-    return work.publish("drawn_marks", drawn_marks(spread(pages)), format="json")
+    return work.publish("drawn_marks", drawn_marks(_seat_maps(work)), format="json")
+
+
+def seat_positions_redraw(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Move the stored seat and label positions to where each venue's newest seat map draws them.
+
+    Zones that the drawing doesn't show keep their captured marks, so an error page loses nothing.
+    """
+    work = Workspace(spark, data_dir, **settings)
+    newest = newest_per_key(_seat_maps(work), ["venue_id"], "fetched_at", "page_id")
+    marks = replace_marks(work.landed("seat_map_marks"), materialise(drawn_marks(newest)))
+    positions, _ = in_parallel(
+        spark, lambda: load_positions(work, marks), lambda: load_labels(work, marks)
+    )
+    return positions

@@ -88,9 +88,9 @@ def seat_statuses(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_positions(work: Workspace) -> DataFrame:
-    """Store the seat positions, and report the marks without an id or with bad coordinates."""
-    marks = work.landed("seat_map_marks")
+def load_positions(work: Workspace, marks: DataFrame | None = None) -> DataFrame:
+    """Store the seat positions of the given or the landed marks, and report the unsound marks."""
+    marks = work.landed("seat_map_marks") if marks is None else marks
     unsound = _with_coordinates(marks).where(f"NOT ({_IS_SOUND})").select(*marks.columns)
     positions, _ = in_parallel(
         work.spark,
@@ -100,6 +100,11 @@ def load_positions(work: Workspace) -> DataFrame:
     return positions
 
 
+def load_labels(work: Workspace, marks: DataFrame) -> DataFrame:
+    """Store the label positions of the marks."""
+    return work.publish("label_positions", label_positions(marks))
+
+
 def load_statuses(work: Workspace) -> DataFrame:
     """Store the statuses of each venue's newest readable payload."""
     parsed = newest_readable(work, "seat_statuses", "venue_id")
@@ -127,7 +132,7 @@ def seat_positions_load(spark: SparkSession, data_dir: str, **settings) -> DataF
 def text_positions_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Turn captured text marks into the row labels of the hall map, and store them."""
     work = Workspace(spark, data_dir, **settings)
-    return work.publish("label_positions", label_positions(work.landed("seat_map_marks")))
+    return load_labels(work, work.landed("seat_map_marks"))
 
 
 def seat_statuses_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

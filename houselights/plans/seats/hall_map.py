@@ -1,5 +1,7 @@
 """The data behind the hall map: its legend of price bands, its seats and its stage."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,9 @@ def price_bands(prices: DataFrame) -> DataFrame:
     )
 
 
-def mapped_seats(seats: DataFrame, bands: DataFrame) -> DataFrame:
+def mapped_seats(seats: DataFrame, bands: DataFrame, available: Collection[int]) -> DataFrame:
     """Priced seats with the label, colour and symbol that the map draws them in."""
-    is_shown = F.col("seat_status_id").isin(*DASHBOARD_STATUSES)
+    is_shown = F.col("seat_status_id").isin(*available)
     return (
         seats.withColumn("price_label", F.when(is_shown, pounds_label("price")))
         .transform(join_lookup, bands, [*POLL, "price_label"], "left")
@@ -76,12 +78,17 @@ def price_band_legend(spark: SparkSession, data_dir: str, **settings) -> DataFra
     return price_bands(Workspace(spark, data_dir, **settings).landed("zone_prices"))
 
 
-def hall_map_price_bands(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def hall_map_price_bands(
+    spark: SparkSession,
+    data_dir: str,
+    available_statuses: Collection[int] = DASHBOARD_STATUSES,
+    **settings,
+) -> DataFrame:
     """Publish each performance's current hall map, from its latest poll."""
     work = Workspace(spark, data_dir, **settings)
     responses, positions = latest_responses(work)
-    seats = mapped_seats(priced_seats(responses, positions), price_bands(responses.prices))
-    return work.publish("hall_maps", seats)
+    seats, bands = priced_seats(responses, positions), price_bands(responses.prices)
+    return work.publish("hall_maps", mapped_seats(seats, bands, available_statuses))
 
 
 def stage_box(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.domain import FREE, IN_BASKET
+from houselights.domain import IN_BASKET
 from houselights.functions.text import whole_number
 from houselights.functions.times import hour_start
 from houselights.operators.joins import join_lookup
@@ -17,7 +17,7 @@ from houselights.plans.seats.polls import (
     is_free,
     lowest_offers,
 )
-from houselights.plans.tasks.requests import seats_requests, with_status_ids
+from houselights.plans.tasks.requests import seats_requests, wanted_statuses
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
 
@@ -47,16 +47,12 @@ def poll_availability(seat_polls: DataFrame) -> DataFrame:
 def availability_at_requests(requests: DataFrame, seat_polls: DataFrame) -> DataFrame:
     """For each request for one performance, the seats that its filter found in the poll before."""
     counts = materialise(count_seats(seat_polls, [*POLL, "seat_status_id"], seats=F.lit(True)))
-    statuses = f"IF(size(status_ids) = 0, array({FREE}L), array_distinct(status_ids))"
-    asked = (
-        with_status_ids(requests)
-        .withColumn("performance_id", whole_number("performance_ref"))
-        .dropna(subset="performance_id")
-    )
+    numbered = requests.withColumn("performance_id", whole_number("performance_ref"))
+    asked = numbered.dropna(subset="performance_id")
     available = "IF(polled_at IS NULL, NULL, coalesce(sum(seats), 0)) AS available_count"
     return (
         as_of_join(asked, counts, ["performance_id"], "requested_at", "polled_at")
-        .selectExpr("request_id", *POLL, f"explode({statuses}) AS seat_status_id")
+        .transform(wanted_statuses)
         .transform(join_lookup, counts, [*POLL, "seat_status_id"], "left")
         .groupBy("request_id", *POLL)
         .agg(F.expr(available))

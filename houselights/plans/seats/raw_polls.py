@@ -15,7 +15,7 @@ RESPONSE_TYPES = ("seats", "prices", "zone_ids", "price_types")
 
 
 def raw_polls(payloads: DataFrame) -> DataFrame:
-    """One row per raw poll: the id of its newest readable payload of each type, and any ``refusal``."""
+    """Per raw poll, the id of its newest readable payload of each type, and any ``refusal``."""
     readable = "FILTER (WHERE payload_type = '{}' AND entry_count IS NOT NULL)"
     chosen = [
         F.expr(f"max(payload_id) {readable.format(name)} AS {name}") for name in RESPONSE_TYPES
@@ -34,7 +34,7 @@ def raw_polls(payloads: DataFrame) -> DataFrame:
 
 
 def raw_seats(payloads: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each seat of the accepted :func:`raw_polls` that has price rows and a zone, at its lowest price."""
+    """The accepted :func:`raw_polls`' seats with price rows and a zone, at their lowest price."""
 
     def response(name: str) -> DataFrame:
         ids = accepted.select(F.col(name).alias("payload_id"))

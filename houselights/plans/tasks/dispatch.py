@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from houselights.domain import FREE
 from houselights.functions.text import whole_number
+from houselights.operators.joins import join_lookup
 from houselights.plans.events.soonest import resolve_soonest
+from houselights.plans.seats.current import latest_responses
+from houselights.plans.seats.polls import POLL
+from houselights.plans.seats.priced import priced_seats
 from houselights.plans.tasks.events_task import events_task_run
+from houselights.plans.tasks.requests import seats_requests, wanted_statuses
 from houselights.plans.tasks.seats_task import seats_task_run
+from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
 
 
@@ -22,7 +28,7 @@ class TaskRefused(ValueError):
 
 
 def route_requests(work: Workspace, requests: DataFrame) -> DataFrame:
-    """Decide the ``outcome`` of each request, and the ``performance_id`` for the seats task.
+    """Add the ``outcome`` of each request, and the ``performance_id`` for the seats task.
 
     It is ``run_events``, ``run_seats``, ``unknown_task``, ``bad_reference``, or ``list_refused``
     since the seats task takes one performance at a time.
@@ -43,14 +49,34 @@ def route_requests(work: Workspace, requests: DataFrame) -> DataFrame:
         .withColumn("number", whole_number("performance_ref").cast("string"))
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(
-            "request_id",
-            "venue_id",
+            *requests.columns,
             "outcome",
             "IF(outcome = 'run_seats', coalesce(number, soonest_id), NULL) AS performance_id",
         )
     )
 
 
+def answer_requests(routed: DataFrame, stock: DataFrame) -> DataFrame:
+    """For each request that the seats task accepts, the seats on offer in the statuses it wants.
+
+    `stock` has the ``seats`` on offer and their lowest ``price`` by status, for one poll of each
+    performance. Without such a poll, all of the answer is null.
+    """
+    accepted = routed.where("outcome = 'run_seats'").select(
+        "request_id", "status_filter", whole_number("performance_id").alias("performance_id")
+    )
+    return (
+        join_lookup(accepted, stock.select(*POLL).distinct(), ["performance_id"], "left")
+        .transform(wanted_statuses)
+        .transform(join_lookup, stock, [*POLL, "seat_status_id"], "left")
+        .groupBy("request_id", *POLL)
+        .agg(
+            F.expr("IF(polled_at IS NULL, NULL, coalesce(sum(seats), 0)) AS seats_on_offer"),
+            F.min("price").alias("lowest_price"),
+        )
+    )
+
+
 def run_task(
     spark: SparkSession,
     data_dir: str,
@@ -84,4 +110,24 @@ def run_task(
 def task_requests_dispatch(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Route every landed request. A bad one is refused with its reason, and stops no other."""
     work = Workspace(spark, data_dir, **settings)
-    return route_requests(work, work.landed("task_requests"))
+    routed = route_requests(work, work.landed("task_requests"))
+    return routed.select("request_id", "venue_id", "outcome", "performance_id")
+
+
+def seats_requests_answer(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Answer all landed seats requests at once: how many seats are on offer now, from what price.
+
+    Each performance's latest poll is priced once, however many viewers ask about it.
+    """
+    work = Workspace(spark, data_dir, **settings)
+
+    def take_stock() -> DataFrame:
+        by_status = priced_seats(*latest_responses(work)).groupBy(*POLL, "seat_status_id")
+        return materialise(
+            by_status.agg(F.count("price").alias("seats"), F.min("price").alias("price"))
+        )
+
+    routed, stock = in_parallel(
+        spark, lambda: route_requests(work, seats_requests(work)), take_stock
+    )
+    return answer_requests(routed, stock)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.domain import DASHBOARD_STATUSES
+from houselights.domain import DASHBOARD_STATUSES, FREE
 from houselights.functions.text import DIGITS, cast_if, trim
 from houselights.sources.workspace import Workspace
 
@@ -38,6 +38,14 @@ def with_status_ids(requests: DataFrame) -> DataFrame:
     )
 
 
+def wanted_statuses(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct ``seat_status_id`` that it selects, or else for "free"."""
+    statuses = f"IF(size(status_ids) = 0, array({FREE}L), array_distinct(status_ids))"
+    return with_status_ids(requests).selectExpr(
+        *requests.columns, f"explode({statuses}) AS seat_status_id"
+    )
+
+
 def status_filter_parse(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Turn the status filters that viewers typed into lists of seat status ids."""
     parsed = with_status_ids(seats_requests(Workspace(spark, data_dir, **settings)))

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.typed_json import TEXT_OBJECT, from_document, quoted, with_document
-from houselights.sources.tables import Table
+from houselights.sources.files import Files
+from houselights.sources.tables import Table, no_rows
 
 _INDENT = " " * 3
-
-
-def _table(spark: SparkSession, path: str) -> Table:
-    return Table(
-        spark, path, "venue_id bigint, value string", ["venue_id"], "text", {"wholetext": "true"}
-    )
+_FILES = "venue_id bigint, value string"
 
 
 def write_objects(objects: DataFrame, path: str) -> None:
@@ -25,10 +21,16 @@ def write_objects(objects: DataFrame, path: str) -> None:
     )
     text = F.concat(F.lit("{\n"), F.array_join(lines, ",\n"), F.lit("\n}"))
     rendered = objects.withColumn("value", F.when(F.size("content") > 0, text).otherwise("{}"))
-    _table(objects.sparkSession, path).overwrite(rendered)
+    Table(objects.sparkSession, path, _FILES, ["venue_id"], "text").overwrite(rendered)
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
     """Each venue's object as the map ``content``. A missing file or folder holds no entries."""
-    parsed = with_document(_table(spark, path).read(), "value")
+    if Files(spark).exists(path):
+        venue = F.regexp_extract("_metadata.file_path", r"/venue_id=(-?[0-9]+)/[^/]*\z", 1)
+        texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        files = texts.withColumn("venue_id", venue.try_cast("bigint"))
+    else:
+        files = no_rows(spark, _FILES)
+    parsed = with_document(files, "value")
     return parsed.select("venue_id", from_document("", TEXT_OBJECT).alias("content"))

@@ -1,6 +1,6 @@
 """The keys that the landed productions table carries in its file paths."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.text import DIGITS, matches
@@ -46,3 +46,10 @@ def with_keys(productions: DataFrame) -> DataFrame:
         )
         .drop("date_text", "time_text")
     )
+
+
+def read_folder_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys of productions that still lie in such folders. Files are listed, never opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    relative_path = F.substring_index("path", "/", -len(_FOLDERS) - 1)
+    return with_keys(files.select(relative_path.alias("file_path")))

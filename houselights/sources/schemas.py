@@ -32,7 +32,8 @@ LANDED = {
         booking_seasons {LINKS}, performance_times {LINKS}, on_sale_dates {LINKS},
         run_links {LINKS}""",
     "stored_productions": """
-        venue_id bigint, file_path string, timestamp_ns bigint, location_name string, slug string""",
+        venue_id bigint, file_path string, timestamp_ns bigint, location_name string,
+        slug string""",
     "stored_casts": """
         performance_id string, venue_id bigint, role_name string, artist_name string,
         is_replacing boolean, replaced_name string, source_url string, slug string,

@@ -23,7 +23,7 @@ _HOUR = ["performance_id", "hour_start"]
 
 
 def fold_states(states: DataFrame) -> DataFrame:
-    """One state per seat: the latest observation among the given states, and the first poll time."""
+    """One state per seat: the latest of the given states, with the time of the first poll."""
     return states.groupBy(*PERFORMANCE_SEAT).agg(
         F.max("polled_at").alias("polled_at"),
         F.max_by("seat_status_id", "polled_at").alias("seat_status_id"),

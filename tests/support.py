@@ -2,14 +2,13 @@
 
 import json
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
-from io import StringIO
 from itertools import count
 from pathlib import Path
 from urllib.parse import quote
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,9 +75,24 @@ def bag(*items):
 
 def plan_of(frame):
     """The physical plan as text; once the rows have been collected, the one that ran."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def duckdb_result(query, data_dir):
+    """What DuckDB returns for a query over the landed tables in a folder, as an Arrow table."""
+    with duckdb.connect(config={"memory_limit": "2GB"}) as database:
+        for table in LANDED:
+            database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return database.sql(query).to_arrow_table()
+
+
+def comparable(table):
+    """An Arrow table's rows. Sums and means are rounded, as they depend on the order of adding."""
+    columns = [column.to_pylist() for column in table.columns]
+    return Counter(
+        tuple(round(value, 7) if isinstance(value, float) else value for value in row)
+        for row in zip(*columns, strict=True)
+    )
 
 
 def at(text):

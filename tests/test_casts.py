@@ -7,7 +7,7 @@ from houselights.domain import EVENT_URL
 from houselights.plans.casts import seen
 from houselights.plans.casts.announced import ROLE, cast_changes, cast_payload_normalise
 from houselights.plans.casts.historic import cast_list_links, historic_casts_scrape
-from houselights.plans.casts.sheets import cast_sheet_with_seen_notes
+from houselights.plans.casts.sheets import cast_sheet_with_full_history, cast_sheet_with_seen_notes
 from houselights.plans.casts.upkeep import (
     cast_coverage,
     casts_backfill,
@@ -116,8 +116,10 @@ def test_links_count_only_inside_lists(site):
 def test_roles_and_names_pair_up_within_sections(site):
     html = f"""
         <div class="cast-role">Heading</div><div class="cast-name">Outside</div>
-        <div class='wide cast-section'><div><div class="cast-role bold"> Fates &amp; Furies</div></div>
-            <span class="cast-name">Look-alike</span><div class="cast-name"><a>Ada</a>, Bo, and Cy and </div>
+        <div class='wide cast-section'>
+            <div><div class="cast-role bold"> Fates &amp; Furies</div></div>
+            <span class="cast-name">Look-alike</span>
+            <div class="cast-name"><a>Ada</a>, Bo, and Cy and </div>
             <div class="cast-role">Without a name</div></div>
         {section("Lead", "Di replaces Ed ")}{section("", "Flo replaces Gus replaces Hal")}"""
     indexes = [page("cast_index", url, index(1, 2)) for url in "ab"]
@@ -235,6 +237,45 @@ def test_a_sheet_marks_seen_artists_and_thins_their_months(regular):
     )
 
 
+def test_the_full_history_spans_spellings_and_archived_visits(site):
+    right = "Zoë Marlowe"
+    archive = {
+        "name": {"0": " ZOE  MARLOWE", "1": "Cy", "2": "House Chorus"},
+        "role": {"0": "Page", "1": "Undated", "2": "Chorus"},
+        "title": {"0": "Embers", "1": "Embers", "2": "Embers"},
+        "timestamp": {"0": 1_600_000_000_000, "2": 1_600_000_000_000},
+    }
+    billed = [("1", name, "Lead") for name in (right, right.upper(), "Cy", "House Chorus")]
+    site.land(
+        stored_events=[event("1", PAST)],
+        seen_times=[visit(1, PAST)],
+        stored_casts=[cast("1", "Zoë Marlow"), cast("2", right), cast("3", right)],
+        store_documents=[document(f"seen_casts/{key}", {"data": archive}) for key in (1, "x")],
+        api_payloads=[announcement(7, *billed)],
+        task_requests=[request(1, "7", viewer_id=1)],
+    )
+
+    assert rows(site.run(cast_sheet_with_seen_notes), "is_seen") == {False: 4}
+    assert rows(site.run(cast_sheet_with_full_history), "artist_name", "seen_note") == bag(
+        (right, "Tides (Lead) (2024/01)\nEmbers (Page) (2020/09)"),
+        ("Cy", None),
+        ("House Chorus", None),
+    )
+
+
+def test_seen_performances_without_a_cast_count_each_viewer_once(regular):
+    late, later = "2024-03-01 19:30", "2024-03-02 19:30"
+    regular.land(
+        stored_events=[event("01", late), event("01", late, "Retitled"), event("6", later)],
+        seen_times=[visit(1, late), visit(1, late), visit(2, late), visit(2, later)],
+        store_documents=[document("missing_casts", ["6"])],
+    )
+    uncast = regular.run(seen.seen_without_cast)
+    assert rows(uncast, "performance_id", "viewer_count", "is_known_missing") == bag(
+        ("01", 2, False), ("6", 1, True)
+    )
+
+
 def test_a_failed_snapshot_does_not_stop_the_seen_casts(regular, monkeypatch, caplog):
     def fail(*_arguments):
         raise PySparkRuntimeError("no space left")

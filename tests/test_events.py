@@ -24,6 +24,7 @@ from houselights.plans.events.views import (
     events_schema_enforce,
     production_partition_keys,
 )
+from houselights.sources.production_paths import read_folder_keys
 from tests.support import (
     at,
     bag,
@@ -79,7 +80,8 @@ def test_listing_changes_follow_the_order_of_fetching(site):
             calendar(fetched=80, payload_id=4),
         ]
     )
-    assert rows(site.run(listing_changes), "payload_id", "day(starts_utc)", "change_kind", "old_title") == bag(
+    changes = site.run(listing_changes)
+    assert rows(changes, "payload_id", "day(starts_utc)", "change_kind", "old_title") == bag(
         (2, 1, "retitled", "Tides"),
         (2, 2, "removed", "Tides"),
         (2, 3, "added", None),
@@ -118,6 +120,18 @@ def test_keys_come_only_from_sound_paths(site):
     )
 
 
+def test_keys_are_listed_from_real_folders_without_opening_files(spark, tmp_path):
+    sound = production("A%2FB = C+100%", 10, "2024-11-01", "19:30:00.000000", "007")["file_path"]
+    for path in (sound, "title=Tides/0.parquet"):
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text("not Parquet")
+
+    keys = read_folder_keys(spark, str(tmp_path))
+    assert rows(keys, "file_path", "title", "local_time", "performance_id") == bag(
+        (sound, "A/B = C+100%", "19:30:00", "007")
+    )
+
+
 def test_a_second_refresh_inserts_nothing(site):
     site.land(
         api_payloads=[calendar(listing("10", "Tides", FIRST, SECOND))],

@@ -40,10 +40,13 @@ def test_each_payload_gets_a_verdict_and_a_route(site):
 
 def test_image_urls(site):
     html = """
-        <IMG SRC='http://m/a?w=1&amp;q=2' alt="a > b"><img src=http://m/b srcset="http://m/b 1x, http://m/c 2x">
-        <img alt="src='http://m/alt'" data-src="http://m/lazy" src="/local.png"><img src="HTTP://m/upper">
+        <IMG SRC='http://m/a?w=1&amp;q=2' alt="a > b">
+        <img src=http://m/b srcset="http://m/b 1x, http://m/c 2x">
+        <img alt="src='http://m/alt'" data-src="http://m/lazy" src="/local.png">
+        <img src="HTTP://m/upper">
         <!-- <img src="http://m/comment"> --><script>"<img src='http://m/script'>"</script>
-        <a title="<img src='http://m/title'>"><source srcset="http://m/source"><image src="http://m/svg">
+        <a title="<img src='http://m/title'>"><source srcset="http://m/source">
+        <image src="http://m/svg">
         <img src="http://m/b"/><img src>"""
     pages = [html, '<img src="http://m/b">', None, ""]
     site.land(site_pages=[page("production", "same", content) for content in pages])

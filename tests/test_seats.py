@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from houselights.plans.seats.current import adjacent_free_seats, zone_sell_through
-from houselights.plans.seats.drawings import seat_map_extract
+from houselights.plans.seats.drawings import seat_map_extract, seat_positions_redraw
 from houselights.plans.seats.hall import CSV_OPTIONS, seat_positions_load
 from houselights.plans.seats.hall_map import hall_map_price_bands, price_band_legend
 from houselights.plans.seats.history import request_time_availability
@@ -19,7 +19,7 @@ from tests.support import bag, hour, mark, page, payload, price, request, rows,
 
 @pytest.fixture
 def hall(site):
-    """A poll with three seats that are kept and one for each reason to drop one, and a later one."""
+    """A poll with three seats to keep and one for each reason to drop one, and a later poll."""
     seats = [seat(1), seat(1), seat(2, 4), seat(3, zone_id=2), seat(7, seat_row=None)]
     seats += [
         seat(4, zone_id=None),
@@ -91,6 +91,9 @@ def test_the_hall_map_shows_only_the_latest_poll(hall):
         ("A2", "£20", 2, "circle-open"),
         ("A3", "Not available", 0, "circle"),
     )
+    baskets = hall.run(hall_map_price_bands, available_statuses=[4])
+    assert rows(baskets.where("symbol = 'circle-open'"), "seat_name") == bag("A2")
+
     hall.land(seat_polls=[seat(1, polled=5)])
     assert hall.run(hall_map_price_bands).isEmpty()
     assert hall.run(zone_sell_through).isEmpty()
@@ -136,13 +139,16 @@ def test_marks_are_taken_only_from_the_zones_of_the_map(site):
         <g id="Balcony"><circle id="outside" class="seat" cx="0" cy="0"/></g>
         <div id='seatmap'><svg><circle id="no zone" class="seat" cx="0" cy="0"/>
         <g id="Grand-Tier"><g>
-            <circle cy='2' class="taken seat" id="c" cx="01.0"/><ellipse id="e" class="seat" cx="3" cy="4"></ellipse>
+            <circle cy='2' class="taken seat" id="c" cx="01.0"/>
+            <ellipse id="e" class="seat" cx="3" cy="4"></ellipse>
             <g id="g" class="seat" transform="scale(2) translate(5,  6)"><path class="seat"/></g>
             <g id="no comma" class="seat" transform="translate(5 6) rotate(1,2)"></g>
-            <circle id="killed" class="seat seat--killed-x" cx="0" cy="0"/><circle class="seats" cx="0" cy="0"/>
+            <circle id="killed" class="seat seat--killed-x" cx="0" cy="0"/>
+            <circle class="seats" cx="0" cy="0"/>
             <rect id="r" class="seat" cx="0" cy="0"/><!-- <circle class="seat" cx="0" cy="0"/> -->
         </g></g><circle id="after" class="seat" cx="0" cy="0"/></svg></div>
-        <text class="st6 st4 st5 st3" transform="matrix(1 0 0 1 -7.5 8)"><tspan>A</tspan> &amp; B</text>
+        <text class="st6 st4 st5 st3"
+            transform="matrix(1 0 0 1 -7.5 8)"><tspan>A</tspan> &amp; B</text>
         <text class="st3 st4 st5" transform="matrix(1 0 0 1 0 0)">12</text>
         <text class="st3 st4 st5" transform="matrix(0.7 0.7 -0.7 0.7 0 0)">Tilted</text>
         <text class="st3 st4" transform="matrix(1 0 0 1 0 0)">Plain</text>"""
@@ -162,6 +168,26 @@ def test_marks_are_taken_only_from_the_zones_of_the_map(site):
     )
 
 
+def test_a_new_drawing_replaces_only_the_zones_that_it_shows(hall):
+    def drawing(x):
+        circle = f'<circle id="seat-2-A-1" class="seat" cx="{x}" cy="1"/>'
+        return f'<div id="seatmap"><g id="Balcony">{circle}</g></div>'
+
+    hall.land(
+        site_pages=[
+            page("seat_map", "a", drawing(70), fetched=1),
+            page("seat_map", "a", drawing(60)),
+            page("seat_map", "b", "<h1>Try later</h1>") | {"venue_id": 2},
+        ],
+        seat_map_marks=[mark("Text", "A"), mark("seat-1-B-1", "Balcony") | {"venue_id": 2}],
+    )
+    balconies = hall.run(seat_positions_redraw).where("zone_name = 'Balcony'")
+
+    assert rows(balconies, "venue_id", "seat_name", "x") == bag((1, "A2", 70.0), (2, "B1", 1.0))
+    assert rows(hall.stored("label_positions"), "label_text") == bag("A")
+    assert rows(hall.run(seats_task_run), "seat_name", "x") == bag(("A1", 9.0), ("A2", 70.0))
+
+
 def test_incomplete_raw_polls_are_refused_with_a_reason(site):
     bodies = {
         "seats": [

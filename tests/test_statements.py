@@ -1,38 +1,18 @@
 """Every job that has a statement in SQL must return the same rows as DuckDB does for it."""
 
-from collections import Counter
-
-import duckdb
 import pytest
 
 from houselights.__main__ import jobs
-from houselights.sources.schemas import LANDED
 from houselights.statements import statement, statement_names
+from tests.support import comparable, duckdb_result
 
 JOBS = jobs()
 
 
-@pytest.fixture(scope="module")
-def database(sample_dir):
-    with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
-        for table in LANDED:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-        yield connection
-
-
-def comparable(table):
-    """The rows, with sums and means rounded, since they depend on the order of adding."""
-    columns = [column.to_pylist() for column in table.columns]
-    return Counter(
-        tuple(round(value, 7) if isinstance(value, float) else value for value in row)
-        for row in zip(*columns, strict=True)
-    )
-
-
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
-def test_job_agrees_with_its_statement(spark, sample_dir, database, name):
+def test_job_agrees_with_its_statement(spark, sample_dir, name):
     result = JOBS[name](spark, sample_dir).toArrow()
-    expected = database.sql(statement(name)).to_arrow_table()
+    expected = duckdb_result(statement(name), sample_dir)
 
     assert result.column_names == expected.column_names
     assert result.num_rows > 0

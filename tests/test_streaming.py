@@ -106,7 +106,8 @@ def test_a_late_poll_moves_an_alert_and_leaves_other_buckets_alone(site):
 
 
 def test_polls_in_order_need_only_the_last_observation(site, monkeypatch):
-    site.land(seat_polls=[seat(1, status, polled) for polled, status in enumerate([5, 0] * 9 + [7])])
+    statuses = [5, 0] * 9 + [7]
+    site.land(seat_polls=[seat(1, status, polled) for polled, status in enumerate(statuses)])
     site.run(stream_seat_release_alerts)
     looked_at, release_alerts = [], alerts.release_alerts
 

@@ -136,3 +136,7 @@ def test_the_command_line_runs_a_job_and_explains_a_refusal(season, monkeypatch,
     with pytest.raises(SystemExit):
         main(["seats", *folders, "--performance", "next"])
     assert "bad_reference" in capsys.readouterr().err
+
+    with pytest.raises(SystemExit):
+        main(["zone_catalog", *folders, "--strict"])
+    assert "zone_catalog takes no strict" in capsys.readouterr().err
