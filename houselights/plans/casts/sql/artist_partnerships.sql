@@ -8,6 +8,7 @@ SELECT a.artist_name,
         AS partner_no,
     b.artist_name AS partner_name, count(*) AS shared_count,
     count(*) / (a.performances + b.performances - count(*)) AS overlap
-FROM members a JOIN members b ON a.performance_id = b.performance_id AND a.artist_name <> b.artist_name
+FROM members a
+    JOIN members b ON a.performance_id = b.performance_id AND a.artist_name <> b.artist_name
 GROUP BY a.artist_name, b.artist_name, a.performances, b.performances
 QUALIFY partner_no <= 5

@@ -8,7 +8,8 @@ WITH named AS (
     FROM readable_payloads WHERE payload_type = 'cast' GROUP BY performance_id
 ), compared AS (
     SELECT * FROM ends
-    WHERE oldest_id IN (SELECT payload_id FROM named) AND newest_id IN (SELECT payload_id FROM named)
+    WHERE oldest_id IN (SELECT payload_id FROM named)
+        AND newest_id IN (SELECT payload_id FROM named)
 ), oldest AS (
     SELECT performance_id, role_name, artist_name FROM compared JOIN named ON payload_id = oldest_id
 ), newest AS (

@@ -1,4 +1,5 @@
-SELECT *, performance_count / sum(performance_count) OVER (PARTITION BY replaced_name) AS cover_share,
+SELECT *,
+    performance_count / sum(performance_count) OVER (PARTITION BY replaced_name) AS cover_share,
     row_number() OVER (
         PARTITION BY replaced_name ORDER BY performance_count DESC, stand_in_name
     )::INT AS cover_no

@@ -14,7 +14,8 @@ WITH saved AS (
 )
 SELECT * FROM saved
 UNION ALL
-SELECT venue_id, production_id, performance_id, event_type, title, location_name, starts_utc, 'stored'
+SELECT venue_id, production_id, performance_id, event_type, title, location_name, starts_utc,
+    'stored'
 FROM started_events s
 WHERE NOT EXISTS (
     FROM saved n

@@ -5,7 +5,8 @@ WITH texts AS (
     FROM production_folders
 ), decodings AS (
     SELECT written, coalesce(array_to_string(list_transform(
-        regexp_extract_all(written, '(?is)%[cd][0-9a-f]%[89ab][0-9a-f]|%e[0-9a-f](%[89ab][0-9a-f]){1,2}'
+        regexp_extract_all(written,
+            '(?is)%[cd][0-9a-f]%[89ab][0-9a-f]|%e[0-9a-f](%[89ab][0-9a-f]){1,2}'
             || '|%f[0-4](%[89ab][0-9a-f]){1,3}|%[0-9a-f]{2}|.'),
         lambda piece: coalesce(try(url_decode(piece)), chr(65533))
     ), ''), '') AS decoded

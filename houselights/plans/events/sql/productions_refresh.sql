@@ -2,7 +2,8 @@
 WITH leads AS (
     SELECT * FROM new_events
     QUALIFY row_number() OVER (
-        PARTITION BY venue_id, event_url ORDER BY starts_utc, production_id, event_type, location_name
+        PARTITION BY venue_id, event_url
+        ORDER BY starts_utc, production_id, event_type, location_name
     ) = 1
 ), both_sides AS (
     SELECT venue_id, title, production_id, starts_local::DATE AS local_date,

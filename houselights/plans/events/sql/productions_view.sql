@@ -12,5 +12,5 @@ SELECT venue_id, texts[1] AS title, production_text::BIGINT AS production_id,
     CASE WHEN regexp_full_match(texts[2], '([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.000000')
         THEN texts[2][:8] END AS local_time,
     id_text AS performance_id, texts[3] AS location_name,
-    epoch_ms((timestamp_ns + 500000000) // 1000000000 * 1000) AS starts_utc
+    epoch_ms(@rounded(timestamp_ns, 1000000000) * 1000) AS starts_utc
 FROM decoded

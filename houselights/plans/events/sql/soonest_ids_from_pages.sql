@@ -1,6 +1,7 @@
 -- uses: events_normalise, production_activities
 SELECT venue_id,
-    row_number() OVER (PARTITION BY venue_id ORDER BY starts_utc, event_url)::INT - 1 AS position_no,
+    row_number() OVER (PARTITION BY venue_id ORDER BY starts_utc, event_url)::INT - 1
+        AS position_no,
     event_url,
     (
         SELECT performance_id FROM production_activities a

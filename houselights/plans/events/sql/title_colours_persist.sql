@@ -14,5 +14,7 @@ WITH titles AS (
     GROUP BY venue_id, value
 )
 SELECT venue_id, title, is_new, kept_colour, coalesce(kept_colour, value) AS colour
-FROM (SELECT *, row_number() OVER (PARTITION BY venue_id, is_new ORDER BY title) AS turn FROM titles)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY venue_id, is_new ORDER BY title) AS turn FROM titles
+)
 LEFT JOIN free USING (venue_id, turn)

@@ -10,7 +10,8 @@ WITH numbers AS (
         AND price IS NOT NULL
     GROUP BY ALL
 )
-SELECT performance_id, section_id, seat_row, min(number) AS first_number, max(number) AS last_number,
+SELECT performance_id, section_id, seat_row,
+    min(number) AS first_number, max(number) AS last_number,
     count(*) AS seat_count, sum(price) AS total_price
 FROM (
     SELECT *, number - row_number()

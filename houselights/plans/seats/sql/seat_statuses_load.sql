@@ -3,7 +3,8 @@ WITH newest AS (
     SELECT venue_id, last(payload_id ORDER BY fetched_at, payload_id) AS payload_id
     FROM readable_payloads WHERE payload_type = 'seat_statuses' GROUP BY venue_id
 )
-SELECT venue_id, (entry ->> 'Id')::BIGINT AS seat_status_id, entry ->> 'StatusCode' AS status_code,
+SELECT venue_id, @integer(entry, '$.Id') AS seat_status_id,
+    @text(entry, '$.StatusCode') AS status_code,
     seat_status_id || ' (' || coalesce(status_code, 'None') || ')' AS status_label
 FROM newest JOIN payload_entries USING (payload_id)
 WHERE seat_status_id IS NOT NULL

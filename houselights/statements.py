@@ -11,8 +11,21 @@ from houselights.functions.text import WHITE_SPACE
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 
-# Shorthands that statements write as ``@name(column)``.
+
+def _member(sql_type: str, *json_types: str) -> str:
+    """The member of JSON at a path, which is null unless it has one of the types."""
+    is_fit = f"json_type({{0}}, {{1}}) IN ({', '.join(map(repr, json_types))})"
+    return f"CASE WHEN {is_fit} THEN try_cast(json_extract_string({{0}}, {{1}}) AS {sql_type}) END"
+
+
+# Shorthands that statements write as ``@name(arguments)``.
 _MACROS = {
+    "text": _member("VARCHAR", "VARCHAR"),
+    "integer": _member("BIGINT", "BIGINT", "UBIGINT"),
+    "number": _member("DOUBLE", "BIGINT", "UBIGINT", "DOUBLE"),
+    "boolean": _member("BOOLEAN", "BOOLEAN"),
+    "id": _member("VARCHAR", "VARCHAR", "BIGINT", "UBIGINT"),
+    "rounded": "({0} // {1} + floor(({0} % {1}) / {1} + 0.5)::BIGINT)",
     "trim": f"trim({{0}}, '{WHITE_SPACE}')",
     "digits": "regexp_full_match({0}, '[0-9]{{1,18}}')",
     "local": "timezone('Europe/London', timezone('UTC', {0}))",
@@ -29,6 +42,10 @@ def statement_names() -> list[str]:
     return sorted(_FILES)
 
 
+def _expand(call: re.Match) -> str:
+    return _MACROS[call[1]].format(*call[2].split(", "))
+
+
 def _gather(name: str, parts: dict[str, str]) -> None:
     if name in parts:
         return
@@ -36,7 +53,7 @@ def _gather(name: str, parts: dict[str, str]) -> None:
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
             _gather(used, parts)
-    parts[name] = re.sub(r"@(\w+)\(([^()]+)\)", lambda call: _MACROS[call[1]].format(call[2]), text)
+    parts[name] = re.sub(r"@(\w+)\(([^()]+)\)", _expand, text)
 
 
 def statement(name: str) -> str:

@@ -1,19 +1,49 @@
-"""Every job that has a statement in SQL must return the same rows as DuckDB does for it."""
+"""Every job on the sample tables, as they are and mangled, against its statement in DuckDB."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from houselights.__main__ import jobs
 from houselights.statements import statement, statement_names
+from tests.mangling import mangle_tables
 from tests.support import comparable, duckdb_result
 
 JOBS = jobs()
+STATED = [name for name in JOBS if name in statement_names()]
+UNSTATED = [name for name in JOBS if name not in STATED]
+
+
+@pytest.fixture(scope="module", params=["sample", "mangled"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    folder = tmp_path_factory.mktemp("mangled")
+    mangle_tables(sample_dir, folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The coming result of each job. On tables this small, one job alone leaves most cores idle."""
 
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
-def test_job_agrees_with_its_statement(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir).toArrow()
-    expected = duckdb_result(statement(name), sample_dir)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in STATED + UNSTATED}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_agrees_with_its_statement(data_dir, results, name):
+    result, expected = results[name].result(), duckdb_result(statement(name), data_dir)
 
     assert result.column_names == expected.column_names
     assert result.num_rows > 0
     assert comparable(result) == comparable(expected)
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_job_without_a_statement_gives_rows(results, name):
+    assert results[name].result().num_rows > 0
