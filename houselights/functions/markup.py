@@ -56,9 +56,14 @@ def image_tags(html: ColumnOrName) -> Column:
     return F.array_join(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
 
 
+def classes(attributes: Column) -> Column:
+    """The names that the ``class`` attribute lists."""
+    return F.split(attributes["class"], r"\s+")
+
+
 def has_class(attributes: Column, name: str) -> Column:
     """Whether the ``class`` attribute lists the name."""
-    return F.array_contains(F.split(attributes["class"], r"\s+"), name)
+    return F.array_contains(classes(attributes), name)
 
 
 class _ElementLister(HTMLParser):

@@ -40,7 +40,9 @@ def squeeze(text: ColumnOrName) -> Column:
 def fold(text: ColumnOrName) -> Column:
     """Text in lower case and without accents, for comparing spellings."""
     bare = F.regexp_replace(F.lower(text), r"\p{InCombiningDiacriticalMarks}", "")
-    return F.translate(bare, _LATIN_LETTERS, _BASE_LETTERS)
+    unaccented = F.translate(bare, _LATIN_LETTERS, _BASE_LETTERS)
+    # Most text is ASCII, and can skip the slow translation.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(unaccented)
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:

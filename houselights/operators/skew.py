@@ -1,18 +1,20 @@
 """Finding the keys that are too large for one task, and using every core on small inputs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About as many narrow rows as one task sorts in memory.
-ROWS_PER_TASK = 2_000_000
+# Far more rows than an ordinary poll, or the history of an ordinary seat, has.
+HOT_KEY_ROWS = 20_000
 
 # Keys are counted in this many hash buckets, which bounds what is shuffled and collected.
 _BUCKETS = 4096
 
 
-def hot_rows(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> Column | None:
+def hot_rows(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there are none.
 
     A key is hot if its bucket has `limit` rows more than twice the average. The condition only
@@ -25,6 +27,20 @@ def hot_rows(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -
     return bucket.isin(hot) if hot else None
 
 
+def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each key within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing beforehand, and would send every copy of a hot
+    key to the one task that holds its state.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of work that costs far more than their bytes suggest."""
     spark = rows.sparkSession

@@ -1,6 +1,6 @@
 """The casts that cast payloads announce, with stand-ins in the places of those they replace."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houselights.domain import CAST_API_URL
@@ -14,36 +14,59 @@ from houselights.sources.workspace import Workspace
 ROLE = ["role_name", "artist_name", "is_replacing", "replaced_name"]
 CAST_ROW = ["performance_id", "venue_id", *ROLE]
 
+# What the site puts before the role of a stand-in.
+_STAND_IN_MARK = "R "
+
+
+def _is_replaced(entry: Column) -> Column:
+    return entry["id"].contains("replaced").eqNullSafe(True)
+
+
+def _is_stand_in(entry: Column) -> Column:
+    return entry["id"].contains("-replacement").eqNullSafe(True)
+
+
+def _cast_entries(parsed: DataFrame) -> DataFrame:
+    """One row per ``entry`` that has a place in a cast, with its ``slug`` and all ``stand_ins``."""
+
+    def of_kind(entry_type: str) -> Column:
+        return F.filter("included", lambda entry: entry["type"] == entry_type)
+
+    def cover(entry: Column) -> Column:
+        role = F.replace(entry["attributes"]["role"], F.lit(_STAND_IN_MARK))
+        return F.struct(role.alias("role"), entry["attributes"]["name"].alias("name"))
+
+    has_place = F.filter("members", lambda entry: _is_replaced(entry) | ~_is_stand_in(entry))
+    return (
+        parsed.where(from_document("data", ARRAY_LENGTH) > 0)
+        .withColumn("included", included("cast"))
+        .withColumn("slug", F.get(of_kind("accountEvent"), 0)["attributes"]["slug"])
+        .withColumn("members", of_kind("accountCast"))
+        .withColumn("stand_ins", F.transform(F.filter("members", _is_stand_in), cover))
+        .withColumn("entry", F.explode(has_place))
+    )
+
 
 def cast_rows(parsed: DataFrame) -> DataFrame:
     """Rows for the casts table from parsed cast payloads; those with empty ``data`` give none.
 
-    A replaced entry gives a row for each stand-in whose role is the same but for its ``R `` marks,
-    or one without an artist. Both are in the same payload, so matching them needs no shuffle.
+    A replaced entry gives a row for each stand-in whose role is the same but for its marks, or one
+    without an artist. Both are in the same payload, so matching them needs no shuffle.
     """
-    is_stand_in = "item.type = 'accountCast' AND contains(item.id, '-replacement')"
-    is_replaced = "contains(item.id, 'replaced') IS TRUE"
-    has_row = f"item.type = 'accountCast' AND ({is_replaced} OR ({is_stand_in}) IS NOT TRUE)"
-    covers = "filter(stand_ins, cover -> replace(cover.role, 'R ', '') <=> item.attributes.role)"
-    names = f"IF({is_replaced}, {covers}.name, array(item.attributes.name))"
+    covers = "filter(stand_ins, cover -> cover.role <=> entry.attributes.role)"
+    names = f"IF(is_replacing, {covers}.name, array(entry.attributes.name))"
     performance_id = F.col("performance_id").cast("string")
     return (
-        parsed.where(from_document("data", ARRAY_LENGTH) > 0)
-        .withColumn("included", included("cast"))
-        .selectExpr(
-            "*",
-            f"filter(included, item -> {is_stand_in}).attributes AS stand_ins",
-            "get(filter(included, item -> item.type = 'accountEvent'), 0).attributes.slug AS slug",
-        )
-        .selectExpr("*", f"explode(filter(included, item -> {has_row})) AS item")
-        .selectExpr("*", f"{is_replaced} AS is_replacing", f"explode_outer({names}) AS name")
+        _cast_entries(parsed)
+        .withColumn("is_replacing", _is_replaced(F.col("entry")))
+        .withColumn("name", F.explode_outer(F.expr(names)))
         .select(
             performance_id,
             "venue_id",
-            F.col("item.attributes.role").alias("role_name"),
+            F.col("entry.attributes.role").alias("role_name"),
             trim("name").alias("artist_name"),
             "is_replacing",
-            F.when(F.col("is_replacing"), trim("item.attributes.name")).alias("replaced_name"),
+            F.when(F.col("is_replacing"), trim("entry.attributes.name")).alias("replaced_name"),
             F.concat(F.lit(CAST_API_URL), performance_id).alias("source_url"),
             "slug",
             F.lit(None).cast("string").alias("season_id"),

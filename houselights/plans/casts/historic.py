@@ -1,10 +1,10 @@
 """The casts of past seasons, from season index pages and the cast lists that they link to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houselights.domain import CAST_LIST_PATH, EVENTS_PATH
-from houselights.functions.markup import elements, has_class
+from houselights.functions.markup import classes, elements
 from houselights.functions.text import trim
 from houselights.operators.skew import spread
 from houselights.plans.casts.announced import CAST_ROW
@@ -13,6 +13,9 @@ from houselights.sources.workspace import Workspace
 
 PAGE_CASTS = "page_casts"
 
+# The classes of the divs that make up a cast list.
+_SECTION, _ROLE_CELL, _NAME_CELL = "cast-section", "cast-role", "cast-name"
+
 
 def index_links(indexes: DataFrame) -> DataFrame:
     """The distinct links to cast lists within the lists of each index page.
@@ -39,43 +42,40 @@ def index_links(indexes: DataFrame) -> DataFrame:
     )
 
 
-def _section_texts(css_class: str) -> Column:
-    """The texts of the cells of one class in the current section, in document order."""
-    return F.filter(
-        "cells",
-        lambda cell: F.array_contains(cell["inside"]["element_no"], F.col("section"))
-        & has_class(cell["attributes"], css_class),
-    )["text"]
-
-
-def listed_casts(cast_lists: DataFrame) -> DataFrame:
-    """Add one row per role and artist to cast-list pages.
+def cast_lines(cast_lists: DataFrame) -> DataFrame:
+    """In place of each page's ``html``, one row per ``role_name`` and the ``names`` beside it.
 
-    Roles and names pair up in order within each section. A name cell may list several artists,
-    and may end in whom they replace.
+    Role cells and name cells pair up in order within each section, until either kind runs out.
     """
-    cells = elements("html", ["div.cast-role", "div.cast-name"], ["div.cast-section"])
-    sections = F.expr("array_distinct(flatten(transform(cells, cell -> cell.inside.element_no)))")
-    lines = F.arrays_zip(
-        _section_texts("cast-role").alias("role_name"), _section_texts("cast-name").alias("names")
+    page, section = cast_lists.drop("html").columns, ["page_id", "section"]
+    cells = elements("html", [f"div.{_ROLE_CELL}", f"div.{_NAME_CELL}"], [f"div.{_SECTION}"])
+    kinds = F.array_intersect(classes(F.col("cell.attributes")), F.lit([_ROLE_CELL, _NAME_CELL]))
+    line_no = F.row_number().over(Window.partitionBy(*section, "kind").orderBy("cell_no"))
+    names = F.max(F.when(F.col("kind") == _NAME_CELL, F.col("text")))
+    return (
+        cast_lists.select(*page, cells.alias("cells"))
+        .select(*page, F.posexplode("cells").alias("cell_no", "cell"))
+        .withColumn("section", F.explode("cell.inside.element_no"))
+        .select(*page, "section", "cell_no", "cell.text", F.explode(kinds).alias("kind"))
+        .repartition(*section)
+        .withColumn("line_no", line_no)
+        .withColumn("names", names.over(Window.partitionBy(*section, "line_no")))
+        .where((F.col("kind") == _ROLE_CELL) & F.isnotnull("names"))
+        .selectExpr(*page, "text AS role_name", "names")
     )
+
+
+def with_artists(lines: DataFrame) -> DataFrame:
+    """One row per artist in the ``names`` of a line, which may end in whom they replace."""
     name_list = "IF(is_replacing, sides[0], names)"
     artists = f"flatten(transform(split({name_list}, ' and '), part -> split(part, ', ')))"
     return (
-        cast_lists.withColumn("cells", cells)
-        .withColumn("section", F.explode(sections))
-        .select("*", F.inline(lines))
-        .where("role_name IS NOT NULL AND names IS NOT NULL")
-        .withColumn("sides", F.split("names", " replaces "))
+        lines.withColumn("sides", F.split("names", " replaces "))
         .withColumn("is_replacing", F.size("sides") == 2)
+        .withColumn("replaced_name", F.expr("IF(is_replacing, sides[1], NULL)"))
         .withColumn("artist", F.explode(F.expr(artists)))
-        .select(
-            *cast_lists.columns,
-            "role_name",
-            trim("artist").alias("artist_name"),
-            "is_replacing",
-            F.expr("IF(is_replacing, sides[1], NULL) AS replaced_name"),
-        )
+        .withColumn("artist_name", trim("artist"))
+        .drop("names", "sides", "artist")
     )
 
 
@@ -84,7 +84,7 @@ def page_casts(pages: DataFrame) -> DataFrame:
     links = index_links(newest_pages(pages, "cast_index")).dropna(subset="performance_id")
     targets = links.selectExpr("href AS page_url", "season_id", "slug", "performance_id").distinct()
     linked = newest_pages(pages, "cast_list").join(targets, "page_url")
-    return listed_casts(spread(linked)).selectExpr(
+    return with_artists(cast_lines(spread(linked))).selectExpr(
         *CAST_ROW, "page_url AS source_url", "slug", "season_id"
     )
 

@@ -31,12 +31,11 @@ def listed_events(parsed: DataFrame) -> DataFrame:
     without locations has one null location.
     """
     places = F.filter(included("events"), lambda item: item["type"] == "locations")
-    named = parsed.withColumn("places", places)
-    location_name = F.expr(
-        "get(places, int(array_position(places.id, location_id)) - 1).attributes.title"
-    )
+    directory = {"place_ids": places["id"], "place_names": places["attributes"]["title"]}
+    named = parsed.withColumns(directory)
+    location_name = F.expr("get(place_names, int(array_position(place_ids, location_id)) - 1)")
     return (
-        entries(named, "events", ["payload_id", "venue_id", "fetched_at", "places"])
+        entries(named, "events", ["payload_id", "venue_id", "fetched_at", *directory])
         .withColumn("production_id", whole_number("production_id"))
         .where("production_id IS NOT NULL AND is_cancelled IS NOT TRUE")
         .select("*", F.posexplode_outer("locations.data.id").alias("location_no", "location_id"))
@@ -49,7 +48,7 @@ def listed_events(parsed: DataFrame) -> DataFrame:
             }
         )
         .where("starts_utc IS NOT NULL")
-        .drop("places", "locations", "performances", "performance", "is_cancelled")
+        .drop(*directory, "locations", "performances", "performance", "is_cancelled")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from houselights.domain import FREE
 from houselights.operators.joins import absent_from
-from houselights.operators.skew import ROWS_PER_TASK
+from houselights.operators.skew import HOT_KEY_ROWS
 from houselights.plans.seats.hall import stored_positions, stored_statuses
 from houselights.plans.seats.polls import POLL
 from houselights.plans.seats.priced import Responses, priced_seats, with_status
@@ -16,11 +16,11 @@ from houselights.sources.workspace import Workspace
 
 
 def _check_polls(work: Workspace, responses: Responses, scope: str) -> bool:
-    """Report the polls whose prices have not landed, and tell whether every poll fits one task."""
+    """Report the polls whose prices have not landed, and tell whether no poll is a hot key."""
     polls = materialise(responses.seats.groupBy(*POLL).count())
     unpriced = absent_from(polls.select(*POLL), responses.prices, POLL)
     work.report(f"{scope}polls_without_prices", unpriced)
-    return polls.where(F.col("count") > ROWS_PER_TASK).isEmpty()
+    return polls.where(F.col("count") > HOT_KEY_ROWS).isEmpty()
 
 
 def seats_task_run(

@@ -15,6 +15,8 @@ from houselights.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _application_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -31,6 +33,8 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         # planner broadcasts millions of rows because their files are small.
         .config("spark.sql.sources.fileCompressionFactor", "20")
         .config("spark.sql.autoBroadcastJoinThreshold", "32m")
+        # Streams remember ids for good, so their state belongs on disk and not in the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKS_DB)
     )
     if cores:
         builder = (
@@ -55,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return _local_folder().name
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.operators.keyed import first_per_key
+from houselights.operators.skew import drop_nearby_repeats
 from houselights.plans.events.calendar import EVENT_KEY, LISTING_ORDER, listed_events
 from houselights.plans.events.selection import with_start
 from houselights.session import materialise
@@ -67,6 +68,7 @@ def stream_performance_dedupe(spark: SparkSession, data_dir: str, **settings) ->
     performances = (
         with_start(work.stream("stored_events").where("performance_id IS NOT NULL"))
         .select("performance_id", "venue_id", "title", "location_name", "starts_utc")
+        .transform(drop_nearby_repeats, "performance_id")
         .dropDuplicates(["performance_id"])
     )
     path = work.path(name)

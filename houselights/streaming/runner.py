@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from houselights.operators.joins import join_lookup
 from houselights.session import materialise, short_lived_results
 from houselights.sources.layouts import DerivedKey
-from houselights.sources.payloads import readable, unreadable, with_verdict
+from houselights.sources.payloads import readable, with_verdict
 from houselights.sources.tables import no_rows
 from houselights.sources.workspace import Conversion, Workspace
 
@@ -47,7 +47,8 @@ def for_each_batch(
 def parse_batch(work: Workspace, name: str, payloads: DataFrame, batch_id: int) -> DataFrame:
     """Set the unreadable payloads of a batch aside, and parse the others into ``document``."""
     checked = with_verdict(payloads)
-    work.report(f"{name}_unreadable/batch={batch_id}", unreadable(checked))
+    failed = checked.where("entry_count IS NULL").select(*payloads.columns, "verdict")
+    work.report(f"{name}_unreadable/batch={batch_id}", failed)
     return readable(checked)
 
 

@@ -134,6 +134,13 @@ def test_roles_and_names_pair_up_within_sections(site):
     )
 
 
+def test_a_very_long_cast_list_is_read_whole(site):
+    lines = [(f"Role {number}", f"Artist {number}") for number in range(10_000)]
+    html = "".join(section(*line) for line in lines)
+    site.land(site_pages=[page("cast_index", "a", index(1)), page("cast_list", link(1), html)])
+    assert rows(site.run(historic_casts_scrape), "role_name", "artist_name") == bag(*lines)
+
+
 def test_backfill_prefers_pages_and_reuses_its_sources(site):
     site.land(
         site_pages=[

@@ -16,7 +16,7 @@ from houselights.operators.schema import (
     failure_counts,
     raise_on_failures,
 )
-from houselights.operators.skew import hot_rows
+from houselights.operators.skew import drop_nearby_repeats, hot_rows
 from tests.support import at, bag, hour, rows
 
 
@@ -49,6 +49,11 @@ def test_hot_rows_names_only_the_heavy_keys(observations):
     assert set(rows(observations.where(hot_rows(observations, ["key"], 100)), "key")) == {1}
 
 
+def test_nearby_repeats_leave_one_row_per_key_and_task(spark):
+    copies = spark.range(1000, numPartitions=2).selectExpr("id", "nullif(id % 2, 1) AS key")
+    assert rows(drop_nearby_repeats(copies, "key"), "id") == bag(0, 1, 500, 501)
+
+
 def test_bit_sets_hold_any_ids_exactly(spark):
     ids = [*range(-70, 130), 10**12, 2**63 - 1, -(2**63)]
     listed = [(key, number) for key in (1, None) for number in ids] + [(2, 1)]

@@ -58,9 +58,9 @@ def hall(site):
     )
 
 
-@pytest.mark.parametrize("task_size", [100, 1], ids=["even polls", "a hot poll"])
-def test_seats_take_the_lowest_offer_and_the_first_placed_name(hall, monkeypatch, task_size):
-    monkeypatch.setattr("houselights.plans.tasks.seats_task.ROWS_PER_TASK", task_size)
+@pytest.mark.parametrize("hot_rows", [100, 1], ids=["even polls", "a hot poll"])
+def test_seats_take_the_lowest_offer_and_the_first_placed_name(hall, monkeypatch, hot_rows):
+    monkeypatch.setattr("houselights.plans.tasks.seats_task.HOT_KEY_ROWS", hot_rows)
     columns = "seat_name", "zone_name", "x", "y", "price", "status_label", "is_available"
     assert rows(hall.run(seats_task_run), *columns) == bag(
         ("A1", "Slips", 9.0, 8.0, 20.5, "0 (FREE)", True),
