@@ -122,70 +122,3 @@ def with_next(
     return linked.unionByName(
         with_running(crowded, keys, [time], hour_start(time), later=following)
     )
-
-
-def _merge_runs(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Merge neighbouring runs of equal value. A copy of the run before it adds no length."""
-    in_order = Window.partitionBy(*keys).orderBy("first_at")
-    is_change = ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
-    is_copy = F.lag("first_at").over(in_order) == F.col("first_at")
-    numbered = runs.withColumns(
-        {
-            "_run": F.count_if(is_change).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-            "length": F.when(is_copy, 0).otherwise(F.col("length")),
-        }
-    )
-    merged = numbered.groupBy(*keys, "_run", value).agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("length").alias("length"),
-    )
-    return merged.drop("_run")
-
-
-def collapse_runs(
-    observations: DataFrame, keys: Sequence[str], time: str, value: str, hot: Column | None = None
-) -> DataFrame:
-    """One row per longest run of observations with equal value, null equal to null.
-
-    Runs have the keys, the value, ``first_at``, ``last_at`` and ``length`` (distinct times), and
-    of their neighbours ``previous_value``, ``previous_at``, ``next_value`` and ``next_at``.
-    Rows of one key and time must be copies. Keys for which `hot` holds are first collapsed hour
-    by hour, so that their task sees their changes rather than all their observations.
-    """
-    runs = observations.selectExpr(
-        *keys, value, f"{time} AS first_at", f"{time} AS last_at", "1L AS length"
-    )
-    if hot is not None:
-        sliced = runs.where(hot).distinct().withColumn("_slice", hour_start("first_at"))
-        hourly = _merge_runs(sliced, [*keys, "_slice"], value).drop("_slice")
-        runs = runs.where(~hot).unionByName(hourly)
-    in_order = Window.partitionBy(*keys).orderBy("first_at")
-    return _merge_runs(runs, keys, value).withColumns(
-        {
-            "previous_value": F.lag(value).over(in_order),
-            "previous_at": F.lag("last_at").over(in_order),
-            "next_value": F.lead(value).over(in_order),
-            "next_at": F.lead("first_at").over(in_order),
-        }
-    )
-
-
-def with_streak_end(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Add ``streak_end``: the greatest of the consecutive integers that a row's number is among.
-
-    Numbers must be distinct within a key, and few, like the seats of a row or the months of a life.
-    """
-    downwards = Window.partitionBy(*keys).orderBy(F.desc(number))
-    continues = F.lag(number).over(downwards).eqNullSafe(F.col(number) + 1)
-    so_far = downwards.rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("streak_end", F.min(F.when(~continues, F.col(number))).over(so_far))
-
-
-def thin_consecutive(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Going downwards, drop each number that is one less than the last number kept.
-
-    That leaves every second number of a streak, so no step has to wait for the one before it.
-    """
-    streaks = with_streak_end(rows, keys, number)
-    return streaks.where(f"(streak_end - {number}) % 2 = 0").drop("streak_end")

@@ -7,7 +7,7 @@ from houselights.domain import ENSEMBLES
 from houselights.functions.text import shorten, whole_number
 from houselights.functions.times import date_label, local_date, to_epoch_micros
 from houselights.operators.joins import join_lookup, present_in
-from houselights.operators.series import thin_consecutive
+from houselights.operators.runs import thin_consecutive
 from houselights.plans.casts.announced import announced_casts
 from houselights.plans.casts.names import stored_names, with_resolved_names
 from houselights.plans.casts.seen import resolve_visits

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from houselights.domain import LATECOMER_GRACE
 from houselights.functions.text import whole_number
 from houselights.operators.keyed import first_per_key, top_per_key
-from houselights.operators.series import with_streak_end
+from houselights.operators.runs import consecutive_blocks
 from houselights.plans.events.selection import starts_after, with_start
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import SEAT, is_free, latest_polls, with_offer
@@ -69,18 +69,8 @@ def free_blocks(seats: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy(*row, "number")
         .agg(F.min("price").alias("price"))
     )
-    return (
-        with_streak_end(numbers, row, "number")
-        .groupBy(*row, "streak_end")
-        .agg(
-            F.min("number").alias("first_number"),
-            F.max("number").alias("last_number"),
-            F.count("*").alias("seat_count"),
-            F.sum("price").alias("total_price"),
-        )
-        .where("seat_count > 1")
-        .drop("streak_end")
-    )
+    blocks = consecutive_blocks(numbers, row, "number", "price").where("length > 1")
+    return blocks.withColumnsRenamed({"length": "seat_count", "price": "total_price"})
 
 
 def sell_through(seats: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from houselights.domain import IN_BASKET
 from houselights.functions.text import whole_number
 from houselights.functions.times import hour_start
 from houselights.operators.joins import join_lookup
-from houselights.operators.series import as_of_join, collapse_runs, with_running
+from houselights.operators.runs import collapse_runs
+from houselights.operators.series import as_of_join, with_running
 from houselights.operators.skew import hot_rows
 from houselights.plans.seats.polls import (
     PERFORMANCE_SEAT,
@@ -60,7 +61,7 @@ def availability_at_requests(requests: DataFrame, seat_polls: DataFrame) -> Data
 
 
 def status_runs(seat_polls: DataFrame, hot: Column | None = None) -> DataFrame:
-    """Each seat's runs of equal status; see :func:`~houselights.operators.series.collapse_runs`."""
+    """Each seat's runs of equal status; see :func:`~houselights.operators.runs.collapse_runs`."""
     known = seat_polls.where("seat_status_id IS NOT NULL")
     return collapse_runs(known, PERFORMANCE_SEAT, "polled_at", "seat_status_id", hot)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from houselights.functions.times import parse_date
 from houselights.operators import bitsets, keyed, series
 from houselights.operators.filters import select_where
+from houselights.operators.runs import collapse_runs, consecutive_blocks, thin_consecutive
 from houselights.operators.schema import (
     SchemaError,
     enforce_schema,
@@ -22,9 +23,10 @@ from tests.support import at, bag, hour, rows
 
 @pytest.fixture(scope="module")
 def histories():
-    """Per key, (time, value) in order; the first key has most of them."""
+    """Per key, (time, value) in order. Key 1 has most of them, and key 5 runs of many hours."""
     chance = random.Random(1)
-    return {
+    steady = [(hour(number / 2), None if number < 9 else 1) for number in range(14)]
+    return {5: steady} | {
         key: [
             (hour(minute / 60), chance.choice([0, 0, 0, 1, None]))
             for minute in sorted(chance.sample(range(400), size))
@@ -81,7 +83,7 @@ def test_collapse_runs(observations, histories, hot):
             neighbours = before[0], before[1][-1], after[0], after[1][0]
             expected[key, value, times[0], times[-1], len(times), *neighbours] += 1
 
-    assert rows(series.collapse_runs(observations, ["key"], "time", "value", hot)) == expected
+    assert rows(collapse_runs(observations, ["key"], "time", "value", hot)) == expected
 
 
 def test_with_next(observations, histories, hot):
@@ -119,6 +121,23 @@ def test_as_of_join(spark, observations, histories):
     assert rows(series.as_of_join(probes, observations, ["key"], "asked", "time")) == expected
 
 
+@pytest.mark.parametrize("width", [1, 4, 4096])
+def test_blocks_continue_across_slices(spark, width):
+    numbers = sorted(random.Random(7).sample(range(200), 160)) + [10**18 - 2, 10**18 - 1]
+    blocks = [
+        [number for _, number in block]
+        for _, block in groupby(enumerate(numbers), lambda placed: placed[1] - placed[0])
+    ]
+    listed = [(key, number, 2) for key in ("a", None) for number in numbers]
+    frame = spark.createDataFrame(listed, "key string, n bigint, price int")
+
+    assert rows(consecutive_blocks(frame, ["key"], "n", "price", width)) == Counter(
+        (key, block[0], block[-1], len(block), 2 * len(block))
+        for key in ("a", None)
+        for block in blocks
+    )
+
+
 def test_thin_consecutive_equals_a_walk_from_the_top(spark):
     chance = random.Random(2)
     groups = [
@@ -132,7 +151,7 @@ def test_thin_consecutive_equals_a_walk_from_the_top(spark):
                 expected.append((key, number))
 
     listed = [(key, number) for key, numbers in enumerate(groups) for number in numbers]
-    thinned = series.thin_consecutive(spark.createDataFrame(listed, "key int, n int"), ["key"], "n")
+    thinned = thin_consecutive(spark.createDataFrame(listed, "key int, n int"), ["key"], "n")
     assert rows(thinned) == bag(*expected)
 
 
