@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from houselights.functions.text import ColumnOrName
 
+_BEYOND_ASCII = r"\P{ASCII}|\\u"
+_NOT_UTF8 = "This JVM would damage accented text. Start it with -Dfile.encoding=UTF-8."
+
 
 class JsonType(NamedTuple):
     """The Spark type that a member is fetched as, and the SQL that finishes the value ``{0}``."""
@@ -68,16 +71,20 @@ def _fetch(source: str, root: str, path: str, json_type: JsonType) -> str:
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``, for :func:`from_document`; null unless `text` is exactly one JSON value.
 
-    Of a repeated key the last value counts, for which the session needs a setting.
+    Of a repeated key the last value counts, for which the session needs a setting. A JVM that
+    would damage the document's text fails the job instead.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. Inside an array it has to go on, and it only finds the
     # text's hash as the second element if nothing else followed the first.
-    pair = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
+    parsed = f"""try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ',"é"]'))"""
+    is_whole = f"try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text})"
+    # Variants decode text in the JVM's default charset. The third element shows what that does.
+    is_utf8 = "try_variant_get(parsed, '$[2]', 'string') = 'é'"
+    is_intact = f"assert_true({is_utf8} OR {text} NOT RLIKE r'{_BEYOND_ASCII}', '{_NOT_UTF8}')"
     # Behind a generator, later filters cannot be pushed down with a copy of the parsing.
-    document = f"explode_outer(filter(array({pair}), pair -> {is_whole})) AS document"
-    return rows.selectExpr("*", document)
+    sound = f"filter(array({parsed}), parsed -> IF({is_whole}, {is_intact} IS NULL, false))"
+    return rows.selectExpr("*", f"explode_outer({sound}) AS document")
 
 
 def from_document(path: str, json_type: JsonType) -> Column:

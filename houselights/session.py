@@ -29,6 +29,8 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Java 17 takes its default charset from the locale, and reading JSON needs UTF-8.
+        .config("spark.executorEnv.LC_ALL", "C.UTF-8")
         # These tables are many times larger in memory than on disk. Unless it is told so, the
         # planner broadcasts millions of rows because their files are small.
         .config("spark.sql.sources.fileCompressionFactor", "20")

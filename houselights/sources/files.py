@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # Spark leaves this file in a folder once a write to it is complete.
 SUCCESS = "_SUCCESS"
 
+# The write option that asks for that file, which some clusters otherwise leave out.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Files:
     """The few file operations that DataFrame readers and writers don't offer."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from houselights.operators.filters import Filters, select_where
 from houselights.operators.joins import join_nulls_equal
-from houselights.sources.files import Files
+from houselights.sources.files import MARK_SUCCESS, Files
 from houselights.sources.layouts import DerivedKey
 
 # A change to more partitions than this finds them with a join instead of a list of their keys.
@@ -172,11 +172,11 @@ class Table:
             # Unlike a repartition, a rebalance splits a hot partition over many tasks.
             rows = rows.hint("rebalance", *self.folders)
         writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
-        writer.save(self.path, self.format, mode, self.folders)
+        writer.save(self.path, self.format, mode, self.folders, **MARK_SUCCESS)
 
     def _write_through_stage(self, rows: DataFrame, overwrite_mode: str) -> None:
         with self._files.staging_folder(f"{self._staging}/{overwrite_mode}") as staged:
-            rows.to(self.schema).write.parquet(staged, mode="append")
+            rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(staged, mode="append")
             self._copy_from(staged, overwrite_mode)
 
     def _copy_from(self, staged: str, overwrite_mode: str) -> None:

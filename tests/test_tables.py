@@ -101,6 +101,14 @@ def test_a_change_that_fails_to_compute_leaves_the_table_alone(table):
     assert rows(table.read(), "value") == bag(1, 2, 3, 4)
 
 
+def test_a_table_is_found_where_success_markers_are_switched_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = Table(session, str(tmp_path / "unmarked"), "id bigint")
+    unmarked.overwrite(session.range(2))
+    assert rows(unmarked.read()) == bag(0, 1)
+
+
 def test_derived_partitions_stay_hidden(spark, tmp_path):
     ids = spark.sql("VALUES ('1'), ('01'), ('900000'), ('tour') AS (performance_id)")
     bucketed = Table(spark, str(tmp_path / "buckets"), ids.schema, [PERFORMANCE_BUCKET])

@@ -1,5 +1,10 @@
 """The two tasks from end to end, their entry point and the command line, on a made-up venue."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from houselights.__main__ import main
@@ -126,6 +131,21 @@ def test_status_filters(site):
     )
 
 
+def test_a_jvm_that_would_damage_accents_stops_the_job(site):
+    site.land(api_payloads=[announcement(1, ("1", "Zoë", "Lead"))])
+    job = ["cast_payload_normalise", "--data", site.data, "--cores", "1"]
+    finished = subprocess.run(
+        [sys.executable, "-m", "houselights", *job],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert finished.returncode != 0
+    assert "-Dfile.encoding=UTF-8" in finished.stderr
+
+
 def test_the_command_line_runs_a_job_and_explains_a_refusal(season, monkeypatch, capsys):
     monkeypatch.setattr("houselights.__main__.build_session", lambda _cores: season.spark)
     folders = ["--data", str(season.data), "--store", str(season.store)]
