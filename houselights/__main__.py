@@ -69,16 +69,17 @@ def _parser(known: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPars
     add("--refresh", action="store_true", help="backfill: parse pages and payloads again")
     add("--strict", action="store_true", help="schema check: fail on values that fit no form")
     add("--follow", dest="follow_seconds", type=int, help="streams: look again every N seconds")
+    add("--output", default=None, help="a new folder for the whole result, as Parquet")
     add("--cores", type=int, default=None, help="run on so many cores of this machine")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run what the arguments name, and show the first rows of its result."""
+    """Run what the arguments name, and write its result or show the first rows."""
     known = jobs()
     parser = _parser(known)
     options = vars(parser.parse_args(arguments))
-    name, cores = options.pop("name"), options.pop("cores")
+    name, cores, output = map(options.pop, ("name", "cores", "output"))
     job = partial(run_task, task_name=name) if name in TASKS else known[name]
     accepted = {*inspect.signature(job).parameters, *inspect.signature(Workspace).parameters}
     if surplus := sorted(options.keys() - accepted):
@@ -89,7 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(build_session(cores), **options)
     except TaskRefused as refusal:
         parser.error(str(refusal))
-    result.show(truncate=40)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
 
 
 if __name__ == "__main__":

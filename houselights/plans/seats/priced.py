@@ -110,8 +110,8 @@ def _places(positions: DataFrame) -> DataFrame:
 def priced_seats(responses: Responses, positions: DataFrame, is_even: bool = False) -> DataFrame:
     """One row per polled seat that has price rows, a known zone and a position in that zone.
 
-    `is_even` says that no poll is too large for one task. Then dropping the copies and joining the
-    zones share one shuffle, which neither combines rows beforehand nor splits a hot poll.
+    `is_even` says that no poll is a hot key. Then dropping the copies and joining the zones
+    share one shuffle, which neither combines rows beforehand nor splits a hot poll.
     """
     zones = _polled_zones(responses)
     seats = responses.seats.select(

@@ -2,7 +2,7 @@
 
 Nearly all polls land in order, and for those it is enough to know each seat's last observation.
 Only when a poll is late are the alerts of its seats worked out again, from a packed log of all
-observations. So the cost of a batch does not grow with the history behind it.
+observations. So the cost of a punctual batch does not grow with the history behind it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -153,6 +153,9 @@ def test_the_command_line_runs_a_job_and_explains_a_refusal(season, monkeypatch,
     main(["soonest_ids_from_pages", *folders, "--as-of", "2024-11-01T12:00+01:00"])
     assert capsys.readouterr().out.count("tickets.example") == 2
 
+    main(["events_normalise", *folders, "--output", str(season.store / "result")])
+    assert rows(season.stored("result"), "title") == {"Tides": 3}
+
     with pytest.raises(SystemExit):
         main(["seats", *folders, "--performance", "next"])
     assert "bad_reference" in capsys.readouterr().err
