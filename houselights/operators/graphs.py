@@ -41,15 +41,15 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     return walks.select("node", F.least("stop_before", "stop").alias("parent"))
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """Each ``member`` with a ``component`` label that it shares with exactly those it can reach.
+def linked_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``component`` label that it shares with exactly those it can reach.
 
+    `nodes` has one column of distinct values, and `pairs` has two, of the nodes that are linked.
     As in Borůvka's algorithm, nodes merge with neighbours until no link is left. The graph shrinks
     by a constant factor each time, so even a long chain takes a logarithmic number of steps.
     """
-    hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
-    links = materialise(_links(join_lookup(memberships, hubs, ["group"]), "member", "hub"))
-    levels = [memberships.selectExpr("member AS node", "member AS parent").distinct()]
+    links = materialise(_links(pairs.toDF("one", "other"), "one", "other"))
+    levels = [nodes.toDF("node").selectExpr("node", "node AS parent")]
     while not links.isEmpty():
         parents = materialise(_choose_parents(links, seed=len(levels)))
         levels.append(parents)
@@ -57,12 +57,20 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         links = join_lookup(links, parents.toDF("high", "other"), ["high"])
         links = materialise(_links(links, "one", "other"))
 
-    # The final labels are handed down from the smallest graph to the members.
+    # The final labels are handed down from the smallest graph to the nodes.
     labels = levels.pop()
     while levels:
         joined = join_lookup(levels.pop(), labels.toDF("parent", "label"), ["parent"], "left")
         labels = joined.select("node", F.coalesce("label", "parent"))
-    return labels.toDF("member", "component")
+    return labels.toDF("node", "component")
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Each ``member`` with a ``component`` label that it shares with exactly those it can reach."""
+    hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
+    spokes = join_lookup(memberships, hubs, ["group"]).select("member", "hub")
+    members = memberships.select("member").distinct()
+    return linked_components(members, spokes).toDF("member", "component")
 
 
 def _pools(memberships: DataFrame) -> DataFrame:

@@ -89,6 +89,11 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose content is kept until the application ends."""
+    return f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a Parquet table in the shared folder, kept until the application ends.
 
@@ -96,7 +101,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     planner its real size, and lets each reader skip the columns it does not need.
     """
     spark = rows.sparkSession
-    path = f"{_intermediate_folder(spark)}/{uuid.uuid4().hex}"
+    path = intermediate_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

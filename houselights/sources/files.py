@@ -24,6 +24,11 @@ class Files:
         located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
+    def uri(self, path: str) -> str:
+        """The path with the scheme and host that Spark takes it to have."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         system, located = self._locate(path)
