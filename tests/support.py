@@ -81,8 +81,8 @@ def plan_of(frame):
 def duckdb_result(query, data_dir):
     """What DuckDB returns for a query over the landed tables in a folder, as an Arrow table."""
     with duckdb.connect(config={"memory_limit": "2GB"}) as database:
-        for table in LANDED:
-            database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(query).to_arrow_table()
 
 
