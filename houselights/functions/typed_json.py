@@ -7,16 +7,30 @@ Here a document is valid or null, and a member of another type than declared is
 
 import re
 from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from houselights.functions.arrays import let, running
 from houselights.functions.text import ColumnOrName
 
 _BEYOND_ASCII = r"\P{ASCII}|\\u"
 _NOT_UTF8 = "This JVM would damage accented text. Start it with -Dfile.encoding=UTF-8."
 
+# Spark's usual parser gives up at this many levels or digits, and on very long texts and keys.
+_LEAST_LIMIT = 1000
+_LEVELS_PER_LAYER = 200
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+_BRACKET_OR_RUN = r'(?s)(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++|.'
+_HUGE_KEY = r'(?<!\\)"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){25000,}+"(?=\s*+:)'
+
 
 class JsonType(NamedTuple):
     """The Spark type that a member is fetched as, and the SQL that finishes the value ``{0}``."""
@@ -68,6 +82,60 @@ def _fetch(source: str, root: str, path: str, json_type: JsonType) -> str:
     return json_type.finish.format(fetched)
 
 
+def _layered(tokens: Column) -> Column:
+    """A JSON array of a value and, after it, its deep parts, each cut out and left as ``[]``.
+
+    It is valid exactly if the value is, and never deep. Unbalanced brackets give null.
+    """
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def pieces(depth: Column, at: Column) -> Column:
+        token = tokens[at]
+        layer = F.floor(F.greatest(depth, depth - step(token)) / _LEVELS_PER_LAYER)
+
+        def piece(layer: Column, text: Column) -> Column:
+            return F.struct(layer.alias("layer"), at.alias("at"), text.alias("text"))
+
+        cut = F.array(piece(layer - 1, F.lit("[]")), piece(layer, F.concat(F.lit(","), token)))
+        is_cut = (step(token) == 1) & (depth % _LEVELS_PER_LAYER == 0)
+        return F.when(is_cut, cut).otherwise(F.array(piece(layer, token)))
+
+    ordered = F.sort_array(F.flatten(F.transform(running(F.transform(tokens, step)), pieces)))
+    is_balanced = F.aggregate(tokens, F.lit(0), lambda depth, token: depth + step(token)) == 0
+    return F.when(is_balanced, F.concat(F.lit("["), F.array_join(ordered["text"], ""), F.lit("]")))
+
+
+def _parse(text: Column) -> Column:
+    """The variant of the text's first value. What may merely be outsized gets a second, slow try.
+
+    That keeps every value within 200 levels whole, and leaves out the names of huge keys.
+    """
+    short_keyed = F.regexp_replace(text, _HUGE_KEY, '""')
+    tokens = F.regexp_extract_all(short_keyed, F.lit(_BRACKET_OR_RUN), 0)
+    values = F.from_json(let(tokens, _layered), "array<variant>", _STRICT_AND_UNLIMITED)
+    second_try = F.when(F.octet_length(text) > _LEAST_LIMIT, F.get(values, 0))
+    return F.coalesce(F.try_parse_json(text), second_try)
+
+
+@cache
+def _document(text: str) -> Column:
+    # The parser stops after one value. Inside an array it has to go on, and it only finds the
+    # text's hash as the second element if nothing else followed the first.
+    wrapped = F.expr(f"""concat('[', {text}, ',', string(xxhash64({text})), ',"é"]')""")
+
+    def is_sound(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+        # Variants decode text in the JVM's default charset. The third element shows what that does.
+        is_utf8 = F.try_variant_get(parsed, "$[2]", "string") == "é"
+        is_intact = F.assert_true(is_utf8 | ~F.col(text).rlike(_BEYOND_ASCII), _NOT_UTF8)
+        return F.when(is_whole, is_intact.isNull()).otherwise(False)
+
+    # Behind a generator, later filters cannot be pushed down with a copy of the parsing.
+    return F.explode_outer(F.filter(F.transform(F.array(wrapped), _parse), is_sound))
+
+
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``, for :func:`from_document`; null unless `text` is exactly one JSON value.
 
@@ -75,16 +143,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     would damage the document's text fails the job instead.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value. Inside an array it has to go on, and it only finds the
-    # text's hash as the second element if nothing else followed the first.
-    parsed = f"""try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ',"é"]'))"""
-    is_whole = f"try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text})"
-    # Variants decode text in the JVM's default charset. The third element shows what that does.
-    is_utf8 = "try_variant_get(parsed, '$[2]', 'string') = 'é'"
-    is_intact = f"assert_true({is_utf8} OR {text} NOT RLIKE r'{_BEYOND_ASCII}', '{_NOT_UTF8}')"
-    # Behind a generator, later filters cannot be pushed down with a copy of the parsing.
-    sound = f"filter(array({parsed}), parsed -> IF({is_whole}, {is_intact} IS NULL, false))"
-    return rows.selectExpr("*", f"explode_outer({sound}) AS document")
+    return rows.select("*", _document(text).alias("document"))
 
 
 def from_document(path: str, json_type: JsonType) -> Column:

@@ -167,6 +167,17 @@ def test_only_one_whole_json_value_is_a_document(spark):
     )
 
 
+def test_outsized_json_is_valid_or_not_like_any_other(spark):
+    def nested(depth, core):
+        return '[{"a]": ' * depth + core + "}]" * depth
+
+    outsized = [nested(501, "1"), nested(30_000, '"["'), "9" * 2000, f'{{"{"k" * 60_000}": 1}}']
+    broken = [nested(501, "01"), nested(501, "'a'"), nested(501, "[}"), nested(501, "1")[1:]]
+    cases = {f'["é", {value}, "last"]': ["é", None, "last"] for value in outsized}
+    cases |= dict.fromkeys(f'["é", {value}, "last"]' for value in [*broken, f"{outsized[0]}], ["])
+    check_json(spark, "", typed_json.TEXT_ARRAY, cases)
+
+
 def test_members_of_another_type_are_null(spark):
     values = ['"5"', "5", "5.5", "true", "null", "[5]", '{"a": 5}']
     for json_type, fitting in (
