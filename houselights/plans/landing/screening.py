@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.typed_json import with_document
-from houselights.operators.joins import join_nulls_equal
+from houselights.operators.joins import join_lookup, join_nulls_equal
 from houselights.operators.keyed import newest_per_key
 from houselights.session import materialise
 from houselights.sources.payloads import HEADER, of_type, readable, unreadable, with_verdict
@@ -19,19 +19,34 @@ def readable_headers(work: Workspace, payload_type: str) -> DataFrame:
     return verdicts.where("entry_count IS NOT NULL").select(*HEADER)
 
 
+def _fallbacks(payloads: DataFrame, failed: DataFrame, key: str) -> DataFrame:
+    """For the keys of failed payloads, the newest readable one and the other unreadable ones.
+
+    Each unreadable payload forms a group of its own, so that one pass over the bodies finds both.
+    """
+    others = join_lookup(payloads, failed.selectExpr(key, "payload_id AS failed_id"), [key])
+    checked = with_verdict(others.where("payload_id != failed_id")).drop("document")
+    grouped = checked.withColumn("failed_id", F.expr("IF(entry_count IS NULL, payload_id, NULL)"))
+    return newest_per_key(grouped, [key, "failed_id"], "fetched_at", "payload_id").drop("failed_id")
+
+
 def newest_readable(
     work: Workspace, payload_type: str, key: str, payloads: DataFrame | None = None
 ) -> DataFrame:
     """The parsed, newest readable payload of each key, among the given or all landed payloads.
 
-    Unreadable payloads are reported. Each forms a group of its own, so that one pass over the
-    bodies finds both them and the newest readable ones. Those are kept as text, which is cheaper
-    to parse again than to store in parsed form.
+    The headers alone tell each key's newest payload. Older bodies are only parsed for the keys
+    where that is unreadable, and all unreadable ones that are met are reported. The chosen bodies
+    are kept as text, which is cheaper to parse again than to store in parsed form.
     """
     payloads = work.landed("api_payloads") if payloads is None else payloads
-    checked = with_verdict(of_type(payloads, payload_type).where(F.isnotnull(key))).drop("document")
-    grouped = checked.withColumn("failed_id", F.expr("IF(entry_count IS NULL, payload_id, NULL)"))
-    kept = materialise(newest_per_key(grouped, [key, "failed_id"], "fetched_at", "payload_id"))
+    payloads = of_type(payloads, payload_type).where(F.isnotnull(key))
+    newest_id = F.expr("max(struct(fetched_at, payload_id)).payload_id AS payload_id")
+    newest = materialise(payloads.groupBy(key).agg(newest_id).drop(key))
+    bodies = of_type(work.landed("api_payloads"), payload_type).join(newest, "payload_id", "semi")
+    kept = materialise(with_verdict(bodies).drop("document"))
+    if not unreadable(kept).isEmpty():
+        kept = kept.unionByName(materialise(_fallbacks(payloads, unreadable(kept), key)))
     work.report(f"unreadable_{payload_type}_payloads", unreadable(kept))
     return readable(with_document(kept, "body"))
 

@@ -2,6 +2,7 @@
 
 import json
 
+from houselights.plans.landing import screening
 from houselights.plans.landing.documents import colour_documents_export, snapshot_collection_read
 from houselights.plans.landing.images import page_image_urls
 from houselights.plans.landing.screening import payload_validation
@@ -38,6 +39,32 @@ def test_each_payload_gets_a_verdict_and_a_route(site):
     }
 
 
+def test_a_body_with_a_huge_text_is_sound(site):
+    site.land(api_payloads=[payload("seats", [{"SeatRow": "x" * 20_100_000}])])
+    assert rows(site.run(payload_validation), "verdict", "entry_count") == bag(("ok", 1))
+
+
+def test_superseded_bodies_are_only_parsed_behind_an_unreadable_one(site, monkeypatch):
+    bodies = {1: ["{", [], []], 2: ["{", [], [], "<html>"]}
+    site.land(
+        api_payloads=[
+            payload("seat_statuses", body, fetched, venue_id=venue, payload_id=10 * venue + fetched)
+            for venue, history in bodies.items()
+            for fetched, body in enumerate(history)
+        ]
+    )
+    parsed, with_verdict = bag(), screening.with_verdict
+
+    def noting(payloads):
+        parsed.update(rows(payloads, "payload_id"))
+        return with_verdict(payloads)
+
+    monkeypatch.setattr(screening, "with_verdict", noting)
+    newest = screening.newest_readable(site.work, "seat_statuses", "venue_id")
+    assert rows(newest, "payload_id") == bag(12, 22)
+    assert parsed == bag(12, 20, 21, 22, 23)
+
+
 def test_image_urls(site):
     html = """
         <IMG SRC='http://m/a?w=1&amp;q=2' alt="a > b">
