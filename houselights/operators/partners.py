@@ -6,92 +6,162 @@ In a small group each member meets a bounded number of others, so those meetings
 the input. Members of large groups are sorted into *profiles*, by exactly which large groups they
 are in. All members of a profile share the same large groups with anyone else, so it is enough to
 compare profiles: one group of a million members is one profile and one comparison.
+
+Where large groups overlap irregularly there are many profiles. They are cut into blocks, and each
+two blocks with a group in common are compared in a task of their own, as a matrix of fixed size.
+Only a sum and the few best columns of each matrix row leave that task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from houselights.operators.joins import join_lookup
+from houselights.operators.joins import absent_from, join_lookup, present_in
 from houselights.operators.keyed import top_per_key
+from houselights.operators.skew import spread
 from houselights.session import materialise
 
 SMALL_GROUP = 128
+PROFILES_PER_BLOCK = 512
+
+_PAIR = ["member", "partner"]
+
+
+def _profiles(large: DataFrame, block_size: int) -> DataFrame:
+    """Each member with their ``n_groups``, their ``profile`` and its ``size``.
+
+    Profiles are numbered so that those of a group tend to be in the same few blocks, and within a
+    block in the order of their ``first`` members.
+    """
+    # A 128-bit fingerprint of the set of groups, which needs no member's groups in one place.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
+    described = F.struct(F.min("group"), *halves).alias("groups"), F.count("*").alias("n_groups")
+    members = materialise(large.groupBy("member").agg(*described))
+    sets = members.groupBy("groups").agg(F.min("member").alias("first"), F.count("*").alias("size"))
+    block = F.expr(f"monotonically_increasing_id() div {block_size}")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("first")) - 1
+    blocked = materialise(sets.orderBy("groups").withColumn("block", block))
+    numbered = blocked.withColumn("profile", F.col("block") * block_size + place)
+    return materialise(join_lookup(members, numbered, ["groups"]).drop("groups"))
+
+
+def _compare_blocks(large: DataFrame, profiles: DataFrame, block_size: int, best: int) -> DataFrame:
+    """Per ``profile`` and block: how many members it can ``reach``, and the `best` profiles."""
+    listed = F.collect_list(F.struct((F.col("profile") % block_size).alias("place"), "size"))
+    firsts = join_lookup(large, profiles.where("member = first"), ["member"])
+    parts = materialise(firsts.groupBy("group", "block").agg(listed.alias("listed")))
+    blocks = parts.select("group", "block")
+    tiles = (
+        blocks.join(blocks.toDF("group", "other_block"), "group")
+        .join(parts, ["group", "block"])
+        .join(parts.toDF("group", "other_block", "others"), ["group", "other_block"])
+    )
+
+    def compare(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        shared, sizes = np.zeros((block_size, block_size), np.int64), np.zeros(block_size, np.int64)
+        for batch in batches:
+            for own, others in zip(batch["listed"], batch["others"]):
+                places = others.values.field("place").to_numpy()
+                shared[np.ix_(own.values.field("place").to_numpy(), places)] += 1
+                sizes[places] = others.values.field("size").to_numpy()
+        first, first_other = (block.as_py() * block_size for block in key)
+        rows = np.flatnonzero(shared.any(axis=1))
+        leaders = np.argsort(-shared[rows], axis=1, kind="stable")[:, :best]
+        yield pa.record_batch(
+            {
+                "profile": first + rows,
+                "reach": (shared[rows] > 0) @ sizes,
+                "leaders": list(first_other + leaders),
+                "shared": list(np.take_along_axis(shared[rows], leaders, axis=1)),
+            }
+        )
+
+    schema = "profile bigint, reach bigint, leaders array<bigint>, shared array<bigint>"
+    keys = "block", "other_block"
+    return spread(tiles.drop("group"), *keys).groupBy(*keys).applyInArrow(compare, schema)
 
 
 class Partners:
-    """Who shares groups with whom. `small_group` chooses the plan and never changes a result."""
+    """Who shares groups with whom. The two sizes choose the plan and never change a result."""
 
-    def __init__(self, memberships: DataFrame, small_group: int = SMALL_GROUP):
+    def __init__(
+        self,
+        memberships: DataFrame,
+        small_group: int = SMALL_GROUP,
+        block_size: int = PROFILES_PER_BLOCK,
+    ):
         sizes = memberships.groupBy("group").count()
         large_groups = materialise(sizes.where(F.col("count") > small_group).select("group"))
-        small = join_lookup(memberships, large_groups, ["group"], "left_anti")
+        small = absent_from(memberships, large_groups, ["group"])
         self._met = (
             small.join(small.withColumnRenamed("member", "partner"), "group")
             .where("member != partner")
-            .groupBy("member", "partner")
+            .groupBy(*_PAIR)
             .agg(F.count("*").alias("shared"))
         )
-        self._profiles = self._overlaps = None
-        if not large_groups.isEmpty():
-            self._compare_profiles(join_lookup(memberships, large_groups, ["group"], "left_semi"))
-
-    def _compare_profiles(self, large: DataFrame) -> None:
-        # A 128-bit fingerprint of the set of groups, which needs no member's groups in one place.
-        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)]
-        profile = F.concat_ws(":", *halves).alias("profile")
-        self._profiles = materialise(large.groupBy("member").agg(profile))
-        groups = large.join(self._profiles, "member").select("group", "profile").distinct()
-        self._overlaps = materialise(
-            groups.join(groups.toDF("group", "partner_profile"), "group")
-            .groupBy("profile", "partner_profile")
-            .agg(F.count("*").alias("shared_large"))
-        )
+        self._large, self._block_size = present_in(memberships, large_groups, ["group"]), block_size
+        self._profiles = None if large_groups.isEmpty() else _profiles(self._large, block_size)
+
+    def _met_in_large(self) -> DataFrame:
+        """The pairs from small groups that share large ones too, and how many: ``shared_large``.
 
-    def _met_with_large(self) -> DataFrame:
-        """The pairs from small groups, with the number of large groups they share, or null."""
+        The groups of the one who has fewer are looked up among those of the other.
+        """
+        counts = self._profiles.select("member", "n_groups")
+        ends = "IF(own <= theirs, array(member, partner), array(partner, member))"
         return (
-            self._met.join(self._profiles, "member", "left")
-            .join(self._profiles.toDF("partner", "partner_profile"), "partner", "left")
-            .join(self._overlaps, ["profile", "partner_profile"], "left")
+            join_lookup(self._met, counts.toDF("member", "own"), ["member"])
+            .transform(join_lookup, counts.toDF("partner", "theirs"), ["partner"])
+            .selectExpr(*_PAIR, f"{ends}[0] AS fewer", f"{ends}[1] AS more")
+            .transform(join_lookup, self._large.withColumnRenamed("member", "fewer"), ["fewer"])
+            .join(self._large.withColumnRenamed("member", "more"), ["more", "group"], "left_semi")
+            .groupBy(*_PAIR)
+            .agg(F.count("*").alias("shared_large"))
         )
 
     def counts(self) -> DataFrame:
         """Each ``member`` that has partners, with their number as ``partner_count``."""
         if self._profiles is None:
             return self._met.groupBy("member").agg(F.count("*").alias("partner_count"))
-        sizes = self._profiles.groupBy(F.col("profile").alias("partner_profile")).count()
-        reach = (
-            join_lookup(self._overlaps, sizes, ["partner_profile"])
-            .groupBy("profile")
-            .agg(F.expr("sum(count) - 1 AS partners"))
-        )
+        compared = _compare_blocks(self._large, self._profiles, self._block_size, best=1)
+        reach = compared.groupBy("profile").agg(F.expr("sum(reach) - 1 AS partners"))
         in_large = join_lookup(self._profiles, reach, ["profile"])
-        only_small = self._met_with_large().where("shared_large IS NULL")
         return (
-            only_small.selectExpr("member", "1L AS partners")
+            self._met.join(self._met_in_large(), _PAIR, "left_anti")
+            .selectExpr("member", "1L AS partners")
             .unionByName(in_large.select("member", "partners").where("partners > 0"))
             .groupBy("member")
             .agg(F.sum("partners").alias("partner_count"))
         )
 
+    def _best_in_large(self, count: int) -> DataFrame:
+        """Each member's first partners by large groups alone.
+
+        The lists of the profiles keep one place more, which may be the member's own.
+        """
+        compared = _compare_blocks(self._large, self._profiles, self._block_size, count + 1)
+        leaders = compared.select("profile", F.inline(F.arrays_zip("leaders", "shared")))
+        named = self._profiles.selectExpr("member AS partner", "profile AS leaders")
+        firsts = top_per_key(named, ["leaders"], ["partner"], count + 1, "place")
+        offered = join_lookup(leaders.where("shared > 0"), firsts, ["leaders"])
+        best = top_per_key(offered, ["profile"], [F.desc("shared"), "partner"], count + 1, "place")
+        in_large = join_lookup(self._profiles, best, ["profile"]).where("member != partner")
+        return in_large.select(*_PAIR, "shared")
+
     def top(self, count: int) -> DataFrame:
         """Each member's first `count` partners, by most ``shared`` groups and then by name."""
-        best_first = [F.desc("shared"), "partner"]
         pairs = self._met
         if self._profiles is not None:
-            # Someone met in large groups alone is only among the best if they lead the list of
-            # the member's profile. The lists keep one place more, which may be the member's own.
-            named = self._profiles.toDF("partner", "partner_profile")
-            firsts = top_per_key(named, ["partner_profile"], ["partner"], count + 1, "place")
-            overlaps = self._overlaps.withColumnRenamed("shared_large", "shared")
-            offered = join_lookup(overlaps, firsts, ["partner_profile"])
-            leaders = top_per_key(offered, ["profile"], best_first, count + 1, "place")
-            in_large = join_lookup(self._profiles, leaders, ["profile"]).where("member != partner")
             pairs = (
-                self._met_with_large()
-                .selectExpr("member", "partner", "shared + coalesce(shared_large, 0) AS shared")
-                .unionByName(in_large.select("member", "partner", "shared"))
-                .groupBy("member", "partner")
+                pairs.join(self._met_in_large(), _PAIR, "left")
+                .selectExpr(*_PAIR, "shared + coalesce(shared_large, 0) AS shared")
+                .unionByName(self._best_in_large(count))
+                .groupBy(*_PAIR)
                 .agg(F.max("shared").alias("shared"))
             )
-        return top_per_key(pairs, ["member"], best_first, count, "partner_no")
+        return top_per_key(pairs, ["member"], [F.desc("shared"), "partner"], count, "partner_no")

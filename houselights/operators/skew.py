@@ -14,14 +14,17 @@ HOT_KEY_ROWS = 20_000
 _BUCKETS = 4096
 
 
-def hot_rows(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> Column | None:
+def hot_rows(
+    rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS, weight: str | None = None
+) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there are none.
 
     A key is hot if its bucket has `limit` rows more than twice the average. The condition only
-    decides which plan a row takes, never whether the row is in the result.
+    decides which plan a row takes, never whether the row is in the result. If the rows have been
+    counted already, `weight` names the column with the counts.
     """
     bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
     ceiling = 2 * sum(sizes.values()) / _BUCKETS + limit
     hot = sorted(number for number, size in sizes.items() if size > ceiling)
     return bucket.isin(hot) if hot else None
@@ -41,8 +44,8 @@ def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(firsts, rows.schema)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly ahead of work that costs far more than their bytes suggest."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out, evenly or by keys, ahead of work that costs more than their bytes suggest."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
