@@ -1,85 +1,147 @@
 """Recognising one artist behind the different ways in which their name was written.
 
 Forms that differ only in case, accents or spacing share a *key*. A key is a misspelling of another
-if one typing slip separates them, they occur at the same venue, and the other is much more common.
-Two common names are never merged, however alike: they are probably two people.
+if one typing slip separates them, they occur at the same venue, and it is rare beside the other.
+Roles are the evidence: a slip turns up in a role of the artist's own, while two names that hold
+different roles in one cast are two people, however alike.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from houselights.functions.arrays import let, running
 from houselights.functions.text import fold, squeeze, trim
-from houselights.operators.joins import absent_from, join_lookup
+from houselights.operators.joins import absent_from, join_lookup, present_in, with_presence
 from houselights.operators.keyed import first_per_key
 from houselights.operators.skew import spread
 from houselights.plans.casts.announced import announced_casts
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
 
-# The right spelling has to be in at least this many times as many performances as a slip.
-DOMINANCE = 2
+# Beside a slip in n performances, the right spelling is in at least DOMINANCE * n ** RARITY. So the
+# more often a form is used, the smaller a share of the uses it may have and still be a slip.
+DOMINANCE, RARITY = 2, 1.5
 
-# In shorter names one letter often makes another person, and longer texts are not names.
-SHORTEST_NAME, LONGEST_NAME = 7, 200
+# That number is so many times greater for a short name, in which one letter often makes another
+# person, and again if the two forms have no role in common.
+DOUBT = 5
+SHORT_NAME = 6
+
+# A form that is in more performances than this, always in roles of its own, is a person.
+STRAY_PERFORMANCES = 2
+
+_PAIR = ["key", "right_key"]
 
 
 def _key(name: str) -> Column:
     return fold(squeeze(name)).alias("key")
 
 
-def name_uses(casts: DataFrame) -> DataFrame:
-    """In how many performances of each venue each form of a name is cast or replaced."""
+def name_parts(casts: DataFrame) -> DataFrame:
+    """Each performance and role in which each form of a name is cast or replaced."""
     forms = F.explode(F.array("artist_name", "replaced_name")).alias("written_name")
     return (
-        casts.select("performance_id", "venue_id", forms)
+        casts.select("performance_id", "venue_id", "role_name", forms)
         .where(trim("written_name") != "")
-        .groupBy("written_name", "venue_id")
+        .select("*", _key("written_name"))
+    )
+
+
+def name_uses(parts: DataFrame) -> DataFrame:
+    """In how many performances of each venue each form of a name is used."""
+    return (
+        parts.groupBy("written_name", "key", "venue_id")
         .agg(F.count_distinct("performance_id").alias("times"))
-        .select("*", squeeze("written_name").alias("tidy_name"), _key("written_name"))
+        .withColumn("tidy_name", squeeze("written_name"))
     )
 
 
-def _slip_patterns() -> Column:
-    """Patterns that two keys share exactly if a letter was changed, lost, added or transposed.
+def _prefix_hashes(text: Column) -> Column:
+    """A hash of each prefix of the text, from the empty one on."""
+    letters = F.transform(F.split(text, ""), lambda letter, at: F.xxhash64(letter, at))
+    return running(F.array_prepend(letters, 0), lambda one, other: one.bitwiseXOR(other))
 
-    A pattern is the key with a gap: in place of a letter, between two letters, or around two
-    neighbouring letters whose order is then ignored. Keys hold no tabs, so a tab marks the gap.
+
+def _slip_patterns(key: Column) -> Column:
+    """Hashes that two keys share if a letter was changed, lost, added or transposed.
+
+    Each stands for the key with a gap: between two letters, in place of a letter, or around two
+    neighbouring letters whose order is then ignored. They are put together from the hashes of what
+    lies before and after the gap, so even a very long key takes little time.
     """
-    before, after = "left(key, i)", "substring(key, i + {})"
-    pair = "substring(key, i + 1, 1), substring(key, i + 2, 1)"
-    patterns = (
-        f"concat({before}, '\\t', {after.format(2)})",
-        f"concat({before}, '\\t', {after.format(1)})",
-        f"concat({before}, '\\t', least({pair}), greatest({pair}), '\\t', {after.format(3)})",
-    )
-    return F.expr(
-        f"flatten(transform(sequence(0, length(key)), i -> array({', '.join(patterns)})))"
-    )
 
+    def patterns(known: Column) -> Column:
+        def at_gap(before: Column, at: Column) -> Column:
+            after = [F.get(known["suffixes"], at + width) for width in range(3)]
+            pair = F.sort_array(F.array([F.get(known["letters"], at + step) for step in (0, 1)]))
+            return F.array(
+                F.xxhash64(before, after[0]),
+                F.xxhash64(before, F.coalesce(after[1], after[0])),
+                F.when(after[2].isNotNull(), F.xxhash64(before, pair, after[2])),
+            )
+
+        return F.array_compact(F.flatten(F.transform(_prefix_hashes(key), at_gap)))
 
-def misspellings(uses: DataFrame) -> DataFrame:
-    """Each ``key`` that is a slip, with the ``right_key``, which is never a slip itself.
+    suffixes = F.reverse(_prefix_hashes(F.reverse(key))).alias("suffixes")
+    return let(F.struct(suffixes, F.split(key, "").alias("letters")), patterns)
 
-    Keys are not compared in pairs: each only meets the most common key of each of its patterns.
+
+def _alike_keys(uses: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each ``key`` with the ``right_key`` that it may be a slip for, and how often both are used.
+
+    Keys are not compared in pairs. For each of its patterns, a key only meets the most common one
+    of all, and the most common one in each of its roles.
     """
     counts = uses.groupBy("key").agg(F.sum("times").alias("times"))
-    named = uses.where(F.length("key").between(SHORTEST_NAME, LONGEST_NAME))
+    counts = counts.withColumn("id", F.xxhash64("key"))
     patterns = materialise(
-        spread(join_lookup(named.select("venue_id", "key").distinct(), counts, ["key"]))
-        .withColumn("pattern", F.explode(_slip_patterns()))
-        .select(F.xxhash64("venue_id", "pattern").alias("block"), "key", "times")
+        spread(join_lookup(uses.select("venue_id", "key").distinct(), counts, ["key"]))
+        .select("venue_id", "id", "times", F.explode_outer(_slip_patterns(F.col("key"))))
+        .select(F.xxhash64("venue_id", "col").alias("block"), "id", "times")
     )
     # Nearly all blocks hold a single key, which a cheap aggregation shows before any sorting.
     is_uneven = F.max("times") >= F.min("times") * DOMINANCE
     uneven = patterns.groupBy("block").agg(is_uneven.alias("is_uneven")).where("is_uneven")
     alike = materialise(join_lookup(patterns, materialise(uneven), ["block"], "left_semi"))
-    most_common = [F.desc("right_times"), "right_key"]
-    leaders = first_per_key(alike.toDF("block", "right_key", "right_times"), ["block"], most_common)
-    # The distance rules out blocks whose hashes merely collide; a transposition counts as two.
-    outnumbered = join_lookup(alike, leaders, ["block"]).where(
-        f"right_times >= times * {DOMINANCE} AND levenshtein(key, right_key) <= 2"
+    roles = parts.select(F.xxhash64("key").alias("id"), "role_name")
+    in_roles = alike.join(present_in(roles, alike, ["id"]).distinct(), "id")
+    role_block = F.xxhash64("block", "role_name")
+    alike = materialise(alike.union(in_roles.select(role_block, "id", "times")))
+    leaders = first_per_key(alike, ["block"], [F.desc("times"), "id"])
+    return (
+        join_lookup(alike, leaders.selectExpr("block", "id AS right_id"), ["block"])
+        .select("id", "right_id")
+        .distinct()
+        .transform(join_lookup, counts, ["id"])
+        .transform(join_lookup, counts.toDF("right_key", "right_times", "right_id"), ["right_id"])
+        # The distance rules out hashes that merely collide; a transposition counts as two.
+        .where(f"right_times >= times * {DOMINANCE} AND levenshtein(key, right_key, 2) > 0")
+    )
+
+
+def misspellings(uses: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each ``key`` that is a slip, with the ``right_key``, which is never a slip itself."""
+    pairs = materialise(_alike_keys(uses, parts))
+    own = join_lookup(parts, pairs.select(*_PAIR), ["key"])
+    theirs = parts.selectExpr("key AS right_key", "performance_id", "role_name AS right_role")
+    in_their_role = present_in(
+        own.withColumnRenamed("role_name", "right_role"), theirs, ["right_key", "right_role"]
     )
-    slips = first_per_key(outnumbered, ["key"], most_common).select("key", "right_key")
+    their_roles = theirs.groupBy("right_key", "performance_id").agg(
+        F.min("right_role").alias("first_role"), F.max("right_role").alias("last_role")
+    )
+    beside_them = join_lookup(own, their_roles, ["right_key", "performance_id"]).where(
+        "role_name != first_role OR role_name != last_role"
+    )
+    doubt = f"IF(shares_role, 1, {DOUBT}) * IF(length(right_key) > {SHORT_NAME}, 1, {DOUBT})"
+    likely = (
+        absent_from(pairs, beside_them, _PAIR)
+        .transform(with_presence, in_their_role, _PAIR, "shares_role")
+        .where(f"shares_role OR times <= {STRAY_PERFORMANCES}")
+        .where(f"right_times >= {DOMINANCE} * pow(times, {RARITY}) * {doubt}")
+    )
+    likeliest = [F.desc("shares_role"), F.desc("right_times"), "right_key"]
+    slips = materialise(first_per_key(likely, ["key"], likeliest).select(*_PAIR))
     return absent_from(slips, slips.selectExpr("key AS right_key"), ["right_key"])
 
 
@@ -88,7 +150,8 @@ def resolve_names(casts: DataFrame) -> DataFrame:
 
     The artist's name is the most common tidy form of the right key, in mixed case if there is one.
     """
-    uses = materialise(name_uses(casts))
+    parts = materialise(name_parts(casts))
+    uses = materialise(name_uses(parts))
     times = F.sum("times").alias("performance_count")
     is_one_case = F.expr("tidy_name IN (upper(tidy_name), lower(tidy_name))")
     best_forms = first_per_key(
@@ -101,7 +164,7 @@ def resolve_names(casts: DataFrame) -> DataFrame:
     return (
         uses.groupBy("written_name", "key")
         .agg(times)
-        .transform(join_lookup, misspellings(uses), ["key"], "left")
+        .transform(join_lookup, misspellings(uses, parts), ["key"], "left")
         .withColumn("right_key", F.coalesce("right_key", "key"))
         .transform(join_lookup, best_forms, ["right_key"])
         .selectExpr("written_name", "artist_name", match_kind, "performance_count")
@@ -128,11 +191,6 @@ def publish_names(work: Workspace) -> DataFrame:
     )
 
 
-def stored_names(work: Workspace) -> DataFrame:
-    """The stored table of written names, which is built first if there is none."""
-    return work.published("artist_names", otherwise=publish_names)
-
-
 def artist_name_resolution(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Map padded, recased and misspelt names to one name per artist, and store the mapping."""
     return publish_names(Workspace(spark, data_dir, **settings))

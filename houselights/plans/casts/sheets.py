@@ -9,7 +9,7 @@ from houselights.functions.times import date_label, local_date, to_epoch_micros
 from houselights.operators.joins import join_lookup, present_in
 from houselights.operators.runs import thin_consecutive
 from houselights.plans.casts.announced import announced_casts
-from houselights.plans.casts.names import stored_names, with_resolved_names
+from houselights.plans.casts.names import publish_names, with_resolved_names
 from houselights.plans.casts.seen import resolve_visits
 from houselights.plans.landing.documents import collected_seen_casts
 from houselights.plans.tasks.requests import seats_requests
@@ -50,11 +50,15 @@ def sightings(seen: DataFrame, casts: DataFrame) -> DataFrame:
     return occasions.join(parts, "performance_id").drop("performance_id")
 
 
+def stored_sightings(seen_casts: DataFrame) -> DataFrame:
+    """The :func:`sightings` in rows that have both the seen event and a member of its cast."""
+    return _of_artists(seen_casts).select(*_occasion(), *_part())
+
+
 def archived_sightings(archive: DataFrame) -> DataFrame:
     """The :func:`sightings` in snapshots of seen casts, each of which is named after its viewer."""
     visits = archive.withColumn("viewer_id", whole_number("doc_key"))
-    complete = visits.dropna(subset=["viewer_id", "title", "starts_utc"])
-    return _of_artists(complete).select(*_occasion(), *_part())
+    return stored_sightings(visits.dropna(subset=["viewer_id", "title", "starts_utc"]))
 
 
 def history_notes(sighted: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def cast_sheet_with_full_history(spark: SparkSession, data_dir: str, **settings)
     began come from the viewers' landed snapshots of seen casts.
     """
     work = Workspace(spark, data_dir, **settings)
-    names = stored_names(work)
+    names = publish_names(work)
     casts = with_resolved_names(work.casts.read(), names)
     archive = with_resolved_names(collected_seen_casts(work.landed("store_documents")), names)
     opened = with_resolved_names(_opened_casts(work), names).distinct()

@@ -16,6 +16,7 @@ from houselights.plans.casts.artists import (
     memberships,
 )
 from houselights.plans.casts.names import artist_name_resolution
+from houselights.session import materialise
 from tests.support import announcement, bag, cast, event, rows
 
 
@@ -72,6 +73,30 @@ def test_partners_do_not_depend_on_which_casts_count_as_large(company, casts, sh
     }
 
 
+def test_irregular_large_casts_are_compared_in_blocks_without_storing_pairs(spark, monkeypatch):
+    chance, stored = random.Random(7), []
+    names = [f"Artist {number:03}" for number in range(300)]
+    groups = [chance.sample(names, size) for size in [150] * 20 + [4] * 30]
+    shared = {name: Counter() for name in names}
+    for one, other in (pair for group in groups for pair in permutations(group, 2)):
+        shared[one][other] += 1
+
+    def noting(frame):
+        stored.append(materialise(frame))
+        return stored[-1]
+
+    monkeypatch.setattr("houselights.operators.partners.materialise", noting)
+    members = [(name, str(number)) for number, group in enumerate(groups) for name in group]
+    partners = Partners(spark.createDataFrame(members, ["member", "group"]), block_size=64)
+    assert rows(partners.top(5), "member", "partner", "shared") == Counter(
+        (name, *pair)
+        for name in names
+        for pair in sorted(shared[name].items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+    )
+    assert dict(partners.counts().collect()) == {name: len(shared[name]) for name in names}
+    assert max(frame.count() for frame in stored) <= len(names)
+
+
 def test_circles_follow_chains_of_any_length(company, shared):
     expected, unvisited = Counter(), set(shared)
     while unvisited:
@@ -156,3 +181,42 @@ def test_slips_are_merged_but_namesakes_are_not(site):
         *[(name, right, "misspelt") for name in misspelt],
         *[(name, name, "same") for name in [right, *apart, "Zoë Barlowe"]],
     )
+
+
+def test_roles_and_rarity_tell_slips_of_any_length_from_other_people(site):
+    long_name = "Maria " + "de la Torre " * 16 + "y Fernandez"
+    slips = {"Li Wie": "Li Wei", long_name.replace("Fern", "Fren"): long_name}
+    parts = [("Li Wei", "Lead", range(50)), (long_name, "Lead", range(9))]
+    parts += [(slip, "Lead", [900]) for slip in slips]
+    parts += [("Ada Winter", "Lead", range(200)), ("Ida Winter", "Friend", range(100))]
+    parts += [("Ava Winter", "Nurse", [7]), ("Ada Minter", "Lead", range(300, 340))]
+    parts += [("Ada Winters", "Ghost", range(400, 403))]
+    site.land(stored_casts=[cast(str(n), name, role) for name, role, ids in parts for n in ids])
+
+    merged = site.run(artist_name_resolution).where("match_kind != 'same'")
+    assert dict(merged.select("written_name", "artist_name").collect()) == slips
+
+
+def test_made_up_slips_are_resolved_with_high_precision_and_recall(site):
+    chance, casts, truth = random.Random(8), [], {}
+    first_names = "Ada Ida Ava Eva Bo Jo Carl Karl Marta Maria Li Lu".split()
+    surnames = "Winter Minter Hall Hill Marlowe Sato Soto Novak Okafor Berg Burg".split()
+    people = chance.sample([f"{first} {last}" for first in first_names for last in surnames], 100)
+
+    def slip(name):
+        at, letter = chance.randrange(1, len(name) - 1), chance.choice("cfgjpqxyz")
+        middle = chance.choice([letter + name[at + 1], name[at + 1], name[at + 1] + name[at]])
+        return name[:at] + middle + name[at + 2 :]
+
+    for name in people:
+        roles = [f"Role {chance.randrange(3000)}" for _ in range(2)]
+        for _ in range(chance.randint(3, 60)):
+            written = slip(name) if chance.random() < 0.04 else name
+            casts.append(cast(str(chance.randrange(2000)), written, chance.choice(roles)))
+            truth.setdefault(written, written if written in people else name)
+
+    resolved = site.land(stored_casts=casts).run(artist_name_resolution)
+    merges = resolved.where("match_kind = 'misspelt'").collect()
+    right = sum(truth[row.written_name] == row.artist_name for row in merges)
+    assert right >= 0.97 * len(merges)
+    assert right >= 0.9 * len(truth.keys() - set(people)) > 50
