@@ -1,5 +1,6 @@
 """Marker and sidecar files, on whichever file system Spark itself writes to."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -45,6 +46,19 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
+    def complete_folders(self, folder: str, prefix: str) -> list[str]:
+        """The sorted paths of the finished Spark writes in a folder whose names have the prefix."""
+        system, _ = self._locate(folder)
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        markers = system.globStatus(self._path(f"{literal}/{prefix}*/{SUCCESS}")) or ()
+        return sorted(f"{folder}/{marker.getPath().getParent().getName()}" for marker in markers)
+
+    def extent(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        system, located = self._locate(path)
+        summary = system.getContentSummary(located)
+        return summary.getFileCount(), summary.getLength()
+
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small file."""
         system, located = self._locate(path)

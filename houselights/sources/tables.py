@@ -1,17 +1,21 @@
 """Tables as plain folders of files, in the ``key=value`` layout that any engine can read.
 
 An overwrite that stops halfway has already dropped the old rows. So a change that is computed from
-the table's own rows is first written in full beside the table, and only then copied over it. If
-the copying stops, whoever opens the table next finishes it. A table takes one job at a time.
+the table's own rows is *staged* in full first. Spark does that itself when it replaces partitions,
+which it then moves into place. A whole table is staged beside itself and then copied.
+
+Reading never writes: a reader that finds a complete stage reads it where it is. The next writer
+finishes such a change before making its own. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from houselights.operators.filters import Filters, select_where
 from houselights.operators.joins import join_nulls_equal
@@ -21,6 +25,8 @@ from houselights.sources.layouts import DerivedKey
 # A change to more partitions than this finds them with a join instead of a list of their keys.
 MAX_LISTED_PARTITIONS = 2000
 
+# How the folder in which Spark stages partitions begins, and the marker of a finished stage.
+_PARTITION_STAGE = ".spark-staging-"
 _APPLIED = "_APPLIED"
 
 
@@ -55,7 +61,7 @@ class Table:
         """The declared columns, followed by the derived partition columns."""
         schema = StructType(list(self.schema))
         for key in self._derived:
-            schema.add(key.name, StructType.fromDDL(key.type))
+            schema.add(key.name, DataType.fromDDL(key.type))
         return schema
 
     @cached_property
@@ -63,19 +69,15 @@ class Table:
         return Files(self.spark)
 
     def exists(self) -> bool:
-        """Whether the table has been written, once any change that was stopped is finished."""
-        for name in self._files.names_in(self._staging):
-            staged = f"{self._staging}/{name}"
-            if self._files.is_complete(staged) and not self._files.exists(f"{staged}/{_APPLIED}"):
-                self._copy_from(staged, overwrite_mode=name.partition("-")[0])
-                self._files.write_text(f"{staged}/{_APPLIED}")
-        return self._files.is_complete(self.path)
-
-    def content(self) -> DataFrame | None:
+        """Whether the table has been written."""
+        return self._files.is_complete(self.path) or self._stage_in(self._staging) is not None
+
+    def content(self, within: Column | None = None) -> DataFrame | None:
         """The stored rows, or else the initial ones, or else None."""
-        if self.exists():
-            return self._scan().select(*self.schema.names)
-        return self.initial() if self.initial else None
+        if not self.exists():
+            return self.initial() if self.initial else None
+        rows = self._scan() if within is None else self._scan().where(within)
+        return rows.select(*self.schema.names)
 
     def read(
         self,
@@ -83,12 +85,14 @@ class Table:
         columns: Sequence[str] | None = None,
         spaced: bool = False,
         allow_missing: bool = True,
+        within: Column | None = None,
     ) -> DataFrame:
         """The rows that pass the filters; see :func:`~houselights.operators.filters.select_where`.
 
+        `within` is a condition on the partition columns, which allows skipping the other folders.
         A table that was never written and has no initial rows is empty, or else an error.
         """
-        rows = self.content()
+        rows = self.content(within)
         if rows is None:
             if not allow_missing:
                 raise FileNotFoundError(f"There is no table at {self.path}.")
@@ -97,35 +101,36 @@ class Table:
 
     def read_partitions(self, touching: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which the given rows fall."""
-        rows = self._scan()
-        if self.folders:
-            touched = self._with_keys(touching).select(*self.folders).distinct()
-            listed = touched.take(MAX_LISTED_PARTITIONS + 1)
-            is_listed = len(listed) <= MAX_LISTED_PARTITIONS
-            if is_listed:
-                for key in self.folders:
-                    values = {row[key] for row in listed}
-                    rows = rows.where(F.col(key).isin(values) | (F.isnull(key) & (None in values)))
-            if not is_listed or len(self.folders) > 1:
-                rows = join_nulls_equal(rows, touched, self.folders, "left_semi")
-        return rows.select(*self.schema.names)
+        return self._touched(self._scan(), touching).select(*self.schema.names)
+
+    def recover(self) -> None:
+        """Finish a change that was stopped. Writers do so before they read what they change."""
+        if stage := self._stage_in(self._staging):
+            self._write(self._read_whole_stage(stage), "overwrite", "static")
+        elif stage := self._stage_in(self.path, _PARTITION_STAGE):
+            self._write(self._read_partition_stage(stage), "overwrite", "dynamic")
+        if stage:
+            self._files.write_text(f"{stage}/{_APPLIED}")
 
     def create(self) -> None:
         """Write the table with its initial rows, unless it has been written."""
+        self.recover()
         if not self.exists():
             self.overwrite(self.read())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table with rows that can be computed again without it."""
+        self.recover()
         self._write(rows, "overwrite", "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace just the partitions in which the rows fall, with rows from elsewhere."""
+        """Replace just the partitions in which the rows fall."""
         self.create()
         self._write(rows, "overwrite", "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the existing files alone."""
+        self.recover()
         if self.exists():
             self._write(rows, "append", "static")
         else:
@@ -133,19 +138,25 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table with rows that may come from it. A stop loses nothing."""
-        if self.exists():
-            self._write_through_stage(rows, "static")
-        else:
+        if not self.exists():
             self.overwrite(rows)
+            return
+        stopped, number = self._stage_in(self._staging), len(self._files.names_in(self._staging))
+        with self._files.staging_folder(f"{self._staging}/{number:06}") as stage:
+            rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(stage, mode="append")
+            if stopped:
+                self._files.write_text(f"{stopped}/{_APPLIED}")
+            self._write(self._read_whole_stage(stage), "overwrite", "static")
 
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that the given rows fall in with `change` of their stored rows.
 
-        Other partitions are neither read nor written, and a stop loses nothing. The change must
+        They are written once, others are not even read, and a stop loses nothing. The change must
         leave rows in each partition, and keep any rows of other partitions that it is given.
         """
+        self.recover()
         if self.folders and self.exists():
-            self._write_through_stage(change(self.read_partitions(touching)), "dynamic")
+            self._write(change(self.read_partitions(touching)), "overwrite", "dynamic")
         else:
             self.rewrite(change(self.read()))
 
@@ -154,14 +165,62 @@ class Table:
 
         The rows are read more than once, so costly ones should be materialised first.
         """
-        fresh, replaced = rows.select(*self.schema.names), rows.select(*keys).distinct()
-        self.update(
-            fresh,
-            lambda stored: join_nulls_equal(stored, replaced, keys, "left_anti").unionByName(fresh),
-        )
+        self.update(rows, lambda stored: _replaced(stored, rows, rows.select(*keys)))
+
+    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Like :meth:`upsert`, for a table of keys that may also hold some without any new rows."""
+        self.recover()
+        if not (self.folders and self.exists()):
+            self.rewrite(_replaced(self.read(), rows, keys))
+            return
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        stored = self._touched(self._scan().withColumn("_folder", folder), keys)
+        changed = _replaced(stored.select(*self.schema.names), rows, keys)
+        before = stored.select(*self.folders, "_folder").distinct()
+        after = self._with_keys(changed).select(*self.folders).distinct()
+        emptied = join_nulls_equal(before, after, self.folders, "left_anti").collect()
+        self._write(changed, "overwrite", "dynamic")
+        # Spark replaces only the partitions that it is given rows for.
+        for partition in emptied:
+            nothing = no_rows(self.spark, self.stored_schema).drop(*self.folders)
+            nothing.write.save(unquote(partition._folder), self.format, "overwrite", **self.options)
+
+    def _stage_in(self, folder: str, prefix: str = "") -> str | None:
+        """The stage that is complete but has not been put in place, if there is one."""
+        for stage in self._files.complete_folders(folder, prefix):
+            if not self._files.exists(f"{stage}/{_APPLIED}"):
+                return stage
+        return None
+
+    def _read_whole_stage(self, stage: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(stage)
+
+    def _read_partition_stage(self, stage: str) -> DataFrame:
+        unmoved = [f"{stage}/{name}" for name in self._files.names_in(stage) if "=" in name]
+        return self._load(unmoved, basePath=stage)
+
+    def _load(self, paths: str | list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.options(**self.options, **options)
+        return reader.load(paths, self.format, self.stored_schema)
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.load(self.path, self.format, self.stored_schema, **self.options)
+        if stage := self._stage_in(self._staging):
+            return self._with_keys(self._read_whole_stage(stage))
+        rows = self._load(self.path)
+        if self.folders and (stage := self._stage_in(self.path, _PARTITION_STAGE)):
+            staged = self._read_partition_stage(stage)
+            return _replaced(rows, staged, staged.select(*self.folders))
+        return rows
+
+    def _touched(self, rows: DataFrame, touching: DataFrame) -> DataFrame:
+        if not self.folders:
+            return rows
+        name = F.to_json(F.struct(*self.folders))
+        touched = self._with_keys(touching).select(*self.folders).distinct()
+        listed = touched.select(name).take(MAX_LISTED_PARTITIONS + 1)
+        if len(listed) > MAX_LISTED_PARTITIONS:
+            return join_nulls_equal(rows, touched, self.folders, "left_semi")
+        return rows.where(name.isin([partition[0] for partition in listed]))
 
     def _with_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *[key.value().alias(key.name) for key in self._derived])
@@ -174,15 +233,10 @@ class Table:
         writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **self.options)
         writer.save(self.path, self.format, mode, self.folders, **MARK_SUCCESS)
 
-    def _write_through_stage(self, rows: DataFrame, overwrite_mode: str) -> None:
-        with self._files.staging_folder(f"{self._staging}/{overwrite_mode}") as staged:
-            rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(staged, mode="append")
-            self._copy_from(staged, overwrite_mode)
 
-    def _copy_from(self, staged: str, overwrite_mode: str) -> None:
-        self._write(
-            self.spark.read.schema(self.schema).parquet(staged), "overwrite", overwrite_mode
-        )
+def _replaced(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    others = join_nulls_equal(stored, keys.distinct(), keys.columns, "left_anti")
+    return others.union(rows.select(*stored.columns))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables: what a change touches, and what a stop in the middle of one leaves."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from houselights.sources.catalog import append_named, read_named, replace_named
 from houselights.sources.json_files import read_objects
 from houselights.sources.layouts import PERFORMANCE_BUCKET
 from houselights.sources.tables import Table
+from houselights.sources.workspace import Workspace
 from tests.support import bag, rows
 
 SCHEMA = "venue_id int, key string, value int"
@@ -50,7 +52,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(table, frame, monkeypatc
 
     assert rows(table.read(), "value") == bag(1, 20, 3, 30, 4, 40)
     assert files(table, "venue_id=2") == untouched
-    assert not list(Path(f"{table.path}.staged").iterdir())
+    assert not list(Path(table.path).parent.glob("**/*stag*"))
 
 
 def test_append_and_partition_overwrite(table, frame):
@@ -74,25 +76,70 @@ def test_initial_rows_are_taken_over_by_the_first_change(spark, tmp_path, frame)
     assert rows(Table(spark, heir.path, SCHEMA, ["venue_id"]).read(), "value") == bag(1, 20)
 
 
-@pytest.mark.parametrize("whole", [True, False])
-def test_a_stop_after_the_old_rows_are_gone_loses_nothing(table, frame, monkeypatch, whole):
+def test_keys_without_new_rows_are_replaced_by_nothing(table, frame, spark):
+    untouched = files(table, "venue_id=1")
+    keys = spark.sql("VALUES (2), (3), (4), (NULL) AS (venue_id)")
+    table.replace(frame((3, "b", 5)), keys)
+    assert rows(table.read(), "value") == bag(1, 2, 5)
+    assert files(table, "venue_id=1") == untouched
+
+
+def stop_a_rewrite(table, frame, changed):
+    """Stop when the old rows are gone, and only a fragment has been copied in their place."""
     write = Table._write
 
     def stop_halfway(self, _rows, mode, overwrite_mode):
         write(self, frame((1, "fragment", 0)), mode, overwrite_mode)
         raise KeyboardInterrupt
 
-    added = frame((1, "b", 5))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_write", stop_halfway)
-        if whole:
-            table.rewrite(table.read().union(added))
-        else:
-            table.upsert(added, ["venue_id", "key"])
+        table.rewrite(changed)
+
+
+def stop_an_update(table, _frame, changed):
+    """Leave what Spark does if it is killed between dropping a partition and moving in the new."""
+    partition = changed.where("venue_id = 1")
+    partition.write.partitionBy("venue_id").parquet(f"{table.path}/.spark-staging-killed")
+    shutil.rmtree(f"{table.path}/venue_id=1")
 
+
+@pytest.mark.parametrize("stop", [stop_a_rewrite, stop_an_update])
+def test_a_stop_after_the_old_rows_are_gone_loses_nothing(table, frame, tmp_path, stop):
+    def all_files():
+        return {(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*")}
+
+    stop(table, frame, table.read().union(frame((1, "b", 5))))
+    left = all_files()
     assert rows(table.read(), "value") == bag(1, 2, 3, 4, 5)
+    trial = Workspace(table.spark, "", str(tmp_path), save=False)
+    unsaved = trial.table("table", SCHEMA, partition_by=["venue_id"])
+    unsaved.upsert(frame((1, "b", 7)), ["venue_id", "key"])
+    assert rows(unsaved.read(), "value") == bag(1, 2, 3, 4, 7)
+    assert all_files() == left
+
     table.upsert(frame((1, "b", 6)), ["venue_id", "key"])
     assert rows(table.read(), "value") == bag(1, 2, 3, 4, 6)
+    assert rows(table.spark.read.parquet(table.path), "value") == bag(1, 2, 3, 4, 6)
+
+
+@pytest.mark.parametrize("stop", [stop_a_rewrite, stop_an_update])
+def test_a_stopped_table_can_be_rewritten_from_its_own_rows(table, frame, stop):
+    stop(table, frame, table.read().union(frame((1, "b", 5))))
+    table.rewrite(table.read().where("value > 1"))
+    assert rows(table.read(), "value") == bag(2, 3, 4, 5)
+
+
+def test_a_read_during_a_rewrite_sees_all_rows_and_harms_nothing(table, frame, monkeypatch):
+    write, seen = Table._write, []
+
+    def read_then_write(self, *arguments):
+        seen.append(rows(Table(table.spark, table.path, SCHEMA, ["venue_id"]).read(), "value"))
+        write(self, *arguments)
+
+    monkeypatch.setattr(Table, "_write", read_then_write)
+    table.rewrite(table.read().union(frame((1, "b", 5))))
+    assert seen == [rows(table.read(), "value")] == [bag(1, 2, 3, 4, 5)]
 
 
 def test_a_change_that_fails_to_compute_leaves_the_table_alone(table):
