@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.markup import elements, has_class
-from houselights.operators.joins import absent_from
+from houselights.operators.joins import absent_from, present_in
 from houselights.operators.keyed import newest_per_key
 from houselights.operators.skew import spread
 from houselights.plans.seats.hall import LABEL_MARK, load_labels, load_positions
@@ -74,14 +74,24 @@ def drawn_marks(pages: DataFrame) -> DataFrame:
     )
 
 
-def replace_marks(captured: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The captured marks, with drawn ones in place of each zone that they show.
-
-    A venue's labels count as one more zone.
-    """
+def _with_area(marks: DataFrame) -> DataFrame:
+    """Add the ``area``: a seat's zone, while a venue's labels count as one more zone."""
     is_label = F.col("mark_id") == LABEL_MARK
-    area = F.when(is_label, LABEL_MARK).otherwise(F.col("zone_name")).alias("area")
-    kept = absent_from(captured.select("*", area), drawn.select("*", area), ["venue_id", "area"])
+    return marks.withColumn("area", F.when(is_label, LABEL_MARK).otherwise(F.col("zone_name")))
+
+
+def newest_marks(drawn: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each venue and zone, the drawn marks of the newest page that shows the zone."""
+    marks = _with_area(drawn)
+    shown = marks.select("page_id", "venue_id", "area").distinct()
+    dated = shown.join(pages.select("page_id", "fetched_at"), "page_id")
+    newest = newest_per_key(dated, ["venue_id", "area"], "fetched_at", "page_id")
+    return present_in(marks, newest, ["page_id", "area"]).drop("area")
+
+
+def replace_marks(captured: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The captured marks, with drawn ones in place of each zone that they show."""
+    kept = absent_from(_with_area(captured), _with_area(drawn), ["venue_id", "area"])
     return kept.drop("area").union(drawn.select(*captured.columns))
 
 
@@ -96,13 +106,15 @@ def seat_map_extract(spark: SparkSession, data_dir: str, **settings) -> DataFram
 
 
 def seat_positions_redraw(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Move the stored seat and label positions to where each venue's newest seat map draws them.
+    """Move the stored seat and label positions to where the seat maps last drew each zone.
 
-    Zones that the drawing doesn't show keep their captured marks, so an error page loses nothing.
+    An error page shows no zone, and so undoes nothing. Zones that no drawing shows keep their
+    captured marks.
     """
     work = Workspace(spark, data_dir, **settings)
-    newest = newest_per_key(_seat_maps(work), ["venue_id"], "fetched_at", "page_id")
-    marks = replace_marks(work.landed("seat_map_marks"), materialise(drawn_marks(newest)))
+    pages = _seat_maps(work)
+    drawn = newest_marks(materialise(drawn_marks(pages)), pages)
+    marks = materialise(replace_marks(work.landed("seat_map_marks"), drawn))
     positions, _ = in_parallel(
         spark, lambda: load_positions(work, marks), lambda: load_labels(work, marks)
     )

@@ -187,6 +187,11 @@ def test_a_new_drawing_replaces_only_the_zones_that_it_shows(hall):
     assert rows(hall.stored("label_positions"), "label_text") == bag("A")
     assert rows(hall.run(seats_task_run), "seat_name", "x") == bag(("A1", 9.0), ("A2", 70.0))
 
+    upstairs = drawing(80).replace("Balcony", "Amphitheatre")
+    later = page("seat_map", "a", upstairs, 2), page("seat_map", "a", "<h1>Try later</h1>", 3)
+    redrawn = hall.land(site_pages=later).run(seat_positions_redraw).where("venue_id = 1")
+    assert rows(redrawn, "zone_name", "x") == bag(("Balcony", 70.0), ("Amphitheatre", 80.0))
+
 
 def test_incomplete_raw_polls_are_refused_with_a_reason(site):
     bodies = {
