@@ -12,7 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from houselights import plans, streaming
-from houselights.plans.tasks.dispatch import TaskRefused, run_task
+from houselights.plans.events.board import FEEDS
+from houselights.plans.tasks.dispatch import run_task
+from houselights.plans.tasks.requests import TaskRefused
 from houselights.session import build_session
 from houselights.sources.workspace import Workspace
 
@@ -66,6 +68,8 @@ def _parser(known: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPars
         nargs="+",
         help="seats: the available statuses",
     )
+    add("--viewer", dest="viewer_id", type=int, help="page: who is looking (default: a guest)")
+    add("--feed", choices=FEEDS, help="board: where the events come from (default: both)")
     add("--refresh", action="store_true", help="backfill: parse pages and payloads again")
     add("--strict", action="store_true", help="schema check: fail on values that fit no form")
     add("--follow", dest="follow_seconds", type=int, help="streams: look again every N seconds")

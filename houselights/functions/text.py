@@ -60,6 +60,12 @@ def whole_number(text: ColumnOrName) -> Column:
     return cast_if(text, DIGITS, "bigint")
 
 
+def exact_number(text: ColumnOrName) -> Column:
+    """The integer whose plain decimal form is the text; null for ``007`` and the like."""
+    number = as_column(text).try_cast("bigint")
+    return F.when(number.cast("string") == as_column(text), number)
+
+
 def plain_decimal(text: ColumnOrName) -> Column:
     """The value of text such as ``-12.5``: no exponent, no white space, no bare point."""
     return cast_if(text, rf"-?{DIGITS}(?:\.{DIGITS})?", "double")

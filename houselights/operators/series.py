@@ -24,6 +24,11 @@ _CARRY: dict[Aggregate, Callable[[Column, Column], Column]] = {
 }
 
 
+def text_slice(text: ColumnOrName) -> Column:
+    """A slice of the alphabet that is narrow enough to split texts that begin with an article."""
+    return F.substring(text, 1, 7)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

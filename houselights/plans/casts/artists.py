@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from houselights.domain import ENSEMBLES
 from houselights.functions.text import trim
-from houselights.functions.times import from_epoch_nanos, local_month
+from houselights.functions.times import local_month
 from houselights.operators.graphs import connected_components, page_rank
 from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import first_per_key
 from houselights.operators.partners import SMALL_GROUP, Partners
-from houselights.operators.series import number_rows
+from houselights.operators.series import number_rows, text_slice
 from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
 
@@ -39,7 +39,7 @@ def careers(casts: DataFrame, events: DataFrame) -> DataFrame:
     """Per artist, their performances, venues, stand-ins, most frequent role and span of time."""
     rows = appearances(casts)
     spans = events.groupBy("performance_id").agg(
-        F.min("timestamp_ns").alias("first_ns"), F.max("timestamp_ns").alias("last_ns")
+        F.min("starts_utc").alias("first_start"), F.max("starts_utc").alias("last_start")
     )
     performances = (
         rows.groupBy("artist_name", "performance_id")
@@ -49,8 +49,8 @@ def careers(casts: DataFrame, events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("performance_count"),
             F.count_if("stood_in").alias("stand_in_count"),
-            from_epoch_nanos(F.min("first_ns")).alias("first_starts_utc"),
-            from_epoch_nanos(F.max("last_ns")).alias("last_starts_utc"),
+            F.min("first_start").alias("first_starts_utc"),
+            F.max("last_start").alias("last_starts_utc"),
         )
     )
     venues = rows.groupBy("artist_name").agg(F.count_distinct("venue_id").alias("venue_count"))
@@ -86,7 +86,7 @@ def stand_in_pairs(casts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("performance_id").alias("performance_count"))
     )
     totals = pairs.groupBy("replaced_name").agg(F.sum("performance_count").alias("total"))
-    most_first = F.expr("struct(-performance_count AS rarity, left(stand_in_name, 1) AS initial)")
+    most_first = F.struct(-F.col("performance_count"), text_slice("stand_in_name"))
     return (
         number_rows(pairs, ["replaced_name"], ["stand_in_name"], most_first, "cover_no")
         .transform(join_lookup, totals, ["replaced_name"])
@@ -139,10 +139,8 @@ def influence(members: DataFrame, small_cast: int = SMALL_GROUP) -> DataFrame:
 
 def artists_per_month(casts: DataFrame, events: DataFrame) -> DataFrame:
     """Estimated distinct artists per venue and month; the wider totals merge those sketches."""
-    months = events.where("timestamp_ns IS NOT NULL").select(
-        "performance_id",
-        "venue_id",
-        local_month(from_epoch_nanos("timestamp_ns")).alias("month_start"),
+    months = events.where("starts_utc IS NOT NULL").select(
+        "performance_id", "venue_id", local_month("starts_utc").alias("month_start")
     )
     grain = "CASE grouping_id() WHEN 0 THEN 'venue_month' WHEN 1 THEN 'month' ELSE 'all' END"
     return (

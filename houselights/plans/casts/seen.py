@@ -1,6 +1,7 @@
 """What and whom each viewer has seen, from the times of the visits that they typed in."""
 
 import logging
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,14 +12,16 @@ from houselights.domain import REHEARSAL_TITLE
 from houselights.functions.times import minute_text, to_local
 from houselights.operators.joins import absent_from, with_presence
 from houselights.plans.casts.announced import ROLE
-from houselights.plans.events.selection import on_main_stage, with_start
-from houselights.sources.snapshots import write_snapshot
+from houselights.plans.events.selection import on_main_stage
+from houselights.sources.snapshots import has_snapshot, read_snapshot, write_snapshot
 from houselights.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 SEEN_EVENT = ["viewer_id", "venue_id", "performance_id", "title", "starts_utc"]
 
+_SEEN_CASTS, _SNAPSHOT = "seen_casts", "seen_casts_snapshot"
+
 
 def seen_events(visits: DataFrame, events: DataFrame) -> DataFrame:
     """The titled main-stage events of the performance that started in the minute of each visit.
@@ -26,9 +29,7 @@ def seen_events(visits: DataFrame, events: DataFrame) -> DataFrame:
     Of several performances in one minute the greatest id wins, even if that is a rehearsal, which
     then gives nothing. Minutes are resolved on the events' side, before any visit is joined.
     """
-    bookable = with_start(events.where(on_main_stage())).dropna(
-        subset=["performance_id", "timestamp_ns"]
-    )
+    bookable = events.where(on_main_stage()).dropna(subset=["performance_id", "starts_utc"])
     minute = minute_text(to_local("starts_utc")).alias("seen_minute")
     winners = bookable.groupBy("venue_id", minute).agg(
         F.max("performance_id").alias("performance_id")
@@ -71,14 +72,23 @@ def publish_seen_events(work: Workspace) -> DataFrame:
 
 def publish_seen_casts(work: Workspace, seen: DataFrame) -> DataFrame:
     """Replace the table of seen casts, and then its snapshot, whose failure is only logged."""
-    table = work.publish("seen_casts", seen_casts(seen, work.casts.read()))
+    table = work.publish(_SEEN_CASTS, seen_casts(seen, work.casts.read()))
     try:
-        write_snapshot(table, work.path("seen_casts_snapshot"))
+        write_snapshot(table, work.path(_SNAPSHOT))
     except (PySparkException, Py4JJavaError):
         log.exception("The seen casts are stored, but their snapshot could not be written.")
     return table
 
 
+def stored_seen_casts(work: Workspace) -> Iterator[DataFrame]:
+    """The snapshot of the seen casts and then their table, as far as the store has them."""
+    snapshot = f"{work.store_dir}/{_SNAPSHOT}"
+    if work.store_dir and has_snapshot(work.spark, snapshot):
+        yield read_snapshot(work.spark, snapshot)
+    if (table := work.published(_SEEN_CASTS)) is not None:
+        yield table
+
+
 def seen_events_refresh(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Resolve the minutes that viewers typed in to the performances they saw, and store those."""
     return publish_seen_events(Workspace(spark, data_dir, **settings))

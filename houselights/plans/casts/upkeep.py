@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from houselights.functions.text import trim
 from houselights.functions.times import local_month
 from houselights.operators.filters import Filters
-from houselights.operators.joins import absent_from, with_presence
+from houselights.operators.joins import absent_from, present_in, with_presence
 from houselights.plans.casts.announced import CAST_ROW, announced_casts
 from houselights.plans.casts.historic import PAGE_CASTS, scrape_page_casts
 from houselights.plans.events.selection import past_performances
-from houselights.session import materialise
+from houselights.session import in_parallel, materialise
 from houselights.sources.catalog import append_named, read_named, replace_named
 from houselights.sources.workspace import Workspace
 
@@ -42,6 +42,7 @@ def extend_casts(work: Workspace, events: DataFrame) -> DataFrame:
 
     Stored names are trimmed on the way. Only partitions that change are rewritten.
     """
+    work.casts.recover()
     stored = work.casts.read()
     due = without_cast(past_performances(events, work.as_of), stored).join(
         work.missing_casts.read(), _VENUE_PERFORMANCE, "left_anti"
@@ -59,18 +60,24 @@ def backfilled_casts(work: Workspace, refresh: bool) -> DataFrame:
     """The casts from pages, and from payloads for the past performances that pages leave out.
 
     Each source is a table of its own, which is only built if it is absent or `refresh` is set.
+    Both are stored whole, so that they stay right as time passes and as the other one changes.
     """
 
     def source(name, build):
-        return build(work) if refresh else work.published(name, otherwise=build)
+        stored = None if refresh else work.published(name)
+        return build(work) if stored is None else stored
 
     def read_payload_casts(work: Workspace) -> DataFrame:
-        left_out = without_cast(past_performances(work.events.read(), work.as_of), from_pages)
-        return work.publish(PAYLOAD_CASTS, announced_casts(work, materialise(left_out)))
+        return work.publish(PAYLOAD_CASTS, announced_casts(work))
 
-    from_pages = source(PAGE_CASTS, scrape_page_casts)
+    from_pages, from_payloads = in_parallel(
+        work.spark,
+        lambda: source(PAGE_CASTS, scrape_page_casts),
+        lambda: source(PAYLOAD_CASTS, read_payload_casts),
+    )
+    left_out = without_cast(past_performances(work.events.read(), work.as_of), from_pages)
     return from_pages.unionByName(
-        source(PAYLOAD_CASTS, read_payload_casts), allowMissingColumns=True
+        present_in(from_payloads, left_out, ["performance_id"]), allowMissingColumns=True
     )
 
 
@@ -113,10 +120,14 @@ def casts_backfill(
 def missing_casts_register(
     spark: SparkSession, data_dir: str, refresh: bool = False, **settings
 ) -> DataFrame:
-    """Store the past performances for which the backfill finds no cast, so that runs skip them."""
+    """Store the past performances for which the backfill finds no cast, so that runs skip them.
+
+    Their landed payloads are looked at first, since the backfill's tables may be older than those.
+    """
     work = Workspace(spark, data_dir, **settings)
     past = past_performances(work.events.read(), work.as_of)
-    missing = materialise(without_cast(past, backfilled_casts(work, refresh)))
+    uncast = materialise(without_cast(past, backfilled_casts(work, refresh)))
+    missing = materialise(without_cast(uncast, announced_casts(work, uncast)))
     work.missing_casts.rewrite(missing)
     return missing
 

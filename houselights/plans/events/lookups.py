@@ -17,7 +17,7 @@ from houselights.functions.times import (
 from houselights.operators.joins import join_lookup
 from houselights.operators.keyed import first_per_key, ordering
 from houselights.operators.series import with_neighbours
-from houselights.plans.events.selection import starts_from, with_start
+from houselights.plans.events.selection import current_events, starts_from
 from houselights.plans.tasks.requests import seats_requests
 from houselights.sources.workspace import Workspace
 
@@ -27,7 +27,7 @@ _ID_OR_LIST = rf"{DIGITS}|\[ *{DIGITS}(?: *, *{DIGITS})*+ *\]"
 def linked_performances(events: DataFrame, as_of: datetime) -> DataFrame:
     """Each recent or coming performance with the previous and next one of its venue and title."""
     performances = (
-        with_start(events.where(starts_from(as_of - SETTLING_PERIOD)))
+        events.where(starts_from(as_of - SETTLING_PERIOD))
         .dropna(subset=["title", "performance_id"])
         .groupBy("venue_id", "title", "performance_id")
         .agg(F.min(to_local("starts_utc")).alias("starts_local"))
@@ -66,7 +66,7 @@ def performance_lines(requests: DataFrame, productions: DataFrame) -> DataFrame:
 
 def performance_cards(requests: DataFrame, events: DataFrame) -> DataFrame:
     """A heading with booking links for each request that names one performance by its id."""
-    earliest = first_per_key(with_start(events), ["performance_id"], ["starts_utc", "title"])
+    earliest = first_per_key(events, ["performance_id"], ["starts_utc", "title"])
     by_reference = earliest.withColumn("performance_ref", F.col("performance_id"))
     card = {
         "date_label": date_label(local_date("starts_utc"), "EEEE, MMMM d, yyyy"),
@@ -85,7 +85,7 @@ def performance_cards(requests: DataFrame, events: DataFrame) -> DataFrame:
 def performance_prev_next(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Link the performances of each title, so that viewers can step from one to the next."""
     work = Workspace(spark, data_dir, **settings)
-    return linked_performances(work.events.read(), work.as_of)
+    return linked_performances(current_events(work), work.as_of)
 
 
 def performance_info_lookup(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

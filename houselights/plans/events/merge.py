@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.times import from_epoch_nanos, to_local
+from houselights.functions.times import to_local
 from houselights.operators.joins import absent_from, join_nulls_equal
 from houselights.plans.events.productions import plan_refresh
-from houselights.plans.events.selection import with_start
 from houselights.session import in_parallel
 from houselights.sources.workspace import Journal, Workspace
 
@@ -31,7 +30,7 @@ def events_to_save(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _with_slot(events: DataFrame) -> DataFrame:
-    clock = to_local(from_epoch_nanos("timestamp_ns")).cast("string")
+    clock = to_local("starts_utc").cast("string")
     return events.withColumn("local_second", F.substring_index(clock, ".", 1))
 
 
@@ -51,14 +50,17 @@ def save_events(work: Workspace, record: Journal, fresh: DataFrame) -> None:
 def events_store_merge(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Save new productions and unseen performances, and return the events table afterwards.
 
-    The productions table is refreshed too. Only the quarters with something to save are rewritten.
+    The productions table is refreshed too. Only the folders with something to save are rewritten.
     """
     work = Workspace(spark, data_dir, **settings)
-    with work.journal("events") as record:
+
+    def run(record: Journal) -> None:
         refresh = plan_refresh(work, record)
         fresh = record("fresh_events", refresh.events())
         in_parallel(spark, lambda: refresh.apply(work), lambda: save_events(work, record, fresh))
-    return with_start(work.events.read()).select(
+
+    work.journalled("merge", run)
+    return work.events.read().select(
         "venue_id",
         "production_id",
         "performance_id",

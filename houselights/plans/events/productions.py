@@ -66,7 +66,7 @@ def new_production_dates(calendar: DataFrame, activities: DataFrame) -> DataFram
             }
         )
         .transform(first_per_key, PRODUCTION_KEY, ["starts_utc", "page_url"])
-        .select(*PRODUCTION_KEY, "timestamp_ns", "location_name", "slug", "file_path")
+        .select(*PRODUCTION_KEY, "starts_utc", "timestamp_ns", "location_name", "slug", "file_path")
     )
 
 
@@ -143,33 +143,38 @@ def plan_refresh(work: Workspace, record: Journal, whole_events: bool = True) ->
     return Refresh(venues, calendar, stored, changes)
 
 
-def preview_events(work: Workspace, payloads: DataFrame | None = None) -> DataFrame:
-    """The fresh events with the ids that a refresh would give them, leaving the table as it is."""
+def preview_events(
+    work: Workspace, payloads: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The venues that a refresh would cover, and their events with the ids that it would give."""
     parsed, stored = _calendars_and_keys(work, payloads)
     calendar = materialise(with_novelty(calendar_events(parsed).select(_ESSENTIALS), stored))
     found = _read_new_dates(work, calendar).select(*PRODUCTION_KEY)
-    return with_performance_ids(calendar, stored.union(found))
+    return parsed.select("venue_id"), with_performance_ids(calendar, stored.union(found))
 
 
 def productions_refresh(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Upsert all dates of the productions that have new ones, and return the table's keys.
 
-    ``change_kind`` says whether this run ``inserted``, ``replaced`` or just ``kept`` a key.
+    ``change_kind`` says whether this run ``inserted``, ``replaced`` or just ``kept`` a key. A page
+    serves one production per run, so of two that share it the later one waits for the next run.
     """
     work = Workspace(spark, data_dir, **settings)
-    with work.journal("productions") as record:
+
+    def run(record: Journal) -> DataFrame:
         refresh = plan_refresh(work, record, whole_events=False)
         refresh.apply(work)
+        return refresh.changes.select(*PRODUCTION_KEY, "change_kind")
+
+    changed = work.journalled("productions", run)
     keys = work.productions.read(columns=PRODUCTION_KEY).distinct()
-    changed = refresh.changes.select(*PRODUCTION_KEY, "change_kind")
     return join_nulls_equal(keys, changed, PRODUCTION_KEY, "left").fillna({"change_kind": "kept"})
 
 
 def events_with_performance_ids(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Give the fresh calendar its performance ids, and mark productions met for the first time."""
-    return preview_events(Workspace(spark, data_dir, **settings)).select(
-        *EVENT_KEY, "performance_id", "title", "event_url", "is_new_production"
-    )
+    _, events = preview_events(Workspace(spark, data_dir, **settings))
+    return events.select(*EVENT_KEY, "performance_id", "title", "event_url", "is_new_production")
 
 
 def new_title_classes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

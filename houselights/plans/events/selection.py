@@ -1,29 +1,37 @@
-"""The start of an event, and the selections of events that several jobs share."""
+"""The selections of events that several jobs share."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.domain import MAIN_STAGE, REHEARSAL_TITLE, SETTLING_PERIOD
-from houselights.functions.times import epoch_micros_of, from_epoch_nanos
-
-_HALF_MICROSECOND_NS = 500
-
-
-def with_start(events: DataFrame) -> DataFrame:
-    """Add ``starts_utc``: the stored nanoseconds, rounded to the microsecond."""
-    return events.withColumn("starts_utc", from_epoch_nanos("timestamp_ns"))
+from houselights.functions.times import instant, local_date, to_epoch_nanos
+from houselights.sources.layouts import START_QUARTER
+from houselights.sources.workspace import Workspace
 
 
 def starts_from(moment: datetime) -> Column:
-    """Whether the start is at or after a moment, in a form that Parquet statistics can answer."""
-    return F.col("timestamp_ns") >= epoch_micros_of(moment) * 1000 - _HALF_MICROSECOND_NS
+    """Whether the start is at or after a moment."""
+    return F.col("starts_utc") >= instant(moment)
 
 
 def starts_after(moment: datetime) -> Column:
-    """Whether the start is after a moment, in a form that Parquet statistics can answer."""
-    return F.col("timestamp_ns") >= epoch_micros_of(moment) * 1000 + _HALF_MICROSECOND_NS
+    """Whether the start is after a moment."""
+    return F.col("starts_utc") > instant(moment)
+
+
+def current_events(work: Workspace, ahead: timedelta | None = None) -> DataFrame:
+    """The stored events that are not past yet, up to so far ahead. No other quarter is read."""
+    first = work.as_of - SETTLING_PERIOD
+    last = work.as_of + ahead if ahead else datetime.max
+    quarters = (F.trunc(local_date(instant(moment)), "quarter") for moment in (first, last))
+    events = work.events.read(within=F.col(START_QUARTER.name).between(*quarters))
+    # Landed files have only the nanoseconds, whose statistics can rule out whole row groups.
+    nanos, earliest = F.col("timestamp_ns"), to_epoch_nanos(instant(first - timedelta(seconds=1)))
+    return events.where(nanos.isNull() | (nanos >= earliest) | earliest.isNull()).where(
+        starts_from(first) & ~starts_after(last)
+    )
 
 
 def on_main_stage() -> Column:
@@ -40,7 +48,4 @@ def is_public_performance() -> Column:
 def past_performances(events: DataFrame, as_of: datetime) -> DataFrame:
     """Each venue's public performances whose cast is final, with their earliest start."""
     past = events.where(is_public_performance() & ~starts_from(as_of - SETTLING_PERIOD))
-    earliest = past.groupBy("venue_id", "performance_id").agg(
-        F.min("timestamp_ns").alias("timestamp_ns")
-    )
-    return with_start(earliest).drop("timestamp_ns")
+    return past.groupBy("venue_id", "performance_id").agg(F.min("starts_utc").alias("starts_utc"))

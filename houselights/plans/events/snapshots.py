@@ -7,7 +7,6 @@ from houselights.functions.times import from_epoch_millis, local_date, local_tim
 from houselights.functions.typed_json import INTEGER, TEXT, TEXT_OR_INTEGER
 from houselights.operators.joins import absent_from
 from houselights.plans.events.productions import preview_events
-from houselights.plans.events.selection import with_start
 from houselights.session import materialise
 from houselights.sources.documents import snapshot_rows
 from houselights.sources.snapshots import has_snapshot, read_snapshot, write_snapshot
@@ -27,9 +26,11 @@ _DOCUMENT_SCHEMA = {
 _SERVED = ["venue_id", *_DOCUMENT_SCHEMA]
 
 
-def publish_snapshot(work: Workspace, events: DataFrame) -> DataFrame:
-    """Replace the snapshot of each venue that has events, and return all snapshots as written."""
-    rows = with_start(events).select(
+def publish_snapshot(
+    work: Workspace, events: DataFrame, venues: DataFrame | None = None
+) -> DataFrame:
+    """Replace the snapshots of the given venues, or of all, and return all snapshots as written."""
+    rows = events.select(
         "venue_id",
         "location_name",
         local_date("starts_utc").alias("local_date"),
@@ -40,7 +41,7 @@ def publish_snapshot(work: Workspace, events: DataFrame) -> DataFrame:
         "starts_utc",
         "event_url",
     )
-    write_snapshot(rows, work.path(SNAPSHOT), by=["venue_id"])
+    write_snapshot(rows, work.path(SNAPSHOT), by=["venue_id"], only=venues)
     return read_snapshot(work.spark, work.path(SNAPSHOT))
 
 
@@ -63,6 +64,15 @@ def _stored_snapshots(work: Workspace) -> DataFrame:
     return published.union(document_events(_other_venues(documents, published)))
 
 
+def served_events(work: Workspace) -> DataFrame:
+    """The events that the dashboard shows, with the ``origin`` of their venue's rows."""
+    snapshots = materialise(_stored_snapshots(work))
+    _, fresh = preview_events(work, _other_venues(work.landed("api_payloads"), snapshots))
+    return snapshots.withColumn("origin", F.lit("snapshot")).union(
+        fresh.select(*_SERVED, F.lit("payload"))
+    )
+
+
 def events_snapshot_publish(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Publish the events table as a typed JSON snapshot per venue, and read it back."""
     work = Workspace(spark, data_dir, **settings)
@@ -74,9 +84,4 @@ def events_snapshot_or_source(spark: SparkSession, data_dir: str, **settings) ->
 
     Only the payloads and pages of the venues that need them are parsed.
     """
-    work = Workspace(spark, data_dir, **settings)
-    snapshots = materialise(_stored_snapshots(work))
-    fresh = preview_events(work, _other_venues(work.landed("api_payloads"), snapshots))
-    return snapshots.withColumn("origin", F.lit("snapshot")).union(
-        fresh.select(*_SERVED, F.lit("payload"))
-    )
+    return served_events(Workspace(spark, data_dir, **settings))

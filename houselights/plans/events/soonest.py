@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import LATECOMER_GRACE
@@ -13,10 +13,10 @@ from houselights.operators.keyed import first_per_key, top_per_key
 from houselights.plans.events.activities import read_activities
 from houselights.plans.events.calendar import fresh_calendar
 from houselights.plans.events.selection import (
+    current_events,
     is_public_performance,
     on_main_stage,
     starts_after,
-    with_start,
 )
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
@@ -39,7 +39,7 @@ def upcoming_events(events: DataFrame, as_of: datetime) -> DataFrame:
     anchor = as_of - LATECOMER_GRACE
     within = [F.when(~starts_after(anchor + span), name) for name, span in HORIZONS.items()]
     coming = events.where(starts_after(anchor) & ~starts_after(anchor + max(HORIZONS.values())))
-    return with_start(coming).select(
+    return coming.select(
         F.explode(F.array_compact(F.array(*within))).alias("horizon"),
         "venue_id",
         "performance_id",
@@ -55,10 +55,8 @@ def soonest_performances(
 ) -> DataFrame:
     """Each venue's next public performances, each at its earliest coming start."""
     coming = events.where(is_public_performance() & starts_after(as_of - LATECOMER_GRACE))
-    earliest = (
-        with_start(coming)
-        .groupBy("venue_id", "performance_id")
-        .agg(F.min("starts_utc").alias("starts_utc"))
+    earliest = coming.groupBy("venue_id", "performance_id").agg(
+        F.min("starts_utc").alias("starts_utc")
     )
     return _first_of_venue(earliest, ["starts_utc", "performance_id"], length).select(
         "venue_id", "position_no", "performance_id", "starts_utc"
@@ -87,25 +85,32 @@ def _lists_from_pages(work: Workspace, payloads: DataFrame | None = None) -> Dat
     return with_next_bookable(pages, read_activities(work, pages.select("event_url")), work.as_of)
 
 
-def resolve_soonest(work: Workspace, requests: DataFrame) -> DataFrame:
-    """The performances that each request for ``soonest`` or ``soonest_<n>`` stands for.
+def soonest_wanted() -> Column:
+    """How many performances ``soonest`` or ``soonest_<n>`` asks for; null for other references."""
+    number = F.regexp_extract("performance_ref", rf"\Asoonest_({DIGITS})\z", 1).try_cast("bigint")
+    return F.when(F.col("performance_ref") == "soonest", 1).when(number > 0, number)
+
+
+def soonest_lists(work: Workspace, requests: DataFrame) -> DataFrame:
+    """The lists of soonest performances that it takes to answer the requests, with their origin.
 
     Calendars and pages are only read for venues that are asked about and have no stored list.
     """
-    number = F.regexp_extract("performance_ref", rf"\Asoonest_({DIGITS})\z", 1).try_cast("bigint")
-    wanted = F.when(F.col("performance_ref") == "soonest", 1).otherwise(number)
-    asking = requests.select("request_id", "venue_id", wanted.alias("wanted")).where("wanted > 0")
-
     lists = work.soonest.read().withColumn("origin", F.lit("stored"))
-    unlisted = materialise(
-        asking.select("venue_id").distinct().join(lists, "venue_id", "left_anti")
-    )
+    asked = requests.where(soonest_wanted().isNotNull()).select("venue_id").distinct()
+    unlisted = materialise(asked.join(lists, "venue_id", "left_anti"))
     if not unlisted.isEmpty():
         payloads = join_lookup(work.landed("api_payloads"), unlisted, ["venue_id"], "left_semi")
         found = _lists_from_pages(work, payloads).dropna(subset="performance_id")
         renumbered = _first_of_venue(found, ["position_no"], LIST_LENGTH).drop("event_url")
         lists = lists.unionByName(renumbered.withColumn("origin", F.lit("pages")))
+    return lists
 
+
+def resolve_soonest(work: Workspace, requests: DataFrame) -> DataFrame:
+    """The performances that each request for ``soonest`` or ``soonest_<n>`` stands for."""
+    asking = requests.withColumn("wanted", soonest_wanted()).dropna(subset="wanted")
+    lists = soonest_lists(work, requests)
     # Many requests ask the same, so each distinct question is answered once.
     answers = asking.select("venue_id", "wanted").distinct().join(lists, "venue_id")
     return asking.join(answers.where("position_no < wanted"), ["venue_id", "wanted"]).select(
@@ -116,14 +121,14 @@ def resolve_soonest(work: Workspace, requests: DataFrame) -> DataFrame:
 def upcoming_day_and_week(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the stored events of the next 24 hours, and those of the next 168."""
     work = Workspace(spark, data_dir, **settings)
-    return upcoming_events(work.events.read(), work.as_of)
+    return upcoming_events(current_events(work, max(HORIZONS.values())), work.as_of)
 
 
 def soonest_performances_store(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Store each venue's ten soonest public performances, for requests that name none."""
     work = Workspace(spark, data_dir, **settings)
-    soonest = materialise(soonest_performances(work.events.read(), work.as_of))
-    work.soonest.overwrite(soonest)
+    soonest = materialise(soonest_performances(current_events(work), work.as_of))
+    work.soonest.rewrite(soonest)
     return soonest
 
 

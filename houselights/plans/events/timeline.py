@@ -14,10 +14,11 @@ from houselights.functions.times import (
     local_midnight,
     local_time,
 )
-from houselights.operators.series import number_rows
-from houselights.plans.events.selection import on_main_stage, starts_from, with_start
+from houselights.operators.series import number_rows, text_slice
+from houselights.plans.events.selection import current_events, on_main_stage, starts_from
 from houselights.session import materialise
 from houselights.sources.documents import palettes
+from houselights.sources.layouts import VENUE_BUCKET
 from houselights.sources.workspace import Workspace
 
 # The date axis begins this long before now, and ends so many hours after the last bar.
@@ -39,7 +40,7 @@ def timeline_bars(events: DataFrame, as_of: datetime) -> DataFrame:
     day_ends = F.when(day_begins == F.col("starts_utc"), day_begins).otherwise(
         local_midnight(F.date_add(day, 1))
     )
-    return with_start(_on_timeline(events, as_of)).select(
+    return _on_timeline(events, as_of).select(
         "venue_id",
         "performance_id",
         "title",
@@ -90,13 +91,8 @@ def assign_colours(titles: DataFrame, stored: DataFrame, palette: DataFrame) ->
     in_use = kept.selectExpr("venue_id", "kept_colour AS colour").distinct()
     turn = F.row_number().over(Window.partitionBy("venue_id").orderBy("palette_no"))
     free = palette.join(in_use, ["venue_id", "colour"], "left_anti").withColumn("turn", turn)
-    new = number_rows(
-        kept.where("kept_colour IS NULL"),
-        ["venue_id"],
-        ["title"],
-        F.substring("title", 1, 2),
-        "turn",
-    )
+    uncoloured = kept.where("kept_colour IS NULL")
+    new = number_rows(uncoloured, ["venue_id"], ["title"], text_slice("title"), "turn")
     columns = ["venue_id", "title", "kept_colour IS NULL AS is_new", "kept_colour"]
     return (
         new.join(free, ["venue_id", "turn"], "left")
@@ -115,24 +111,25 @@ def current_colours(work: Workspace, events: DataFrame) -> DataFrame:
 def events_timeline(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Publish the bars of each venue's timeline."""
     work = Workspace(spark, data_dir, **settings)
-    return work.publish("timeline", timeline_bars(work.events.read(), work.as_of))
+    bars = timeline_bars(current_events(work), work.as_of)
+    return work.publish("timeline", bars, partition_by=[VENUE_BUCKET])
 
 
 def timeline_legend(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Order the titles of each venue's timeline by their first bar."""
     work = Workspace(spark, data_dir, **settings)
-    return legend_entries(timeline_bars(work.events.read(), work.as_of))
+    return legend_entries(timeline_bars(current_events(work), work.as_of))
 
 
 def timeline_axes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Work out the date range and the time ticks of each venue's timeline."""
     work = Workspace(spark, data_dir, **settings)
-    return axis_ticks(timeline_bars(work.events.read(), work.as_of), work.as_of)
+    return axis_ticks(timeline_bars(current_events(work), work.as_of), work.as_of)
 
 
 def title_colours_persist(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Store a lasting colour for each title on the timeline, and forget titles that have gone."""
     work = Workspace(spark, data_dir, **settings)
-    colours = current_colours(work, work.events.read())
+    colours = current_colours(work, current_events(work))
     work.title_colours.rewrite(colours)
     return colours

@@ -10,7 +10,8 @@ from houselights.operators.joins import join_nulls_equal
 from houselights.operators.keyed import first_per_key
 from houselights.plans.events.calendar import EVENT_KEY
 from houselights.plans.events.productions import PRODUCTION_KEY
-from houselights.plans.events.selection import on_main_stage, starts_from, with_start
+from houselights.plans.events.selection import on_main_stage, starts_from
+from houselights.session import materialise
 from houselights.sources.layouts import LOCATION
 from houselights.sources.workspace import Workspace
 
@@ -20,7 +21,7 @@ def without_copies(events: DataFrame) -> DataFrame:
 
     The row with the least id, then title, is kept; a hash of the rest settles any tie.
     """
-    dated = with_start(events.where("timestamp_ns IS NOT NULL"))
+    dated = events.where("starts_utc IS NOT NULL")
     kept = first_per_key(dated, EVENT_KEY, ["performance_id", "title", F.xxhash64(*events.columns)])
     copies = dated.groupBy(*EVENT_KEY).agg(F.count("*").alias("copies"))
     return join_nulls_equal(kept, copies, EVENT_KEY)
@@ -28,7 +29,7 @@ def without_copies(events: DataFrame) -> DataFrame:
 
 def reconcile(events: DataFrame, productions: DataFrame) -> DataFrame:
     """For each performance, whether the productions table backs every one of its event rows."""
-    event_keys = with_start(events).withColumns(
+    event_keys = events.withColumns(
         {"local_date": local_date("starts_utc"), "local_time": local_time("starts_utc")}
     )
     production_keys = productions.select(*PRODUCTION_KEY, "file_path").distinct()
@@ -57,13 +58,13 @@ def events_store_dedupe(spark: SparkSession, data_dir: str, **settings) -> DataF
     """Rewrite the events table with one row per event. Rows without a start are set aside."""
     work = Workspace(spark, data_dir, **settings)
     aside = work.table("events_without_start", work.events.schema)
-    with work.journal("dedupe") as record:
-        events = work.events.read()
-        undated = record("undated", aside.read().unionByName(events.where("timestamp_ns IS NULL")))
-        cleaned = record("cleaned", without_copies(events))
-        aside.rewrite(undated)
-        work.events.rewrite(cleaned)
-    return cleaned.select(*EVENT_KEY, "performance_id", "title", "copies")
+    events = work.events.read()
+    cleaned = without_copies(events)
+    summary = materialise(cleaned.select(*EVENT_KEY, "performance_id", "title", "copies"))
+    # Rows that a stopped run has already set aside are not added again.
+    aside.rewrite(aside.read().union(events.where("starts_utc IS NULL").exceptAll(aside.read())))
+    work.events.rewrite(cleaned)
+    return summary
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -87,7 +88,7 @@ def events_partition_writes(spark: SparkSession, data_dir: str, **settings) -> D
         options={"compression": "gzip"},
     )
     is_current = starts_from(datetime(work.as_of.year, work.as_of.month, 1))
-    archive.overwrite(events.where(~is_current | F.isnull("timestamp_ns")))
+    archive.overwrite(events.where(~is_current | F.isnull("starts_utc")))
     archive.append(events.where(is_current))
     archive.overwrite_partitions(events.where(on_main_stage() & F.isnotnull("performance_id")))
     return (

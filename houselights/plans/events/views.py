@@ -117,7 +117,7 @@ def events_external_view(spark: SparkSession, data_dir: str, **settings) -> Data
     """Expose the events table to SQL users, without copying it.
 
     Its folders, which are written first if the store has none, become an external table, and a
-    view over that types the columns. Run it again to make new quarters known to the catalog.
+    view over that types the columns. Run it again to make new folders known to the catalog.
     """
     work = Workspace(spark, data_dir, **settings)
     work.events.create()
@@ -130,7 +130,7 @@ def events_external_view(spark: SparkSession, data_dir: str, **settings) -> Data
         F.expr("nullif(location_name, '') AS location_name"),
         parse_date("date_text").alias("local_date"),
         parse_folder_time("time_text").alias("local_time"),
-        from_epoch_nanos("timestamp_ns").alias("starts_utc"),
+        "starts_utc",
     ).createOrReplaceTempView(EVENTS_VIEW)
     return spark.table(EVENTS_VIEW)
 

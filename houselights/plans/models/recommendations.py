@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from houselights.functions.times import local_month
 from houselights.operators.joins import join_lookup, with_presence
 from houselights.operators.keyed import top_per_key
-from houselights.operators.series import number_rows
+from houselights.operators.series import number_rows, text_slice
 from houselights.plans.casts.seen import resolve_visits
 from houselights.session import materialise
 from houselights.sources.workspace import Workspace
@@ -69,7 +69,7 @@ def fit_rankings(training: DataFrame, months: DataFrame) -> DataFrame:
         .agg(F.expr(f"{since} + {EARLIER_VISIT_WEIGHT}D * (sum(count) - {since}) AS score"))
     )
     ranking = ["venue_id", "last_month"]
-    best_first = F.expr("struct(-score AS rarity, left(title, 1) AS initial)")
+    best_first = F.struct(-F.col("score"), text_slice("title"))
     return number_rows(materialise(scores), ranking, ["title"], best_first, "place")
 
 

@@ -65,7 +65,7 @@ def sale_examples(seat_polls: DataFrame, prices: DataFrame, hot: Column | None =
             f"next.seat_status_id != {FREE} AS was_taken",
         )
     )
-    zones = _zone_features(observations, prices).hint("shuffle_hash")
+    zones = _zone_features(observations, prices)
     wait_seconds = (to_epoch_micros("next_polled_at") - to_epoch_micros("polled_at")) / 1e6
     return (
         join_nulls_equal(outcomes, zones, POLLED_ZONE)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import LATECOMER_GRACE
-from houselights.functions.text import whole_number
+from houselights.functions.text import exact_number, whole_number
 from houselights.operators.keyed import first_per_key, top_per_key
 from houselights.operators.runs import consecutive_blocks
-from houselights.plans.events.selection import starts_after, with_start
+from houselights.plans.events.selection import current_events, starts_after
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import SEAT, is_free, latest_polls, with_offer
 from houselights.plans.seats.priced import Responses, priced_seats
@@ -22,9 +22,13 @@ from houselights.sources.workspace import Workspace
 CHOICES = 5
 
 
-def latest_responses(work: Workspace) -> tuple[Responses, DataFrame]:
-    """The responses of each performance's latest poll, and the seat positions to go with them."""
+def latest_responses(
+    work: Workspace, performance_id: int | None = None
+) -> tuple[Responses, DataFrame]:
+    """The responses of the latest poll of all performances, or of one, and the seat positions."""
     responses = Responses.landed(work)
+    if performance_id is not None:
+        responses = responses.of_performance(performance_id)
     latest, positions = in_parallel(
         work.spark,
         lambda: materialise(latest_polls(responses.seats)),
@@ -35,11 +39,9 @@ def latest_responses(work: Workspace) -> tuple[Responses, DataFrame]:
 
 def coming_performances(events: DataFrame, as_of: datetime) -> DataFrame:
     """The title and next start of each coming performance, under the number that polls use."""
-    number = F.col("performance_id").try_cast("bigint")
-    coming = events.where(
-        starts_after(as_of - LATECOMER_GRACE) & (number.cast("string") == F.col("performance_id"))
-    )
-    earliest = first_per_key(with_start(coming), ["performance_id"], ["starts_utc", "title"])
+    number = exact_number("performance_id")
+    coming = events.where(starts_after(as_of - LATECOMER_GRACE) & number.isNotNull())
+    earliest = first_per_key(coming, ["performance_id"], ["starts_utc", "title"])
     return earliest.select(number.alias("performance_id"), "title", "starts_utc")
 
 
@@ -96,7 +98,7 @@ def cheapest_upcoming_seats(spark: SparkSession, data_dir: str, **settings) -> D
     """Find the five cheapest seats that are free now for each coming performance."""
     work = Workspace(spark, data_dir, **settings)
     seats = priced_seats(*latest_responses(work))
-    return cheapest_seats(seats, coming_performances(work.events.read(), work.as_of))
+    return cheapest_seats(seats, coming_performances(current_events(work), work.as_of))
 
 
 def adjacent_free_seats(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -1,16 +1,17 @@
 """What rarely changes about a hall: where its seats and labels are, and what its statuses mean."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import SEAT_VIEW_URL
 from houselights.functions.text import DIGITS, plain_decimal
-from houselights.operators.joins import join_lookup, present_in
+from houselights.operators.joins import absent_from, join_lookup, present_in
 from houselights.operators.keyed import first_per_key
 from houselights.plans.landing.screening import newest_readable
 from houselights.plans.seats.polls import PERFORMANCE_SEAT, seat_name
-from houselights.session import in_parallel
-from houselights.sources.payloads import entries
+from houselights.session import in_parallel, materialise
+from houselights.sources.payloads import entries, of_type
+from houselights.sources.tables import Table
 from houselights.sources.workspace import Workspace
 
 LABEL_MARK = "Text"
@@ -31,6 +32,12 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_SCHEMAS = {
+    "seat_positions": "zone_name string, seat_name string, x double, y double, seat_id bigint",
+    "label_positions": "label_text string, x double, y double, plot_y double",
+    "seat_statuses": "seat_status_id bigint, status_code string, status_label string",
+}
+
 _VENUE_SEAT = ["venue_id", "seat_id"]
 _IS_SOUND = "mark_id IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL"
 
@@ -51,24 +58,40 @@ def last_known_seats(seat_polls: DataFrame) -> DataFrame:
     )
 
 
-def seat_positions(marks: DataFrame, seat_polls: DataFrame) -> DataFrame:
-    """The named centre of each sound seat mark. Icons only carry a seat id, so polls name them."""
+def view_url() -> Column:
+    """The address of the picture that was taken from a polled seat."""
+    picture = "replace(concat(seat_number, '-', seat_row, '-', string(screen_id)), ' ', '_')"
+    return F.concat(F.lit(SEAT_VIEW_URL), F.expr(picture), F.lit(".jpg")).alias("view_url")
+
+
+def _centres(marks: DataFrame) -> DataFrame:
+    """The centre of each sound seat mark. Icons have no name yet, and only they have a seat id."""
     seats = _with_coordinates(marks).where(_IS_SOUND).where(F.col("mark_id") != LABEL_MARK)
     is_icon = F.col("mark_id").contains("syos-")
     seat_id = F.regexp_extract("mark_id", rf"\Asyos-custom-icon-({DIGITS})\z", 1).try_cast("bigint")
-    icons = seats.where(is_icon).withColumn("seat_id", seat_id)
-    known = last_known_seats(present_in(seat_polls, icons, _VENUE_SEAT))
-    centred = join_lookup(icons, known, _VENUE_SEAT, "left").select(
-        "venue_id", "zone_name", seat_name(), F.col("x") + ICON_CENTRE_X, F.col("y") + ICON_CENTRE_Y
-    )
-    row_and_number = "concat(split_part(mark_id, '-', 3), split_part(mark_id, '-', 2)) AS seat_name"
-    return (
-        seats.where(~is_icon)
-        .selectExpr("venue_id", "zone_name", row_and_number, "x", "y")
-        .union(centred)
+    row_and_number = F.expr("concat(split_part(mark_id, '-', 3), split_part(mark_id, '-', 2))")
+    return seats.select(
+        "venue_id",
+        "zone_name",
+        F.when(~is_icon, row_and_number).alias("seat_name"),
+        F.when(is_icon, F.col("x") + ICON_CENTRE_X).otherwise(F.col("x")).alias("x"),
+        F.when(is_icon, F.col("y") + ICON_CENTRE_Y).otherwise(F.col("y")).alias("y"),
+        seat_id.alias("seat_id"),
     )
 
 
+def _name_icons(centres: DataFrame, seat_polls: DataFrame) -> DataFrame:
+    icons = centres.where("seat_id IS NOT NULL")
+    known = last_known_seats(present_in(seat_polls, icons, _VENUE_SEAT))
+    named = join_lookup(icons, known, _VENUE_SEAT, "left").withColumn("seat_name", seat_name())
+    return centres.where("seat_id IS NULL").union(named.select(*centres.columns))
+
+
+def seat_positions(marks: DataFrame, seat_polls: DataFrame) -> DataFrame:
+    """The named centre of each sound seat mark. Icons only carry a seat id, so polls name them."""
+    return _name_icons(_centres(marks), seat_polls)
+
+
 def label_positions(marks: DataFrame) -> DataFrame:
     """The text and position of each sound label mark."""
     labels = _with_coordinates(marks.where(F.col("mark_id") == LABEL_MARK)).where(_IS_SOUND)
@@ -88,21 +111,36 @@ def seat_statuses(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _table(work: Workspace, name: str) -> Table:
+    return work.table(name, f"venue_id bigint, {_SCHEMAS[name]}")
+
+
+def _with_venues(table: Table, rows: DataFrame) -> DataFrame:
+    """The table, once the rows have taken the place of anything that it has for their venues."""
+    rows = materialise(rows)
+    if not rows.isEmpty():
+        table.upsert(rows, ["venue_id"])
+    return table.read()
+
+
 def load_positions(work: Workspace, marks: DataFrame | None = None) -> DataFrame:
     """Store the seat positions of the given or the landed marks, and report the unsound marks."""
     marks = work.landed("seat_map_marks") if marks is None else marks
     unsound = _with_coordinates(marks).where(f"NOT ({_IS_SOUND})").select(*marks.columns)
-    positions, _ = in_parallel(
+    table = _table(work, "seat_positions")
+    in_parallel(
         work.spark,
-        lambda: work.publish("seat_positions", seat_positions(marks, work.landed("seat_polls"))),
+        lambda: table.rewrite(seat_positions(marks, work.landed("seat_polls"))),
         lambda: work.report("unsound_marks", unsound),
     )
-    return positions
+    return table.read().drop("seat_id")
 
 
 def load_labels(work: Workspace, marks: DataFrame) -> DataFrame:
     """Store the label positions of the marks."""
-    return work.publish("label_positions", label_positions(marks))
+    table = _table(work, "label_positions")
+    table.rewrite(label_positions(marks))
+    return table.read()
 
 
 def load_statuses(work: Workspace) -> DataFrame:
@@ -112,13 +150,40 @@ def load_statuses(work: Workspace) -> DataFrame:
 
 
 def stored_positions(work: Workspace) -> DataFrame:
-    """The stored seat positions, which are built first if there are none."""
-    return work.published("seat_positions", otherwise=load_positions)
+    """The stored seat positions, which are first built for the venues that have none.
+
+    If a venue was stored before its first poll, its icons get their names now.
+    """
+    table = _table(work, "seat_positions")
+    if (stored := table.content()) is None:
+        return load_positions(work)
+    icons = stored.where("seat_id IS NOT NULL").groupBy("venue_id")
+    unnamed = icons.agg(F.count("seat_name").alias("names")).where("names = 0")
+    new = _centres(absent_from(work.landed("seat_map_marks"), stored, ["venue_id"]))
+    waiting = materialise(new.union(present_in(stored, unnamed, ["venue_id"])))
+    if not waiting.isEmpty():
+        built = materialise(_name_icons(waiting, work.landed("seat_polls")))
+        stored = _with_venues(table, present_in(built, built.subtract(stored), ["venue_id"]))
+    return stored.drop("seat_id")
+
+
+def stored_labels(work: Workspace) -> DataFrame:
+    """The stored label positions, which are first built for the venues that have none."""
+    table = _table(work, "label_positions")
+    marks = absent_from(work.landed("seat_map_marks"), table.read(), ["venue_id"])
+    return _with_venues(table, label_positions(marks))
 
 
 def stored_statuses(work: Workspace) -> DataFrame:
-    """The stored seat statuses, which are built first if there are none."""
-    return work.published("seat_statuses", otherwise=load_statuses)
+    """The stored seat statuses, which are first built for the venues that have none."""
+    table = _table(work, "seat_statuses")
+    if (stored := table.content()) is None:
+        return load_statuses(work)
+    payloads = absent_from(work.landed("api_payloads"), stored, ["venue_id"])
+    if of_type(payloads, "seat_statuses").isEmpty():
+        return stored
+    parsed = newest_readable(work, "seat_statuses", "venue_id", payloads)
+    return _with_venues(table, seat_statuses(parsed))
 
 
 def seat_positions_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -143,8 +208,4 @@ def seat_statuses_load(spark: SparkSession, data_dir: str, **settings) -> DataFr
 def seat_view_urls(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Catalogue each venue's seats, with the address of the picture taken from each."""
     seats = last_known_seats(Workspace(spark, data_dir, **settings).landed("seat_polls"))
-    picture = F.expr(
-        "replace(concat(seat_number, '-', seat_row, '-', string(screen_id)), ' ', '_')"
-    )
-    view_url = F.concat(F.lit(SEAT_VIEW_URL), picture, F.lit(".jpg"))
-    return seats.select(*_VENUE_SEAT, seat_name(), view_url.alias("view_url"))
+    return seats.select(*_VENUE_SEAT, seat_name(), view_url())

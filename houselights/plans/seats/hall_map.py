@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import DASHBOARD_STATUSES
@@ -13,6 +13,8 @@ from houselights.plans.seats.current import latest_responses
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import PERFORMANCE_SEAT, POLL, offer
 from houselights.plans.seats.priced import Responses, priced_seats
+from houselights.session import materialise
+from houselights.sources.layouts import PERFORMANCE_BUCKET
 from houselights.sources.workspace import Workspace
 
 # Price bands have the colours 1 to 18, dearest first. Seats that are not on offer are grey.
@@ -40,18 +42,13 @@ def price_bands(prices: DataFrame) -> DataFrame:
     )
 
 
-def mapped_seats(seats: DataFrame, bands: DataFrame, available: Collection[int]) -> DataFrame:
-    """Priced seats with the label, colour and symbol that the map draws them in."""
-    is_shown = F.col("seat_status_id").isin(*available)
+def mapped_seats(seats: DataFrame, bands: DataFrame, is_available: Column) -> DataFrame:
+    """Add to priced seats the label, colour and symbol that the map draws them in."""
     return (
-        seats.withColumn("price_label", F.when(is_shown, pounds_label("price")))
+        seats.withColumn("price_label", F.when(is_available, pounds_label("price")))
         .transform(join_lookup, bands, [*POLL, "price_label"], "left")
         .selectExpr(
-            *PERFORMANCE_SEAT,
-            "polled_at",
-            "seat_name",
-            "x",
-            "y",
+            *seats.columns,
             "coalesce(price_label, 'Not available') AS price_label",
             f"IF(price_label IS NULL, {GREY}, colour_no) AS colour_no",
             "IF(price_label IS NULL, 'circle', 'circle-open') AS symbol",
@@ -82,13 +79,22 @@ def hall_map_price_bands(
     spark: SparkSession,
     data_dir: str,
     available_statuses: Collection[int] = DASHBOARD_STATUSES,
+    performance_id: int | None = None,
     **settings,
 ) -> DataFrame:
-    """Publish each performance's current hall map, from its latest poll."""
+    """Publish each performance's current hall map, from its latest poll, or just one of them."""
     work = Workspace(spark, data_dir, **settings)
-    responses, positions = latest_responses(work)
+    responses, positions = latest_responses(work, performance_id)
     seats, bands = priced_seats(responses, positions), price_bands(responses.prices)
-    return work.publish("hall_maps", mapped_seats(seats, bands, available_statuses))
+    drawn = mapped_seats(seats, bands, F.col("seat_status_id").isin(*available_statuses)).select(
+        *PERFORMANCE_SEAT, "polled_at", "seat_name", "x", "y", "price_label", "colour_no", "symbol"
+    )
+    if performance_id is None:
+        return work.publish("hall_maps", drawn, partition_by=[PERFORMANCE_BUCKET])
+    drawn, own = materialise(drawn), spark.range(performance_id, performance_id + 1)
+    maps = work.table("hall_maps", drawn.schema, partition_by=[PERFORMANCE_BUCKET])
+    maps.replace(drawn, own.toDF("performance_id"))
+    return drawn
 
 
 def stage_box(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -53,12 +53,8 @@ def lowest_offers(prices: DataFrame) -> DataFrame:
 
 
 def with_zone(seats: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
-    """Join seats to a DataFrame that has one row per poll and zone.
-
-    Both sides grow with the polls, so neither is broadcast, however small its files look. The
-    zones have distinct keys, which makes them safe to hash and spares sorting the seats.
-    """
-    return join_lookup(seats, zones.hint("shuffle_hash"), POLLED_ZONE, how)
+    """Join seats to a DataFrame that has one row per poll and zone."""
+    return join_lookup(seats, zones, POLLED_ZONE, how)
 
 
 def with_offer(seats: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:

@@ -8,10 +8,10 @@ The known zone names are few, so a set of them is a bit mask, with the lower bit
 that sort first. A seat takes the lowest bit that both its zone and its marks allow.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.functions.text import lookup, substitute
@@ -107,21 +107,29 @@ def _places(positions: DataFrame) -> DataFrame:
     )
 
 
-def priced_seats(responses: Responses, positions: DataFrame, is_even: bool = False) -> DataFrame:
+def _zoned(seats: DataFrame, zones: DataFrame, is_even: Column | None) -> DataFrame:
+    if is_even is None:
+        return with_zone(seats.distinct(), zones)
+    even = seats.where(is_even).repartition(*POLLED_ZONE).distinct().join(zones, POLLED_ZONE)
+    return even.unionByName(with_zone(seats.where(~is_even).distinct(), zones))
+
+
+def priced_seats(
+    responses: Responses,
+    positions: DataFrame,
+    is_even: Column | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One row per polled seat that has price rows, a known zone and a position in that zone.
 
-    `is_even` says that no poll is a hot key. Then dropping the copies and joining the zones
-    share one shuffle, which neither combines rows beforehand nor splits a hot poll.
+    `is_even` holds for polls that are known not to be hot keys. For those, dropping the copies and
+    joining the zones share one shuffle, which neither combines rows beforehand nor splits a poll.
+    `keep` names further columns of the seats.
     """
-    zones = _polled_zones(responses)
     seats = responses.seats.select(
-        *POLLED_SEAT, "venue_id", seat_name(), "zone_id", "seat_status_id"
+        *POLLED_SEAT, "venue_id", seat_name(), "zone_id", "seat_status_id", *keep
     )
-    if is_even:
-        distinct = seats.repartition(*POLLED_ZONE).distinct()
-        zoned = distinct.join(zones.hint("shuffle_hash"), POLLED_ZONE)
-    else:
-        zoned = with_zone(seats.distinct(), zones)
+    zoned = _zoned(seats, _polled_zones(responses), is_even)
     return (
         join_lookup(zoned, _places(positions), _NAMED_SEAT)
         .withColumn("names", F.expr("listed_names & placed_names"))
@@ -138,17 +146,18 @@ def priced_seats(responses: Responses, positions: DataFrame, is_even: bool = Fal
             "places[zone_general].y AS y",
             "price",
             "seat_status_id",
+            *keep,
         )
     )
 
 
-def with_status(seats: DataFrame, statuses: DataFrame, available: Collection[int]) -> DataFrame:
+def with_status(seats: DataFrame, statuses: DataFrame, is_available: Column) -> DataFrame:
     """Add ``status_label`` and ``is_available``. A free seat without an offer is "Not enabled"."""
     label = F.when(is_free() & F.isnull("price"), "Not enabled").otherwise(F.col("status_label"))
     return join_lookup(seats, statuses, ["venue_id", "seat_status_id"], "left").select(
         *seats.columns,
         label.alias("status_label"),
-        F.col("seat_status_id").isin(*available).eqNullSafe(True).alias("is_available"),
+        is_available.eqNullSafe(True).alias("is_available"),
     )
 
 

@@ -8,61 +8,30 @@ from pyspark.sql import functions as F
 from houselights.domain import FREE
 from houselights.functions.text import whole_number
 from houselights.operators.joins import join_lookup
-from houselights.plans.events.soonest import resolve_soonest
 from houselights.plans.seats.current import latest_responses
 from houselights.plans.seats.polls import POLL
 from houselights.plans.seats.priced import priced_seats
 from houselights.plans.tasks.events_task import events_task_run
-from houselights.plans.tasks.requests import seats_requests, wanted_statuses
+from houselights.plans.tasks.requests import (
+    TaskRefused,
+    route_requests,
+    seats_calls,
+    single_call,
+    wanted_statuses,
+)
+from houselights.plans.tasks.seats_calls import serve_calls
 from houselights.plans.tasks.seats_task import seats_task_run
 from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Workspace
 
 
-class TaskRefused(ValueError):
-    """A call that no task can run. The ``reason`` is its outcome in :func:`route_requests`."""
-
-    def __init__(self, reason: str, task_name: str | None, performance_ref: str | None):
-        super().__init__(f"{reason}: task {task_name!r}, performance {performance_ref!r}")
-        self.reason = reason
-
-
-def route_requests(work: Workspace, requests: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of each request, and the ``performance_id`` for the seats task.
-
-    It is ``run_events``, ``run_seats``, ``unknown_task``, ``bad_reference``, or ``list_refused``
-    since the seats task takes one performance at a time.
-    """
-    soonest = (
-        resolve_soonest(work, requests.where("task_name = 'seats'"))
-        .groupBy("request_id")
-        .agg(F.count("*").alias("matches"), F.min("performance_id").alias("soonest_id"))
-    )
-    outcome = """CASE
-        WHEN task_name = 'events' THEN 'run_events'
-        WHEN task_name IS DISTINCT FROM 'seats' THEN 'unknown_task'
-        WHEN number IS NOT NULL OR matches = 1 THEN 'run_seats'
-        WHEN startswith(performance_ref, '[') OR matches > 1 THEN 'list_refused'
-        ELSE 'bad_reference' END"""
-    return (
-        requests.join(soonest, "request_id", "left")
-        .withColumn("number", whole_number("performance_ref").cast("string"))
-        .withColumn("outcome", F.expr(outcome))
-        .selectExpr(
-            *requests.columns,
-            "outcome",
-            "IF(outcome = 'run_seats', coalesce(number, soonest_id), NULL) AS performance_id",
-        )
-    )
-
-
-def answer_requests(routed: DataFrame, stock: DataFrame) -> DataFrame:
+def answer_requests(calls: DataFrame, stock: DataFrame) -> DataFrame:
     """For each request that the seats task accepts, the seats on offer in the statuses it wants.
 
     `stock` has the ``seats`` on offer and their lowest ``price`` by status, for one poll of each
     performance. Without such a poll, all of the answer is null.
     """
-    accepted = routed.where("outcome = 'run_seats'").select(
+    accepted = calls.select(
         "request_id", "status_filter", whole_number("performance_id").alias("performance_id")
     )
     return (
@@ -89,21 +58,19 @@ def run_task(
     """Run the ``events`` or the ``seats`` task for one call, or raise :class:`TaskRefused`.
 
     `performance_ref` is an id, or ``soonest`` together with a `venue_id`. Among the settings,
-    ``as_of`` gives the time, and ``save=False`` leaves the store as it is.
+    ``as_of`` gives the time, and ``save=False`` leaves the store as it is. The seats task returns
+    the seats of all the performance's polls, and replaces that performance's served map.
     """
-    call = spark.sql(
-        """SELECT 0L AS request_id, bigint(:venue) AS venue_id, string(:task) AS task_name,
-            string(:reference) AS performance_ref""",
-        {"venue": venue_id, "task": task_name, "reference": performance_ref},
-    )
-    routed = route_requests(Workspace(spark, data_dir, **settings), call)
-    outcome, performance_id = routed.select("outcome", whole_number("performance_id")).first()
-    if outcome == "run_events":
+    if task_name == "events":
         return events_task_run(spark, data_dir, **settings)
-    if outcome != "run_seats":
-        raise TaskRefused(outcome, task_name, performance_ref)
+    if task_name != "seats":
+        raise TaskRefused("unknown_task", task_name, performance_ref)
+    work = Workspace(spark, data_dir, **settings)
+    call = single_call(work, performance_ref, venue_id, statuses=available_statuses)
+    (performance_id,) = call.select(whole_number("performance_id")).first()
     if performance_id is None:
         raise TaskRefused("bad_reference", task_name, performance_ref)
+    serve_calls(work, call)
     return seats_task_run(spark, data_dir, available_statuses, performance_id, **settings)
 
 
@@ -127,7 +94,4 @@ def seats_requests_answer(spark: SparkSession, data_dir: str, **settings) -> Dat
             by_status.agg(F.count("price").alias("seats"), F.min("price").alias("price"))
         )
 
-    routed, stock = in_parallel(
-        spark, lambda: route_requests(work, seats_requests(work)), take_stock
-    )
-    return answer_requests(routed, stock)
+    return answer_requests(*in_parallel(spark, lambda: seats_calls(work), take_stock))

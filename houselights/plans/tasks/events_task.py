@@ -1,26 +1,19 @@
 """The events task: from the landed calendars to all that is stored about events and casts."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.plans.casts.seen import publish_seen_casts, publish_seen_events
 from houselights.plans.casts.upkeep import extend_casts
+from houselights.plans.events.board import Board
 from houselights.plans.events.merge import save_events
 from houselights.plans.events.productions import PRODUCTION_KEY, plan_refresh
 from houselights.plans.events.snapshots import publish_snapshot
 from houselights.plans.events.soonest import soonest_performances
-from houselights.plans.events.timeline import current_colours
 from houselights.session import in_parallel
-from houselights.sources.tables import Table
-from houselights.sources.workspace import Workspace
-
-
-def _replace_venues(table: Table, rows: DataFrame, venues: DataFrame) -> None:
-    """Replace the rows of the venues that were refreshed; all others keep what they had."""
-    others = table.read().join(venues, "venue_id", "left_anti")
-    table.rewrite(others.unionByName(rows.select(*others.columns)))
+from houselights.sources.workspace import Journal, Workspace
 
 
 def _count_by_venue(venues: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
@@ -33,34 +26,29 @@ def _count_by_venue(venues: DataFrame, outputs: dict[str, DataFrame]) -> DataFra
     return venues.join(counts, "venue_id", "left").fillna(0)
 
 
-def events_task_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Run the events task, and count the rows of each refreshed venue in each of its outputs.
+def _run(work: Workspace, record: Journal) -> DataFrame:
+    refresh = plan_refresh(work, record)
+    venues, fresh = refresh.venues, record("fresh_events", refresh.events())
 
-    Once the fresh calendar has its performance ids, all tables take it in side by side. Only the
-    seen events wait for the events table, and the seen casts for those and the casts. A run that
-    follows a stopped one leaves what an unbroken run would have left.
-    """
-    work = Workspace(spark, data_dir, **settings)
-    with work.journal("events") as record:
-        refresh = plan_refresh(work, record)
-        venues, fresh = refresh.venues, record("fresh_events", refresh.events())
+    def save_and_resolve_visits() -> DataFrame:
+        save_events(work, record, fresh)
+        return publish_seen_events(work)
 
-        def save_and_resolve_visits() -> DataFrame:
-            save_events(work, record, fresh)
-            return publish_seen_events(work)
+    def follow_viewers() -> tuple[DataFrame, DataFrame]:
+        extend = partial(extend_casts, work, fresh)
+        seen, _ = in_parallel(work.spark, save_and_resolve_visits, extend)
+        return seen, publish_seen_casts(work, seen)
 
-        seen, *_ = in_parallel(
-            spark,
-            save_and_resolve_visits,
-            lambda: refresh.apply(work),
-            lambda: extend_casts(work, fresh),
-            lambda: publish_snapshot(work, fresh),
-            lambda: _replace_venues(work.soonest, soonest_performances(fresh, work.as_of), venues),
-            lambda: _replace_venues(work.title_colours, current_colours(work, fresh), venues),
-        )
-        seen_casts = publish_seen_casts(work, seen)
+    (seen, seen_casts), snapshot, *_ = in_parallel(
+        work.spark,
+        follow_viewers,
+        lambda: publish_snapshot(work, fresh, venues),
+        lambda: refresh.apply(work),
+        lambda: work.soonest.replace(soonest_performances(fresh, work.as_of), venues),
+        lambda: Board.of(work, fresh).publish(work, venues),
+    )
     outputs = {
-        "snapshot_rows": fresh,
+        "snapshot_rows": snapshot,
         "production_rows": work.productions.read(columns=PRODUCTION_KEY).distinct(),
         "event_rows": work.events.read(),
         "soonest_rows": work.soonest.read(),
@@ -70,3 +58,14 @@ def events_task_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame
         "seen_cast_rows": seen_casts,
     }
     return _count_by_venue(venues, outputs)
+
+
+def events_task_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Run the events task, and count the rows of each refreshed venue in each of its outputs.
+
+    Once the fresh calendar has its performance ids, the tables, the snapshot and the board take it
+    in side by side. Only the seen events wait for the events table, and the seen casts for those
+    and the casts. A run that follows a stopped one leaves what unbroken runs would have left.
+    """
+    work = Workspace(spark, data_dir, **settings)
+    return work.journalled("events", partial(_run, work))

@@ -1,21 +1,102 @@
-"""Reading what a request asks for."""
+"""Reading what a request asks for, and which task it is for."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from houselights.domain import DASHBOARD_STATUSES, FREE
-from houselights.functions.text import DIGITS, cast_if, trim
+from houselights.functions.text import DIGITS, cast_if, trim, whole_number
+from houselights.operators.joins import join_lookup
+from houselights.plans.events.soonest import soonest_lists, soonest_wanted
+from houselights.session import materialise
+from houselights.sources.schemas import LANDED
 from houselights.sources.workspace import Workspace
 
 # A negated filter selects from the statuses 0 to this one.
 LAST_STATUS = 19
 
 
+class TaskRefused(ValueError):
+    """A call that no task can run. The ``reason`` is its outcome in :func:`route_requests`."""
+
+    def __init__(self, reason: str, task_name: str | None, performance_ref: str | None):
+        super().__init__(f"{reason}: task {task_name!r}, performance {performance_ref!r}")
+        self.reason = reason
+
+
 def seats_requests(work: Workspace) -> DataFrame:
     """The landed requests for the seats task."""
     return work.landed("task_requests").where("task_name = 'seats'")
 
 
+def route_requests(work: Workspace, requests: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each request, and the ``performance_id`` for the seats task.
+
+    It is ``run_events``, ``run_seats``, ``unknown_task``, ``bad_reference``, or ``list_refused``
+    since the seats task takes one performance at a time.
+    """
+    lists = (
+        soonest_lists(work, requests.where("task_name = 'seats'"))
+        .groupBy("venue_id")
+        .agg(F.count("*"), F.min_by("performance_id", "position_no"))
+        .toDF("venue_id", "listed", "first_id")
+    )
+    outcome = """CASE
+        WHEN task_name = 'events' THEN 'run_events'
+        WHEN task_name IS DISTINCT FROM 'seats' THEN 'unknown_task'
+        WHEN startswith(performance_ref, '[') OR (wanted > 1 AND listed > 1) THEN 'list_refused'
+        WHEN number IS NOT NULL OR (wanted > 0 AND listed > 0) THEN 'run_seats'
+        ELSE 'bad_reference' END"""
+    asked = {"number": whole_number("performance_ref").cast("string"), "wanted": soonest_wanted()}
+    return (
+        join_lookup(requests, lists, ["venue_id"], "left")
+        .withColumns(asked)
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(
+            *requests.columns,
+            "outcome",
+            "IF(outcome = 'run_seats', coalesce(number, first_id), NULL) AS performance_id",
+        )
+    )
+
+
+def seats_calls(work: Workspace) -> DataFrame:
+    """The landed requests that the seats task accepts, each with its ``performance_id``."""
+    return route_requests(work, seats_requests(work)).where("outcome = 'run_seats'")
+
+
+def single_call(
+    work: Workspace,
+    performance_ref: str | None,
+    venue_id: int | None = None,
+    viewer_id: int | None = None,
+    statuses: Collection[int] = (FREE,),
+) -> DataFrame:
+    """A call that is made now, in the form of :func:`seats_calls`, or :class:`TaskRefused`.
+
+    `performance_ref` is an id, or ``soonest`` together with a `venue_id`.
+    """
+    values = {
+        "request_id": 0,
+        "venue_id": venue_id,
+        "viewer_id": viewer_id,
+        "requested_at": work.as_of.isoformat(),
+        "task_name": "seats",
+        "performance_ref": performance_ref,
+        "status_filter": ",".join(map(str, statuses or (FREE,))),
+    }
+    columns = [
+        F.lit(values[column.name]).cast(column.dataType).alias(column.name)
+        for column in StructType.fromDDL(LANDED["task_requests"])
+    ]
+    call = materialise(route_requests(work, work.spark.range(1).select(*columns)))
+    if (outcome := call.select("outcome").first().outcome) != "run_seats":
+        raise TaskRefused(outcome, "seats", performance_ref)
+    return call
+
+
 def with_status_ids(requests: DataFrame) -> DataFrame:
     """Add the ``status_ids`` that a typed ``status_filter`` selects, and whether it ``is_negated``.
 
@@ -38,11 +119,18 @@ def with_status_ids(requests: DataFrame) -> DataFrame:
     )
 
 
-def wanted_statuses(requests: DataFrame) -> DataFrame:
-    """One row per request and distinct ``seat_status_id`` that it selects, or else for "free"."""
+def with_available_statuses(requests: DataFrame) -> DataFrame:
+    """Add the distinct ``available_statuses`` that each request selects, or else just "free"."""
     statuses = f"IF(size(status_ids) = 0, array({FREE}L), array_distinct(status_ids))"
     return with_status_ids(requests).selectExpr(
-        *requests.columns, f"explode({statuses}) AS seat_status_id"
+        *requests.columns, f"{statuses} AS available_statuses"
+    )
+
+
+def wanted_statuses(requests: DataFrame) -> DataFrame:
+    """One row per request and ``seat_status_id`` that it counts as available."""
+    return with_available_statuses(requests).selectExpr(
+        *requests.columns, "explode(available_statuses) AS seat_status_id"
     )
 
 

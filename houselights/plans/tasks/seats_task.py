@@ -2,25 +2,27 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import FREE
 from houselights.operators.joins import absent_from
-from houselights.operators.skew import HOT_KEY_ROWS
+from houselights.operators.skew import HOT_KEY_ROWS, hot_rows
 from houselights.plans.seats.hall import stored_positions, stored_statuses
 from houselights.plans.seats.polls import POLL
 from houselights.plans.seats.priced import Responses, priced_seats, with_status
 from houselights.session import in_parallel, materialise
+from houselights.sources.layouts import PERFORMANCE_BUCKET
 from houselights.sources.workspace import Workspace
 
 
-def _check_polls(work: Workspace, responses: Responses, scope: str) -> bool:
-    """Report the polls whose prices have not landed, and tell whether no poll is a hot key."""
+def _check_polls(work: Workspace, responses: Responses, scope: str) -> Column:
+    """Report the polls whose prices have not landed, and tell which polls are no hot keys."""
     polls = materialise(responses.seats.groupBy(*POLL).count())
     unpriced = absent_from(polls.select(*POLL), responses.prices, POLL)
     work.report(f"{scope}polls_without_prices", unpriced)
-    return polls.where(F.col("count") > HOT_KEY_ROWS).isEmpty()
+    hot = hot_rows(polls, POLL, HOT_KEY_ROWS, weight="count")
+    return F.lit(True) if hot is None else ~hot
 
 
 def seats_task_run(
@@ -32,8 +34,8 @@ def seats_task_run(
 ) -> DataFrame:
     """Price and place the seats of every poll, or of one performance's polls, and store them.
 
-    Positions and status labels are built if the store has none. Polls without prices, and the
-    number of available seats in each of the others, are reported.
+    Positions and status labels are built for the venues that have none. Polls without prices, and
+    the number of available seats in each of the others, are reported.
     """
     work = Workspace(spark, data_dir, **settings)
     responses, scope = Responses.landed(work), ""
@@ -47,7 +49,8 @@ def seats_task_run(
         lambda: stored_statuses(work),
     )
     priced = priced_seats(responses, positions, is_even)
-    seats = work.publish(f"{scope}seats", with_status(priced, statuses, available_statuses))
+    labelled = with_status(priced, statuses, F.col("seat_status_id").isin(*available_statuses))
+    seats = work.publish(f"{scope}seats", labelled, partition_by=[PERFORMANCE_BUCKET])
     available = seats.groupBy(*POLL).agg(F.count_if("is_available").alias("available_count"))
     work.report(f"{scope}available_seats", available)
     return seats

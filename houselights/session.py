@@ -35,6 +35,8 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         # planner broadcasts millions of rows because their files are small.
         .config("spark.sql.sources.fileCompressionFactor", "20")
         .config("spark.sql.autoBroadcastJoinThreshold", "32m")
+        # A join is hashed instead of sorted where each partition of one side is measured as small.
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         # Streams remember ids for good, so their state belongs on disk and not in the heap.
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKS_DB)
     )

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from houselights.functions.times import from_epoch_nanos, local_date
+from houselights.functions.times import local_date
 from houselights.functions.urls import folder_name
 
 
@@ -30,10 +30,11 @@ PERFORMANCE_BUCKET = DerivedKey(
     lambda: F.expr("pmod(hash(try_cast(performance_id AS BIGINT) div 4096), 1024)"),
 )
 
+# The tables grow by venues. Those that joined together share a bucket, so a small store has few.
+VENUE_BUCKET = DerivedKey("venue_bucket", "int", lambda: F.expr("int(pmod(venue_id div 8, 1024))"))
+
 # New events lie in the coming quarters, so the folders of the past are never rewritten.
-START_QUARTER = DerivedKey(
-    "quarter", "date", lambda: F.trunc(local_date(from_epoch_nanos("timestamp_ns")), "quarter")
-)
+START_QUARTER = DerivedKey("quarter", "date", lambda: F.trunc(local_date("starts_utc"), "quarter"))
 
 LOCATION = DerivedKey("location", "string", lambda: folder_name("location_name"))
 

@@ -30,15 +30,20 @@ def _table(spark: SparkSession, path: str, schema: StructType, by: Sequence[str]
     return Table(spark, path, StructType(encoded), partition_by=by, format="json")
 
 
-def write_snapshot(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Replace the snapshot. If it has a folder per value of `by`, only those with rows change."""
+def write_snapshot(
+    rows: DataFrame, path: str, by: Sequence[str] = (), only: DataFrame | None = None
+) -> None:
+    """Replace the snapshot, which has a folder per value of `by`.
+
+    Given `only`, a table of such values, just those folders are replaced, even if by no rows.
+    """
     spark = rows.sparkSession
     table = _table(spark, path, rows.schema, by)
     encoded = rows.withColumns({name: to_epoch_millis(name) for name in _instants(rows.schema)})
-    if by and table.exists():
-        table.overwrite_partitions(encoded)
-    else:
+    if only is None:
         table.overwrite(encoded)
+    else:
+        table.replace(encoded, only)
     Files(spark).write_text(f"{path}/{TYPES_FILE}", rows.schema.json())
 
 

@@ -2,21 +2,22 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from houselights.domain import DEFAULT_AS_OF
+from houselights.functions.times import from_epoch_nanos
 from houselights.session import scratch_folder
 from houselights.sources import documents, production_paths
 from houselights.sources.files import Files
-from houselights.sources.layouts import PERFORMANCE_BUCKET, START_QUARTER, quarter_of
+from houselights.sources.layouts import PERFORMANCE_BUCKET, START_QUARTER, VENUE_BUCKET, quarter_of
 from houselights.sources.schemas import LANDED, OPTIONAL
 from houselights.sources.tables import Table, no_rows
 
@@ -24,6 +25,18 @@ log = logging.getLogger("houselights")
 
 Conversion = Callable[[DataFrame], DataFrame]
 Journal = Callable[[str, DataFrame], DataFrame]
+Result = TypeVar("Result")
+
+# By default Spark never reads a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "100000d"
+
+# The landed tables from which journalled runs take their decisions.
+_JOURNAL_INPUTS = ("api_payloads", "site_pages")
+
+
+def with_start(rows: DataFrame) -> DataFrame:
+    """Add ``starts_utc`` to landed rows: their nanoseconds, rounded to the microsecond."""
+    return rows.withColumn("starts_utc", from_epoch_nanos("timestamp_ns"))
 
 
 @dataclass
@@ -68,7 +81,7 @@ class Workspace:
 
     def stream(self, name: str) -> DataFrame:
         """A landed table as a stream of its files, read with its declared schema."""
-        reader = self.spark.readStream.schema(LANDED[name])
+        reader = self.spark.readStream.schema(LANDED[name]).option("maxFileAge", _ANY_FILE_AGE)
         # A plain path has to be a folder; as a pattern it may be a single file too.
         pattern = f"{self.data_dir}/{name}[.]parquet"
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
@@ -92,11 +105,11 @@ class Workspace:
         table.overwrite(rows)
         return table.read()
 
-    def published(self, name: str, otherwise: Callable[["Workspace"], DataFrame]) -> DataFrame:
-        """A plain Parquet table that an earlier job published, or else what `otherwise` builds."""
+    def published(self, name: str) -> DataFrame | None:
+        """The plain Parquet table of that name, if an earlier job has published one."""
         path = f"{self.store_dir}/{name}"
         is_stored = self.store_dir and Files(self.spark).is_complete(path)
-        return self.spark.read.parquet(path) if is_stored else otherwise(self)
+        return self.spark.read.parquet(path) if is_stored else None
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish findings under ``reports/``, and log how many there are."""
@@ -105,34 +118,43 @@ class Workspace:
             log.info("%s: %d rows in %s", name, written.count(), self.path(f"reports/{name}"))
         return written
 
-    @contextmanager
-    def journal(self, task: str) -> Iterator[Journal]:
-        """Give a function that records a run's decisions before the run acts on them.
+    def journalled(self, task: str, run: Callable[[Journal], Result]) -> Result:
+        """Call `run` with a function that records its decisions before it acts on them.
 
-        What is new depends on the tables that the run itself changes. A run that follows a stopped
-        one therefore gets back what that one recorded, instead of deciding again.
+        What is new depends on the tables that the run itself changes. A stopped run is therefore
+        first finished as it was recorded. If more has landed since it began, or the time is
+        another, a new run follows.
         """
         files, runs = Files(self.spark), self.path(f"runs/{task}")
-        finished = len(files.names_in(f"{runs}/finished"))
-
-        def record(name: str, rows: DataFrame) -> DataFrame:
-            table = Table(self.spark, f"{runs}/{finished:06}/{name}", rows.schema)
-            if not table.exists():
-                table.overwrite(rows)
-            return table.read()
-
-        yield record
-        files.write_text(f"{runs}/finished/{finished:06}")
+        landed = [files.extent(f"{self.data_dir}/{name}.parquet") for name in _JOURNAL_INPUTS]
+        inputs = f"inputs-{uuid.uuid5(uuid.NAMESPACE_OID, repr([self.as_of, *landed]))}"
+        while True:
+            number = f"{len(files.names_in(f'{runs}/finished')):06}"
+            if not files.exists(f"{runs}/{number}"):
+                files.write_text(f"{runs}/{number}/{inputs}")
+            result = run(partial(self._record, f"{runs}/{number}"))
+            files.write_text(f"{runs}/finished/{number}")
+            if files.exists(f"{runs}/{number}/{inputs}"):
+                return result
+
+    def _record(self, folder: str, name: str, rows: DataFrame) -> DataFrame:
+        table = Table(self.spark, f"{folder}/{name}", rows.schema)
+        if not table.exists():
+            table.overwrite(rows)
+        return table.read()
 
     @cached_property
     def events(self) -> Table:
-        """One row per performance and location. ``origin`` tells why the row was saved."""
+        """One row per performance and location. ``origin`` tells why the row was saved.
+
+        Jobs go by ``starts_utc``, since ``timestamp_ns`` cannot hold the years after 2262.
+        """
         return self.table(
             "events",
-            f"{LANDED['stored_events']}, origin string",
-            partition_by=[START_QUARTER],
+            f"{LANDED['stored_events']}, starts_utc timestamp_ntz, origin string",
+            partition_by=[START_QUARTER, VENUE_BUCKET],
             initial=self._inherit(
-                "stored_events", lambda rows: rows.withColumn("origin", F.lit("stored"))
+                "stored_events", lambda rows: with_start(rows).withColumn("origin", F.lit("stored"))
             ),
         )
 
@@ -142,9 +164,12 @@ class Workspace:
         return self.table(
             "productions",
             f"""{LANDED['stored_productions']}, title string, production_id bigint,
-                performance_id string, local_date date, local_time string""",
-            partition_by=[quarter_of("local_date")],
-            initial=self._inherit("stored_productions", production_paths.with_keys),
+                performance_id string, local_date date, local_time string,
+                starts_utc timestamp_ntz""",
+            partition_by=[quarter_of("local_date"), VENUE_BUCKET],
+            initial=self._inherit(
+                "stored_productions", lambda rows: with_start(production_paths.with_keys(rows))
+            ),
         )
 
     @cached_property

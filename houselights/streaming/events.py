@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from houselights.operators.keyed import first_per_key
 from houselights.operators.skew import drop_nearby_repeats
 from houselights.plans.events.calendar import EVENT_KEY, LISTING_ORDER, listed_events
-from houselights.plans.events.selection import with_start
 from houselights.session import materialise
-from houselights.sources.layouts import quarter_of
+from houselights.sources.layouts import VENUE_BUCKET, quarter_of
 from houselights.sources.payloads import of_type
 from houselights.sources.tables import Table
-from houselights.sources.workspace import Workspace
+from houselights.sources.workspace import Workspace, with_start
 from houselights.streaming.runner import for_each_batch, parse_batch, run_stream
 
 _FIRST_LISTINGS = """
@@ -49,7 +48,7 @@ def stream_new_events(spark: SparkSession, data_dir: str, **settings) -> DataFra
     """Ingest calendars as they land, keeping each event once, as its oldest payload listed it."""
     work = Workspace(spark, data_dir, **settings)
     name = "first_listings"
-    table = work.table(name, _FIRST_LISTINGS, partition_by=[quarter_of("starts_utc")])
+    table = work.table(name, _FIRST_LISTINGS, partition_by=[quarter_of("starts_utc"), VENUE_BUCKET])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_first_listings(table, parse_batch(work, name, batch, batch_id))

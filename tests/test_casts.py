@@ -164,10 +164,10 @@ def test_backfill_prefers_pages_and_reuses_its_sources(site):
 
     site.land(api_payloads=[announcement(6, ("1", "Cy", "Lead"))])
     assert rows(site.run(casts_backfill), *columns) == expected
-    assert rows(site.run(missing_casts_register), "performance_id") == bag("03", "6")
+    assert rows(site.run(missing_casts_register), "performance_id") == bag("03")
     assert rows(
         site.run(cast_coverage), "cast_count", "known_missing_count", "waiting_count"
-    ) == bag((2, 2, 0))
+    ) == bag((2, 1, 1))
     assert rows(site.run(casts_backfill, refresh=True), *columns) == expected + bag(
         ("6", "Cy", "payload", None)
     )

@@ -192,7 +192,7 @@ def test_a_merge_leaves_past_quarters_alone(site):
     site.land(api_payloads=[calendar(listing("11", "Embers", FIRST))])
     assert rows(site.run(events_store_merge), "performance_id") == bag("1", "2", None)
     kept = written & site.files("events")
-    assert [file.parent.name for file in kept] == ["quarter=2024-07-01"]
+    assert [file.parents[1].name for file in kept] == ["quarter=2024-07-01"]
 
 
 def test_a_published_snapshot_keeps_its_text_and_is_served_first(site):

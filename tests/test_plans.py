@@ -46,9 +46,9 @@ def test_no_input_gives_no_rows(empty_run, name):
 
 
 @pytest.mark.parametrize(
-    "step", ["CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "BatchEvalPython"]
+    "step", ["CartesianProduct", "NestedLoopJoin", "Broadcast", "HashJoin", "BatchEvalPython"]
 )
-def test_no_plan_pairs_all_rows_forces_a_broadcast_or_runs_python_by_row(empty_run, step):
+def test_no_plan_pairs_all_rows_forces_a_hash_table_or_runs_python_by_row(empty_run, step):
     _, plans = empty_run
     assert not [plan for plan in plans if step in plan]
 

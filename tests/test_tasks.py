@@ -63,6 +63,8 @@ def test_the_events_task_starts_from_nothing_and_feeds_the_seats_task(season):
     assert rows(
         season.run(run_task, "seats", "soonest", venue_id=1), "performance_id", "seat_name", "price"
     ) == bag((1, "A1", 10.0))
+    served = season.stored("served_maps/details")
+    assert rows(served, "performance_id", "title", "local_time") == bag((1, "Tides", "19:30:00"))
 
 
 def test_a_stopped_run_ends_as_an_unbroken_one(season, monkeypatch):
