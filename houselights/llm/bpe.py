@@ -1,29 +1,26 @@
 """Byte-pair encoding and decoding with a published vocabulary, by a segment tree of pair ranks.
 
-The vocabulary is a JSON file of the ``tokenizers`` library. That library only normalises the text
-and splits it into words, so that both follow its Unicode tables; all merging happens here.
+The vocabulary is a JSON file of the ``tokenizers`` library, and the results are that library's.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from houselights.functions.text import WHITE_SPACE
 from houselights.llm.texts import utf8
+from houselights.llm.word_splitting import WordSplitter, spelled_bytes, spelling
 
-# A run of other characters with the white space before it. No token reaches across two of these.
-_CHUNK = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
-# Each worker remembers the tokens of so many chunks, and of as many words, up to this length.
-_MEMO_ENTRIES = 400_000
-_MEMO_CHARS = 48
+# Each worker remembers the tokens of so many words of up to this length, in about 100 MB.
+_MEMO_ENTRIES = 690_000
+_MEMO_CHARS = 32
 
 _ROWS_PER_BATCH = 256
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
@@ -38,38 +35,38 @@ def merge_symbols(
     number. Each node holds the least below it, so the root names the next merge. A merge changes
     three leaves, and a word of n symbols takes n log n steps.
     """
-    count, no_rank = len(symbols), len(merged)
+    count, no_rank, rank_of = len(symbols), len(merged), ranks.get
     width = 1 << max(count - 1, 0).bit_length()
     nothing = no_rank * width
     symbols = [*symbols, None]
     after, before = list(range(1, count + 2)), list(range(-1, count))
     tree = [nothing] * (2 * width)
-
-    def update(at: int) -> None:
-        node = width + at
-        least = ranks.get((symbols[at], symbols[after[at]]), no_rank) * width + at
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    for at in range(count - 1):
-        update(at)
-    while tree[1] < nothing:
+    changes = [(at, rank_of(pair, no_rank)) for at, pair in enumerate(pairwise(symbols))]
+    while True:
+        for at, rank in changes:
+            node, least = width + at, rank * width + at
+            while node and tree[node] != least:
+                tree[node] = least
+                if tree[node ^ 1] < least:
+                    least = tree[node ^ 1]
+                node >>= 1
+        if tree[1] >= nothing:
+            return [symbol for symbol in symbols if symbol is not None]
         rank, at = divmod(tree[1], width)
-        gone = after[at]
-        symbols[at], symbols[gone] = merged[rank], None
-        after[at], before[after[gone]] = after[gone], at
-        update(gone)
-        update(at)
+        gone, left, symbol = after[at], before[at], merged[rank]
+        right = after[at] = after[gone]
+        symbols[at], symbols[gone], before[right] = symbol, None, at
+        # While the merged pair still wins, the updates of its neighbours stop where they meet it.
+        changes = [(gone, no_rank), (at, rank_of((symbol, symbols[right]), no_rank))]
         if at:
-            update(before[at])
-    return [symbol for symbol in symbols if symbol is not None]
+            changes.insert(0, (left, rank_of((symbols[left], symbol), no_rank)))
 
 
 class _Memo(dict):
-    """The results of a function of short texts. It starts afresh when it is full."""
+    """The results of a function of short texts.
+
+    When it is full it forgets the newest quarter, since common words are among the first it meets.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
@@ -77,28 +74,21 @@ class _Memo(dict):
     def __missing__(self, text: str) -> bytes:
         result = self._compute(text)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for newest in list(islice(reversed(self), _MEMO_ENTRIES // 4)):
+                del self[newest]
         if len(text) <= _MEMO_CHARS:
             self[text] = result
         return result
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """The byte behind each character that byte-level vocabularies write for an unprintable one."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return dict(enumerate(hidden, 256))
-
-
 def _check_supported(config: dict) -> None:
-    model, steps = config["model"], json.dumps([config["normalizer"], config["pre_tokenizer"]])
-    flags = ("single_word", "lstrip", "rstrip")
+    model, flags = config["model"], ("single_word", "lstrip", "rstrip")
     if (
         model.get("type", "BPE") != "BPE"
         or any(model.get(option) for option in _UNSUPPORTED)
         or any(token[flag] for token in config["added_tokens"] for flag in flags)
         or (config["decoder"] or {}).get("type", "ByteLevel") != "ByteLevel"
-        or '"ByteLevel"' not in steps
-        or '"add_prefix_space": true' in steps
+        or '"ByteLevel"' not in json.dumps(config["pre_tokenizer"])
     ):
         raise ValueError("Only plain byte-level BPE is supported, with or without word ends.")
 
@@ -116,28 +106,20 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        splitter = Tokenizer.from_str(json.dumps(config | no_model))
-        self._normalise = splitter.normalizer.normalize_str if config["normalizer"] else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._splitter, self._words = WordSplitter(config), _Memo(self._encode_word)
 
         # Without a decoder, tokens are shown as the vocabulary spells them, with spaces between.
-        self._joint, alphabet = b"" if config["decoder"] else b" ", _byte_alphabet()
-        self._pieces = {
-            number: token.encode() if self._joint else token.translate(alphabet).encode("latin-1")
-            for token, number in self._ids.items()
-        } | {number: token.encode() for token, number in self._special.items()}
+        self._joint, shown = (b"", spelled_bytes) if config["decoder"] else (b" ", str.encode)
+        pieces = {number: shown(token) for token, number in self._ids.items()}
+        pieces |= {number: token.encode() for token, number in self._special.items()}
+        self._pieces = np.array([pieces.get(number) for number in range(max(pieces) + 1)], object)
 
     def _encode_word(self, word: str) -> bytes:
-        letters = [*word[:-1], word[-1] + self._word_end]
+        *letters, last = spelling(word)
+        letters.append(last + self._word_end)
         symbols = [self._ids[letter] for letter in letters if letter in self._ids]
         return array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([self._words[word] for word, _ in self._split(self._normalise(chunk))])
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Special tokens are recognised in it, but none is added."""
         ids = array("i")
@@ -145,12 +127,14 @@ class Codec:
             if part in self._special:
                 ids.append(self._special[part])
             else:
-                ids.frombytes(b"".join(map(self._chunks.__getitem__, _CHUNK.findall(part))))
+                ids.frombytes(b"".join(map(self._words.__getitem__, self._splitter.words(part))))
         return np.frombuffer(ids, np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of the ids, special tokens included. Unknown ids are skipped."""
-        return self._joint.join(filter(None, map(self._pieces.get, ids))).decode(errors="replace")
+        ids = np.asarray(ids, np.int64)
+        pieces = self._pieces[ids[(ids >= 0) & (ids < len(self._pieces))]].tolist()
+        return self._joint.join(filter(None, pieces)).decode(errors="replace")
 
 
 def _shared_codec(spark: SparkSession, vocabulary_path: str) -> Callable[[], Codec]:
@@ -197,7 +181,7 @@ def encode(
             ids = [codec.encode(text.as_py().decode(errors="replace")) for text in batch["text"]]
             columns = {"doc_id": batch["doc_id"], "token_ids": pa.array(ids, pa.list_(pa.int32()))}
             if with_decoded:
-                columns["decoded"] = [codec.decode(tokens.tolist()) for tokens in ids]
+                columns["decoded"] = [codec.decode(tokens) for tokens in ids]
             yield pa.record_batch(columns)
 
     texts = documents.select(id_col, utf8(text_col)).toDF("doc_id", "text")
@@ -217,6 +201,6 @@ def decode(
             texts = [codec.decode(ids.as_py() or ()) for ids in batch["token_ids"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": texts})
 
-    tokens = encoded.select(id_col, tokens_col).toDF("doc_id", "token_ids")
+    tokens = encoded.select(id_col, F.array_compact(tokens_col)).toDF("doc_id", "token_ids")
     schema = StructType([tokens.schema["doc_id"]]).add("decoded", "string")
     return tokens.mapInArrow(decode_batches, schema)

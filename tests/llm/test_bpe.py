@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from houselights.llm import bpe
+from houselights.llm import bpe, word_splitting
 from houselights.llm.queries import default_vocabulary, token_report
 from tests.llm.corpus import bag, land, prose, table, with_clashes, with_odd_rows
 
@@ -55,6 +55,17 @@ def test_awkward_text_is_encoded_and_decoded_as_the_library_does(name, monkeypat
         assert codec.decode(ids[1:]) == library.decode(ids[1:], skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_settled_character_is_treated_as_the_library_treats_it(name):
+    library = Tokenizer.from_file(vocabulary(name))
+    codec = bpe.Codec(json.loads(library.to_str()))
+    chars = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x10000))]
+    settled = list(filter(word_splitting._is_settled, chars))
+    for first in range(0, len(settled), 500):
+        text = "".join(f"A{char}\u0323.{char}1 {char} " for char in settled[first : first + 500])
+        assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):
     path, rows = vocabulary("byte_bpe_50k.json"), with_odd_rows(["".join(PIECES)])
     encoded = bpe.encode(table(spark, rows), path)
