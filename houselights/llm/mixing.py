@@ -21,8 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from houselights.functions.arrays import let
 from houselights.functions.text import ColumnOrName
-from houselights.llm.expressions import let, literal_rows
+from houselights.llm.expressions import literal_rows
 from houselights.operators.joins import join_nulls_equal
 from houselights.session import materialise
 

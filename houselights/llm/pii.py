@@ -18,8 +18,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from houselights.functions.arrays import let, running
 from houselights.llm import logistic, trees
-from houselights.llm.expressions import count_chars, cut_at, let, literal_rows, located, running
+from houselights.llm.expressions import count_chars, cut_at, literal_rows, located
 from houselights.llm.starter_examples import personal_data_examples
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")

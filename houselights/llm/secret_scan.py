@@ -14,8 +14,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from houselights.functions.arrays import let
 from houselights.llm import trees
-from houselights.llm.expressions import count_chars, cut_at, let, literal_rows, located
+from houselights.llm.expressions import count_chars, cut_at, literal_rows, located
 from houselights.llm.starter_examples import DICTIONARY, secret_examples
 
 # Possessive quantifiers and the look behind keep the search linear, also within a huge token.
