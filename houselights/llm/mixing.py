@@ -84,6 +84,11 @@ def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of adding, so that reruns agree to the last digit."""
+    return F.sum(value.cast("decimal(38, 10)")).cast("double")
+
+
 def _with_values(rows: DataFrame, name: str, values: Mapping[Source, float]) -> DataFrame:
     """The rows of the sources that have a value, with that value."""
     entries = ({"source": source, name: value} for source, value in values.items())
@@ -106,16 +111,15 @@ def _solve_tilts(
 
     words = F.col("count") * F.col("size") * _rate(max_copies)
     is_free = F.col("tilt") * F.col("size") <= math.log(max_copies)
-    sums = F.sum(words), F.sum(F.when(is_free, words * F.col("size")))
+    sums = _exact_sum(words), _exact_sum(F.when(is_free, words * F.col("size")))
     for _ in range(_MAX_ITERATIONS):
         if not searches:
             return tilts
         tried = {source: search.tilt for source, search in searches.items()}
         totals = _with_values(histogram, "tilt", tried).groupBy("source").agg(*sums)
         for source, expected, curvature in totals.collect():
-            if math.isclose(expected, targets[source], rel_tol=_TOLERANCE):
-                # The last digits depend on the order of summation, and reruns must agree.
-                tilts[source] = float(f"{searches.pop(source).tilt:.8e}")
+            if math.isclose(expected, targets[source], rel_tol=_TOLERANCE, abs_tol=_TOLERANCE):
+                tilts[source] = searches.pop(source).tilt
             else:
                 searches[source].step(expected, curvature)
     raise ArithmeticError(f"The rates of {len(searches)} sources did not converge.")
@@ -143,18 +147,17 @@ def _last_slots(placed: DataFrame) -> DataFrame:
     Bands are settled from the longest documents to the shortest, and each makes up for what those
     before it missed. So a source ends near its target even if it has only a few documents.
     """
-    owed = (F.col("rate") % 1 * F.col("size")).cast("decimal(24, 6)")
     slots = (
         placed.where("slot IS NOT NULL")
         .groupBy("source", "band", "slot")
-        .agg(F.sum("size").alias("words"), F.sum(owed).alias("owed"))
+        .agg(F.sum("size").alias("words"), _exact_sum(F.expr("rate % 1 * size")).alias("owed"))
     )
     queue = Window.partitionBy("source", "band").orderBy("slot")
     bands = (
         slots.withColumn("words", F.sum("words").over(queue))
         .groupBy("source", "band")
         .agg(
-            F.sum("owed").cast("double").alias("owed"),
+            _exact_sum(F.col("owed")).alias("owed"),
             F.collect_list(F.struct("slot", "words")).alias("cuts"),
         )
         .withColumn("cuts", F.expr("array_append(cuts, named_struct('slot', -1L, 'words', 0L))"))
