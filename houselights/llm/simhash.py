@@ -25,6 +25,7 @@ from houselights.llm.texts import per_text
 from houselights.operators.graphs import linked_components
 from houselights.operators.joins import join_lookup, join_nulls_equal
 from houselights.operators.keyed import first_per_key
+from houselights.operators.skew import spread
 from houselights.session import materialise
 
 SEED = 42
@@ -153,7 +154,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     moves = F.explode(F.expr(f"array({', '.join(f'{move}L' for move in ball.moves)})"))
     return (
-        fingerprints.select("fingerprint", moves.alias("move"))
+        spread(fingerprints, "fingerprint")
+        .select("fingerprint", moves.alias("move"))
         .select(ball.bucket("fingerprint").bitwiseXOR(F.col("move")).alias("bucket"), "fingerprint")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
