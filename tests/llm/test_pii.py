@@ -32,6 +32,7 @@ REDACTED = {
     "Écris à ada.l@mail.example, \U0001f3ad 10.0.0.255!": "Écris à [EMAIL], \U0001f3ad [IP]!",
     "Please phone us on 312-555-0142 today": "Please phone us on [PHONE] today",
     "Their SSN is 219-09-9999.": "Their SSN is [SSN].",
+    "it was 312-555-0142 or 219-09-9999 then": "it was [PHONE] or [SSN] then",
     "Send it to DE89370400440532013000 soon": "Send it to [IBAN] soon",
     "ask bob [at] mail [dot] example": "ask [EMAIL]",
     "It came from 2001:db8:85a3::7334 at night": "It came from [IP] at night",
