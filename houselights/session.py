@@ -37,6 +37,10 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.sql.autoBroadcastJoinThreshold", "32m")
         # A join is hashed instead of sorted where each partition of one side is measured as small.
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+        # Jobs repeat many short plans. Without these, their generated classes are looked up over
+        # the network and compiled again and again.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Streams remember ids for good, so their state belongs on disk and not in the heap.
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKS_DB)
     )
@@ -48,6 +52,10 @@ def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
             # Polls compress to about three bytes a row, so even a megabyte is worth sharing out.
             .config("spark.sql.files.openCostInBytes", "256k")
             .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+            # Small tasks would spend longer on clearing fresh memory than on their rows.
+            .config("spark.buffer.pageSize", "2m")
+            .config("spark.driver.defaultJavaOptions", "-XX:MaxNewSize=768m")
+            .config("spark.sql.ui.explainMode", "simple")
         )
     return builder.getOrCreate()
 
