@@ -21,7 +21,7 @@ from houselights.llm.starter_examples import DICTIONARY, secret_examples
 
 # Possessive quantifiers and the look behind keep the search linear, also within a huge token.
 _TOKEN = "A-Za-z0-9+/_-"
-_ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[!#$%*+./\w^~-]{8,}+"""
+_ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[!#$%*+./\w^~-]{6,}+"""
 _NO_WORD = rf"(?=[0-9+/_-]*+[A-Za-z])(?=[{_TOKEN}][a-z-]*+[A-Z0-9+/_])"
 _LONG = rf"(?<![{_TOKEN}])(?=[{_TOKEN}]{{16}}){_NO_WORD}[{_TOKEN}]++(?:\.[{_TOKEN}]{{16,}}+)*+"
 _CANDIDATE = f"(?:{_ASSIGNED}|{_LONG})={{0,2}}+"

@@ -48,6 +48,19 @@ def test_unseen_secrets_are_found_and_look_alikes_are_not(spark):
     assert len(flagged & set(range(100))) >= 95 and len(flagged - set(range(100))) <= 5
 
 
+def test_private_keys_and_short_passwords_count_but_public_keys_and_prose_do_not(spark):
+    body = drawn(random.Random(4), MIXED + "+/", 64)
+    verdicts = {
+        f"-----BEGIN RSA PRIVATE KEY-----\n{body}": True,
+        f"-----BEGIN RSA PUBLIC KEY-----\n{body}": False,
+        "password=vruknaz7": True,
+        "The key: patience and practice.": False,
+        "Password: required": False,
+    }
+    findings = list_findings(scan_secrets(table(spark, enumerate(verdicts))))
+    assert bag(findings.select("doc_id", "is_secret")) == list(enumerate(verdicts.values()))
+
+
 def test_reviewed_findings_train_a_forest_for_a_teams_own_false_positives(spark):
     chance = random.Random(2)
     texts = [f"token={drawn(chance, HEX, 24 if at % 2 else 40)}" for at in range(200)]
