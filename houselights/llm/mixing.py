@@ -11,27 +11,24 @@ gradient is each source's expected words less its target. Sources don't overlap,
 diagonal, and one aggregation gives a Newton step for all of them. Long documents move most, which
 leaves as many documents as possible near one copy.
 
-Everything runs as Spark expressions, and no text is shuffled.
+Everything runs as Spark expressions. Even the sources stay in a table, so there may be any number
+of them, and texts are only shuffled if that table is too large for Spark to broadcast.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.functions.arrays import let
+from houselights.functions.arrays import let, running
 from houselights.functions.text import ColumnOrName
 from houselights.llm.expressions import literal_rows
 from houselights.operators.joins import join_nulls_equal
 from houselights.session import materialise
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
-
-# A few numbers per source are collected and broadcast, so a mix of more sources is refused.
-MAX_SOURCES = 100_000
+# The weight of each source, or a function that adds a ``weight`` to the table of sources.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 _TOLERANCE = 1e-6
 _MAX_ITERATIONS = 100
@@ -45,84 +42,85 @@ def word_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def share_out(
-    budget: float, weights: Mapping[Source, float], limits: Mapping[Source, float]
-) -> dict[Source, float]:
-    """Share a budget by weight. What exceeds a source's limit is shared among the others."""
-    targets = dict.fromkeys(limits, 0.0)
-    takers = [source for source in limits if weights.get(source, 0) > 0]
-    weight_left = math.fsum(weights[source] for source in takers)
-    for source in sorted(takers, key=lambda source: limits[source] / weights[source]):
-        share = budget * weights[source] / max(weight_left, weights[source])
-        targets[source] = float(min(share, limits[source]))
-        budget, weight_left = budget - targets[source], weight_left - weights[source]
-    return targets
-
-
-@dataclass
-class _Multiplier:
-    """The search for one source's tilt, which lies between `low` and `high`."""
-
-    target: float
-    low: float
-    high: float
-    tilt: float = 0.0
-
-    def step(self, words: float, curvature: float) -> None:
-        """Take a Newton step on the logarithm of the words, or bisect if that overshoots."""
-        if words < self.target:
-            self.low = self.tilt
-        else:
-            self.high = self.tilt
-        if curvature:
-            self.tilt += math.log(self.target / words) * words / curvature
-        if not self.low < self.tilt < self.high:
-            self.tilt = (self.low + self.high) / 2
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of adding, so that reruns agree to the last digit."""
+    return F.sum(value.cast("decimal(38, 12)")).cast("double")
 
 
-def _rate(max_copies: int) -> Column:
-    return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        weighted = weights(sources)
+    else:
+        entries = ({"source": source, "weight": weight} for source, weight in weights.items())
+        given = literal_rows(sources.sparkSession, entries, "source string, weight double")
+        weighted = join_nulls_equal(sources, given, ["source"], "left")
+    return weighted.selectExpr(*sources.columns, "greatest(double(weight), 0D) AS weight")
 
 
-def _exact_sum(value: Column) -> Column:
-    """A sum that doesn't depend on the order of adding, so that reruns agree to the last digit."""
-    return F.sum(value.cast("decimal(38, 10)")).cast("double")
+def with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
+    """Add the ``target`` of sources that have a ``source_size`` and a ``weight``.
 
+    All targets rise with their weights until they use up the budget, but each stops at its limit.
+    """
+    weight, limit, level = F.col("weight"), max_copies * F.col("source_size"), 0.0
+    while True:
+        is_full = weight * level >= limit
+        left = budget_share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(left, _exact_sum(F.when(~is_full, weight)))).first()
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(weight * level, limit))
+        level = raised
 
-def _with_values(rows: DataFrame, name: str, values: Mapping[Source, float]) -> DataFrame:
-    """The rows of the sources that have a value, with that value."""
-    entries = ({"source": source, name: value} for source, value in values.items())
-    table = literal_rows(rows.sparkSession, entries, f"source string, {name} double")
-    return join_nulls_equal(rows, F.broadcast(table), ["source"])
 
+def _rate(max_copies: int) -> Column:
+    return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
-def _solve_tilts(
-    histogram: DataFrame, sizes: Mapping, targets: Mapping, max_copies: int
-) -> dict[Source, float]:
-    # At these tilts even a document of one word has rate 0, or has reached the cap.
-    nothing, everything = -1000.0, math.log(max_copies) + 1
-    tilts, searches = {}, {}
-    for source, target in targets.items():
-        if 0 < target < max_copies * sizes[source] * (1 - _TOLERANCE):
-            low = min(math.log(target / sizes[source]), 0) - 1
-            searches[source] = _Multiplier(target, low, everything)
-        else:
-            tilts[source] = everything if target else nothing
 
+def _newton_step(searches: DataFrame, histogram: DataFrame, max_copies: int) -> DataFrame:
+    """Move each ``tilt`` by Newton's method, or halve the range ``low`` to ``high`` if that fails.
+
+    The step is taken on the logarithm of the words, which is nearly linear in the tilt.
+    """
     words = F.col("count") * F.col("size") * _rate(max_copies)
     is_free = F.col("tilt") * F.col("size") <= math.log(max_copies)
-    sums = _exact_sum(words), _exact_sum(F.when(is_free, words * F.col("size")))
+    curvature = F.when(is_free, words * F.col("size"))
+    findings = {
+        "is_solved": F.expr(f"abs(words - target) <= {_TOLERANCE} * greatest(target, 1)"),
+        "low": F.expr("IF(words < target, tilt, low)"),
+        "high": F.expr("IF(words < target, high, tilt)"),
+        "newton": F.expr("tilt + ln(try_divide(target, words)) * try_divide(words, curvature)"),
+    }
+    tilt = """CASE WHEN is_solved THEN tilt WHEN newton > low AND newton < high THEN newton
+        ELSE (low + high) / 2 END"""
+    return (
+        join_nulls_equal(histogram, searches, ["source"])
+        .groupBy(*searches.columns)
+        .agg(_exact_sum(words).alias("words"), _exact_sum(curvature).alias("curvature"))
+        .withColumns(findings)
+        .withColumn("tilt", F.expr(tilt))
+        .select(*searches.columns)
+    )
+
+
+def _with_tilts(targets: DataFrame, histogram: DataFrame, max_copies: int) -> DataFrame:
+    # At these tilts even a document of one word has rate 0, or has reached the cap.
+    nothing, everything = -1000.0, math.log(max_copies) + 1
+    is_full = F.col("target") >= max_copies * (1 - _TOLERANCE) * F.col("source_size")
+    settled = F.when(F.col("target") == 0, nothing).when(is_full, everything)
+    sources = targets.withColumns(
+        {
+            "tilt": F.coalesce(settled, F.lit(0.0)),
+            "is_solved": settled.isNotNull(),
+            "low": F.expr("least(ln(try_divide(target, source_size)), 0) - 1"),
+            "high": F.lit(everything),
+        }
+    )
     for _ in range(_MAX_ITERATIONS):
-        if not searches:
-            return tilts
-        tried = {source: search.tilt for source, search in searches.items()}
-        totals = _with_values(histogram, "tilt", tried).groupBy("source").agg(*sums)
-        for source, expected, curvature in totals.collect():
-            if math.isclose(expected, targets[source], rel_tol=_TOLERANCE, abs_tol=_TOLERANCE):
-                tilts[source] = searches.pop(source).tilt
-            else:
-                searches[source].step(expected, curvature)
-    raise ArithmeticError(f"The rates of {len(searches)} sources did not converge.")
+        stepped = _newton_step(sources.where("NOT is_solved"), histogram, max_copies)
+        sources = materialise(sources.where("is_solved").union(stepped))
+        if sources.where("NOT is_solved").isEmpty():
+            return sources.select(*targets.columns, "tilt")
+    raise ArithmeticError("The rates of some sources did not converge.")
 
 
 def _placed(rows: DataFrame, max_copies: int) -> DataFrame:
@@ -152,15 +150,13 @@ def _last_slots(placed: DataFrame) -> DataFrame:
         .groupBy("source", "band", "slot")
         .agg(F.sum("size").alias("words"), _exact_sum(F.expr("rate % 1 * size")).alias("owed"))
     )
-    queue = Window.partitionBy("source", "band").orderBy("slot")
+    queue = F.sort_array(F.collect_list(F.struct("slot", "words")))
+    nobody = F.expr("named_struct('slot', -1L, 'words', 0L)")
+    cuts = F.arrays_zip(F.col("queue.slot"), running(F.col("queue.words")).alias("words"))
     bands = (
-        slots.withColumn("words", F.sum("words").over(queue))
-        .groupBy("source", "band")
-        .agg(
-            _exact_sum(F.col("owed")).alias("owed"),
-            F.collect_list(F.struct("slot", "words")).alias("cuts"),
-        )
-        .withColumn("cuts", F.expr("array_append(cuts, named_struct('slot', -1L, 'words', 0L))"))
+        slots.groupBy("source", "band")
+        .agg(_exact_sum(F.col("owed")).alias("owed"), F.array_prepend(queue, nobody).alias("queue"))
+        .withColumn("cuts", cuts)
     )
 
     def settle(state: Column, band: Column) -> Column:
@@ -179,44 +175,26 @@ def _last_slots(placed: DataFrame) -> DataFrame:
     longest_first = F.sort_array(F.collect_list(F.struct("band", "owed", "cuts")), asc=False)
     start = F.expr("named_struct('due', 0D, 'last', CAST(map() AS map<bigint, bigint>))")
     last_slots = F.aggregate(longest_first, start, settle)["last"]
-    return materialise(bands.groupBy("source").agg(last_slots.alias("last_slots")))
-
+    return bands.groupBy("source").agg(last_slots.alias("last_slots"))
 
-@dataclass(frozen=True)
-class _Mix:
-    """All that is needed to tell a row's copies from the row alone."""
 
-    sizes: Mapping[Source, int]
-    targets: Mapping[Source, float]
-    tilts: Mapping[Source, float]
-    last_slots: DataFrame
-    max_copies: int
-
-    def with_copies(self, sized: DataFrame) -> DataFrame:
-        """Add each row's ``rate`` and ``copies``."""
-        placed = _placed(_with_values(sized, "tilt", self.tilts), self.max_copies)
-        is_up = F.col("slot") <= F.try_element_at("last_slots", "band")
-        copies = (F.floor("rate") + F.when(is_up, 1).otherwise(0)).cast("int")
-        joined = join_nulls_equal(placed, F.broadcast(self.last_slots), ["source"], "left")
-        return joined.select(*sized.columns, "rate", copies.alias("copies"))
-
-
-def _balance(sized: DataFrame, weights: Weights, budget_share: float, max_copies: int) -> _Mix:
+def _balance(sized: DataFrame, weights: Weights, budget_share: float, max_copies: int) -> DataFrame:
+    """Per source, all that is needed to tell a row's copies from the row alone."""
     if max_copies < 1 or budget_share < 0:
         raise ValueError("max_copies must be at least 1, and budget_share not negative.")
     histogram = materialise(sized.groupBy("source", "size").count())
-    totals = histogram.groupBy("source").agg(F.expr("sum(size * count)"))
-    sizes = dict(totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first.")
-    targets = share_out(
-        budget_share * sum(sizes.values()),
-        weights(list(sizes)) if callable(weights) else weights,
-        {source: max_copies * size for source, size in sizes.items()},
-    )
-    tilts = _solve_tilts(histogram, sizes, targets, max_copies)
-    last_slots = _last_slots(_placed(_with_values(sized, "tilt", tilts), max_copies))
-    return _Mix(sizes, targets, tilts, last_slots, max_copies)
+    sizes = histogram.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
+    targets = with_targets(materialise(_with_weights(sizes, weights)), budget_share, max_copies)
+    sources = _with_tilts(targets, histogram, max_copies)
+    last_slots = _last_slots(_placed(join_nulls_equal(sized, sources, ["source"]), max_copies))
+    return materialise(join_nulls_equal(sources, last_slots, ["source"], "left"))
+
+
+def _with_copies(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    is_up = F.col("slot") <= F.try_element_at("last_slots", "band")
+    copies = (F.floor("rate") + F.when(is_up, 1).otherwise(0)).cast("int")
+    placed = _placed(join_nulls_equal(sized, sources, ["source"]), max_copies)
+    return placed.withColumn("copies", copies)
 
 
 def _sized(documents: DataFrame, size: Column | None, seed: int) -> DataFrame:
@@ -237,19 +215,19 @@ def plan_mix(
     """Each row's ``doc_id``, ``source``, ``size``, ``rate``, ``copies``, and its source's totals.
 
     Those are ``source_size`` and ``target``. The sources share `budget_share` of all sizes by
-    weight, but none gets more than `max_copies` times its own. `weights` is a mapping, or a
-    function that makes one from the sorted sources; a source without a weight gets nothing. `size`
-    may count tokens instead of the words of ``text``. Copies are the rate rounded up or down.
+    weight, but none gets more than `max_copies` times its own, and one without a weight gets
+    nothing. `size` may count tokens instead of the words of ``text``. Copies are the rate rounded
+    up or down.
 
     A null source is a source like any other, and sorts last. Rows of size 0, such as null texts,
     get no copy. Repeated rows each count and get equal copies, and null ids pass through. Reruns
     agree, however the rows are partitioned. Other columns are ignored; no rows give no rows.
     """
     sized = materialise(_sized(documents, size, seed).drop("row"))
-    mix = _balance(sized, weights, budget_share, max_copies)
-    planned = _with_values(mix.with_copies(sized).drop("draw"), "source_size", mix.sizes)
-    planned = planned.withColumn("source_size", F.col("source_size").cast("bigint"))
-    return _with_values(planned, "target", mix.targets)
+    sources = _balance(sized, weights, budget_share, max_copies)
+    return _with_copies(sized, sources, max_copies).select(
+        "doc_id", "source", "size", "rate", "copies", "source_size", "target"
+    )
 
 
 def mix_sources(
@@ -262,5 +240,6 @@ def mix_sources(
 ) -> DataFrame:
     """Each row, with all its columns, as many times as :func:`plan_mix` gives it copies."""
     sized = _sized(documents, size, seed)
-    mix = _balance(materialise(sized.drop("doc_id", "row")), weights, budget_share, max_copies)
-    return mix.with_copies(sized).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    sources = _balance(materialise(sized.drop("doc_id", "row")), weights, budget_share, max_copies)
+    repeated = F.array_repeat("row", F.col("copies"))
+    return _with_copies(sized, sources, max_copies).select(F.inline(repeated))

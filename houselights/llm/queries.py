@@ -5,9 +5,7 @@ Reports carry counts and digests in place of texts, so that two runs are cheap t
 """
 
 import os
-from collections.abc import Sequence
 from datetime import datetime
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +15,11 @@ from houselights.llm import bpe, maxscore, pii, warc
 from houselights.llm.cotraining import score_quality
 from houselights.llm.license_templates import MENTIONS
 from houselights.llm.licenses import scan_licenses
-from houselights.llm.mixing import Source, plan_mix
+from houselights.llm.mixing import plan_mix
 from houselights.llm.quality_rules import judge_documents
 from houselights.llm.secret_scan import scan_secrets
 from houselights.llm.simhash import near_duplicate_groups
+from houselights.operators.series import number_rows, text_slice
 from houselights.session import intermediate_path, materialise
 
 # The result of `nearest_embeddings` by brute force, in DuckDB's SQL, for the tests to compare with.
@@ -51,9 +50,10 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def rotating_weights(sources: Sequence[Source]) -> dict[Source, float]:
-    """The weights 5, 2 and 1, dealt out to the sources in turn."""
-    return dict(zip(sources, cycle((5, 2, 1))))
+def rotating_weights(sources: DataFrame) -> DataFrame:
+    """Deal the weights 5, 2 and 1 out in turn to the sources, by their names and with null last."""
+    numbered = number_rows(sources, [], ["source"], text_slice("source"), "place")
+    return numbered.withColumn("weight", F.expr("array(5, 2, 1)[(place - 1) % 3]"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from houselights.llm import mixing
-from houselights.llm.queries import mix_report
+from houselights.llm.queries import mix_report, rotating_weights
 from tests.llm.corpus import bag, land, table, with_clashes
 from tests.support import plan_of
 
@@ -31,11 +32,16 @@ def planned(documents):
     return mixing.plan_mix(documents, WEIGHTS).collect()
 
 
-def test_what_exceeds_a_limit_is_shared_again_by_weight():
-    limits = {"a": 10, "b": 25, "c": 1000, "d": 1000, "e": 50}
-    targets = mixing.share_out(100, {"a": 5, "b": 2, "c": 1, "d": 3}, limits)
-    assert targets == {"a": 10, "b": 25, "c": 16.25, "d": 48.75, "e": 0}
-    assert mixing.share_out(100, {"a": 1}, {"a": 30}) == {"a": 30}
+def test_what_exceeds_a_limit_is_shared_again_by_weight(spark):
+    rows = [("a", 5, 5.0), ("b", 12, 2.0), ("c", 83, 1.0), ("d", 80, 3.0), ("e", 20, 0.0)]
+    sources = spark.createDataFrame(rows, "source string, source_size bigint, weight double")
+
+    def targets(budget_share):
+        found = mixing.with_targets(sources, budget_share, max_copies=2)
+        return dict(found.select("source", "target").collect())
+
+    assert targets(0.5) == {"a": 10, "b": 24, "c": 16.5, "d": 49.5, "e": 0}
+    assert targets(9) == {"a": 10, "b": 24, "c": 166, "d": 160, "e": 0}
 
 
 @pytest.mark.parametrize("source", ["web", "books", "news", None])
@@ -75,7 +81,11 @@ def test_the_report_weighs_sources_in_order_with_null_last(spark, tmp_path):
     assert "Python" not in plan_of(report)
 
 
-def test_too_many_sources_are_refused(documents, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    with pytest.raises(ValueError, match="at most 3 sources"):
-        mixing.plan_mix(documents, WEIGHTS)
+def test_very_many_sources_meet_their_targets(spark):
+    documents = spark.range(150_000).selectExpr(
+        "id AS doc_id", "'' AS text", "IF(id % 3 = 0, 'hot', string(id % 30000)) AS source"
+    )
+    planned = mixing.plan_mix(documents, rotating_weights, size=F.expr("1 + doc_id * 7 % 997"))
+    miss = F.abs(F.sum(F.col("rate") * F.col("size")) / F.max("target") - 1).alias("miss")
+    n_sources, worst = planned.groupBy("source").agg(miss).agg(F.count("*"), F.max("miss")).first()
+    assert n_sources == 20_001 and worst < 1e-5
