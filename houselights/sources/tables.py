@@ -70,7 +70,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._files.is_complete(self.path) or self._stage_in(self._staging) is not None
+        return self._files.is_complete(self.path) or bool(self._stages(self._staging))
 
     def content(self, within: Column | None = None) -> DataFrame | None:
         """The stored rows, or else the initial ones, or else None."""
@@ -105,12 +105,11 @@ class Table:
 
     def recover(self) -> None:
         """Finish a change that was stopped. Writers do so before they read what they change."""
-        if stage := self._stage_in(self._staging):
-            self._write(self._read_whole_stage(stage), "overwrite", "static")
-        elif stage := self._stage_in(self.path, _PARTITION_STAGE):
-            self._write(self._read_partition_stage(stage), "overwrite", "dynamic")
-        if stage:
-            self._files.write_text(f"{stage}/{_APPLIED}")
+        if stages := self._stages(self._staging):
+            self._write(self._read_whole_stage(stages[-1]), "overwrite", "static")
+        elif stages := self._stages(self.path, _PARTITION_STAGE):
+            self._write(self._read_partition_stage(stages[-1]), "overwrite", "dynamic")
+        self._retire(stages)
 
     def create(self) -> None:
         """Write the table with its initial rows, unless it has been written."""
@@ -141,11 +140,10 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
             return
-        stopped, number = self._stage_in(self._staging), len(self._files.names_in(self._staging))
+        stopped, number = self._stages(self._staging), len(self._files.names_in(self._staging))
         with self._files.staging_folder(f"{self._staging}/{number:06}") as stage:
             rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(stage, mode="append")
-            if stopped:
-                self._files.write_text(f"{stopped}/{_APPLIED}")
+            self._retire(stopped)
             self._write(self._read_whole_stage(stage), "overwrite", "static")
 
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -185,12 +183,14 @@ class Table:
             nothing = no_rows(self.spark, self.stored_schema).drop(*self.folders)
             nothing.write.save(unquote(partition._folder), self.format, "overwrite", **self.options)
 
-    def _stage_in(self, folder: str, prefix: str = "") -> str | None:
-        """The stage that is complete but has not been put in place, if there is one."""
-        for stage in self._files.complete_folders(folder, prefix):
-            if not self._files.exists(f"{stage}/{_APPLIED}"):
-                return stage
-        return None
+    def _stages(self, folder: str, prefix: str = "") -> list[str]:
+        """The stages that are complete but have not been put in place. The last one counts."""
+        complete = self._files.complete_folders(folder, prefix)
+        return [stage for stage in complete if not self._files.exists(f"{stage}/{_APPLIED}")]
+
+    def _retire(self, stages: list[str]) -> None:
+        for stage in stages:
+            self._files.write_text(f"{stage}/{_APPLIED}")
 
     def _read_whole_stage(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(stage)
@@ -204,11 +204,11 @@ class Table:
         return reader.load(paths, self.format, self.stored_schema)
 
     def _scan(self) -> DataFrame:
-        if stage := self._stage_in(self._staging):
-            return self._with_keys(self._read_whole_stage(stage))
+        if stages := self._stages(self._staging):
+            return self._with_keys(self._read_whole_stage(stages[-1]))
         rows = self._load(self.path)
-        if self.folders and (stage := self._stage_in(self.path, _PARTITION_STAGE)):
-            staged = self._read_partition_stage(stage)
+        if self.folders and (stages := self._stages(self.path, _PARTITION_STAGE)):
+            staged = self._read_partition_stage(stages[-1])
             return _replaced(rows, staged, staged.select(*self.folders))
         return rows
 

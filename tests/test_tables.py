@@ -130,6 +130,15 @@ def test_a_stopped_table_can_be_rewritten_from_its_own_rows(table, frame, stop):
     assert rows(table.read(), "value") == bag(2, 3, 4, 5)
 
 
+def test_of_two_stopped_rewrites_the_later_one_counts(table, frame, monkeypatch):
+    stop_a_rewrite(table, frame, table.read().where("value > 1"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_retire", lambda *_arguments: None)
+        stop_a_rewrite(table, frame, table.read().where("value > 2"))
+    table.upsert(frame((1, "b", 5)), ["venue_id", "key"])
+    assert rows(table.read(), "value") == bag(3, 4, 5)
+
+
 def test_a_read_during_a_rewrite_sees_all_rows_and_harms_nothing(table, frame, monkeypatch):
     write, seen = Table._write, []
 
