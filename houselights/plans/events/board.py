@@ -86,7 +86,7 @@ def events_board_publish(
     work, boards = Workspace(spark, data_dir, **settings), {}
     # The dashboard goes first, so that both feeds start from the same stored colours.
     if feed != "task":
-        boards["dashboard"] = Board.of(work, materialise(served_events(work)))
+        boards["dashboard"] = Board.of(work, materialise(served_events(work.read_only())))
     if feed != "dashboard":
         venues, fresh = preview_events(work)
         boards["task"] = Board.of(work, materialise(fresh))

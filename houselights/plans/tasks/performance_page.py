@@ -48,8 +48,9 @@ def _sightings(work: Workspace, viewers: DataFrame) -> Iterator[DataFrame]:
 def serve_pages(work: Workspace, calls: DataFrame) -> DataFrame:
     """One row per role and artist on each distinct page that the calls open, or one without any."""
     pages = materialise(calls.select("viewer_id", *_PERFORMANCE).distinct())
+    reader = work.read_only()
     headings, casts = in_parallel(
-        work.spark, lambda: _headings(work, pages), lambda: announced_casts(work, pages)
+        work.spark, lambda: _headings(reader, pages), lambda: announced_casts(reader, pages)
     )
     work.report("pages_without_event", absent_from(pages, headings, _PERFORMANCE))
     roles = casts.select(*_PERFORMANCE, *_ROLE, F.lit(True).alias("has_cast")).distinct()
@@ -78,5 +79,5 @@ def performance_page_serve(
     """
     work = Workspace(spark, data_dir, **settings)
     if performance_ref is None and viewer_id is None:
-        return serve_pages(work, seats_calls(work))
-    return serve_pages(work, single_call(work, performance_ref, venue_id, viewer_id))
+        return serve_pages(work, seats_calls(work.read_only()))
+    return serve_pages(work, single_call(work.read_only(), performance_ref, venue_id, viewer_id))

@@ -66,6 +66,10 @@ class Workspace:
         if self.as_of.tzinfo:
             self.as_of = self.as_of.astimezone(UTC).replace(tzinfo=None)
 
+    def read_only(self) -> "Workspace":
+        """The same workspace for steps that must leave the store as it is, even its reports."""
+        return replace(self, save=False)
+
     def landed(self, name: str) -> DataFrame:
         """A landed table, read with its declared schema."""
         if name in OPTIONAL and not self._has_landed(name):

@@ -42,7 +42,7 @@ def snapshot(*events):
 
 
 def stored_tables(site):
-    return {file for file in site.store.rglob("part-*") if "reports" not in file.parts}
+    return {file for file in site.store.rglob("part-*") if "pages_without_event" not in file.parts}
 
 
 @pytest.fixture
