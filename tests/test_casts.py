@@ -20,30 +20,19 @@ from tests.support import (
     cast,
     document,
     event,
+    index,
+    link,
     page,
     payload,
     request,
     rows,
+    section,
     visit,
 )
 
 PAST = "2024-01-10 19:30"
 
 
-def link(performance_id):
-    return f"{EVENT_URL}72/tides/cast-list/{performance_id}"
-
-
-def index(*performance_ids):
-    items = "".join(f'<li><a href="{link(number)}">Cast</a>' for number in performance_ids)
-    return f"<ul>{items}</ul>"
-
-
-def section(role, name):
-    cells = f'<div class="cast-role">{role}</div><div class="cast-name">{name}</div>'
-    return f'<div class="cast-section">{cells}</div>'
-
-
 def test_stand_ins_take_the_places_of_the_replaced(site):
     members = [
         *[(None, " Ada\xa0", "Lead")] * 2,

@@ -24,6 +24,8 @@ from tests.support import (
     cast,
     event,
     hour,
+    index,
+    link,
     listing,
     mark,
     page,
@@ -34,10 +36,10 @@ from tests.support import (
     request,
     rows,
     seat,
+    section,
     visit,
     zone,
 )
-from tests.test_casts import index, link, section
 
 FIRST, SECOND = "2024-11-01T19:30:00Z", "2024-11-02T19:30:00Z"
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
