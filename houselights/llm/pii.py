@@ -145,7 +145,7 @@ def _described(found: Column, generator: Column) -> Column:
             *[count_chars(value, separator) for separator in (" ", ".", "-")],
             F.length(F.regexp_extract(value, "^[0-9]*", 0)),
             F.length(F.regexp_extract(F.reverse(value), "^[0-9]*", 0)),
-            before.rlike(r"[\w+]\z"),
+            before.rlike(r"(?:[\w+]|(?:^|[0-9])\.)\z"),
             found["after"].rlike(r"^\w"),
             _by_kind(kind, lambda name: follows(_CUES[name])),
             follows(_IMPERSONAL_CUES),

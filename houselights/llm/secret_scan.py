@@ -29,9 +29,10 @@ _CANDIDATE = f"(?:{_ASSIGNED}|{_LONG})={{0,2}}+"
 # The prefixes that well-known services give their keys.
 _ISSUER = "^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abprs]-|eyJ)"
 
-_LAST_WORDS = r"[\W_]*(?:[a-z]+[\W_]+)?\z"
+_LAST_WORDS = r"[\W_]*(?:(?:is|was|value|key)[\W_]+)?\z"
 _WORDS_BEFORE = (
-    f"(?:key|token|secret|bearer|credential|passw(?:or)?d|pwd)s?{_LAST_WORDS}" + r"|://[^\s:/]+:\z",
+    f"(?:key|token|secret|bearer|credential)s?{_LAST_WORDS}",
+    rf"(?:passw(?:or)?d|pwd){_LAST_WORDS}|://[^\s:/]+:\z",
     rf"(?:sha\d*|md5|hash|checksum|digest|integrity|commit|revision|etag|id|public){_LAST_WORDS}",
     r"""[=:] ?["']?\z""",
 )
@@ -69,8 +70,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         class_runs / length,
         let(codes, small_steps) / length,
         F.size(F.array_distinct(codes)),
-        count_chars(value, "0-9") / length,
-        count_chars(value, "A-Z") / length,
+        *[count_chars(value, char_class) / length for char_class in ("0-9", "A-Z", "._")],
         1 - F.length(F.regexp_replace(F.lower(value), known_words, "")) / length,
         value.rlike(_ISSUER),
         *[path.rlike(part) for part in _PATH_PARTS],

@@ -50,6 +50,7 @@ CLEAN = (
     "On 2024-05-17 at 10:30:15 we sold 2 500 000 tickets.",
     "The id 4111111111111112 and 999.1.2.3 mean nothing; nor does Version 2.0.",
     "ISBN 9780306406157, from 1998-2004",
+    "It came out as 1.230000071797338 again.",
     "We met at noon dot on, a @ b.",
     prose(random.Random(1)),
 )

@@ -48,7 +48,7 @@ def test_unseen_secrets_are_found_and_look_alikes_are_not(spark):
     assert len(flagged & set(range(100))) >= 95 and len(flagged - set(range(100))) <= 5
 
 
-def test_private_keys_and_short_passwords_count_but_public_keys_and_prose_do_not(spark):
+def test_private_keys_and_short_passwords_count_but_public_keys_and_names_do_not(spark):
     body = drawn(random.Random(4), MIXED + "+/", 64)
     verdicts = {
         f"-----BEGIN RSA PRIVATE KEY-----\n{body}": True,
@@ -56,6 +56,8 @@ def test_private_keys_and_short_passwords_count_but_public_keys_and_prose_do_not
         "password=vruknaz7": True,
         "The key: patience and practice.": False,
         "Password: required": False,
+        "np.arange(len(key), dtype=np.int32)": False,
+        "help=SUPPRESS_HELP": False,
     }
     findings = list_findings(scan_secrets(table(spark, enumerate(verdicts))))
     assert bag(findings.select("doc_id", "is_secret")) == list(enumerate(verdicts.values()))
