@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from houselights.llm.texts import utf8
 from houselights.llm.word_splitting import WordSplitter, spelled_bytes, spelling
 
-# Each worker remembers the tokens of so many words of up to this length, in about 100 MB.
-_MEMO_ENTRIES = 690_000
+# Each worker remembers the tokens of so many words of up to this length, in about 70 MB.
+_MEMO_ENTRIES = 450_000
 _MEMO_CHARS = 32
 
 _ROWS_PER_BATCH = 256
@@ -62,23 +62,29 @@ def merge_symbols(
             changes.insert(0, (left, rank_of((symbols[left], symbol), no_rank)))
 
 
-class _Memo(dict):
-    """The results of a function of short texts.
+class _WordTokens(dict):
+    """The packed token ids of each word, which are worked out when it is first looked up.
 
     When it is full it forgets the newest quarter, since common words are among the first it meets.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
+    def __init__(self, model: dict):
+        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = {(self._ids[a], self._ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self._merged = [self._ids[a + b] for a, b in pairs]
 
-    def __missing__(self, text: str) -> bytes:
-        result = self._compute(text)
+    def __missing__(self, word: str) -> bytes:
+        *letters, last = spelling(word)
+        letters.append(last + self._word_end)
+        symbols = [self._ids[letter] for letter in letters if letter in self._ids]
+        tokens = array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
         if len(self) >= _MEMO_ENTRIES:
             for newest in list(islice(reversed(self), _MEMO_ENTRIES // 4)):
                 del self[newest]
-        if len(text) <= _MEMO_CHARS:
-            self[text] = result
-        return result
+        if len(word) <= _MEMO_CHARS:
+            self[word] = tokens
+        return tokens
 
 
 def _check_supported(config: dict) -> None:
@@ -97,29 +103,17 @@ class Codec:
     """Turns texts into token ids and back, for one vocabulary."""
 
     def __init__(self, config: dict):
-        model = config["model"]
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(self._ids[a], self._ids[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self._merged = [self._ids[a + b] for a, b in pairs]
-
+        self._splitter, self._words = WordSplitter(config), _WordTokens(config["model"])
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._splitter, self._words = WordSplitter(config), _Memo(self._encode_word)
 
         # Without a decoder, tokens are shown as the vocabulary spells them, with spaces between.
         self._joint, shown = (b"", spelled_bytes) if config["decoder"] else (b" ", str.encode)
-        pieces = {number: shown(token) for token, number in self._ids.items()}
+        pieces = {number: shown(token) for token, number in config["model"]["vocab"].items()}
         pieces |= {number: token.encode() for token, number in self._special.items()}
         self._pieces = np.array([pieces.get(number) for number in range(max(pieces) + 1)], object)
 
-    def _encode_word(self, word: str) -> bytes:
-        *letters, last = spelling(word)
-        letters.append(last + self._word_end)
-        symbols = [self._ids[letter] for letter in letters if letter in self._ids]
-        return array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Special tokens are recognised in it, but none is added."""
         ids = array("i")
