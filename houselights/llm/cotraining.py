@@ -4,7 +4,8 @@ Two logistic models see separate views of a document. One reads its *content*: w
 repetition. The other knows only the *page*: metadata such as source and language, size and layout.
 Both start from the labelled documents. Then they take turns: one labels the unlabelled documents
 that it is sure about, and the other is fitted again over the whole corpus. Held-out labels
-calibrate each view, undo a lesson that made it worse, and decide how much it counts in the end.
+calibrate each view, tell whether it may teach, undo a lesson that made it worse, and decide how
+much it counts in the end.
 """
 
 import operator
@@ -12,7 +13,7 @@ import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -38,11 +39,14 @@ _WORD_BUCKETS, _WORD_LENGTHS, _METADATA_BUCKETS, _SIZE_OCTAVES = 128, 16, 64, 20
 # constant 1, for which the content of a text without words has 0.
 _N_CONTENT = 7 + len(_KINDS) + 1 + _WORD_LENGTHS + _WORD_BUCKETS
 _N_FEATURES = _N_CONTENT + 6 + _SIZE_OCTAVES + _METADATA_BUCKETS
-_VIEWS = _CONTENT, _PAGE = slice(0, _N_CONTENT), slice(_N_CONTENT, _N_FEATURES)
+_VIEWS = slice(0, _N_CONTENT), slice(_N_CONTENT, _N_FEATURES)
 
 _RIDGE = 0.02
 _HELD_OUT_ONE_IN = 5
 
+# A view only teaches once guessing would have done as well as it with at most this probability.
+_LUCK = 0.001
+
 
 def _content_features(text: bytes) -> np.ndarray:
     words = text.lower().split()
@@ -117,7 +121,8 @@ class CoTraining:
         metadata_cols: The columns that the page view takes as categories.
         rounds: How often the views exchange labels.
         confidence: The calibrated probability from which a view is sure of a document.
-        pseudo_label_weight: What an exchanged label counts, where a given one counts 1.
+        pseudo_label_weight: What an exchanged label counts, where a given one counts 1. It is
+            lowered as far as it takes for the given labels to outweigh all exchanged ones.
         passes_per_lesson: The most passes over the features of the corpus to fit a view again.
         max_seed_labels: The most labelled documents that are collected, to fit the first models
             and to calibrate. The rounds learn from all labels that are not held out.
@@ -156,22 +161,49 @@ class QualityModel:
         return F.arrow_udf(score, ", ".join(f"{name} double" for name in names))(features)
 
 
-def _lesson_sums(
-    pool: DataFrame, pupil: slice, teacher: np.ndarray, training: CoTraining, model: np.ndarray
-) -> np.ndarray:
+@dataclass(frozen=True)
+class _Teacher:
+    """A calibrated view, which gives its labels from the log-odds `sure` on, at a `weight`."""
+
+    view: slice
+    model: np.ndarray
+    sure: float
+    weight: float
+    labels: Sequence[int] = (0, 1)
+
+    def verdicts(self, inputs: np.ndarray) -> np.ndarray:
+        """Its label for each row, or NaN where it gives none."""
+        log_odds = inputs[:, self.view] @ self.model
+        is_given = (np.abs(log_odds) >= self.sure) & np.isin(log_odds > 0, self.labels)
+        return np.where(is_given, log_odds > 0, np.nan)
+
+    def examined(self, inputs: np.ndarray, truths: np.ndarray) -> "_Teacher":
+        """The same with only the labels that it gets right as often as it claims, beyond luck."""
+        verdicts = self.verdicts(inputs)
+
+        def is_proven(label: int) -> bool:
+            is_right, usual = truths[verdicts == label] == label, np.mean(truths == label)
+            if is_right.mean() < max(logistic.sigmoid(self.sure), usual):
+                return False
+            chances = [np.where(is_right, share, 1 - share) for share in (usual, is_right.mean())]
+            return np.log(np.divide(*chances)).sum() <= np.log(_LUCK)
+
+        return replace(self, labels=list(filter(is_proven, np.intersect1d(verdicts, self.labels))))
+
+
+def _lesson_sums(pool: DataFrame, pupil: slice, teacher: _Teacher, model: np.ndarray) -> np.ndarray:
     """The loss sums of the pupil's model, over all rows that have a label or get the teacher's."""
-    sure = np.log(training.confidence / (1 - training.confidence))
-    pseudo_label_weight, shape = training.pseudo_label_weight, (len(model) + 1, len(model) + 1)
+    shape = len(model) + 1, len(model) + 1
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
             inputs, given = _unpack(batch["features"]), batch["label"].to_numpy(False)
-            opinions, is_given = inputs @ teacher, ~np.isnan(given)
-            used = (is_given | (np.abs(opinions) >= sure)) & (inputs[:, 0] > 0)
-            labels = np.where(is_given, given, opinions > 0)[used]
-            weights = np.where(is_given, 1, pseudo_label_weight)[used]
-            sums += logistic.loss_sums(inputs[used, pupil].astype(float), labels, weights, model)
+            labels = np.where(np.isnan(given), teacher.verdicts(inputs), given)
+            used = ~np.isnan(labels) & (inputs[:, 0] > 0)
+            weights = np.where(np.isnan(given[used]), teacher.weight, 1)
+            shown = inputs[used, pupil].astype(float)
+            sums += logistic.loss_sums(shown, labels[used], weights, model)
         yield pa.record_batch({"line": np.arange(len(sums)), "sums": list(sums)})
 
     partial_sums = pool.mapInArrow(task_sums, "line bigint, sums array<double>")
@@ -182,12 +214,6 @@ def _lesson_sums(
     return total
 
 
-def _is_worse(was_right: np.ndarray, is_right: np.ndarray) -> bool:
-    """Whether more answers went wrong than right, by more than chance explains (McNemar's test)."""
-    lost, won = np.sum(was_right & ~is_right), np.sum(is_right & ~was_right)
-    return lost - won > np.sqrt(lost + won)
-
-
 def _examples(
     documents: DataFrame, labels: DataFrame, training: CoTraining, id_col: str, text_col: str
 ) -> DataFrame:
@@ -205,13 +231,18 @@ def _examples(
     return materialise(join_lookup(described, agreed, ["doc_id"], "left"))
 
 
-def _co_train(examples: DataFrame, training: CoTraining) -> QualityModel:
-    examples = examples.withColumn("is_held", F.pmod("draw", F.lit(_HELD_OUT_ONE_IN)) == 0)
-    labelled = examples.where("label IS NOT NULL")
+def _seeds(examples: DataFrame, n_labelled: int, most: int) -> pa.Table:
+    """At most so many of the labelled examples, chosen by their hash."""
     # Thinning first keeps what all tasks send near the bound, however many tasks there are.
-    share = min(1.1 * training.max_seed_labels / max(labelled.count(), 1), 1)
     lot = F.pmod(F.xxhash64("doc_id", "draw"), F.lit(1 << 40)) / (1 << 40)
-    seeds = labelled.where(lot < share).orderBy(lot).limit(training.max_seed_labels).toArrow()
+    thinned = examples.where(F.isnotnull("label") & (lot * n_labelled < 1.1 * most))
+    return thinned.orderBy(lot).limit(most).toArrow()
+
+
+def _co_train(examples: DataFrame, training: CoTraining) -> QualityModel:
+    examples = examples.withColumn("is_held", F.pmod("draw", F.lit(_HELD_OUT_ONE_IN)) == 0)
+    n_labelled, n_rows = examples.agg(F.count("label"), F.count("*")).first()
+    seeds = _seeds(examples, n_labelled, training.max_seed_labels)
     inputs, labels = _unpack(seeds["features"]), seeds["label"].to_numpy()
     held, has_words = seeds["is_held"].to_numpy(), inputs[:, 0] > 0
     held, shown = held & has_words, ~held & has_words
@@ -222,24 +253,27 @@ def _co_train(examples: DataFrame, training: CoTraining) -> QualityModel:
         [logistic.fit(inputs[shown, view].astype(float), labels[shown], _RIDGE) for view in _VIEWS]
     )
     pool = examples.where("NOT is_held").select("features", "label")
-    calibrated = _calibrated(weights, inputs[held], labels[held])
-    for pupil in (_CONTENT, _PAGE) * training.rounds:
-        teacher, taught = calibrated.copy(), weights.copy()
-        teacher[pupil] = 0
+    sure = np.log(training.confidence / (1 - training.confidence))
+    weight = min(training.pseudo_label_weight, n_labelled / n_rows)
+    inputs, labels = inputs[held], labels[held]
+    calibrated = _calibrated(weights, inputs, labels)
+    for pupil, other in (_VIEWS, _VIEWS[::-1]) * training.rounds:
+        teacher = _Teacher(other, calibrated[other], sure, weight).examined(inputs, labels)
+        taught = weights.copy()
         taught[pupil] = logistic.minimise(
-            partial(_lesson_sums, pool, pupil, teacher, training),
+            partial(_lesson_sums, pool, pupil, teacher),
             weights[pupil],
             _RIDGE,
             max_passes=training.passes_per_lesson,
         )
-        proposed = _calibrated(taught, inputs[held], labels[held])
-        verdicts = (inputs[held, pupil] @ model[pupil] > 0 for model in (calibrated, proposed))
-        if not _is_worse(*(verdict == labels[held] for verdict in verdicts)):
+        proposed = _calibrated(taught, inputs, labels)
+        before, after = (inputs[:, pupil] @ model[pupil] > 0 for model in (calibrated, proposed))
+        if np.sum(after != labels) <= np.sum(before != labels):
             weights, calibrated = taught, proposed
 
     # Until held-out labels show that the page adds something, the content alone decides.
-    views = np.column_stack([_log_odds(inputs[held], calibrated), np.ones(held.sum())])
-    blend = logistic.fit(views, labels[held], ridge=1.0, prior=(1, 0, 0))
+    views = np.column_stack([_log_odds(inputs, calibrated), np.ones(len(labels))])
+    blend = logistic.fit(views, labels, ridge=10.0, prior=(1, 0, 0))
     return QualityModel(calibrated, blend, training.metadata_cols)
 
 

@@ -50,6 +50,18 @@ def test_the_page_view_teaches_the_content_view_junk_that_nobody_labelled(spark)
     assert probe_score(rounds=0) > 0.5 > 0.1 > probe_score(rounds=2)
 
 
+def test_a_page_view_that_knows_nothing_does_not_spoil_the_content_view(spark):
+    chance = random.Random(4)
+    is_good = [chance.random() < 0.8 for _ in range(3000)]
+    rows = [
+        (at, " ".join((prose if good else junk)(chance).split()), "en", str(chance.randrange(40)))
+        for at, good in enumerate(is_good)
+    ]
+    labels = spark.createDataFrame(list(enumerate(map(int, is_good[:150]))), LABELS)
+    scored = score_quality(table(spark, rows), labels).collect()
+    assert sum(row.kept != is_good[row.doc_id] for row in scored) < 15
+
+
 def test_odd_rows_and_labels_have_their_results(spark):
     chance = random.Random(3)
     rows = with_odd_rows(junk(chance) if at % 4 == 3 else prose(chance) for at in range(200))
