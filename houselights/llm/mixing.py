@@ -11,6 +11,9 @@ gradient is each source's expected words less its target. Sources don't overlap,
 diagonal, and one aggregation gives a Newton step for all of them. Long documents move most, which
 leaves as many documents as possible near one copy.
 
+That also shifts a source's lengths. Weighing each document's entropy by ``size ** (1 - p)`` turns
+the size in the exponent into the *lever* ``size ** p``, and at p = 0 no length is favoured.
+
 Everything runs as Spark expressions. Even the sources stay in a table, so there may be any number
 of them, and texts are only shuffled if that table is too large for Spark to broadcast.
 """
@@ -73,7 +76,7 @@ def with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> Da
 
 
 def _rate(max_copies: int) -> Column:
-    return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
+    return F.least(F.exp(F.col("tilt") * F.col("lever")), F.lit(float(max_copies)))
 
 
 def _newton_step(searches: DataFrame, histogram: DataFrame, max_copies: int) -> DataFrame:
@@ -82,8 +85,8 @@ def _newton_step(searches: DataFrame, histogram: DataFrame, max_copies: int) ->
     The step is taken on the logarithm of the words, which is nearly linear in the tilt.
     """
     words = F.col("count") * F.col("size") * _rate(max_copies)
-    is_free = F.col("tilt") * F.col("size") <= math.log(max_copies)
-    curvature = F.when(is_free, words * F.col("size"))
+    is_free = F.col("tilt") * F.col("lever") <= math.log(max_copies)
+    curvature = F.when(is_free, words * F.col("lever"))
     findings = {
         "is_solved": F.expr(f"abs(words - target) <= {_TOLERANCE} * greatest(target, 1)"),
         "low": F.expr("IF(words < target, tilt, low)"),
@@ -182,7 +185,7 @@ def _balance(sized: DataFrame, weights: Weights, budget_share: float, max_copies
     """Per source, all that is needed to tell a row's copies from the row alone."""
     if max_copies < 1 or budget_share < 0:
         raise ValueError("max_copies must be at least 1, and budget_share not negative.")
-    histogram = materialise(sized.groupBy("source", "size").count())
+    histogram = materialise(sized.groupBy("source", "size", "lever").count())
     sizes = histogram.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
     targets = with_targets(materialise(_with_weights(sizes, weights)), budget_share, max_copies)
     sources = _with_tilts(targets, histogram, max_copies)
@@ -197,11 +200,14 @@ def _with_copies(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataF
     return placed.withColumn("copies", copies)
 
 
-def _sized(documents: DataFrame, size: Column | None, seed: int) -> DataFrame:
+def _sized(documents: DataFrame, size: Column | None, seed: int, size_power: float) -> DataFrame:
+    if not 0 <= size_power <= 1:
+        raise ValueError("size_power must lie between 0 and 1.")
     size = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
     sized = documents.select("doc_id", F.col("source").cast("string"), size, draw, F.struct("*"))
-    return sized.toDF("doc_id", "source", "size", "draw", "row")
+    sized = sized.toDF("doc_id", "source", "size", "draw", "row")
+    return sized.withColumn("lever", F.pow("size", F.lit(size_power)))
 
 
 def plan_mix(
@@ -211,19 +217,21 @@ def plan_mix(
     max_copies: int = 3,
     size: Column | None = None,
     seed: int = 0,
+    size_power: float = 1.0,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``size``, ``rate``, ``copies``, and its source's totals.
 
     Those are ``source_size`` and ``target``. The sources share `budget_share` of all sizes by
     weight, but none gets more than `max_copies` times its own, and one without a weight gets
     nothing. `size` may count tokens instead of the words of ``text``. Copies are the rate rounded
-    up or down.
+    up or down. `size_power` says how much further long documents move than short ones: at 0 all of
+    a source's documents have one rate, so that the mix keeps its lengths.
 
     A null source is a source like any other, and sorts last. Rows of size 0, such as null texts,
     get no copy. Repeated rows each count and get equal copies, and null ids pass through. Reruns
     agree, however the rows are partitioned. Other columns are ignored; no rows give no rows.
     """
-    sized = materialise(_sized(documents, size, seed).drop("row"))
+    sized = materialise(_sized(documents, size, seed, size_power).drop("row"))
     sources = _balance(sized, weights, budget_share, max_copies)
     return _with_copies(sized, sources, max_copies).select(
         "doc_id", "source", "size", "rate", "copies", "source_size", "target"
@@ -237,9 +245,10 @@ def mix_sources(
     max_copies: int = 3,
     size: Column | None = None,
     seed: int = 0,
+    size_power: float = 1.0,
 ) -> DataFrame:
     """Each row, with all its columns, as many times as :func:`plan_mix` gives it copies."""
-    sized = _sized(documents, size, seed)
+    sized = _sized(documents, size, seed, size_power)
     sources = _balance(materialise(sized.drop("doc_id", "row")), weights, budget_share, max_copies)
     repeated = F.array_repeat("row", F.col("copies"))
     return _with_copies(sized, sources, max_copies).select(F.inline(repeated))

@@ -89,3 +89,15 @@ def test_very_many_sources_meet_their_targets(spark):
     miss = F.abs(F.sum(F.col("rate") * F.col("size")) / F.max("target") - 1).alias("miss")
     n_sources, worst = planned.groupBy("source").agg(miss).agg(F.count("*"), F.max("miss")).first()
     assert n_sources == 20_001 and worst < 1e-5
+
+
+@pytest.mark.parametrize("size_power", [0, 0.5])
+def test_a_lower_power_spares_the_long_documents_of_a_source_that_is_cut(spark, size_power):
+    documents = spark.range(4000).selectExpr("id AS doc_id", "'' AS text", "'web' AS source")
+    size = F.expr("IF(doc_id % 2 = 0, 100, 1600)")
+    planned = mixing.plan_mix(documents, {"web": 1}, 0.25, size=size, size_power=size_power)
+    means = F.avg("rate").alias("rate"), F.avg("copies").alias("copies")
+    short, long = planned.groupBy("size").agg(*means).orderBy("size").collect()
+    assert long.rate == pytest.approx(short.rate ** (16**size_power))
+    assert (short.copies, long.copies) == pytest.approx((short.rate, long.rate), abs=0.05)
+    assert 100 * short.copies + 1600 * long.copies == pytest.approx(1700 / 4, rel=0.01)
