@@ -9,6 +9,7 @@ depends only on the partition, so a task that is run again replaces its file and
 """
 
 import base64
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -52,6 +53,11 @@ _RECORDS = """archive string, offset bigint, length bigint, record_id string, re
     page_id bigint, url string, refers_to string, payload_sha1 string, payload binary"""
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as Arrow names it, which knows S3 only as ``s3``, not by Hadoop's schemes."""
+    return re.sub("^s3[an]://", "s3://", hadoop_uri)
+
+
 def _target(page: dict) -> str:
     return quote(page["url"] or f"urn:page:{page['page_id']}", _URL_PUNCTUATION)
 
@@ -131,7 +137,7 @@ def _write_archive(
     packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
-    system, folder = FileSystem.from_uri(folder_uri)
+    system, folder = FileSystem.from_uri(arrow_uri(folder_uri))
     system.create_dir(folder)
     task = TaskContext.get()
     name = f"part-{task.partitionId():06}.warc.zst"
@@ -242,7 +248,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         return record["length"] + len(record["payload"] or b"")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(folder_uri)
+        system, root = FileSystem.from_uri(arrow_uri(folder_uri))
         for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
             with system.open_input_stream(f"{root}/{name}", None, _BATCH_BYTES) as file:
                 records = _read_records(file, name)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException, PythonException
 
 from houselights.llm import warc
@@ -64,6 +65,13 @@ def test_a_finished_folder_is_not_written_again(spark, archive):
     assert archive.read_bytes() == before
 
 
+def test_a_folder_on_s3_may_be_named_as_spark_names_it():
+    # The bucket is made up for the test. With a region given, nothing is looked up.
+    system, folder = FileSystem.from_uri(warc.arrow_uri("s3a://bucket/a%20b?region=eu-west-1"))
+    assert (system.type_name, folder) == ("s3", "bucket/a b")
+    assert warc.arrow_uri("hdfs://host/s3a://a") == "hdfs://host/s3a://a"
+
+
 def test_large_equal_payloads_revisit_the_page_with_the_greatest_id(spark, tmp_path):
     large, small, other = "é" * 500, "x" * 999, "y" * 5000
     nested = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
