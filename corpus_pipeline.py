@@ -12,7 +12,7 @@ from houselights.llm import bpe
 from houselights.llm.cotraining import keep_good, train_quality_model
 from houselights.llm.mixing import mix_sources
 from houselights.llm.pii import redact_personal_data
-from houselights.llm.queries import default_vocabulary, read_table, rotating_weights
+from houselights.llm.queries import default_vocabulary, read_documents, read_table, rotating_weights
 from houselights.llm.simhash import drop_near_duplicates
 from houselights.session import materialise
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet in between."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs

@@ -21,6 +21,11 @@ from houselights.llm.secret_scan import scan_secrets
 from houselights.llm.simhash import near_duplicate_groups
 from houselights.operators.series import number_rows, text_slice
 from houselights.session import intermediate_path, materialise
+from houselights.sources.files import Files
+
+# So many bytes of compressed text are worth a task, and so many make a usual Parquet row group.
+_TASK_BYTES = 1 << 20
+_ROW_GROUP_BYTES = 1 << 27
 
 # The result of `nearest_embeddings` by brute force, in DuckDB's SQL, for the tests to compare with.
 NEAREST_EMBEDDINGS_SQL = """
@@ -45,6 +50,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the corpus folder, dealt out if their files would leave most cores idle.
+
+    A row group is read by one task, however costly its texts are to work on. A table with enough
+    files or row groups for half of the cores is never shuffled.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    n_files, n_bytes = Files(spark).extent(f"{data_dir}/documents.parquet")
+    n_readers = max(n_files, n_bytes // _ROW_GROUP_BYTES)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+    return documents.repartition(n_tasks) if n_tasks > 2 * n_readers else documents
+
+
 def default_vocabulary() -> str:
     """The path of the vocabulary with word ends, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -66,7 +84,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
     mentions = F.filter("matches", lambda match: match["label"].isin(*dict(MENTIONS)))
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(mentions).cast("bigint").alias("n_base"),
@@ -85,7 +103,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     secrets = F.filter("findings", lambda found: found["is_secret"])
     places = F.transform(secrets, lambda found: F.concat_ws(":", found["start"], found["end"]))
-    return scan_secrets(read_table(spark, data_dir, "documents"), path_col="source").select(
+    return scan_secrets(read_documents(spark, data_dir), path_col="source").select(
         "doc_id",
         F.size("findings").cast("bigint").alias("n_candidates"),
         F.size(secrets).cast("bigint").alias("n_secrets"),
@@ -96,14 +114,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by a classifier that is co-trained on this corpus."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return score_quality(documents, labels)
+    return score_quality(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +132,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.encode(documents, vocabulary or default_vocabulary(), with_decoded=True).select(
         "doc_id",
@@ -143,7 +160,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(of_kind(certain, kind)).cast("bigint").alias(f"n_{kind}")
         for kind in ("email", "ip", "card", "phone")
     ]
-    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *counts,
         F.sha2(listed(certain), 256).alias("base_sha256"),
@@ -174,7 +191,7 @@ def archive_report(
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
-    planned = plan_mix(read_table(spark, data_dir, "documents"), rotating_weights)
+    planned = plan_mix(read_documents(spark, data_dir), rotating_weights)
     return planned.withColumn("taken", F.col("copies") * F.col("size")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
     )
@@ -186,7 +203,7 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Whatever is usual in its group, it fails with under ten words or over a fifth of them repeated.
     """
     return (
-        judge_documents(read_table(spark, data_dir, "documents"))
+        judge_documents(read_documents(spark, data_dir))
         .withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
         .selectExpr(
             "doc_id",

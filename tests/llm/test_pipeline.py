@@ -4,6 +4,8 @@ import inspect
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,6 +13,7 @@ import corpus_pipeline
 from houselights.llm import queries
 from houselights.session import materialise
 from tests.llm.corpus import bag, junk, land, prose, table, with_clashes
+from tests.support import plan_of
 
 REPORTS = [
     function
@@ -35,6 +38,18 @@ def test_no_input_gives_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize(("n_files", "is_shuffled"), [(1, True), (4, False)])
+def test_only_a_corpus_of_too_few_files_is_dealt_out(spark, tmp_path, n_files, is_shuffled):
+    chance = random.Random(1)
+    texts = pa.table({"text": [chance.randbytes(5000).hex() for _ in range(1000)]})
+    pq.write_to_dataset(
+        texts, tmp_path / "documents.parquet", max_rows_per_file=1000 // n_files, row_group_size=250
+    )
+    documents = queries.read_documents(spark, str(tmp_path))
+    assert ("Exchange" in plan_of(documents)) == is_shuffled
+    assert bag(documents) == bag(zip(texts["text"].to_pylist()))
+
+
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     chance = random.Random(1)
     clean = [(at, prose(chance, 80 + at), "en", "ab"[at % 2]) for at in range(120)]
