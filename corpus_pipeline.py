@@ -5,6 +5,10 @@ but the last return the columns that they were given. Null and blank texts leave
 the operators' docstrings say what each does with nulls, repeated rows and empty tables.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from houselights.llm.mixing import mix_sources
 from houselights.llm.pii import redact_personal_data
 from houselights.llm.queries import default_vocabulary, read_documents, read_table, rotating_weights
 from houselights.llm.simhash import drop_near_duplicates
-from houselights.session import materialise
+from houselights.session import build_session, intermediate_path
+from houselights.sources.files import MARK_SUCCESS, Files
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet in between."""
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, str]:
+    """Apply the stages, keep their results under `work_dir`, and return each stage's folder.
+
+    A stage that has been finished on the same input is not run again. Every attempt writes a new
+    folder, so nothing is replaced or removed. The corpus counts as the same while its tables have
+    as many files and bytes; after a change to the stages or the vocabulary, take a new `work_dir`.
+    """
+    files, folders = Files(spark), {}
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    origin = repr([(files.uri(table), files.extent(table)) for table in tables])
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    for name, stage in STAGES:
+        prefix = f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, origin).hex}-"
+        if finished := files.complete_folders(work_dir, prefix):
+            folders[name] = finished[0]
+        else:
+            folders[name] = f"{work_dir}/{prefix}{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.options(**MARK_SUCCESS).parquet(folders[name])
+        docs, origin = spark.read.parquet(folders[name]), folders[name].rpartition("/")[2]
+    return folders
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet in between.
+
+    The results lie in the shared folder until the application ends.
+    """
+    *_, last = run_resumably(spark, sf_dir, intermediate_path(spark)).values()
+    return spark.read.parquet(last)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left, and where."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--work", required=True, help="the folder that keeps the stages' results")
+    parser.add_argument("--cores", type=int, help="run on so many cores of this machine")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.cores)
+    for name, folder in run_resumably(spark, options.data, options.work).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

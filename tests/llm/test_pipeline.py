@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -78,3 +79,34 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     library = Tokenizer.from_file(queries.default_vocabulary())
     expected = [(row.doc_id, library.encode(texts[row.doc_id]).ids) for row in mixed]
     assert bag(row[:2] for row in encoded) == bag(expected)
+
+
+def test_a_stopped_run_is_resumed_and_a_changed_corpus_starts_anew(
+    spark, tmp_path, monkeypatch, capsys
+):
+    documents, calls = table(spark, [(1, "one"), (2, "two"), (3, "three")]), []
+    corpus = land(tmp_path / "corpus", documents=documents, labels=spark.range(1))
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if len(calls) == 2:
+            return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+        return docs.where("doc_id > 2")
+
+    def printed_counts():
+        corpus_pipeline.main(["--data", corpus, "--work", str(tmp_path / "work")])
+        return [int(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda cores: spark)
+    with pytest.raises(Exception, match="stopped"):
+        printed_counts()
+    assert printed_counts() == printed_counts() == [2, 1]
+    assert calls == ["first", "second", "second"]
+
+    documents.write.parquet(f"{corpus}/documents.parquet", mode="append")
+    assert printed_counts() == [4, 2]
