@@ -44,6 +44,20 @@ WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 10
 """
 
+# What `archive_report` must read back, worked out from the pages without any archive.
+ARCHIVE_REPORT_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), ranked AS (
+    SELECT *, max(page_id) OVER (PARTITION BY payload) AS last_id,
+        strlen(payload) >= 1000 AND page_id IS DISTINCT FROM last_id AS is_revisit
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    IF(is_revisit, 'revisit', 'response') AS record_type, IF(is_revisit, last_id, NULL) AS refers_to
+FROM ranked
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus folder."""

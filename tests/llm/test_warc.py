@@ -5,13 +5,14 @@ import random
 import struct
 from datetime import datetime
 
+import duckdb
 import pytest
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException, PythonException
 
 from houselights.llm import warc
-from houselights.llm.queries import archive_report
+from houselights.llm.queries import ARCHIVE_REPORT_SQL, archive_report
 from tests.llm.corpus import ODD_TEXTS, bag, land, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -90,3 +91,10 @@ def test_large_equal_payloads_revisit_the_page_with_the_greatest_id(spark, tmp_p
         [expected(page_id, html, "revisit", 9) for page_id, _, html in revisits]
         + [expected(page_id, html, "response", None) for page_id, _, html in responses]
     )
+
+
+def test_the_report_agrees_with_its_sql(spark, sample_dir):
+    database = duckdb.connect()
+    database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
+    expected = database.sql(ARCHIVE_REPORT_SQL).fetchall()
+    assert expected and bag(archive_report(spark, sample_dir)) == bag(expected)
