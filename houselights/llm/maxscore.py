@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +40,32 @@ def quantised(embedding: ColumnOrName, scale: int = 1024) -> Column:
     return F.when(is_finite, F.map_from_entries(entries))
 
 
-class _Postings(NamedTuple):
-    rows: np.ndarray
-    weights: np.ndarray
-    least: int
-    most: int
+class _Postings:
+    """The rows that have a term, and its weights in them.
+
+    A term that half of the rows have takes no more room as one weight per row, and is then
+    traversed and probed without looking any row up.
+    """
+
+    def __init__(self, rows: np.ndarray, weights: np.ndarray, n_rows: int):
+        self.least, self.most = int(weights.min()), int(weights.max())
+        self._is_dense = 2 * len(rows) >= n_rows
+        if self._is_dense:
+            self._rows, self._weights = slice(None), np.zeros(n_rows, np.int64)
+            self._weights[rows] = weights
+        else:
+            self._rows, self._weights = rows, weights
+
+    def traverse(self, scores: np.ndarray, query_weight: int) -> None:
+        """Add the term's part to the score of every row."""
+        scores[self._rows] += query_weight * self._weights
 
     def probe(self, rows: np.ndarray) -> np.ndarray:
         """The term's weight in each of the rows."""
-        at = self.rows.searchsorted(rows)
-        return self.weights.take(at, mode="clip") * (self.rows.take(at, mode="clip") == rows)
+        if self._is_dense:
+            return self._weights.take(rows)
+        at = self._rows.searchsorted(rows)
+        return self._weights.take(at, mode="clip") * (self._rows.take(at, mode="clip") == rows)
 
 
 class Segment:
@@ -64,7 +79,7 @@ class Segment:
         order = np.argsort(terms, kind="stable")
         distinct, firsts = np.unique(terms[order], return_index=True)
         self._postings = {
-            term: _Postings(rows[at], weights[at], int(weights[at].min()), int(weights[at].max()))
+            term: _Postings(rows[at], weights[at], len(vectors))
             for term, at in zip(distinct.tolist(), np.split(order, firsts[1:]))
         }
 
@@ -89,7 +104,7 @@ class Segment:
 
         scores = np.zeros(len(self.ids), np.int64)
         for _, weight, postings in terms[n_weak:]:
-            np.add.at(scores, postings.rows, weight * postings.weights)
+            postings.traverse(scores, weight)
         rows = np.flatnonzero(scores >= threshold - reach[n_weak])
         scores = scores[rows]
 
