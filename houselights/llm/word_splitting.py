@@ -2,14 +2,16 @@
 
 The ``tokenizers`` library does that exactly but slowly, as it tracks the offset of every character.
 Python's own functions are several times faster, and agree with it on the characters whose
-properties have long been settled. They are used for all texts that have no others.
+properties have long been settled. They are used for all stretches of text that have no others, so
+that an emoji slows down only the words around it.
 """
 
 import json
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 from tokenizers import Tokenizer
 
@@ -22,6 +24,12 @@ _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BARE_WORDS = "[{L}]+|'(?:s|t|re|ve|m|ll|d)|[{N}]|[^{S}{L}{N}]+"
 _SPACED_WORDS = " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
+# Where white space begins, a text can be cut without changing its normal form or those words.
+_CUT = re.compile(r"[ \n](?<=[^\s\u180e][ \n])")
+
+# A text is split about so many characters at a time, and fewer where the library has to help.
+_LONG_STRETCH, _SHORT_STRETCH = 1 << 16, 1 << 7
+
 # Byte-level vocabularies write each unprintable byte as a character from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_OF_LETTER = dict(enumerate(_HIDDEN_BYTES, 256))
@@ -82,6 +90,14 @@ def _in_python(config: dict) -> list[Callable] | None:
     return pattern and [*functions, re.compile(pattern.format(S=WHITE_SPACE, **kinds)).findall]
 
 
+def _stretches(text: str, n_chars: int) -> Iterator[str]:
+    start = 0
+    while cut := _CUT.search(text, start + n_chars):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 class WordSplitter:
     """The normaliser and pre-tokenizer of a byte-level vocabulary."""
 
@@ -91,12 +107,26 @@ class WordSplitter:
         self._functions = _in_python(config)
         self._all_settled = re.compile(f"[{_chars(_is_settled)}]*+").fullmatch
 
-    def words(self, text: str) -> list[str]:
+    def words(self, text: str) -> Iterator[str]:
         """The normalised words of a text. No token reaches across two of them."""
-        if self._functions and self._all_settled(text):
-            for function in self._functions:
-                text = function(text)
-            return text
+        if not self._functions:
+            return iter(self._by_library(text))
+        return chain.from_iterable(self._by_stretches(text))
+
+    def _by_stretches(self, text: str) -> Iterator[list[str]]:
+        for long in _stretches(text, _LONG_STRETCH):
+            if self._all_settled(long):
+                yield self._by_functions(long)
+                continue
+            for short in _stretches(long, _SHORT_STRETCH):
+                yield (self._by_functions if self._all_settled(short) else self._by_library)(short)
+
+    def _by_functions(self, text: str) -> list[str]:
+        for function in self._functions:
+            text = function(text)
+        return text
+
+    def _by_library(self, text: str) -> list[str]:
         if normaliser := self._library.normalizer:
             text = normaliser.normalize_str(text)
         pieces = self._library.pre_tokenizer.pre_tokenize_str(text)

@@ -66,6 +66,27 @@ def test_every_settled_character_is_treated_as_the_library_treats_it(name):
         assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cutting_a_text_into_stretches_changes_no_token(name, monkeypatch):
+    monkeypatch.setattr(word_splitting, "_LONG_STRETCH", 9)
+    monkeypatch.setattr(word_splitting, "_SHORT_STRETCH", 1)
+    library, chance = Tokenizer.from_file(vocabulary(name)), random.Random(3)
+    codec = bpe.Codec(json.loads(library.to_str()))
+    for _ in range(1500):
+        text = "".join(chance.choices([*PIECES, *" \n" * 5], k=40))
+        assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_the_library_splits_only_the_words_around_a_recent_character(monkeypatch):
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        splitter = word_splitting.WordSplitter(json.load(file))
+    given = []
+    monkeypatch.setattr(splitter, "_by_library", lambda text: given.append(text) or text.split())
+    words = ["so"] * 50_000 + ["\U0001fae8"] + ["so"] * 50_000
+    assert list(splitter.words(" ".join(words))) == words
+    assert len(given) == 1 and len(given[0]) < 200
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):
     path, rows = vocabulary("byte_bpe_50k.json"), with_odd_rows(["".join(PIECES)])
     encoded = bpe.encode(table(spark, rows), path)
