@@ -12,10 +12,11 @@ import base64
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from houselights.llm.texts import utf8
 from houselights.operators.joins import join_lookup
+from houselights.operators.skew import spread
 from houselights.session import materialise
 from houselights.sources.files import Files
 
@@ -48,6 +50,9 @@ _SAMPLE_BYTES = 1 << 17
 _READ_BYTES = 1 << 14
 _BATCH_BYTES = 1 << 22
 
+# One task fetches the wanted records within so many bytes of an archive.
+_FETCH_BYTES = 1 << 25
+
 _MANIFEST = "name string, n_records bigint, n_bytes bigint, n_plain_bytes bigint"
 _RECORDS = """archive string, offset bigint, length bigint, record_id string, record_type string,
     page_id bigint, url string, refers_to string, payload_sha1 string, payload binary"""
@@ -214,12 +219,17 @@ def write_archives(
     return _manifest(spark, folder)
 
 
-def _read_records(file: pa.NativeFile, name: str) -> Iterator[dict]:
+def _read_dictionary(file: pa.NativeFile, name: str) -> tuple[zstandard.ZstdDecompressor, int]:
+    """A decompressor with the archive's dictionary, and the offset of the first record."""
     magic, size = struct.unpack("<II", file.read(8))
     if magic != DICTIONARY_MAGIC:
         raise ValueError(f"{name} does not begin with a dictionary.")
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(file.read(size)))
-    decompressor, offset, unread = zstandard.ZstdDecompressor(dictionary), 8 + size, b""
+    return zstandard.ZstdDecompressor(dictionary), 8 + size
+
+
+def _read_records(file: pa.NativeFile, name: str) -> Iterator[dict]:
+    (decompressor, offset), unread = _read_dictionary(file, name), b""
     while unread := unread or file.read(_READ_BYTES):
         frame = decompressor.decompressobj()
         parts, length = [frame.decompress(unread)], len(unread)
@@ -234,6 +244,38 @@ def _read_records(file: pa.NativeFile, name: str) -> Iterator[dict]:
         offset += length
 
 
+def _whole_archives(system: FileSystem, root: str, entries: Iterator[dict]) -> Iterator[dict]:
+    for entry in entries:
+        with system.open_input_stream(f"{root}/{entry['name']}", None, _BATCH_BYTES) as file:
+            yield from _read_records(file, entry["name"])
+
+
+def _single_records(system: FileSystem, root: str, places: Iterator[dict]) -> Iterator[dict]:
+    for name, wanted in groupby(places, itemgetter("archive")):
+        with system.open_input_file(f"{root}/{name}") as file:
+            decompressor, _ = _read_dictionary(file, name)
+            for place in wanted:
+                frame = file.read_at(place["length"], place["offset"])
+                yield place | _parse_record(decompressor.decompress(frame, allow_extra_data=False))
+
+
+def _records_of(wanted: DataFrame, folder: str, read: Callable[..., Iterator[dict]]) -> DataFrame:
+    """What `read` finds in the folder for the wanted rows, in batches of bounded size."""
+    folder_uri, schema = Files(wanted.sparkSession).uri(folder), StructType.fromDDL(_RECORDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def size(record: dict) -> int:
+        return record["length"] + len(record["payload"] or b"")
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = chain.from_iterable(batch.to_pylist() for batch in batches)
+        records = read(*FileSystem.from_uri(arrow_uri(folder_uri)), asked)
+        while rows := _take(records, _BATCH_BYTES, size):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return wanted.mapInArrow(read_batches, schema)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the archives that :func:`write_archives` left in a folder, as a stream.
 
@@ -241,22 +283,21 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``record_type``, ``page_id``, ``url``, ``refers_to`` (a record id), ``payload_sha1`` as the
     header states it, and ``payload``, which is null in revisits. A damaged archive is an error.
     """
-    folder_uri, schema = Files(spark).uri(folder), StructType.fromDDL(_RECORDS)
-    arrow_schema = to_arrow_schema(schema)
+    names = _manifest(spark, folder).select("name")
+    return _records_of(names.repartition(max(names.count(), 1)), folder, _whole_archives)
 
-    def size(record: dict) -> int:
-        return record["length"] + len(record["payload"] or b"")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(arrow_uri(folder_uri))
-        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
-            with system.open_input_stream(f"{root}/{name}", None, _BATCH_BYTES) as file:
-                records = _read_records(file, name)
-                while rows := _take(records, _BATCH_BYTES, size):
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+def fetch_records(index: DataFrame, folder: str) -> DataFrame:
+    """The record at each ``archive``, ``offset`` and ``length`` that :func:`read_archives` gave.
 
-    names = _manifest(spark, folder).select("name")
-    return names.repartition(max(names.count(), 1)).mapInArrow(read, schema)
+    Only those frames and their dictionaries are read, so a stored index turns a lookup into a few
+    small reads. A place that is listed several times is read once, and one with a null is ignored,
+    as are other columns. No rows give no rows, and a place that holds no frame is an error.
+    """
+    places = index.select("archive", "offset", "length").dropna().distinct()
+    places = places.withColumn("range", F.expr(f"offset div {_FETCH_BYTES}"))
+    in_order = spread(places, "archive", "range").sortWithinPartitions("archive", "offset")
+    return _records_of(in_order.drop("range"), folder, _single_records)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:

@@ -53,6 +53,21 @@ def test_any_record_can_be_read_with_just_the_leading_dictionary(spark, site_pag
     assert len(data) < without_dictionary / 2
 
 
+def test_indexed_records_are_fetched_without_reading_the_others(spark, archive):
+    records = warc.read_archives(spark, str(archive.parent)).collect()
+    wanted, data = records[::57], bytearray(archive.read_bytes())
+    # All other frames are wiped for the test.
+    for row in records:
+        if row not in wanted:
+            data[row.offset : row.offset + row.length] = bytes(row.length)
+    archive.write_bytes(data)
+
+    places = [row[:3] for row in wanted * 2] + [(None, 1, 1), (archive.name, None, 1)]
+    index = spark.createDataFrame(places, "archive string, offset bigint, length bigint")
+    assert bag(warc.fetch_records(with_clashes(index), str(archive.parent))) == bag(wanted)
+    assert warc.fetch_records(index.where("false"), str(archive.parent)).collect() == []
+
+
 def test_an_archive_that_is_cut_off_is_an_error(spark, archive):
     archive.write_bytes(archive.read_bytes()[:-5])
     with pytest.raises(PythonException, match="ends inside"):
