@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from houselights.functions.times import to_local
 from houselights.operators.joins import absent_from, join_nulls_equal
 from houselights.plans.events.productions import plan_refresh
-from houselights.session import in_parallel
+from houselights.session import in_parallel, materialise
 from houselights.sources.workspace import Journal, Workspace
 
 _SLOT = ["venue_id", "location_name", "title", "local_second"]
@@ -34,16 +34,33 @@ def _with_slot(events: DataFrame) -> DataFrame:
     return events.withColumn("local_second", F.substring_index(clock, ".", 1))
 
 
+def _join_slots(events: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    slots = _with_slot(others).select(*_SLOT).distinct()
+    return join_nulls_equal(_with_slot(events), slots, _SLOT, how).select(*events.columns)
+
+
 def replace_slots(stored: DataFrame, saved: DataFrame) -> DataFrame:
     """The stored events, with saved ones replacing all of the same place, title and local start."""
-    slots = _with_slot(saved).select(*_SLOT).distinct()
-    kept = join_nulls_equal(_with_slot(stored), slots, _SLOT, "left_anti")
-    return kept.select(*stored.columns).union(saved.select(*stored.columns))
+    return _join_slots(stored, saved, "left_anti").union(saved.select(*stored.columns))
+
+
+def in_changing_slots(stored: DataFrame, saved: DataFrame) -> DataFrame:
+    """The saved events, but for those of the slots that already hold exactly these rows."""
+    arriving = saved.select(*stored.columns).withColumn("gain", F.lit(1))
+    leaving = _join_slots(stored, saved, "left_semi").withColumn("gain", F.lit(-1))
+    gains = arriving.union(leaving).groupBy(*stored.columns).agg(F.sum("gain").alias("gain"))
+    return _join_slots(saved, gains.where("gain != 0"), "left_semi")
 
 
 def save_events(work: Workspace, record: Journal, fresh: DataFrame) -> None:
-    """Record which of the fresh events the events table lacks, and save them."""
+    """Record which of the fresh events the events table lacks, and save them.
+
+    A production without a readable page counts as new on every run. Its folders are only written
+    again if that changes them.
+    """
     saved = record("saved_events", events_to_save(fresh, work.events.read()))
+    if work.events.exists():
+        saved = materialise(in_changing_slots(work.events.read_partitions(saved), saved))
     work.events.update(saved, lambda stored: replace_slots(stored, saved))
 
 

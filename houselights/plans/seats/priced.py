@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.text import lookup, substitute
 from houselights.operators.bitsets import set_size
-from houselights.operators.joins import join_lookup
+from houselights.operators.joins import join_lookup, present_in
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import (
     POLL,
@@ -70,6 +70,10 @@ class Responses(NamedTuple):
         """Those of the given polls."""
         return Responses(*[in_polls(rows, polls) for rows in self])
 
+    def of_performances(self, performances: DataFrame) -> "Responses":
+        """Those of the given performances."""
+        return Responses(*[present_in(rows, performances, ["performance_id"]) for rows in self])
+
     def of_performance(self, performance_id: int) -> "Responses":
         """Those of one performance."""
         return Responses(*[rows.where(F.col("performance_id") == performance_id) for rows in self])

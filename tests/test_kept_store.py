@@ -14,7 +14,7 @@ from houselights.plans.events.productions import productions_refresh
 from houselights.plans.events.snapshots import events_snapshot_or_source, events_snapshot_publish
 from houselights.plans.events.soonest import upcoming_day_and_week
 from houselights.plans.events.upkeep import events_store_dedupe
-from houselights.plans.tasks import events_task
+from houselights.plans.tasks import events_task, seats_task
 from houselights.sources.tables import Table
 from tests.support import (
     announcement,
@@ -187,6 +187,36 @@ def test_one_new_event_writes_one_folder_once_and_reads_skip_other_quarters(site
     assert "PartitionFilters: []" not in plan_of(upcoming)
 
 
+def test_a_production_without_a_page_is_only_written_again_when_it_changes(site):
+    site.land(api_payloads=[calendar(listing(f"1{n}", "Tides", FIRST), venue_id=n) for n in (1, 9)])
+    site.run(events_store_merge)
+    before = site.files("events")
+
+    reworded = listing("19", "Tides", FIRST, carouselDescription="Sold out")
+    site.land(api_payloads=[calendar(reworded, fetched=1, venue_id=9)])
+    site.run(events_store_merge)
+    assert {file.parent.name for file in before ^ site.files("events")} == {"venue_bucket=1"}
+    assert rows(site.stored("events"), "venue_id", "carousel_description") == bag(
+        (1, None), (9, "Sold out")
+    )
+
+
+def test_the_seats_task_writes_only_the_performances_whose_input_changed(site):
+    for number in (1, 5000):
+        land_venue(site, number)
+        land_marks(site, number)
+    job, columns = seats_task.seats_task_run, ("performance_id", "price")
+    assert rows(site.run(job), *columns) == bag(*[(1, 10), (5000, 50_000)] * 2)
+    before = site.files("seats")
+    site.run(job)
+    assert site.files("seats") == before
+
+    site.land(zone_prices=[price(7.0, polled=1, performance_id=5000)])
+    assert rows(site.run(job), *columns) == bag(*[(1, 10), (5000, 7)] * 2)
+    assert len(before) == 2 and len(before & site.files("seats")) == 1
+    assert rows(site.run(job, available_statuses=[4]), "is_available") == bag(*[False] * 4)
+
+
 def test_of_two_productions_on_one_page_the_later_waits_for_the_next_refresh(site):
     site.land(
         api_payloads=[
