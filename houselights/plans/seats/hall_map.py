@@ -12,9 +12,7 @@ from houselights.operators.keyed import top_per_key
 from houselights.plans.seats.current import latest_responses
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import PERFORMANCE_SEAT, POLL, offer
-from houselights.plans.seats.priced import Responses, priced_seats
-from houselights.session import materialise
-from houselights.sources.layouts import PERFORMANCE_BUCKET
+from houselights.plans.seats.priced import Responses, by_performance, priced_seats
 from houselights.sources.workspace import Workspace
 
 # Price bands have the colours 1 to 18, dearest first. Seats that are not on offer are grey.
@@ -82,19 +80,23 @@ def hall_map_price_bands(
     performance_id: int | None = None,
     **settings,
 ) -> DataFrame:
-    """Publish each performance's current hall map, from its latest poll, or just one of them."""
+    """Publish each performance's current hall map, from its latest poll, or just one of them.
+
+    On a kept store, a map is only drawn again if its poll, hall or available statuses have changed.
+    """
     work = Workspace(spark, data_dir, **settings)
     responses, positions = latest_responses(work, performance_id)
-    seats, bands = priced_seats(responses, positions), price_bands(responses.prices)
-    drawn = mapped_seats(seats, bands, F.col("seat_status_id").isin(*available_statuses)).select(
-        *PERFORMANCE_SEAT, "polled_at", "seat_name", "x", "y", "price_label", "colour_no", "symbol"
-    )
+    shown = "polled_at", "seat_name", "x", "y", "price_label", "colour_no", "symbol"
+
+    def drawn(chosen: Responses) -> DataFrame:
+        seats, bands = priced_seats(chosen, positions), price_bands(chosen.prices)
+        mapped = mapped_seats(seats, bands, F.col("seat_status_id").isin(*available_statuses))
+        return mapped.select(*PERFORMANCE_SEAT, *shown)
+
+    maps = by_performance(work, "hall_maps", responses, drawn)
     if performance_id is None:
-        return work.publish("hall_maps", drawn, partition_by=[PERFORMANCE_BUCKET])
-    drawn, own = materialise(drawn), spark.range(performance_id, performance_id + 1)
-    maps = work.table("hall_maps", drawn.schema, partition_by=[PERFORMANCE_BUCKET])
-    maps.replace(drawn, own.toDF("performance_id"))
-    return drawn
+        return maps.refresh(lambda: responses.digests([positions], available_statuses))
+    return maps.recompute(spark.range(performance_id, performance_id + 1).toDF("performance_id"))
 
 
 def stage_box(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -8,7 +8,7 @@ The known zone names are few, so a set of them is a bit mask, with the lower bit
 that sort first. A seat takes the lowest bit that both its zone and its marks allow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,8 @@ from houselights.plans.seats.polls import (
     with_zone,
 )
 from houselights.plans.seats.zones import GENERAL_ZONES, ZONE_NAME, ZONE_RANKS
+from houselights.sources.derived import DerivedTable, digests
+from houselights.sources.layouts import PERFORMANCE_BUCKET
 from houselights.sources.workspace import Workspace
 
 _BIT_OF_NAME = {
@@ -78,6 +80,27 @@ class Responses(NamedTuple):
         """Those of one performance."""
         return Responses(*[rows.where(F.col("performance_id") == performance_id) for rows in self])
 
+    def digests(self, halls: Sequence[DataFrame], available: Collection[int]) -> DataFrame:
+        """Per performance, a digest of these, its venue's rows in `halls` and the statuses."""
+        venues = digests(["venue_id"], *halls).withColumnRenamed("digest", "hall")
+        seats = (
+            digests(["performance_id", "venue_id"], self.seats)
+            .transform(join_lookup, venues, ["venue_id"], "left")
+            .withColumn("available", F.lit(repr(sorted(set(available)))))
+        )
+        return digests(["performance_id"], seats, self.prices, self.listings)
+
+
+def by_performance(
+    work: Workspace, name: str, responses: Responses, derive: Callable[[Responses], DataFrame]
+) -> DerivedTable:
+    """The stored table of what `derive` makes of each performance's responses."""
+
+    def build(keys: DataFrame | None) -> DataFrame:
+        return derive(responses if keys is None else responses.of_performances(keys))
+
+    return DerivedTable(work, name, ["performance_id"], build, partition_by=[PERFORMANCE_BUCKET])
+
 
 def _polled_zones(responses: Responses) -> DataFrame:
     """Per zone of a poll, its lowest offer and the known names it is listed under."""

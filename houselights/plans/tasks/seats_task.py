@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import FREE
-from houselights.operators.joins import absent_from, join_lookup
+from houselights.operators.joins import absent_from
 from houselights.operators.skew import HOT_KEY_ROWS, hot_rows
 from houselights.plans.seats.hall import stored_positions, stored_statuses
 from houselights.plans.seats.polls import POLL
-from houselights.plans.seats.priced import Responses, priced_seats, with_status
+from houselights.plans.seats.priced import Responses, by_performance, priced_seats, with_status
 from houselights.session import in_parallel, materialise
-from houselights.sources.derived import digests, publish_changes
-from houselights.sources.layouts import PERFORMANCE_BUCKET
 from houselights.sources.workspace import Workspace
 
 
@@ -26,19 +24,6 @@ def _check_polls(work: Workspace, responses: Responses, scope: str) -> Column:
     return F.lit(True) if hot is None else ~hot
 
 
-def _input_digests(
-    responses: Responses, positions: DataFrame, statuses: DataFrame, available: Collection[int]
-) -> DataFrame:
-    """Per performance, a digest of all that its priced seats depend on."""
-    halls = digests(["venue_id"], positions, statuses).withColumnRenamed("digest", "hall")
-    seats = (
-        digests(["performance_id", "venue_id"], responses.seats)
-        .transform(join_lookup, halls, ["venue_id"], "left")
-        .withColumn("available", F.lit(repr(sorted(set(available)))))
-    )
-    return digests(["performance_id"], seats, responses.prices, responses.listings)
-
-
 def seats_task_run(
     spark: SparkSession,
     data_dir: str,
@@ -64,16 +49,12 @@ def seats_task_run(
         lambda: stored_statuses(work),
     )
 
-    def labelled(performances: DataFrame | None) -> DataFrame:
-        chosen = responses if performances is None else responses.of_performances(performances)
+    def labelled(chosen: Responses) -> DataFrame:
         priced = priced_seats(chosen, positions, is_even)
         return with_status(priced, statuses, F.col("seat_status_id").isin(*available_statuses))
 
-    if performance_id is None and work.store_dir and work.save:
-        current = _input_digests(responses, positions, statuses, available_statuses)
-        seats = publish_changes(work, "seats", current, labelled, partition_by=[PERFORMANCE_BUCKET])
-    else:
-        seats = work.publish(f"{scope}seats", labelled(None), partition_by=[PERFORMANCE_BUCKET])
+    table = by_performance(work, f"{scope}seats", responses, labelled)
+    seats = table.refresh(lambda: responses.digests([positions, statuses], available_statuses))
     available = seats.groupBy(*POLL).agg(F.count_if("is_available").alias("available_count"))
     work.report(f"{scope}available_seats", available)
     return seats

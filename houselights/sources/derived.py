@@ -35,35 +35,65 @@ def digests(keys: Sequence[str], *inputs: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, hashed).groupBy(*keys).agg(F.sum("digest").alias("digest"))
 
 
-def publish_changes(
-    work: Workspace,
-    name: str,
-    current: DataFrame,
-    build: Callable[[DataFrame | None], DataFrame],
-    **layout,
-) -> DataFrame:
-    """Bring a derived table in line with the `current` :func:`digests`, and return all of it.
-
-    `build` gives the rows for a table of keys, or for all keys if it is given None. The keys must
-    decide the partition. Their digests are wiped while their rows are written, so that the run
-    after a stop computes them again, even if the input has gone back to what it was.
+class DerivedTable:
+    """A table of the store whose rows can be computed key by key. The keys decide the partition.
+
+    `build` gives the rows for a table of keys, or for all keys if it is given None. The digests of
+    keys are wiped before their rows are written, so that the run after a stop computes them again,
+    even if the input has gone back to what it was.
     """
-    whole, current, keys = build(None), materialise(current), current.drop("digest").columns
-
-    def wiped(rows: DataFrame) -> DataFrame:
-        return rows.select(*keys).distinct().withColumn("digest", F.lit(None).cast(_DIGEST))
-
-    table = work.table(name, whole.schema, **layout)
-    recorded = work.table(f"digests/{name}", current.schema, initial=lambda: wiped(table.read()))
-    if table.exists():
-        versions = current.union(recorded.read()).groupBy(*current.columns).count()
-        stale = materialise(wiped(versions.where("count = 1")))
-        if stale.isEmpty():
-            return table.read()
-        recorded.upsert(stale, keys)
-        table.replace(materialise(build(stale.select(*keys))), stale.select(*keys))
-    else:
-        recorded.overwrite(wiped(current))
-        table.overwrite(whole)
-    recorded.overwrite(current)
-    return table.read()
+
+    def __init__(
+        self,
+        work: Workspace,
+        name: str,
+        keys: Sequence[str],
+        build: Callable[[DataFrame | None], DataFrame],
+        **layout,
+    ):
+        self._keys, self._build, self._whole = keys, build, build(None)
+        self._is_kept = bool(work.store_dir and work.save)
+        self._table = work.table(name, self._whole.schema, **layout)
+        self._digests = work.table(
+            f"digests/{name}",
+            self._wiped(self._whole).schema,
+            initial=lambda: self._wiped(self._table.read()),
+        )
+
+    def refresh(self, input_digests: Callable[[], DataFrame]) -> DataFrame:
+        """Bring the table in line with the :func:`digests` of its input, and return all of it.
+
+        If no later run can see the table, the digests are not worked out.
+        """
+        if not self._is_kept:
+            self._table.overwrite(self._whole)
+            return self._table.read()
+        current = materialise(input_digests())
+        if self._table.exists():
+            versions = current.union(self._digests.read()).groupBy(*current.columns).count()
+            stale = materialise(versions.where("count = 1").select(*self._keys).distinct())
+            if stale.isEmpty():
+                return self._table.read()
+            self.recompute(stale)
+        else:
+            self._wipe(current)
+            self._table.overwrite(self._whole)
+        self._digests.overwrite(current)
+        return self._table.read()
+
+    def recompute(self, keys: DataFrame) -> DataFrame:
+        """Replace the rows of these keys, whatever their digests say, and return the new rows."""
+        rows = materialise(self._build(keys))
+        if self._is_kept:
+            self._wipe(keys)
+        self._table.replace(rows, keys)
+        return rows
+
+    def _wiped(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._keys, F.lit(None).cast(_DIGEST).alias("digest")).distinct()
+
+    def _wipe(self, keys: DataFrame) -> None:
+        if self._table.exists():
+            self._digests.upsert(self._wiped(keys), self._keys)
+        else:
+            self._digests.overwrite(self._wiped(keys))

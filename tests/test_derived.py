@@ -3,7 +3,7 @@
 import pytest
 
 from houselights.operators.joins import present_in
-from houselights.sources.derived import digests, publish_changes
+from houselights.sources.derived import DerivedTable, digests
 from houselights.sources.tables import Table
 from tests.support import bag, rows
 
@@ -18,8 +18,8 @@ def publish(site, values):
         asked.update(rows(keys))
         return present_in(landed, keys, ["key"])
 
-    current = digests(["key"], landed)
-    return rows(publish_changes(site.work, "copy", current, build, partition_by=["key"])), asked
+    table = DerivedTable(site.work, "copy", ["key"], build, partition_by=["key"])
+    return rows(table.refresh(lambda: digests(["key"], landed))), asked
 
 
 def test_a_digest_notices_copies_and_moved_values_but_not_the_order(spark):
@@ -49,6 +49,15 @@ def test_a_table_without_digests_is_computed_anew(site):
     assert publish(site, "(1, 'new')") == (bag((1, "new")), bag(1, 2))
 
 
+def test_a_key_that_was_computed_alone_is_computed_again_by_the_next_refresh(site):
+    publish(site, "(1, 'usual'), (2, 'usual')")
+    special = site.spark.sql("VALUES (1, 'special') AS special(key, value)")
+    table = DerivedTable(site.work, "copy", ["key"], lambda _: special, partition_by=["key"])
+    table.recompute(special.select("key"))
+    assert rows(site.stored("copy"), "value") == bag("special", "usual")
+    assert publish(site, "(1, 'usual'), (2, 'usual')") == (bag((1, "usual"), (2, "usual")), bag(1))
+
+
 def test_a_stopped_change_is_undone_if_the_input_goes_back(site, monkeypatch):
     replace = Table.replace
 
