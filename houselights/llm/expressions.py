@@ -57,3 +57,20 @@ def located(pieces: Column) -> Column:
 
     places = F.zip_with(ends(F.length), ends(F.octet_length), lambda end, byte: F.array(end, byte))
     return F.transform(places, match)
+
+
+def with_context(text: Column, matches: Column) -> Column:
+    """Located matches whose ``before`` and ``after`` reach across any neighbouring matches."""
+    # A character has at most four bytes, so one that is cut in two lies outside the context.
+    n_chars, n_bytes = F.lit(CONTEXT_CHARS), 4 * CONTEXT_CHARS
+
+    def surrounded(data: Column, match: Column) -> Column:
+        start = match["byte_end"] - F.octet_length(match["value"])
+        first = F.greatest(start - n_bytes, F.lit(0))
+        before = F.right(F.substring(data, first + 1, start - first).cast("string"), n_chars)
+        after = F.left(F.substring(data, match["byte_end"] + 1, n_bytes).cast("string"), n_chars)
+        return match.withField("before", before).withField("after", after)
+
+    # Bytes can be cut at any place at once, while a text is walked from its beginning.
+    data = text.cast("binary")
+    return let(data, lambda data: F.transform(matches, lambda match: surrounded(data, match)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.arrays import let
 from houselights.llm import trees
-from houselights.llm.expressions import count_chars, cut_at, literal_rows, located
+from houselights.llm.expressions import count_chars, cut_at, literal_rows, located, with_context
 from houselights.llm.starter_examples import DICTIONARY, secret_examples
 
 # Possessive quantifiers and the look behind keep the search linear, also within a huge token.
@@ -52,7 +52,7 @@ class SecretModel:
 
 
 def _candidates(text: Column) -> Column:
-    return F.coalesce(let(cut_at(text, _CANDIDATE), located), F.array())
+    return with_context(text, F.coalesce(let(cut_at(text, _CANDIDATE), located), F.array()))
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:

@@ -63,6 +63,29 @@ def test_private_keys_and_short_passwords_count_but_public_keys_and_names_do_not
     assert bag(findings.select("doc_id", "is_secret")) == list(enumerate(verdicts.values()))
 
 
+def secrets_in(spark, texts):
+    findings = list_findings(scan_secrets(table(spark, enumerate(texts)))).collect()
+    for row in findings:
+        text = texts[row.doc_id]
+        assert row.value == text[row.start : row.end]
+        assert (row.before, row.after) == (text[: row.start][-40:], text[row.end :][:40])
+    return bag((row.doc_id, row.value) for row in findings if row.is_secret)
+
+
+def test_the_context_reaches_across_long_names_and_other_candidates(spark):
+    # The key and the password are made up for the test.
+    key, password = drawn(random.Random(5), MIXED + "+/", 40), "k3Vq9xTz1b"
+    cases = [
+        ("AWS_SECRET_ACCESS_KEY={}", key),
+        ("aws_secret_access_key = {}", key),
+        ("DATABASE_PASSWORD={}\nDATABASE_HOST_NAME=localhost", password),
+    ]
+    for wide in ("é" * 90, "漢" * 60, "\U0001f3ad" * 50):
+        cases += [(f"{wide} DATABASE_PASSWORD={{}} {wide}", password)]
+    texts = [phrase.format(value) for phrase, value in cases]
+    assert secrets_in(spark, texts) == bag(enumerate(value for _, value in cases))
+
+
 def test_reviewed_findings_train_a_forest_for_a_teams_own_false_positives(spark):
     chance = random.Random(2)
     texts = [f"token={drawn(chance, HEX, 24 if at % 2 else 40)}" for at in range(200)]
