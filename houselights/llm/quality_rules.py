@@ -3,7 +3,10 @@
 A fixed cutoff that suits English prose rejects ordinary German, or all of a source of code. Here
 each signal is sketched per language and source, and a document fails where it lies far outside the
 quartiles of its own group (Tukey's fences). Unlike a cut at a percentile, that removes next to
-nothing from a clean group, and up to a quarter of a dirty one per signal.
+nothing from a clean group.
+
+Junk that fills a quarter of a group would move a quartile, and the fence with it. So copies of a
+text count once, and a group that mostly resembles its language is bound by the language's fences.
 """
 
 from collections import Counter
@@ -12,6 +15,7 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,9 @@ from houselights.session import materialise
 
 GROUP = ("lang", "source")
 
+# The levels at which signals are sketched, and the columns that tell their groups apart.
+_LEVELS = {"own": GROUP, "language": ("lang",), "corpus": ()}
+
 _WINDOW_WORDS = 5
 
 # The bytes that each count takes in. UTF-8 has one byte outside 0x80 to 0xBF per code point.
@@ -74,7 +81,8 @@ def _count(text: bytes) -> tuple:
     words, lines = text.split(), list(filter(bytes.strip, text.split(b"\n")))
     by_kind = _IS_COUNTED @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     n_dup_lines = len(lines) - len(set(lines))
-    return len(words), *by_kind.tolist(), len(lines), n_dup_lines, _repeated_words(words)
+    counts = len(words), *by_kind.tolist(), len(lines), n_dup_lines, _repeated_words(words)
+    return *counts, xxhash.xxh3_128_digest(text)
 
 
 def text_counts(text: ColumnOrName) -> Column:
@@ -82,19 +90,30 @@ def text_counts(text: ColumnOrName) -> Column:
 
     Beside ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals`` and ``n_digits`` it has
     ``n_lines`` (those with a word), ``n_dup_lines`` (those equal to an earlier one) and
-    ``n_repeat_words`` (words in a run of five that the text has more than once).
+    ``n_repeat_words`` (words in a run of five that the text has more than once). Copies are known
+    by their equal ``digest``.
     """
-    return per_text(_count, ", ".join(f"{name} bigint" for name in _COUNTS), text)
+    fields = [*(f"{name} bigint" for name in _COUNTS), "digest binary"]
+    return per_text(_count, ", ".join(fields), text)
 
 
 def signal_sketches(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A sketch per language, source and ``rule``, over all rows that have words.
+    """A sketch per ``level``, language, source and ``rule``, over all distinct texts with words.
 
-    Sketches can be stored, and those of several batches can be given to :func:`fences` as a union.
+    A text counts once in its ``own`` group, once in its ``language`` and once in the ``corpus``,
+    however many sources have it. Sketches can be stored, and those of several batches can be given
+    to :func:`fences` as a union, in which a text counts once per batch.
     """
+
+    def scope(level: str) -> Column:
+        keys = [F.when(F.lit(key in _LEVELS[level]), F.col(key)).alias(key) for key in GROUP]
+        return F.struct(F.lit(level).alias("level"), *keys)
+
     signals = [F.expr(rule.signal).cast("double").alias(rule.name) for rule in rules]
-    values = counts.where("n_words > 0").unpivot(list(GROUP), signals, "rule", "value")
-    return sketches.sketch(values, [*GROUP, "rule"], "value")
+    scopes = F.inline(F.array(*map(scope, _LEVELS)))
+    texts = counts.where("n_words > 0").select(scopes, "digest", *signals).distinct()
+    values = texts.unpivot(["level", *GROUP], [rule.name for rule in rules], "rule", "value")
+    return sketches.sketch(values, ["level", *GROUP, "rule"], "value")
 
 
 def fences(
@@ -103,25 +122,36 @@ def fences(
     """Each language and source with its ``fences``: per rule, a ``low`` and a ``high`` threshold.
 
     They lie `reach` times the distance between the quartiles outside them. A group with fewer than
-    `min_documents` takes the quartiles of its whole language, or failing that of the corpus.
+    `min_documents` distinct texts takes the quartiles of its whole language, or failing that of the
+    corpus. A group's fences lie within those of its language, unless its median lies outside them:
+    then it holds another kind of text, such as code.
     """
     sketched = materialise(sketched)
 
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = sketches.quantiles(sketches.merge(sketched, keys), keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.struct("count", "q1", "q3").alias(name))
+    def quartiles(level: str) -> DataFrame:
+        keys = ["rule", *_LEVELS[level]]
+        merged = sketches.merge(sketched.where(F.col("level") == level), keys)
+        found = sketches.quantiles(merged, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+        return found.select(*keys, F.struct("count", "q1", "median", "q3").alias(level))
 
-    levels = quartiles("own", "rule", *GROUP)
-    levels = join_nulls_equal(levels, quartiles("language", "rule", "lang"), ["rule", "lang"])
-    levels = join_nulls_equal(levels, quartiles("corpus", "rule"), ["rule"])
+    levels = join_nulls_equal(quartiles("own"), quartiles("language"), ["rule", "lang"])
+    levels = join_nulls_equal(levels, quartiles("corpus"), ["rule"])
     trusted = [F.when(at["count"] >= min_documents, at) for at in map(F.col, ("own", "language"))]
-    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.coalesce(*trusted, "corpus"))))
+    chosen = F.array(F.coalesce(*trusted, "corpus"), F.coalesce(trusted[1], "corpus"))
+    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", chosen)))
+
+    def limits(rule: Rule, at: Column) -> tuple[Column, Column]:
+        margin = reach * F.greatest(at["q3"] - at["q1"], F.lit(rule.min_spread))
+        low = at["q1"] - margin if rule.fails_low else F.lit(float("-inf"))
+        high = at["q3"] + margin if rule.fails_high else F.lit(float("inf"))
+        return low, high
 
     def fence(rule: Rule) -> Column:
-        chosen = F.col("by_rule")[rule.name]
-        margin = reach * F.greatest(chosen["q3"] - chosen["q1"], F.lit(rule.min_spread))
-        low = chosen["q1"] - margin if rule.fails_low else F.lit(float("-inf"))
-        high = chosen["q3"] + margin if rule.fails_high else F.lit(float("inf"))
+        own, language = (F.col("by_rule")[rule.name][at] for at in range(2))
+        (low, high), (lowest, highest) = limits(rule, own), limits(rule, language)
+        is_bound = own["median"].between(lowest, highest)
+        low = F.greatest(low, F.when(is_bound, lowest))
+        high = F.least(high, F.when(is_bound, highest))
         return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
 
     groups = levels.groupBy(*GROUP).agg(by_rule.alias("by_rule"))
@@ -163,11 +193,12 @@ def judge_documents(
     `tuning` holds further arguments of :func:`fences`. The texts are read once and never shuffled.
 
     Null and blank texts don't pass, and don't shape the fences. A null language or source is a
-    group like any other, and a value that lies on a fence passes. Repeated rows each count, null
-    ids pass through, other columns are ignored, and no rows give no rows.
+    group like any other, and a value that lies on a fence passes. Copies shape the fences once and
+    are each judged. Null ids pass through, other columns are ignored, and no rows give no rows.
     """
     counts = materialise(_counted(documents, F.col(id_col).alias("doc_id"), text_col))
-    return apply_fences(counts, fences(signal_sketches(counts, rules), rules, **tuning), rules)
+    limits = fences(signal_sketches(counts, rules), rules, **tuning)
+    return apply_fences(counts.drop("digest"), limits, rules)
 
 
 def keep_passing(

@@ -77,3 +77,26 @@ def test_a_text_is_judged_by_what_is_usual_in_its_language_and_source(spark):
     kept = keep_passing(documents)
     assert bag(judge_documents(documents).where("passed").select("doc_id")) == expected
     assert kept.columns == documents.columns and bag(kept.select("doc_id")) == expected
+
+
+@pytest.mark.parametrize("n_sources", [1, 2, 150])
+def test_junk_copies_in_a_third_of_the_rows_do_not_move_the_fences(spark, n_sources):
+    chance = random.Random(4)
+    good = [(prose(chance), "en", f"site{at % 2}") for at in range(298)]
+    good += good[:2]
+    # The menu is junk that is made up for the test.
+    menu = " | ".join(prose(chance).split())
+    copies = [(menu, "en", f"site{at % n_sources}") for at in range(150)]
+    documents = table(spark, [(at, *row) for at, row in enumerate(good + copies)])
+    verdicts = judge_documents(documents).select("doc_id", "passed")
+    assert bag(verdicts) == bag((at, at < 300) for at in range(450))
+    assert bag(keep_passing(documents).select("doc_id")) == bag(zip(range(300)))
+
+
+def test_a_source_with_much_distinct_junk_is_bound_by_the_fences_of_its_language(spark):
+    chance = random.Random(5)
+    good = [(prose(chance), "en", source) for source in ["web"] * 300 + ["forum"] * 90]
+    # The menus are junk that is made up for the test.
+    menus = [(" | ".join(prose(chance).split()), "en", "forum") for _ in range(60)]
+    documents = table(spark, [(at, *row) for at, row in enumerate(good + menus)])
+    assert bag(judge_documents(documents).where("passed").select("doc_id")) == bag(zip(range(390)))
