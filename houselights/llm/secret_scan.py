@@ -14,7 +14,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.arrays import let
+from houselights.functions.arrays import let, running
 from houselights.llm import trees
 from houselights.llm.expressions import count_chars, cut_at, literal_rows, located, with_context
 from houselights.llm.starter_examples import DICTIONARY, secret_examples
@@ -23,15 +23,27 @@ from houselights.llm.starter_examples import DICTIONARY, secret_examples
 _TOKEN = "A-Za-z0-9+/_-"
 _ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[!#$%*+./\w^~-]{6,}+"""
 _NO_WORD = rf"(?=[0-9+/_-]*+[A-Za-z])(?=[{_TOKEN}][a-z-]*+[A-Z0-9+/_])"
-_LONG = rf"(?<![{_TOKEN}])(?=[{_TOKEN}]{{16}}){_NO_WORD}[{_TOKEN}]++(?:\.[{_TOKEN}]{{16,}}+)*+"
-_CANDIDATE = f"(?:{_ASSIGNED}|{_LONG})={{0,2}}+"
+# The letter of an escaped line break after a key's first line starts no token.
+_LONG_START = rf"(?<![{_TOKEN}])(?=[{_TOKEN}]{{16}})(?<!-----\\|-----\\r\\)"
+_LONG = rf"{_LONG_START}{_NO_WORD}[{_TOKEN}]++(?:\.[{_TOKEN}]{{16,}}+)*+"
+
+# All between the BEGIN and END lines of a key, or the base64 lines of one that is cut off. Within a
+# string literal its line breaks are escaped.
+_BREAK, _BASE64 = r"(?:\s|\\[rn])", "[A-Za-z0-9+/=]"
+_CLOSED_BODY = rf"(?:{_BREAK}*+(?!-----)\S)++(?={_BREAK}*+-----END )"
+_OPEN_BODY = rf"(?:{_BREAK}*+{_BASE64}{{16,}}+)++(?:\r?\n{_BASE64}++$)?"
+_KEY_BODY = f"-----BEGIN [A-Z0-9 ]++-----{_BREAK}*+({_CLOSED_BODY}|{_OPEN_BODY})"
+
+# Each pattern searches the whole text by itself, and ends with its one group, which is the value.
+_PATTERNS = (f"((?:{_ASSIGNED}|{_LONG})={{0,2}}+)", _KEY_BODY)
 
 # The prefixes that well-known services give their keys.
 _ISSUER = "^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abprs]-|eyJ)"
 
 _LAST_WORDS = r"[\W_]*(?:(?:is|was|value|key)[\W_]+)?\z"
 _WORDS_BEFORE = (
-    f"(?:key|token|secret|bearer|credential)s?{_LAST_WORDS}",
+    f"(?:key|token|secret|bearer|credential)s?{_LAST_WORDS}"
+    rf"|private key(?: block)?-----{_BREAK}*\z",
     rf"(?:passw(?:or)?d|pwd){_LAST_WORDS}|://[^\s:/]+:\z",
     rf"(?:sha\d*|md5|hash|checksum|digest|integrity|commit|revision|etag|id|public){_LAST_WORDS}",
     r"""[=:] ?["']?\z""",
@@ -51,8 +63,44 @@ class SecretModel:
     forest: str
 
 
+def _proposed(text: Column, pattern: str) -> Column:
+    def placed(match: Column, value: Column) -> Column:
+        start = (match["end"] - F.length(value)).alias("start")
+        ends = [match[name].alias(name) for name in ("end", "byte_end")]
+        return F.struct(value.alias("value"), start, *ends)
+
+    values = F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.coalesce(F.zip_with(let(cut_at(text, pattern), located), values, placed), F.array())
+
+
 def _candidates(text: Column) -> Column:
-    return with_context(text, F.coalesce(let(cut_at(text, _CANDIDATE), located), F.array()))
+    # Sorting finds the repeats in n log n steps, where array_distinct compares all pairs.
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda found, at: ~found.eqNullSafe(F.get(ordered, at - 1)))
+
+    proposed = F.concat(*[_proposed(text, pattern) for pattern in _PATTERNS])
+    return with_context(text, let(F.sort_array(proposed), distinct))
+
+
+def _outermost(findings: Column) -> Column:
+    """Per start the longest secret, or else the longest finding, unless it lies within a secret."""
+
+    def ranked(found: Column) -> Column:
+        rank = F.array(found["start"], (~found["is_secret"]).cast("int"), -found["end"])
+        return F.struct(rank.alias("rank"), found.alias("found"))
+
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        def stands(found: Column, at: Column) -> Column:
+            is_first = F.get(ordered, at - 1)["start"] < found["start"]
+            return (at == 0) | (is_first & (F.get(reach, at - 1) < found["end"]))
+
+        return F.filter(ordered, stands)
+
+    def chosen(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda found: found["end"] * found["is_secret"].cast("int"))
+        return let(running(ends, F.greatest), lambda reach: uncovered(ordered, reach))
+
+    return let(F.sort_array(F.transform(findings, ranked))["found"], chosen)
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
@@ -125,12 +173,15 @@ def scan_secrets(
     text_col: str = "text",
     path_col: str | None = None,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``path`` and ``findings``: all its candidates, in order.
+    """Each row's ``doc_id``, ``path`` and ``findings``: its candidates, in order.
 
     A finding has its ``value``, ``start`` and ``end`` (code points from 0, end exclusive), the text
     ``before`` and ``after``, a ``score``, and ``is_secret`` if that is at least `min_score`.
     `path_col` says where a text came from, as a file path, a URL or the name of a source.
 
+    The body of a key is one finding, however many lines it has. Parts of a secret are not listed
+    again. Of candidates with one start, the longest secret is listed, or else the longest of all.
+
     Null and empty texts have no findings, and a null path says nothing. Texts of any length are
     scanned whole. Repeated rows and null ids pass through, other columns are ignored, and no rows
     give no rows.
@@ -146,7 +197,7 @@ def scan_secrets(
         verdict = found.withField("is_secret", found["score"] >= min_score)
         return verdict.dropFields("features", "byte_end")
 
-    findings = F.transform(trees.with_scores("candidates", model.forest), judged)
+    findings = _outermost(F.transform(trees.with_scores("candidates", model.forest), judged))
     return (
         documents.select(id_col, path, text_col)
         .toDF("doc_id", "path", "text")

@@ -86,6 +86,30 @@ def test_the_context_reaches_across_long_names_and_other_candidates(spark):
     assert secrets_in(spark, texts) == bag(enumerate(value for _, value in cases))
 
 
+def test_one_span_covers_all_lines_of_a_private_key(spark):
+    # The keys are made up for the test from random characters.
+    chance = random.Random(6)
+    lines = [drawn(chance, MIXED + "+/", 64) for _ in range(400)] + ["q3Zx9w=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{drawn(chance, HEX, 32)}", ""]
+    keys = [
+        ("RSA PRIVATE KEY", "\n", lines[-26:]),
+        ("EC PRIVATE KEY", "\r\n", lines[-3:]),
+        ("OPENSSH PRIVATE KEY", "\n    ", lines),
+        ("PRIVATE KEY", "\\n", lines[-26:]),
+        ("RSA PRIVATE KEY", "\n", headers + lines[-26:]),
+        ("PGP PRIVATE KEY BLOCK", "\n", lines[-50:]),
+        ("PUBLIC KEY", "\n", lines[-7:]),
+        ("CERTIFICATE", "\n", lines[-20:]),
+    ]
+    texts, expected = [], []
+    for at, (kind, gap, body) in enumerate(keys):
+        texts += [gap.join(["é", f"-----BEGIN {kind}-----", *body, f"-----END {kind}-----", "bye"])]
+        expected += [(at, gap.join(body))] if "PRIVATE" in kind else []
+    cut_off = "\n".join(lines)[:330]
+    texts += [f"-----BEGIN PRIVATE KEY-----\n{cut_off}"]
+    assert secrets_in(spark, texts) == bag([*expected, (len(keys), cut_off)])
+
+
 def test_reviewed_findings_train_a_forest_for_a_teams_own_false_positives(spark):
     chance = random.Random(2)
     texts = [f"token={drawn(chance, HEX, 24 if at % 2 else 40)}" for at in range(200)]
