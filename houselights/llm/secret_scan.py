@@ -1,8 +1,9 @@
 """Finding credentials in texts, with a random forest that removes the false positives.
 
-A generous pattern proposes every assigned value and every long token that is not a plain word. Most
-of those are digests, names or placeholders. The forest tells them from secrets by their length,
-their character transitions, how much of them a dictionary covers, the path and the words nearby.
+Generous patterns propose every assigned value of six or more characters, the body of every key, and
+every long token that is not a plain word. Most of those are digests, names or placeholders. The
+forest tells them from secrets by their length, their character transitions, how much of them a
+dictionary covers, the path and the words nearby.
 
 Scanning runs as Spark expressions inside each row, without a shuffle.
 """
@@ -34,19 +35,33 @@ _CLOSED_BODY = rf"(?:{_BREAK}*+(?!-----)\S)++(?={_BREAK}*+-----END )"
 _OPEN_BODY = rf"(?:{_BREAK}*+{_BASE64}{{16,}}+)++(?:\r?\n{_BASE64}++$)?"
 _KEY_BODY = f"-----BEGIN [A-Z0-9 ]++-----{_BREAK}*+({_CLOSED_BODY}|{_OPEN_BODY})"
 
-# Each pattern searches the whole text by itself, and ends with its one group, which is the value.
-_PATTERNS = (f"((?:{_ASSIGNED}|{_LONG})={{0,2}}+)", _KEY_BODY)
+# An assigned value runs up to its closing quote or the next white space.
+_LEAD = r"(?<=[=:])(?!=)>?+\h*+"
+_IN_QUOTES = "|".join(rf"(?<={mark})(?:[^{mark}\\\n]|\\.){{6,}}+(?={mark})" for mark in "\"'")
+_QUOTED = rf"""{_LEAD}["']({_IN_QUOTES})"""
+_UNQUOTED = rf"""://[^\s"']*+|{_LEAD}(?!["'])(\S{{6,}}+)"""
+
+# It can hold further values, as an address or a connection string does.
+_FIELD = rf"""://[^\s/"']*+|{_LEAD}["']?+((?:(?![&;,?][\w.-]++=)[^\s"'=:]){{6,}}+)"""
+_URL_PASSWORD = r"""://[^\s:/"']*+:([^\s/"']{6,})(?=@)"""
+
+# Each pattern searches the whole text by itself, so that no match hides another pattern's. It ends
+# with its one group, which is the value. A match without the group only steps over an address.
+_TOKENS = f"((?:{_ASSIGNED}|{_LONG})={{0,2}}+)"
+_PATTERNS = (_TOKENS, _KEY_BODY, _QUOTED, _UNQUOTED, _FIELD, _URL_PASSWORD)
 
 # The prefixes that well-known services give their keys.
 _ISSUER = "^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abprs]-|eyJ)"
 
+_CHAR_CLASSES = ("0-9", "A-Z", "._", " ", r"()\[\]{}<>,")
+
 _LAST_WORDS = r"[\W_]*(?:(?:is|was|value|key)[\W_]+)?\z"
 _WORDS_BEFORE = (
     f"(?:key|token|secret|bearer|credential)s?{_LAST_WORDS}"
     rf"|private key(?: block)?-----{_BREAK}*\z",
     rf"(?:passw(?:or)?d|pwd){_LAST_WORDS}|://[^\s:/]+:\z",
     rf"(?:sha\d*|md5|hash|checksum|digest|integrity|commit|revision|etag|id|public){_LAST_WORDS}",
-    r"""[=:] ?["']?\z""",
+    r"""[=:]>?\h*["']?\z""",
 )
 _WORDS_AROUND = r"(?<![.@])\b(?:example|sample|dummy|fake|placeholder)\b"
 _PATH_PARTS = (
@@ -79,6 +94,7 @@ def _candidates(text: Column) -> Column:
         return F.filter(ordered, lambda found, at: ~found.eqNullSafe(F.get(ordered, at - 1)))
 
     proposed = F.concat(*[_proposed(text, pattern) for pattern in _PATTERNS])
+    proposed = F.filter(proposed, lambda found: found["value"] != "")
     return with_context(text, let(F.sort_array(proposed), distinct))
 
 
@@ -118,7 +134,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         class_runs / length,
         let(codes, small_steps) / length,
         F.size(F.array_distinct(codes)),
-        *[count_chars(value, char_class) / length for char_class in ("0-9", "A-Z", "._")],
+        *[count_chars(value, char_class) / length for char_class in _CHAR_CLASSES],
         1 - F.length(F.regexp_replace(F.lower(value), known_words, "")) / length,
         value.rlike(_ISSUER),
         *[path.rlike(part) for part in _PATH_PARTS],

@@ -110,6 +110,30 @@ def test_one_span_covers_all_lines_of_a_private_key(spark):
     assert secrets_in(spark, texts) == bag([*expected, (len(keys), cut_off)])
 
 
+def test_assigned_values_are_taken_whole_and_hide_no_value_within_them(spark):
+    # The passwords and the key are made up for the test.
+    key = drawn(random.Random(7), MIXED, 36)
+    cases = [
+        ('password = "{}"', "P@ssw0rd2024x"),
+        ("password={} next", "Tr0u&b4dor93"),
+        ("password={}", "k3Vq9x?Tz1b"),
+        ("password =  {}", "k3Vq9xTz1b"),
+        ("password:\t{}", "k3Vq9xTz1b"),
+        ("'password' => '{}',", "k3Vq9xTz1b"),
+        ("password=>{}", "k3Vq9xTz1b"),
+        ('password = "{}"', 'k3V q9\\"xT=z1b'),
+        ('login={{"user":"bob","password":"{}"}}', "P@ssw0rd2024x"),
+        ("note: password={}", "Tr0u&b4dor93"),
+        ('dsn = "Server=db;Password={};Timeout=5"', "P@ssw0rd2024x"),
+        ("DATABASE_URL=postgres://app:{}@db/shop", "P@ssw0rd2024x"),
+        ("url=https://shop.example/?access_token={}&page=2", key),
+        ('message: "we leaked {} there"', f"ghp_{key}"),
+    ]
+    harmless = ['password = "Enter your password"', "password = read_secret(user)"]
+    texts = [phrase.format(value) for phrase, value in cases]
+    assert secrets_in(spark, texts + harmless) == bag(enumerate(value for _, value in cases))
+
+
 def test_reviewed_findings_train_a_forest_for_a_teams_own_false_positives(spark):
     chance = random.Random(2)
     texts = [f"token={drawn(chance, HEX, 24 if at % 2 else 40)}" for at in range(200)]
