@@ -120,6 +120,7 @@ def test_assigned_values_are_taken_whole_and_hide_no_value_within_them(spark):
         ("password =  {}", "k3Vq9xTz1b"),
         ("password:\t{}", "k3Vq9xTz1b"),
         ("'password' => '{}',", "k3Vq9xTz1b"),
+        ("password={}", "7731904482cbb50927"),
         ("password=>{}", "k3Vq9xTz1b"),
         ('password = "{}"', 'k3V q9\\"xT=z1b'),
         ('login={{"user":"bob","password":"{}"}}', "P@ssw0rd2024x"),
