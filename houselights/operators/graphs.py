@@ -4,15 +4,22 @@ Two members are linked when they share a group. The links are never listed, sinc
 members has n² of them: all work is proportional to the number of memberships.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.operators.joins import join_lookup
+from houselights.operators.skew import HOT_KEY_ROWS
 from houselights.session import materialise
 
 # Iterations between two cuts of the lineage. Longer plans take longer to optimise than to run.
 _ITERATIONS_PER_CUT = 4
 
+# About as many memberships as one task should hold and sum up in an iteration.
+_MEMBERSHIPS_PER_PART = 1_000_000
+
 # Walks of four steps take nearly all nodes to their goal; the others merge a step later.
 _WALK_DOUBLINGS = 2
 
@@ -73,38 +80,90 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return linked_components(members, spokes).toDF("member", "component")
 
 
-def _pools(memberships: DataFrame) -> DataFrame:
-    """The share of its score that each member ``gives`` to a pool, and how often it ``takes`` it.
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Rows with a distinct number each, none negative, stored so that all readers see the same."""
+    return materialise(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _pools(
+    memberships: DataFrame, groups: DataFrame, parts: int, piece_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``node`` number, and what a node ``gives`` to and ``takes`` from each pool.
+
+    Members pay a share of their score into the pool of each of their groups and take all of it.
+    That hands them their own payments too, so a private pool takes those away again. For a member
+    without partners the private pool simply returns the score.
 
-    Members pay into the pool of each of their groups and take all of it. That hands them their
-    own payments too, so a private pool takes those away again. For a member without partners the
-    private pool simply returns the score.
+    The rows are dealt into parts of similar size. A pool lies in one ``part``, unless it has over
+    `piece_size` members. Pools with the same ``anchor`` have members in common, and lie together.
     """
-    sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    sized = join_lookup(memberships, sizes, ["group"])
+    sized = join_lookup(memberships, groups, ["group"])
     totals = sized.groupBy("member").agg(
-        F.expr("1 / greatest(sum(others), 1) AS gives"),
-        F.expr("IF(sum(others) = 0, 1, -count_if(others > 0)) AS takes"),
+        F.expr("1 / greatest(sum(size - 1), 1) AS gives"),
+        F.expr("IF(max(size) = 1, 1, -count_if(size > 1)) AS takes"),
+        F.min("anchor").alias("anchor"),
     )
-    shared = join_lookup(sized.where("others > 0"), totals, ["member"]).selectExpr(
-        "member", "concat('group ', group) AS pool", "gives", "1L AS takes"
+    nodes = _numbered(totals, "node")
+    piece = f"pmod(xxhash64(node), ceil(size / {piece_size})) AS piece"
+    shared = join_lookup(sized.where("size > 1"), nodes.drop("anchor"), ["member"]).selectExpr(
+        "node", "pool", "gives", "1L AS takes", "anchor", piece
     )
-    return shared.unionByName(totals.withColumn("pool", F.concat(F.lit("own "), "member")))
+    own = nodes.selectExpr("node", "-1 - node AS pool", "gives", "takes", "anchor", "0L AS piece")
+    pools = (
+        shared.unionByName(own)
+        .repartitionByRange(parts, "anchor", "pool", "piece")
+        .selectExpr("spark_partition_id() AS part", "node", "pool", "gives", "takes")
+    )
+    return nodes.select("member", "node"), materialise(pools)
+
+
+@contextmanager
+def _held(rows: DataFrame, parts: int, key: str) -> Iterator[DataFrame]:
+    """Cache rows by ``part``, so that joins on it and `key` neither shuffle nor sort them again."""
+    held = rows.repartitionById(parts, "part").sortWithinPartitions("part", key).persist()
+    try:
+        # The planner only learns how a cache is laid out once it is filled.
+        held.count()
+        yield held.hint("merge")
+    finally:
+        held.unpersist()
+
+
+def _summed_over_parts(sums: DataFrame, key: str, amount: str) -> DataFrame:
+    """Replace each part's `amount` for a key by the total of all parts."""
+    return sums.withColumn(amount, F.sum(amount).over(Window.partitionBy(key)))
 
 
-def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    memberships: DataFrame, iterations: int, damping: float, piece_size: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Each ``member`` with its PageRank ``score``; a link weighs as many as the groups shared.
 
-    Scores start at 1 and keep adding up to the number of members.
+    Scores start at 1 and keep adding up to the number of members. The memberships stay in their
+    parts, and an iteration exchanges one sum for each part that a member is in. If a group has over
+    `piece_size` members, the pools' sums are exchanged too. That size never changes a result.
     """
-    pools = materialise(_pools(memberships))
-    payments, takings = pools.drop("takes"), pools.drop("gives")
-    paid = F.expr("sum(score * gives) AS paid")
-    score = (1 - damping + damping * F.expr("sum(paid * takes)")).alias("score")
-    scores = pools.select("member").distinct().withColumn("score", F.lit(1.0))
-    for done in range(1, iterations + 1):
-        filled = join_lookup(payments, scores, ["member"]).groupBy("pool").agg(paid)
-        scores = join_lookup(takings, filled, ["pool"]).groupBy("member").agg(score)
-        if done % _ITERATIONS_PER_CUT == 0:
-            scores = materialise(scores)
-    return scores
+    described = F.count("*").alias("size"), F.min(F.hash("member")).alias("anchor")
+    groups = _numbered(memberships.groupBy("group").agg(*described), "pool")
+    total, largest = groups.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, total // _MEMBERSHIPS_PER_PART + 1)
+    nodes, pools = _pools(memberships, groups, parts, piece_size)
+
+    paid, taken = F.expr("sum(score * gives) AS paid"), F.expr("sum(paid * takes) AS taken")
+    score = (1 - damping + damping * F.col("taken")).alias("score")
+    with (
+        _held(pools.drop("takes"), parts, "node") as payments,
+        _held(pools.drop("gives"), parts, "pool") as takings,
+    ):
+        scores = pools.select("part", "node").distinct().withColumn("score", F.lit(1.0))
+        for done in range(1, iterations + 1):
+            paying = payments.join(scores.repartitionById(parts, "part"), ["part", "node"])
+            filled = paying.groupBy("part", "pool").agg(paid)
+            if largest > piece_size:
+                filled = _summed_over_parts(filled, "pool", "paid").repartitionById(parts, "part")
+            received = takings.join(filled, ["part", "pool"]).groupBy("part", "node").agg(taken)
+            scores = _summed_over_parts(received, "node", "taken").select("part", "node", score)
+            if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
+                scores = materialise(scores)
+    return nodes.join(scores.dropDuplicates(["node"]), "node").select("member", "score")

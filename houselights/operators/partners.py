@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from houselights.operators.joins import absent_from, join_lookup, present_in
 from houselights.operators.keyed import top_per_key
-from houselights.operators.skew import spread
+from houselights.operators.skew import spread, task_count
 from houselights.session import materialise
 
 SMALL_GROUP = 128
@@ -30,6 +30,26 @@ PROFILES_PER_BLOCK = 512
 _PAIR = ["member", "partner"]
 
 
+def _meetings(small: DataFrame) -> DataFrame:
+    """Each ``member`` and ``partner`` with the number of small groups ``shared``.
+
+    Groups with the same ``anchor`` have members in common. They are dealt out together, so that a
+    task adds up most repeats of a pair before the shuffle, which takes the pair in one order only.
+    """
+    anchor = F.min(F.hash("member")).alias("anchor")
+    return (
+        small.groupBy("group")
+        .agg(F.collect_list("member").alias("members"), anchor)
+        .repartitionByRange(task_count(small), "anchor", "group")
+        .selectExpr("explode(members) AS one", "members")
+        .selectExpr("one", "explode(members) AS other")
+        .where("one < other")
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("stack(2, one, other, other, one) AS (member, partner)", "shared")
+    )
+
+
 def _profiles(large: DataFrame, block_size: int) -> DataFrame:
     """Each member with their ``n_groups``, their ``profile`` and its ``size``.
 
@@ -97,13 +117,7 @@ class Partners:
     ):
         sizes = memberships.groupBy("group").count()
         large_groups = materialise(sizes.where(F.col("count") > small_group).select("group"))
-        small = absent_from(memberships, large_groups, ["group"])
-        self._met = (
-            small.join(small.withColumnRenamed("member", "partner"), "group")
-            .where("member != partner")
-            .groupBy(*_PAIR)
-            .agg(F.count("*").alias("shared"))
-        )
+        self._met = _meetings(absent_from(memberships, large_groups, ["group"]))
         self._large, self._block_size = present_in(memberships, large_groups, ["group"]), block_size
         self._profiles = None if large_groups.isEmpty() else _profiles(self._large, block_size)
 

@@ -44,8 +44,13 @@ def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(firsts, rows.schema)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out, evenly or by keys, ahead of work that costs more than their bytes suggest."""
+def task_count(rows: DataFrame) -> int:
+    """The configured number of shuffle partitions, but at least one for each core."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out, evenly or by keys, ahead of work that costs more than their bytes suggest."""
+    return rows.repartition(task_count(rows), *keys)

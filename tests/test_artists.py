@@ -1,12 +1,14 @@
 """The network of artists against brute force over all pairs. All names are made up."""
 
 import random
+import uuid
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import permutations
 
 import pytest
 
+from houselights.operators.graphs import page_rank
 from houselights.operators.partners import Partners
 from houselights.plans.casts.artists import (
     approx_artists_per_month,
@@ -125,6 +127,67 @@ def test_influence_equals_page_rank_over_all_pairs(company, shared):
     assert all(row.partner_count == len(shared[row.artist_name]) for row in ranked)
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Skipped stages write nothing, and are the first that Spark forgets.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+@pytest.fixture
+def troupes(spark):
+    """Twenty troupes of ten that play thirty times each, in a session that broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    member, group = "concat('Artist ', id % 200) AS member", "string(id div 10) AS group"
+    return materialise(session.range(6000).selectExpr(member, group))
+
+
+def test_further_iterations_shuffle_scores_but_no_memberships(spark, troupes):
+    short = shuffled_rows(spark, lambda: page_rank(troupes, 1, 0.85).collect())
+    long = shuffled_rows(spark, lambda: page_rank(troupes, 6, 0.85).collect())
+    assert 0 < (long - short) / 5 < 3 * 200
+
+
+def test_pairs_that_meet_again_are_added_up_before_the_shuffle(spark, troupes):
+    counts = Partners(troupes).counts()
+    # Setting large casts aside shuffles the memberships once. All else has to cost less than that.
+    assert 0 < shuffled_rows(spark, counts.collect) < 2 * 6000
+    assert dict(counts.collect()) == {f"Artist {number}": 9 for number in range(200)}
+
+
+def test_a_cast_that_is_cut_into_pieces_is_spread_and_gives_the_same_scores(spark, monkeypatch):
+    pairs = [(f"Artist {number}", "gala") for number in range(400)]
+    pairs += [(f"Artist {n}", f"duet {number}") for number in range(1, 50) for n in (0, number)]
+    members = spark.createDataFrame([*pairs, ("Soloist", "recital")], ["member", "group"])
+    cached, stored = set(spark.sparkContext._jsc.getPersistentRDDs()), []
+    whole = dict(page_rank(members, 5, 0.85).collect())
+
+    def noting(frame):
+        stored.append(materialise(frame))
+        return stored[-1]
+
+    monkeypatch.setattr("houselights.operators.graphs.materialise", noting)
+    cut = dict(page_rank(members, 5, 0.85, piece_size=20).collect())
+    assert cut == pytest.approx(whole, rel=1e-10)
+    assert sum(cut.values()) == pytest.approx(401, rel=1e-10)
+    pools = next(frame for frame in stored if "part" in frame.columns)
+    assert max(size for _, size in pools.groupBy("part").count().collect()) < 400
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_distinct_artists_are_estimated_within_five_percent(site):
     chance = random.Random(5)
     nights = {
