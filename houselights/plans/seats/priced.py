seats_task_run: shuffle each seat once for all joins and the write

Symptom: The seats task shuffled 566 MB to price 0.07 GB of input.
Evidence: Every seat row was moved three times: 172 MB for the zone join, 160 MB for the position join and 171 MB to gather it for the write.
Fix: Seats are dealt once into parts of about 200,000 rows that follow the table's folders; zones, positions and statuses are sent to those parts and no broadcast is forced. Hot polls keep the joins that Spark can split.
Effect: at 1 GB of input CPU 1436 -> 1445 s, shuffle 5.66 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.60 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 1319 -> 805 MB; at 6 GB of input CPU 7058 -> 6163 s, shuffle 44.99 -> 15.46 GB, spill 0.50 -> 0.00 GB, read 13.46 -> 10.73 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 1376 -> 805 MB; with hot keys, at 1 GB of input CPU 1056 -> 1039 s, shuffle 3.73 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1315 -> 805 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from houselights.functions.text import lookup, substitute
 from houselights.operators.bitsets import set_size
 from houselights.operators.joins import join_lookup, present_in
+from houselights.operators.parts import PART, Parts
 from houselights.plans.seats.hall import stored_positions
 from houselights.plans.seats.polls import (
     POLL,
@@ -80,6 +81,10 @@ class Responses(NamedTuple):
         """Those of one performance."""
         return Responses(*[rows.where(F.col("performance_id") == performance_id) for rows in self])
 
+    def where(self, condition: Column) -> "Responses":
+        """Those of the polls that meet a condition."""
+        return Responses(*[rows.where(condition) for rows in self])
+
     def digests(self, halls: Sequence[DataFrame], available: Collection[int]) -> DataFrame:
         """Per performance, a digest of these, its venue's rows in `halls` and the statuses."""
         venues = digests(["venue_id"], *halls).withColumnRenamed("digest", "hall")
@@ -92,14 +97,26 @@ class Responses(NamedTuple):
 
 
 def by_performance(
-    work: Workspace, name: str, responses: Responses, derive: Callable[[Responses], DataFrame]
+    work: Workspace,
+    name: str,
+    responses: Responses,
+    derive: Callable[..., DataFrame],
+    *others: DataFrame,
+    is_gathered: bool = False,
 ) -> DerivedTable:
-    """The stored table of what `derive` makes of each performance's responses."""
+    """The stored table of what `derive` makes of each performance's responses.
+
+    After those, `derive` is given the same performances' rows of any `others`.
+    """
+    key = ["performance_id"]
 
     def build(keys: DataFrame | None) -> DataFrame:
-        return derive(responses if keys is None else responses.of_performances(keys))
+        if keys is None:
+            return derive(responses, *others)
+        chosen = [present_in(rows, keys, key) for rows in others]
+        return derive(responses.of_performances(keys), *chosen)
 
-    return DerivedTable(work, name, ["performance_id"], build, partition_by=[PERFORMANCE_BUCKET])
+    return DerivedTable(work, name, key, build, is_gathered, partition_by=[PERFORMANCE_BUCKET])
 
 
 def _polled_zones(responses: Responses) -> DataFrame:
@@ -134,31 +151,39 @@ def _places(positions: DataFrame) -> DataFrame:
     )
 
 
-def _zoned(seats: DataFrame, zones: DataFrame, is_even: Column | None) -> DataFrame:
-    if is_even is None:
+def _zoned(seats: DataFrame, zones: DataFrame, parts: Parts | None) -> DataFrame:
+    if parts is None:
         return with_zone(seats.distinct(), zones)
-    even = seats.where(is_even).repartition(*POLLED_ZONE).distinct().join(zones, POLLED_ZONE)
-    return even.unionByName(with_zone(seats.where(~is_even).distinct(), zones))
+    return parts.deal(seats).distinct().join(parts.deal(zones), [*POLLED_ZONE, PART])
+
+
+def _join_hall(
+    seats: DataFrame, hall: DataFrame, key: str, how: str, parts: Parts | None
+) -> DataFrame:
+    """Look seats up by their venue and a key. Seats that were dealt to parts stay there."""
+    if parts is None:
+        return join_lookup(seats, hall, ["venue_id", key], how)
+    return seats.join(parts.share(hall, "venue_id"), [key, "venue_id", PART], how)
 
 
 def priced_seats(
     responses: Responses,
     positions: DataFrame,
-    is_even: Column | None = None,
+    parts: Parts | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per polled seat that has price rows, a known zone and a position in that zone.
 
-    `is_even` holds for polls that are known not to be hot keys. For those, dropping the copies and
-    joining the zones share one shuffle, which neither combines rows beforehand nor splits a poll.
+    Polls that are known not to be hot keys can be divided into `parts`, each poll whole. Dropping
+    the copies and all joins then share one shuffle, and the rows keep their ``part_no``.
     `keep` names further columns of the seats.
     """
     seats = responses.seats.select(
         *POLLED_SEAT, "venue_id", seat_name(), "zone_id", "seat_status_id", *keep
     )
-    zoned = _zoned(seats, _polled_zones(responses), is_even)
+    zoned = _zoned(seats, _polled_zones(responses), parts)
     return (
-        join_lookup(zoned, _places(positions), _NAMED_SEAT)
+        _join_hall(zoned, _places(positions), "seat_name", "inner", parts)
         .withColumn("names", F.expr("listed_names & placed_names"))
         .where("is_priced AND names > 0")
         .withColumn("zone_name", lookup(F.expr("names & -names"), _NAME_OF_BIT))
@@ -174,14 +199,17 @@ def priced_seats(
             "price",
             "seat_status_id",
             *keep,
+            *([PART] if parts else []),
         )
     )
 
 
-def with_status(seats: DataFrame, statuses: DataFrame, is_available: Column) -> DataFrame:
+def with_status(
+    seats: DataFrame, statuses: DataFrame, is_available: Column, parts: Parts | None = None
+) -> DataFrame:
     """Add ``status_label`` and ``is_available``. A free seat without an offer is "Not enabled"."""
     label = F.when(is_free() & F.isnull("price"), "Not enabled").otherwise(F.col("status_label"))
-    return join_lookup(seats, statuses, ["venue_id", "seat_status_id"], "left").select(
+    return _join_hall(seats, statuses, "seat_status_id", "left", parts).select(
         *seats.columns,
         label.alias("status_label"),
         is_available.eqNullSafe(True).alias("is_available"),

@@ -2,26 +2,36 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.domain import FREE
 from houselights.operators.joins import absent_from
+from houselights.operators.parts import PART, Parts
 from houselights.operators.skew import HOT_KEY_ROWS, hot_rows
 from houselights.plans.seats.hall import stored_positions, stored_statuses
 from houselights.plans.seats.polls import POLL
 from houselights.plans.seats.priced import Responses, by_performance, priced_seats, with_status
 from houselights.session import in_parallel, materialise
+from houselights.sources.layouts import PERFORMANCE_BUCKET
 from houselights.sources.workspace import Workspace
 
 
-def _check_polls(work: Workspace, responses: Responses, scope: str) -> Column:
-    """Report the polls whose prices have not landed, and tell which polls are no hot keys."""
-    polls = materialise(responses.seats.groupBy(*POLL).count())
-    unpriced = absent_from(polls.select(*POLL), responses.prices, POLL)
+def _check_polls(work: Workspace, responses: Responses, scope: str) -> DataFrame:
+    """Report the polls whose prices have not landed, and count the rows of each poll and venue."""
+    polls = materialise(responses.seats.groupBy(*POLL, "venue_id").count())
+    unpriced = absent_from(polls.select(*POLL), responses.prices, POLL).distinct()
     work.report(f"{scope}polls_without_prices", unpriced)
-    hot = hot_rows(polls, POLL, HOT_KEY_ROWS, weight="count")
-    return F.lit(True) if hot is None else ~hot
+    return polls
+
+
+def _divide(polls: DataFrame) -> Parts:
+    """Parts that follow the folders of the seats table. Only hot performances are split by poll."""
+    hot = hot_rows(polls, ["performance_id"], HOT_KEY_ROWS, weight="count")
+    scatter = F.xxhash64("performance_id")
+    if hot is not None:
+        scatter = F.when(hot, F.xxhash64(*POLL)).otherwise(scatter)
+    return Parts(polls, PERFORMANCE_BUCKET.value(), scatter)
 
 
 def seats_task_run(
@@ -36,24 +46,36 @@ def seats_task_run(
     Positions and status labels are built for the venues that have none. Polls without prices, and
     the number of available seats in each of the others, are reported. On a kept store, only those
     performances are priced again whose responses, hall or available statuses have changed.
+
+    Pricing shuffles a seat once, to the task that joins and writes it. Only the seats of polls that
+    are too large for a task go through joins that Spark can split.
     """
     work = Workspace(spark, data_dir, **settings)
     responses, scope = Responses.landed(work), ""
     if performance_id is not None:
         responses = responses.of_performance(performance_id)
         scope = f"performances/{performance_id:d}/"
-    is_even, positions, statuses = in_parallel(
+    polls, positions, statuses = in_parallel(
         spark,
         lambda: _check_polls(work, responses, scope),
         lambda: stored_positions(work),
         lambda: stored_statuses(work),
     )
+    hot = hot_rows(polls, POLL, HOT_KEY_ROWS, weight="count")
+    is_available = F.col("seat_status_id").isin(*available_statuses)
+
+    def labelled(chosen: Responses, parts: Parts | None = None) -> DataFrame:
+        priced = priced_seats(chosen, positions, parts)
+        return with_status(priced, statuses, is_available, parts).drop(PART)
 
-    def labelled(chosen: Responses) -> DataFrame:
-        priced = priced_seats(chosen, positions, is_even)
-        return with_status(priced, statuses, F.col("seat_status_id").isin(*available_statuses))
+    def gathered(chosen: Responses, counted: DataFrame) -> DataFrame:
+        if hot is None:
+            return labelled(chosen, _divide(counted))
+        even = labelled(chosen.where(~hot), _divide(counted.where(~hot)))
+        crowded = labelled(chosen.where(hot)).withColumn("bucket", PERFORMANCE_BUCKET.value())
+        return even.unionByName(crowded.hint("rebalance", "bucket").drop("bucket"))
 
-    table = by_performance(work, f"{scope}seats", responses, labelled)
+    table = by_performance(work, f"{scope}seats", responses, gathered, polls, is_gathered=True)
     seats = table.refresh(lambda: responses.digests([positions, statuses], available_statuses))
     available = seats.groupBy(*POLL).agg(F.count_if("is_available").alias("available_count"))
     work.report(f"{scope}available_seats", available)

@@ -6,6 +6,7 @@ That takes in late, corrected and withdrawn input alike, whatever its files are
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,9 @@ class DerivedTable:
     `build` gives the rows for a table of keys, or for all keys if it is given None. The digests of
     keys are wiped before their rows are written, so that the run after a stop computes them again,
     even if the input has gone back to what it was.
+
+    `is_gathered` says that `build` leaves the rows of each partition in few tasks, so that the
+    whole table can be written without a shuffle.
     """
 
     def __init__(
@@ -49,9 +53,11 @@ class DerivedTable:
         name: str,
         keys: Sequence[str],
         build: Callable[[DataFrame | None], DataFrame],
+        is_gathered: bool = False,
         **layout,
     ):
         self._keys, self._build, self._whole = keys, build, build(None)
+        self._is_gathered = is_gathered
         self._is_kept = bool(work.store_dir and work.save)
         self._table = work.table(name, self._whole.schema, **layout)
         self._digests = work.table(
@@ -66,7 +72,7 @@ class DerivedTable:
         If no later run can see the table, the digests are not worked out.
         """
         if not self._is_kept:
-            self._table.overwrite(self._whole)
+            self._write_whole()
             return self._table.read()
         current = materialise(input_digests())
         if self._table.exists():
@@ -77,7 +83,7 @@ class DerivedTable:
             self.recompute(stale)
         else:
             self._wipe(current)
-            self._table.overwrite(self._whole)
+            self._write_whole()
         self._digests.overwrite(current)
         return self._table.read()
 
@@ -89,6 +95,10 @@ class DerivedTable:
         self._table.replace(rows, keys)
         return rows
 
+    def _write_whole(self) -> None:
+        table = replace(self._table, gather=False) if self._is_gathered else self._table
+        table.overwrite(self._whole)
+
     def _wiped(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._keys, F.lit(None).cast(_DIGEST).alias("digest")).distinct()
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from itertools import count
@@ -78,6 +79,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that is filled with Spark's figures for each stage of the block, once that ends."""
+    context, tag, stages = spark.sparkContext, f"block-{next(_ids)}", []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages.extend(map(engine.statusStore().lastStageAttempt, numbers))
+
+
 def duckdb_result(query, data_dir):
     """What DuckDB returns for a query over the landed tables in a folder, as an Arrow table."""
     with duckdb.connect(config={"memory_limit": "2GB"}) as database:

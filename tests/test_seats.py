@@ -10,11 +10,25 @@ from houselights.plans.seats.drawings import seat_map_extract, seat_positions_re
 from houselights.plans.seats.hall import CSV_OPTIONS, seat_positions_load
 from houselights.plans.seats.hall_map import hall_map_price_bands, price_band_legend
 from houselights.plans.seats.history import request_time_availability
-from houselights.plans.seats.priced import seat_poll_audit
+from houselights.plans.seats.polls import is_free
+from houselights.plans.seats.priced import Responses, priced_seats, seat_poll_audit, with_status
 from houselights.plans.seats.raw_polls import seats_from_raw_payloads
 from houselights.plans.seats.traffic import PERCENT_POINTS, approx_price_quantiles
 from houselights.plans.tasks.seats_task import seats_task_run
-from tests.support import bag, hour, mark, page, payload, price, request, rows, seat, zone
+from tests.support import (
+    Site,
+    bag,
+    hour,
+    mark,
+    page,
+    payload,
+    price,
+    request,
+    rows,
+    seat,
+    stages_run,
+    zone,
+)
 
 
 @pytest.fixture
@@ -71,6 +85,62 @@ def test_seats_take_the_lowest_offer_and_the_first_placed_name(hall, monkeypatch
     assert rows(hall.stored("reports/polls_without_prices")) == bag((2, hour(1)))
 
 
+@pytest.fixture
+def unbroadcast(spark, tmp_path):
+    """A site on which every join is shuffled, as it is when there are many venues."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return Site(session, tmp_path)
+
+
+def test_seats_are_shuffled_once_and_written_to_few_files(unbroadcast):
+    polls = [{"performance_id": 5000 * n, "polled": hours} for n in range(6) for hours in range(20)]
+    seats = [seat(number, **poll) for poll in polls for number in range(100)]
+    unbroadcast.land(
+        seat_polls=seats,
+        zone_prices=[price(10.0, **poll) for poll in polls],
+        zone_listings=[zone("Balcony", polled=poll["polled"]) | poll for poll in polls],
+        seat_map_marks=[mark(f"seat-{number}-A-1", "Balcony") for number in range(100)],
+        api_payloads=[payload("seat_statuses", [{"Id": 0, "StatusCode": "FREE"}])],
+    )
+    unbroadcast.run(seat_positions_load)
+    with stages_run(unbroadcast.spark) as stages:
+        stored = unbroadcast.run(seats_task_run)
+
+    assert rows(stored, "status_label") == {"0 (FREE)": len(seats)}
+    assert len(seats) <= sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * len(seats)
+    parts = 2 * unbroadcast.spark.sparkContext.defaultParallelism
+    assert len(unbroadcast.files("seats")) < 6 + parts
+
+
+def test_parts_give_the_seats_of_plain_joins_on_odd_rows(unbroadcast, monkeypatch):
+    # Performance 1 is hot, and so is its last poll. Performances from 20000 have no seats.
+    monkeypatch.setattr("houselights.plans.tasks.seats_task.HOT_KEY_ROWS", 20)
+    monkeypatch.setattr("houselights.operators.parts.PART_ROWS", 5)
+    polls = [{"performance_id": 1, "polled": hours} for hours in range(5)]
+    polls += [{"performance_id": number, "polled": 0} for number in (-9000, 2, 9000, None)]
+    priced = polls + [{"performance_id": 20_000 * n, "polled": 0} for n in range(1, 20)]
+    oddities = [{}, {}, {"status": None}, {"venue_id": 2}, {"venue_id": 3}, {"venue_id": None}]
+    oddities += [{"zone_id": None}, {"seat_row": None}, {"section_id": None}]
+    unbroadcast.land(
+        seat_polls=[
+            *[seat(1, **poll, **odd) for poll in [*polls, {"polled": 9}] for odd in oddities],
+            *[seat(1, polled=4)] * 30,
+        ],
+        zone_prices=[price(10.0 + poll["polled"], **poll) for poll in priced],
+        zone_listings=[zone("Balcony", polled=poll["polled"]) | poll for poll in priced],
+        seat_map_marks=[mark("seat-1-A-1", "Balcony", str(n)) | {"venue_id": n} for n in (1, 2)],
+        api_payloads=[payload("seat_statuses", [{"Id": 0, "StatusCode": "FREE"}])],
+    )
+    stored = rows(unbroadcast.run(seats_task_run))
+
+    plain = priced_seats(Responses.landed(unbroadcast.work), unbroadcast.stored("seat_positions"))
+    assert stored == rows(with_status(plain, unbroadcast.stored("seat_statuses"), is_free()))
+    assert stored.total() == 8 * 4
+    unpriced = unbroadcast.stored("reports/polls_without_prices")
+    assert rows(unpriced) == bag((1, hour(9)), (None, hour(0)))
+
+
 def test_stored_positions_are_reused_and_statuses_are_a_parameter(hall):
     hall.run(seat_positions_load)
     hall.land(seat_map_marks=[mark("seat-2-A-1", "Balcony", "0", "0")])
