@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houselights.domain import REHEARSAL_TITLE
@@ -46,6 +46,25 @@ def seen_casts(seen: DataFrame, casts: DataFrame) -> DataFrame:
     )
 
 
+def seen_cast_counts(seen: DataFrame, casts: DataFrame) -> DataFrame:
+    """Per venue and performance, its rows in the casts, the seen events and :func:`seen_casts`.
+
+    A seen event has a row for each of its cast, at any venue, so the pairs need not be listed.
+    """
+    cast_size = F.sum("cast_rows").over(Window.partitionBy("performance_id"))
+    pairs = F.when(F.isnotnull("performance_id"), F.col("seen_event_rows") * cast_size).otherwise(0)
+    return (
+        casts.selectExpr("venue_id", "performance_id", "true AS is_cast")
+        .union(seen.selectExpr("venue_id", "performance_id", "false"))
+        .groupBy("venue_id", "performance_id")
+        .agg(
+            F.expr("count_if(is_cast) AS cast_rows"),
+            F.expr("count_if(NOT is_cast) AS seen_event_rows"),
+        )
+        .withColumn("seen_cast_rows", pairs)
+    )
+
+
 def uncast_performances(seen: DataFrame, casts: DataFrame, missing: DataFrame) -> DataFrame:
     """The seen performances that have no cast, with their viewers and ``is_known_missing``."""
     performance = ["venue_id", "performance_id"]

@@ -97,7 +97,7 @@ class Refresh(NamedTuple):
         venues: The venues that have a readable calendar, even an empty one.
         calendar: Their events, flagged by :func:`with_novelty`.
         stored: The distinct keys that the table has.
-        changes: The rows to upsert, each with its ``change_kind``.
+        changes: The rows to upsert, each with its ``change_kind`` if that was asked for.
     """
 
     venues: DataFrame
@@ -128,8 +128,13 @@ def _read_new_dates(work: Workspace, calendar: DataFrame) -> DataFrame:
     return new_production_dates(calendar, read_activities(work, urls))
 
 
-def plan_refresh(work: Workspace, record: Journal, whole_events: bool = True) -> Refresh:
-    """Work out and record the changes. Events keep all their columns if they are to be stored."""
+def plan_refresh(
+    work: Workspace, record: Journal, whole_events: bool = True, change_kinds: bool = False
+) -> Refresh:
+    """Work out and record the changes. Events keep all their columns if they are to be stored.
+
+    Telling the `change_kinds` apart takes another pass over the stored keys.
+    """
     parsed, stored = _calendars_and_keys(work)
     events = calendar_events(parsed).select("*" if whole_events else _ESSENTIALS)
     venues, calendar = in_parallel(
@@ -137,10 +142,12 @@ def plan_refresh(work: Workspace, record: Journal, whole_events: bool = True) ->
         lambda: record("venues", parsed.select("venue_id")),
         lambda: record("calendar", with_novelty(events, stored)),
     )
-    replaced = stored.withColumn("change_kind", F.lit("replaced"))
-    found = join_nulls_equal(_read_new_dates(work, calendar), replaced, PRODUCTION_KEY, "left")
-    changes = record("production_dates", found.fillna({"change_kind": "inserted"}))
-    return Refresh(venues, calendar, stored, changes)
+    found = _read_new_dates(work, calendar)
+    if change_kinds:
+        replaced = stored.withColumn("change_kind", F.lit("replaced"))
+        found = join_nulls_equal(found, replaced, PRODUCTION_KEY, "left")
+        found = found.fillna({"change_kind": "inserted"})
+    return Refresh(venues, calendar, stored, record("production_dates", found))
 
 
 def preview_events(
@@ -162,7 +169,7 @@ def productions_refresh(spark: SparkSession, data_dir: str, **settings) -> DataF
     work = Workspace(spark, data_dir, **settings)
 
     def run(record: Journal) -> DataFrame:
-        refresh = plan_refresh(work, record, whole_events=False)
+        refresh = plan_refresh(work, record, whole_events=False, change_kinds=True)
         refresh.apply(work)
         return refresh.changes.select(*PRODUCTION_KEY, "change_kind")
 

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.plans.casts.seen import publish_seen_casts, publish_seen_events
+from houselights.plans.casts.seen import publish_seen_casts, publish_seen_events, seen_cast_counts
 from houselights.plans.casts.upkeep import extend_casts
 from houselights.plans.events.board import Board
 from houselights.plans.events.merge import save_events
@@ -16,14 +16,14 @@ from houselights.session import in_parallel
 from houselights.sources.workspace import Journal, Workspace
 
 
-def _count_by_venue(venues: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
-    tagged = [
-        rows.select("venue_id", F.lit(name).alias("output")) for name, rows in outputs.items()
-    ]
-    counts = (
-        reduce(DataFrame.union, tagged).groupBy("venue_id").pivot("output", list(outputs)).count()
-    )
-    return venues.join(counts, "venue_id", "left").fillna(0)
+def _count_by_venue(
+    venues: DataFrame, outputs: dict[str, DataFrame], counted: DataFrame
+) -> DataFrame:
+    """Each venue's rows in the outputs, followed by its totals of what is `counted` already."""
+    tagged = [rows.select("venue_id", F.lit(1).alias(name)) for name, rows in outputs.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*tagged, counted])
+    totals = [F.sum(name).alias(name) for name in stacked.drop("venue_id").columns]
+    return venues.join(stacked.groupBy("venue_id").agg(*totals), "venue_id", "left").fillna(0)
 
 
 def _run(work: Workspace, record: Journal) -> DataFrame:
@@ -34,12 +34,13 @@ def _run(work: Workspace, record: Journal) -> DataFrame:
         save_events(work, record, fresh)
         return publish_seen_events(work)
 
-    def follow_viewers() -> tuple[DataFrame, DataFrame]:
+    def follow_viewers() -> DataFrame:
         extend = partial(extend_casts, work, fresh)
         seen, _ = in_parallel(work.spark, save_and_resolve_visits, extend)
-        return seen, publish_seen_casts(work, seen)
+        publish_seen_casts(work, seen)
+        return seen
 
-    (seen, seen_casts), snapshot, *_ = in_parallel(
+    seen, *_ = in_parallel(
         work.spark,
         follow_viewers,
         lambda: publish_snapshot(work, fresh, venues),
@@ -48,16 +49,14 @@ def _run(work: Workspace, record: Journal) -> DataFrame:
         lambda: Board.of(work, fresh).publish(work, venues),
     )
     outputs = {
-        "snapshot_rows": snapshot,
+        "snapshot_rows": fresh,
         "production_rows": work.productions.read(columns=PRODUCTION_KEY).distinct(),
         "event_rows": work.events.read(),
         "soonest_rows": work.soonest.read(),
         "title_rows": work.title_colours.read(),
-        "cast_rows": work.casts.read(),
-        "seen_event_rows": seen,
-        "seen_cast_rows": seen_casts,
     }
-    return _count_by_venue(venues, outputs)
+    counted = seen_cast_counts(seen, work.casts.read()).drop("performance_id")
+    return _count_by_venue(venues, outputs, counted)
 
 
 def events_task_run(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

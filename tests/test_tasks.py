@@ -16,14 +16,18 @@ from tests.support import (
     announcement,
     bag,
     calendar,
+    cast,
     document,
+    event,
     listing,
     mark,
     price,
+    production,
     production_page,
     request,
     rows,
     seat,
+    stages_run,
     visit,
     zone,
 )
@@ -81,6 +85,49 @@ def test_a_stopped_run_ends_as_an_unbroken_one(season, monkeypatch):
     assert rows(season.stored("events"), "origin") == {"new_production": 3}
 
 
+def test_the_counts_are_those_of_the_stored_outputs_on_odd_rows(season):
+    shown = "2023-05-01 18:30"
+    season.land(
+        stored_events=[event(key, shown, venue_id=2) for key in ("5", "5", None)]
+        + [event("6", shown), event("6", shown, None), event("7", None)],
+        stored_casts=[
+            cast(key, "Cy", venue_id=venue) for key in ("5", "5", None) for venue in (1, 9, None)
+        ],
+        seen_times=[visit(n, "2023-05-01 19:30") | {"venue_id": 2} for n in (1, 1, None)]
+        + [visit(1, "2023-05-01 19:30"), visit(1, None)],
+    )
+    counts = season.run(events_task.events_task_run).collect()
+
+    stored = {
+        "snapshot_rows": season.spark.read.json(str(season.store / "events_snapshot")),
+        "event_rows": season.stored("events"),
+        "cast_rows": season.stored("casts"),
+        "seen_event_rows": season.stored("seen_events"),
+        "seen_cast_rows": season.stored("seen_casts"),
+    }
+    for name, table in stored.items():
+        found = rows(table, "venue_id")
+        assert {row.venue_id: row[name] for row in counts} == {1: found[1], 2: found[2]}
+    assert {row.venue_id: row.seen_cast_rows for row in counts} == {1: 6, 2: 12}
+
+
+def test_the_seen_casts_and_the_production_keys_are_read_no_more_than_needed(season):
+    size = 100
+    season.land(
+        stored_casts=[cast("5", f"Artist {number}") for number in range(size)],
+        seen_times=[visit(number, "2024-01-10 19:30") for number in range(size)],
+        stored_productions=[
+            production("Old", 11, "2020-01-01", "19:30:00", number) for number in range(size * size)
+        ],
+    )
+    with stages_run(season.spark) as stages:
+        counts = rows(season.run(events_task.events_task_run))
+
+    assert {row[-1] for row in counts} == {size * size, 0}
+    # The seen casts are read for their snapshot alone, and the productions or their keys six times.
+    assert sum(stage.inputRecords() for stage in stages) < 7.5 * size * size
+
+
 def test_a_run_without_saving_leaves_no_store(season):
     assert rows(season.run(events_task.events_task_run, save=False)) == COUNTS
     assert not season.store.exists()
