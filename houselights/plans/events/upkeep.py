@@ -1,6 +1,7 @@
 """Looking after the events table: removing copies, checking it, and exporting it by location."""
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,14 @@ from houselights.plans.events.calendar import EVENT_KEY
 from houselights.plans.events.productions import PRODUCTION_KEY
 from houselights.plans.events.selection import on_main_stage, starts_from
 from houselights.session import materialise
+from houselights.sources.files import Files
 from houselights.sources.layouts import LOCATION
+from houselights.sources.tables import Table
 from houselights.sources.workspace import Workspace
 
+# Well below Spark's default split, so that only small files are brought together.
+_READ_TASK_BYTES = 16 * 1024 * 1024
+
 
 def without_copies(events: DataFrame) -> DataFrame:
     """One row per event that has a start, with the number of its ``copies``.
@@ -73,6 +79,16 @@ def store_reconciliation(spark: SparkSession, data_dir: str, **settings) -> Data
     return reconcile(work.events.read(), work.productions.read())
 
 
+def _read_small_files(table: Table) -> DataFrame:
+    """A table's rows, in no more tasks than its bytes or the cores call for.
+
+    Spark counts each file as several megabytes, and would start a task for every few small ones.
+    """
+    _, size = Files(table.spark).extent(table.path)
+    cores = table.spark.sparkContext.defaultParallelism
+    return table.read().coalesce(max(ceil(size / _READ_TASK_BYTES), cores))
+
+
 def events_partition_writes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build a compressed archive of the events by venue and location, and count what it holds.
 
@@ -92,7 +108,7 @@ def events_partition_writes(spark: SparkSession, data_dir: str, **settings) -> D
     archive.append(events.where(is_current))
     archive.overwrite_partitions(events.where(on_main_stage() & F.isnotnull("performance_id")))
     return (
-        archive.read()
+        _read_small_files(archive)
         .groupBy("venue_id", "location_name")
         .agg(
             F.count("*").alias("row_count"),

@@ -26,6 +26,7 @@ from houselights.plans.events.views import (
 )
 from houselights.sources.production_paths import read_folder_keys
 from tests.support import (
+    Site,
     at,
     bag,
     calendar,
@@ -39,6 +40,7 @@ from tests.support import (
     production_page,
     request,
     rows,
+    stages_run,
     state_script,
 )
 
@@ -232,6 +234,38 @@ def test_locations_survive_folder_names(site):
     assert len({file.parent for file in site.files("events_archive")}) == len(names)
 
 
+def test_the_archive_counts_repeats_and_rows_with_nulls(site):
+    early, late = "2024-01-01 19:30", "2024-11-01 19:30"
+    shows = [("1", early), ("1", early), ("1", late), ("2", None), (None, late)]
+    places = ["Main Stage", "Studio", "", None]
+    stored = [event(*show, location_name=place) for show in shows for place in places]
+    stored += [event(None, early, venue_id=2), event("3", late, venue_id=None)]
+    assert rows(site.land(stored_events=stored).run(events_partition_writes)) == bag(
+        (1, "Main Stage", 4, 2),
+        (1, "Studio", 5, 2),
+        (2, "Main Stage", 1, 0),
+        (None, "Main Stage", 1, 1),
+    )
+
+
+def test_the_tasks_that_read_the_archive_follow_its_bytes(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    site = Site(session, tmp_path)
+    site.land(stored_events=[event(None, None, venue_id=venue) for venue in range(20)])
+
+    def reading_tasks():
+        counts = site.run(events_partition_writes)
+        with stages_run(session) as stages:
+            assert rows(counts, "row_count") == {1: 20}
+        return sum(stage.numTasks() for stage in stages if stage.inputRecords())
+
+    assert reading_tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("houselights.plans.events.upkeep._READ_TASK_BYTES", 1024)
+    assert reading_tasks() == 20
+
+
 def test_a_missing_events_table_is_empty_or_an_error(site):
     assert site.run(events_filtered_scan).isEmpty()
     with pytest.raises(FileNotFoundError):
